@@ -1,0 +1,25 @@
+"""Reading configuration tables, whose rows become part of a query plan."""
+
+from pyspark.sql import DataFrame, Row
+
+# Rules and categories are written by hand. Far beyond this many, a table is not configuration.
+MAX_SETTINGS = 10_000
+
+
+def rows_if_few(table: DataFrame, limit: int) -> list[Row] | None:
+    """All rows of a table, or None if it has more than ``limit``. No more than that are fetched."""
+    rows = table.take(limit + 1)
+    return rows if len(rows) <= limit else None
+
+
+def settings_rows(table: DataFrame, what: str) -> list[Row]:
+    """All rows of a configuration table. An oversized one is refused rather than cut."""
+    rows = rows_if_few(table, MAX_SETTINGS)
+    if rows is None:
+        raise ValueError(f"There are more than {MAX_SETTINGS} {what}; apply them in several runs.")
+    return rows
+
+
+def known_categories(guidance: DataFrame) -> list[str]:
+    """The categories that a guidance table has advice for."""
+    return sorted(name for (name,) in settings_rows(guidance.select("pattern_name"), "categories"))
