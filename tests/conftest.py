@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 
 from slowspot.session import build_session
 from slowspot.sources.catalog import AuditTables
+from tests import awkward
+from tests.builders import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -39,3 +41,15 @@ def tables(spark) -> AuditTables:
     fresh = AuditTables.fresh(spark)
     fresh.set_up()
     return fresh
+
+
+@pytest.fixture(scope="session")
+def awkward_folder(tmp_path_factory) -> Path:
+    """A folder of small input tables that are full of edge cases."""
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward.tables())
+
+
+@pytest.fixture(scope="session")
+def empty_folder(tmp_path_factory) -> Path:
+    """A folder of input tables without rows."""
+    return write_tables(tmp_path_factory.mktemp("empty"), {})

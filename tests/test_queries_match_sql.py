@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what its statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.sql_support import assert_matches_sql, stated_queries
@@ -7,8 +9,25 @@ from tests.sql_support import assert_matches_sql, stated_queries
 STATED = stated_queries()
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root, awkward_folder, empty_folder):
+    """The selected comparisons, run a few at a time, since a small query leaves most cores idle."""
+    folders = {"generated": data_root / "sf0.01", "awkward": awkward_folder, "empty": empty_folder}
+
+    def compare(name: str, inputs: str) -> None:
+        query, sql = STATED[name]
+        assert_matches_sql(query(spark, str(folders[inputs])), folders[inputs], sql)
+
+    pool = ThreadPoolExecutor(4)
+    yield {
+        item.name: pool.submit(compare, **item.callspec.params)
+        for item in request.session.items
+        if item.module is request.module
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("inputs", ["generated", "awkward", "empty"])
 @pytest.mark.parametrize("name", STATED)
-def test_on_generated_tables(spark, data_root, name):
-    query, sql = STATED[name]
-    folder = data_root / "sf0.01"
-    assert_matches_sql(query(spark, str(folder)), folder, sql)
+def test_query_matches_its_statement(request, comparisons, name, inputs):
+    comparisons[request.node.name].result()
