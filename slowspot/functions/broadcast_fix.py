@@ -26,8 +26,7 @@ def _hinted(source: Column, small_tables: Column) -> Column:
     join = F.concat(
         F.lit(rf"""({JOIN_CALL}\s*+)(spark{TABLE_CALL}["'](?i:"""), names, F.lit(r""")["']\))""")
     )
-    # Dead lines are blanked instead of dropped, so the edited code lines up with the source.
-    code = F.array_join(source_lines(source)["code_line"], "\n", null_replacement="")
+    code = F.array_join(source_lines(source)["code_line"], "\n")
     edited = F.regexp_replace(code, join, F.lit("$1broadcast($2)"))
 
     def restore(original: Column, line: Column) -> Column:

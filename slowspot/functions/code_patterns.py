@@ -1,6 +1,7 @@
 """What the built-in rules look for in live code.
 
-Word edges are spelled as lookarounds, which unlike the JVM's word boundary know ASCII only.
+Each pattern starts with a fixed word and only then looks at what surrounds it, which the JVM runs
+several times faster than a leading alternation or word boundary. Word characters are ASCII.
 Matches inside strings and trailing comments count, and values are not followed through variables.
 """
 
@@ -17,7 +18,7 @@ from slowspot.functions.regex_dialect import quote_pattern
 class TextPattern:
     """An anti-pattern that a regular expression finds.
 
-    ``trigger`` is a much cheaper expression that some line of any matching text also matches.
+    ``trigger`` is a part of it that cannot span lines, so a raw source can be tested for it.
     ``excused`` finds the matches that do no harm; it ends with the match that it excuses.
     """
 
@@ -29,8 +30,8 @@ class TextPattern:
         """The number of findings in ``code``."""
         found = F.regexp_count(code, F.lit(self.pattern))
         if self.excused:
-            found = found - F.regexp_count(code, F.lit(self.excused))
-        return F.when(code.rlike(self.trigger), found).otherwise(0)
+            return found - F.regexp_count(code, F.lit(self.excused))
+        return found
 
     def count_per_line(self, code: Column) -> Column:
         """The number of findings that start on each line of ``code``.
@@ -54,9 +55,18 @@ def _call_without_limit(method: str) -> TextPattern:
 
 COLLECT = _call_without_limit("collect")
 TO_PANDAS = _call_without_limit("toPandas")
-PYTHON_UDF = TextPattern(r"@udf(?!\w)|(?<!\w)udf\(|\.udf\.register\(", trigger="udf")
-SELECT_STAR = TextPattern(r"""(?i)(?<!\w)select\s++\*|\.select\(["']\*["']\)""", trigger=r"\*")
-CROSS_JOIN = TextPattern(r"(?i)\.crossJoin\(|(?<!\w)cross\s++join(?!\w)", trigger="(?i)cross")
+# @udf, udf( or .udf.register(
+PYTHON_UDF = TextPattern(
+    r"udf(?:(?<=@udf)(?!\w)|(?<!\wudf)\(|(?<=\.udf)\.register\()", trigger="udf"
+)
+# SELECT * or .select("*")
+SELECT_STAR = TextPattern(
+    r"""(?i)select(?:(?<!\wselect)\s++\*|(?<=\.select)\(["']\*["']\))""", trigger=r"\*"
+)
+# CROSS JOIN or .crossJoin(
+CROSS_JOIN = TextPattern(
+    r"(?i)cross(?:(?<!\wcross)\s++join(?!\w)|(?<=\.cross)Join\()", trigger="(?i)cross"
+)
 
 ACTION_CALL = r"\.(?:count\(\)|show\(|collect\(|toPandas\()"
 CACHE_CALL = r"\.(?:cache|persist)\("
@@ -73,7 +83,10 @@ def uncached_names(code: Column) -> Column:
     """The variables that receive two or more actions and are never cached or persisted."""
 
     def receivers(call: str) -> Column:
-        return F.regexp_extract_all(code, F.lit(rf"(?<!\w)(\w++){call}"), 1)
+        # Finding the calls and then the word before each is far cheaper than trying every word.
+        before_calls = F.split(F.concat(code, F.lit(" ")), call)
+        last_word = r"(?s)\A.*(?<!\w)(\w*+)\z"
+        return F.array_remove(F.transform(before_calls, lambda t: F.regexp_extract(t, last_word, 1)), "")
 
     def repeats(names: Column) -> Column:
         return F.filter(names, lambda name, i: name == F.get(names, i - 1))
@@ -82,7 +95,7 @@ def uncached_names(code: Column) -> Column:
         return F.when(F.size(names) > 0, F.array_except(names, receivers(CACHE_CALL)))
 
     reused = bind(F.sort_array(receivers(ACTION_CALL)), repeats)
-    return F.coalesce(F.when(code.rlike(ACTION_CALL), bind(reused, never_cached)), no_strings())
+    return F.coalesce(bind(reused, never_cached), no_strings())
 
 
 def tables_read(code: Column) -> Column:
@@ -98,7 +111,8 @@ def unhinted_joins(code: Column, table_facts: Column) -> Column:
 
 def unfiltered_reads(code: Column, table_facts: Column) -> Column:
     """The table name of each read of a partitioned table whose column no filter line names."""
-    after_keyword = F.lit(r"(?i)(?<!\w)(?:filter|where)(?!\w)([^\n]*+)")
+    # The rest of a line after the word filter or where.
+    after_keyword = F.lit(r"(?i)[fw](?<!\w.)(?:(?<=f)ilter|(?<=w)here)(?!\w)([^\n]*)")
 
     def partition_column(name: Column) -> Column:
         return F.try_element_at(table_facts, name)["partition_column"]

@@ -27,7 +27,7 @@ _TAG = '"'
 _NULL = "null"
 # What follows an opening quote. The closing quote is optional so that a cut-off string is
 # consumed once instead of being retried from every quote inside it.
-_STRING_REST = r'((?:[^"\\]++|\\.)*+"?)'
+_STRING_REST = r'((?:[^"\\]+|\\.)*+"?)'
 _OBJECTS = "array<map<string,string>>"
 _STRICT = {
     "allowSingleQuotes": "false",

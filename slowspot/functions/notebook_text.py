@@ -27,11 +27,21 @@ PROSE = " MAGIC %md"
 INCLUDE = " MAGIC %run"
 
 _MARK = f"(?:{'|'.join(COMMENT_MARKS)})"
+_PREFIX = _MARK + MAGIC
+# The LF before a line that may be a comment or have a prefix. Most lines fail this one cheap test.
+_MARKED_LINE = r"\n(?=[ \t#/-])"
+_COMMENT = rf"(?:{_PREFIX})?+[ \t]*+{_MARK}[^\n]*"
 
 
-def lines(text: Column) -> Column:
-    """The lines of a text, split at LF or CRLF."""
-    return F.split(_with_lf(text), "\n")
+def filled_lines(text: Column) -> Column:
+    """The non-blank lines of a text, without their trailing spaces and tabs."""
+    return F.regexp_extract_all(_lf_before_each_line(text), F.lit(r"(?d)\n(.+)(?<![ \t])"), 1)
+
+
+def hash_comments(text: Column) -> Column:
+    """The lines of a text that are Python comments, without spaces and tabs around them."""
+    comment = F.lit(r"(?d)\n[ \t]*+(#.*)(?<![ \t])")
+    return F.regexp_extract_all(_lf_before_each_line(text), comment, 1)
 
 
 def trim_blanks(line: Column) -> Column:
@@ -41,70 +51,64 @@ def trim_blanks(line: Column) -> Column:
 
 def magic_prefix(line: Column) -> Column:
     """The ``MAGIC`` prefix that a line starts with, or ''."""
-    return F.regexp_extract(line, rf"\A{_MARK}{MAGIC}", 0)
+    return F.regexp_extract(line, rf"\A{_PREFIX}", 0)
 
 
 def live_code(source: Column) -> Column:
     """The live lines of a source, joined by LF."""
-    cells = F.split(_lf_before_each_line(source), rf"\n{_MARK}{SEPARATOR}(?![^\n])")
-    code_cells = F.array_join(F.filter(cells, lambda cell: ~cell.rlike(rf"\n{_MARK}{PROSE}")), "")
-    unwrapped = F.regexp_replace(code_cells, rf"\n{_MARK}{MAGIC}", "\n")
-    return F.substr(F.regexp_replace(unwrapped, rf"\n[ \t]*+{_MARK}[^\n]*+", ""), F.lit(2))
+    code_cells = F.array_join(F.filter(_cells(source), lambda cell: ~_is_prose(cell)), "")
+    # A comment goes with its LF. After a prefix, the LF is put back.
+    kept = F.regexp_replace(code_cells, rf"{_MARKED_LINE}(?:{_COMMENT}|(?<=(\n)){_PREFIX})", "$1")
+    return F.substr(kept, F.lit(2))
 
 
 def source_lines(source: Column) -> Column:
     """One ``struct<cell_no, code_line>`` for each line of a source, in order.
 
-    ``code_line`` is null for a line that is not live; the others make up :func:`live_code`.
+    Lines that :func:`live_code` drops are empty here, so that every line keeps its place.
     """
-    separators = [mark + SEPARATOR for mark in COMMENT_MARKS]
-
-    def read_line(line: Column) -> Column:
-        return bind(
-            F.regexp_replace(line, rf"\A{_MARK}{MAGIC}", ""),
-            lambda text: F.when(~text.rlike(rf"\A[ \t]*+{_MARK}"), text),
-        )
 
     def read_cell(cell: Column, index: Column) -> Column:
-        return bind(
-            F.exists(cell, lambda line: line.rlike(rf"\A{_MARK}{PROSE}")),
-            lambda is_prose: F.transform(
-                cell,
-                lambda line: F.struct(
-                    (index + 1).alias("cell_no"),
-                    F.when(~is_prose, read_line(line)).alias("code_line"),
-                ),
-            ),
+        blanked = F.when(_is_prose(cell), F.regexp_replace(cell, r"[^\n]+", "")).otherwise(
+            F.regexp_replace(cell, f"{_MARKED_LINE}(?:{_COMMENT}|{_PREFIX})", "\n")
         )
-
-    def split_cells(all_lines: Column) -> Column:
-        # A separator opens the next cell and is then dropped like any other comment.
-        starts = F.transform(all_lines, lambda line, i: F.when(line.isin(separators), i))
         return bind(
-            F.array_compact(starts),
-            lambda cuts: F.zip_with(
-                F.concat(F.array(F.lit(0)), cuts),
-                F.concat(cuts, F.array(F.size(all_lines))),
-                lambda start, end: F.slice(all_lines, start + 1, end - start),
+            F.split(blanked, "\n"),
+            lambda pieces: F.arrays_zip(
+                F.array_repeat(index + 1, F.size(pieces) - 1).alias("cell_no"),
+                F.slice(pieces, 2, F.size(pieces)).alias("code_line"),
             ),
         )
 
-    return F.flatten(F.transform(bind(lines(source), split_cells), read_cell))
+    return F.flatten(F.transform(_cells(source), read_cell))
 
 
 def include_targets(source: Column) -> Column:
     """The non-empty targets of a source's ``%run`` lines, as written but without their quotes."""
-    written = F.regexp_extract_all(
-        _lf_before_each_line(source), F.lit(rf'\n{_MARK}{INCLUDE} ++("[^"\n]*+"|[^ \n]++)'), 1
-    )
+    include = _after_mark(INCLUDE) + r' ++("[^"\n]*+"|[^ \n]++)'
+    written = F.regexp_extract_all(_lf_before_each_line(source), F.lit(include), 1)
     unquoted = F.transform(written, lambda target: F.regexp_replace(target, r'\A"([^"]*)"\z', "$1"))
     return F.array_remove(unquoted, "")
 
 
-def _with_lf(text: Column) -> Column:
-    return F.replace(text, F.lit("\r\n"), F.lit("\n"))
+def _cells(source: Column) -> Column:
+    """The cells, with an LF before each line. A separator leaves its mark behind, as a comment."""
+    return F.split(_lf_before_each_line(source), _after_mark(SEPARATOR) + r"(?![^\n])")
+
+
+def _is_prose(cell: Column) -> Column:
+    return cell.rlike(_after_mark(PROSE))
+
+
+def _after_mark(text: str) -> str:
+    """A pattern for ``text`` after the mark that opens a line.
+
+    The text comes first, because the JVM skips through a source when it looks for a fixed text.
+    """
+    return rf"{text}(?<=\n{_MARK}{text})"
 
 
 def _lf_before_each_line(text: Column) -> Column:
-    """With an LF before every line, the first too, a pattern can take a whole line out."""
-    return F.concat(F.lit("\n"), _with_lf(text))
+    """Lines end at LF or CRLF. With just an LF before every line, a pattern can take lines out."""
+    without_cr = F.when(text.contains("\r"), F.replace(text, F.lit("\r\n"), F.lit("\n")))
+    return F.concat(F.lit("\n"), F.coalesce(without_cr, text))

@@ -1,19 +1,19 @@
 """The known category of a finding, for those that the model misspelt, invented or left null."""
 
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slowspot.functions.columns import has_text
 from slowspot.learning import features
 from slowspot.learning.features import TEST, TRAIN, Learned
-from slowspot.scratch import materialize_measured
+from slowspot.scratch import materialize, materialize_measured
 
 _KEPT = ("call_id", "issue_no", "notebook_id", "category", "label", "split")
 
 
 def learn_issue_categories(issues: DataFrame, categories: list[str]) -> Learned:
-    """A ``predicted_category`` for each described issue, by naive Bayes on words and word pairs."""
+    """A ``predicted_category`` for each described issue, from its words and word pairs."""
     label, split = F.col("label"), F.col("split")
     examples, trained = materialize_measured(
         issues.where(has_text(F.col("description")))
@@ -24,14 +24,22 @@ def learn_issue_categories(issues: DataFrame, categories: list[str]) -> Learned:
         labels=F.collect_set(F.when(split == TRAIN, label)),
     )
     labels = sorted(trained["labels"])
-    predicted = F.lit(None).cast("string")
-    if labels:
-        examples = features.with_term_counts(examples, features.with_word_pairs(F.col("words")))
-        index = F.array_position(F.lit(labels), label) - 1
-        training = examples.where(split == TRAIN).withColumn("label", index)
-        examples = NaiveBayes(smoothing=0.01).fit(training).transform(examples)
+    if len(labels) > 1:
+        examples = _classify(examples, labels)
         predicted = F.get(F.lit(labels), F.col("prediction").cast("int"))
+    else:
+        predicted = F.lit(labels[0] if labels else None).cast("string")
     predictions = examples.select(*_KEPT, predicted.alias("predicted_category"))
 
     accuracy = F.avg((F.col("predicted_category") == label).cast("double")).alias("accuracy")
     return Learned(predictions, predictions.where(split == TEST).agg(accuracy).first().asDict())
+
+
+def _classify(examples: DataFrame, labels: list[str]) -> DataFrame:
+    """Add ``prediction``, an index into ``labels``. Equal examples train as one weighted row."""
+    terms = features.with_word_pairs(F.col("words"))
+    index = F.array_position(F.lit(labels), F.col("label")) - 1
+    training = examples.where(F.col("split") == TRAIN).groupBy("words", index.alias("label")).count()
+    regression = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=20)
+    model = regression.fit(features.with_term_counts(materialize(training, "training"), terms))
+    return model.transform(features.with_term_counts(examples, terms))

@@ -47,7 +47,8 @@ def discover_themes(
     notebooks = F.count_distinct("notebook_path")
     return (
         clustered.where(~F.col("is_known"))
-        .join(_name_clusters(clustered), "cluster")
+        # There is one name for each of a fixed number of clusters.
+        .join(F.broadcast(_name_clusters(clustered)), "cluster")
         .groupBy("theme", "is_new")
         .agg(
             (F.col("is_new") & (notebooks >= min_notebooks)).alias("deserves_category"),

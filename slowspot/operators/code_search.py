@@ -100,8 +100,9 @@ def _flagged_lines(inventory: DataFrame) -> DataFrame:
     """One row per line on which a finding starts, with the count of each text rule in ``found``."""
 
     def counts_per_rule(code: Column) -> Column:
+        texts = [rule.text for rule in TEXT_RULES]
         return F.array(
-            *(F.when(code.rlike(rule.trigger), rule.text.count_per_line(code)) for rule in TEXT_RULES)
+            *(F.when(code.rlike(text.pattern), text.count_per_line(code)) for text in texts)
         )
 
     def count_of(rule: Rule, count: Column) -> Column:
@@ -116,7 +117,7 @@ def _flagged_lines(inventory: DataFrame) -> DataFrame:
 
     def flag_all(lines: Column) -> Column:
         # These rules span lines through white space only, so dead lines may stay as blank ones.
-        code = F.array_join(lines["code_line"], "\n", null_replacement="")
+        code = F.array_join(lines["code_line"], "\n")
         return bind(
             bind(code, counts_per_rule),
             lambda counts: F.transform(lines, lambda line, index: flag(line, index, counts)),

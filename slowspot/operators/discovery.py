@@ -6,10 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slowspot.functions.columns import text_or
-from slowspot.functions.paths import base_name
+from slowspot.functions.paths import base_name, enclosing_folders, folder_of
 from slowspot.operators.graph import distances
+from slowspot.scratch import materialize
 from slowspot.vocabulary import DEFAULT_LANGUAGE, DIRECTORY, NOTEBOOK
 
+# The reasons for a warning.
+MISSING = "missing"
+UNREADABLE = "unreadable"
+NOT_ENTERED = "not_entered"
+
 
 @dataclass(frozen=True)
 class Scan:
@@ -42,25 +48,15 @@ def walk(objects: DataFrame, roots: DataFrame) -> Scan:
     Only directories take part in the search. The far more numerous leaves are joined once, to the
     folders that turned out to be listed.
     """
-    root_rows = roots.select("root_id", F.col("root_path").alias("path"))
-    unreadable = F.col("list_error").isNotNull()
-    unreadable_roots = objects.where(unreadable).join(root_rows, "path")
-    listed = distances(
-        edges=objects.where((F.col("object_type") == DIRECTORY) & ~unreadable).select(
-            F.col("parent_path").alias("source"), F.col("path").alias("target")
-        ),
-        seeds=root_rows.join(unreadable_roots.select("root_id"), "root_id", "left_anti").select(
-            F.col("root_id").alias("origin"), F.col("path").alias("node")
-        ),
-    ).select(
-        F.col("origin").alias("root_id"),
-        F.col("node").alias("parent_path"),
-        (F.col("distance") + 1).alias("depth"),
+    starts = roots.select("root_id", F.col("root_path").alias("path"))
+    search = _search_by_path if _paths_mirror_parents(objects) else _search_by_parent
+    listed = search(objects, starts).select(
+        "root_id", F.col("path").alias("parent_path"), (F.col("distance") + 1).alias("depth")
     )
     reached = objects.join(listed, "parent_path")
     return Scan(
         objects=reached.select("root_id", "path", "object_type", "language", "depth"),
-        warnings=_blind_spots(objects, root_rows, unreadable_roots, reached),
+        warnings=_root_warnings(objects, starts).union(_dead_ends(objects, reached)),
     )
 
 
@@ -88,21 +84,82 @@ def union_roots(listing: DataFrame, roots: DataFrame) -> DataFrame:
     )
 
 
-def _blind_spots(
-    objects: DataFrame, roots: DataFrame, unreadable_roots: DataFrame, reached: DataFrame
-) -> DataFrame:
-    def warn(places: DataFrame, reason: str, error: Column = F.lit(None)) -> DataFrame:
-        return places.select(
-            "root_id", "path", F.lit(reason).alias("reason"), error.cast("string").alias("error")
+def _is_open_folder() -> Column:
+    return (F.col("object_type") == DIRECTORY) & F.col("list_error").isNull()
+
+
+def _paths_mirror_parents(objects: DataFrame) -> bool:
+    """Whether every open folder's path is its parent's path plus one name, as is usual."""
+    path = F.col("path")
+    mirrors = path.rlike(r"\A(?:/[^/]++)++\z") & (text_or(folder_of(path), "/") == F.col("parent_path"))
+    return objects.where(_is_open_folder() & ~mirrors).isEmpty()
+
+
+def _search_by_path(objects: DataFrame, starts: DataFrame) -> DataFrame:
+    """``root_id, path, distance`` of every folder that a root lists, itself included, in one pass.
+
+    A path names all its ancestors. A readable root among them lists it if all places in between,
+    and the path itself, are open folders.
+    """
+    places = (
+        objects.where(_is_open_folder() | F.col("list_error").isNotNull())
+        .select("path", _is_open_folder().alias("is_open"))
+        .unionByName(starts, allowMissingColumns=True)
+    )
+    outwards = F.concat(F.array("path"), F.reverse(enclosing_folders(F.col("path"))), F.lit(["/"]))
+    distance = F.col("distance")
+    root = F.when(F.col("root_id").isNotNull(), F.struct("root_id", distance))
+    return (
+        places.select("path", F.posexplode(outwards).alias("distance", "ancestor"))
+        .join(places.withColumnRenamed("path", "ancestor"), "ancestor")
+        .groupBy("path")
+        .agg(
+            F.collect_set(F.when(F.col("is_open"), distance)).alias("open_at"),
+            F.collect_set(F.when(~F.col("is_open"), distance)).alias("unreadable_at"),
+            F.collect_set(root).alias("roots"),
         )
+        .select("*", F.inline("roots"))
+        .where(F.size(F.filter("open_at", lambda step: step < distance)) == distance)
+        .where(~F.array_contains("unreadable_at", distance))
+        .select("root_id", "path", "distance")
+        .transform(materialize, "folders")
+    )
 
+
+def _search_by_parent(objects: DataFrame, starts: DataFrame) -> DataFrame:
+    """The same as :func:`_search_by_path` for any links between folders, even cyclic ones."""
+    edges = objects.where(_is_open_folder()).select("parent_path", "path").toDF("source", "target")
+    readable = starts.join(objects.where(F.col("list_error").isNotNull()), "path", "left_anti")
+    seeds = readable.select("root_id", "path").toDF("origin", "node")
+    return distances(edges, seeds).toDF("root_id", "path", "distance")
+
+
+def _root_warnings(objects: DataFrame, starts: DataFrame) -> DataFrame:
+    """The roots that cannot be listed, and those that are neither an object nor a parent."""
+    mentions = F.array(
+        F.struct("path", "list_error"),
+        F.struct(F.col("parent_path").alias("path"), F.lit(None).alias("list_error")),
+    )
+    known = (
+        objects.select(F.inline(mentions))
+        .join(starts, "path", "left_semi")
+        .groupBy("path")
+        .agg(F.max("list_error").alias("error"), F.count("*").alias("mentions"))
+    )
+    reason = F.when(F.col("mentions").isNull(), MISSING).when(F.col("error").isNotNull(), UNREADABLE)
+    return (
+        starts.join(known, "path", "left")
+        .select("root_id", "path", reason.alias("reason"), "error")
+        .where(F.col("reason").isNotNull())
+    )
+
+
+def _dead_ends(objects: DataFrame, reached: DataFrame) -> DataFrame:
+    """The reached directories that cannot be listed, and other objects that have children."""
     is_directory = F.col("object_type") == DIRECTORY
-    error = F.col("list_error")
     parents = objects.select(F.col("parent_path").alias("path")).distinct()
-    known_roots = objects.select("path").union(parents).join(roots, "path", "left_semi")
-    return (
-        warn(unreadable_roots, "unreadable", error)
-        .union(warn(reached.where(is_directory & error.isNotNull()), "unreadable", error))
-        .union(warn(roots.join(known_roots, "path", "left_anti"), "missing"))
-        .union(warn(reached.where(~is_directory).join(parents, "path", "left_semi"), "not_entered"))
+    unreadable = reached.where(is_directory & F.col("list_error").isNotNull())
+    not_entered = reached.where(~is_directory).join(parents, "path", "left_semi")
+    return unreadable.select("root_id", "path", F.lit(UNREADABLE), "list_error").union(
+        not_entered.select("root_id", "path", F.lit(NOT_ENTERED), F.lit(None))
     )

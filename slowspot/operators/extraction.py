@@ -82,9 +82,15 @@ def extraction_funnel(sources: DataFrame, roots: DataFrame) -> DataFrame:
     """The funnel for every root, zeros included, and for all of them in a row without a root."""
     counts = funnel_counts()
     counted = sources.groupBy("root_id").agg(*(value.alias(name) for name, value in counts.items()))
-    per_root = roots.join(counted, "root_id", "left")
-    total = counted.agg(*(F.sum(name).alias(name) for name in counts))
-    return per_root.unionByName(total, allowMissingColumns=True).fillna(0, list(counts))
+    # Each root is added to its own row and to the total, which also exists if there is no root.
+    own_row_and_total = F.inline(F.array(F.struct("root_id", "root_path"), F.lit(None)))
+    return (
+        roots.join(counted, "root_id", "left")
+        .select(own_row_and_total, *counts)
+        .unionByName(roots.sparkSession.range(1, numPartitions=1), allowMissingColumns=True)
+        .groupBy("root_id", "root_path")
+        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts))
+    )
 
 
 def extraction_errors(sources: DataFrame) -> DataFrame:

@@ -21,6 +21,15 @@ def latest_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame
     return rows.groupBy(key).agg(latest).select(key, "latest.*").select(*rows.columns)
 
 
+def join_in_place(rows: DataFrame, texts: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join to ``texts``, an aggregate on ``key`` that holds whole sources or replies.
+
+    The aggregate has left the texts partitioned and sorted by the key, so a merge join moves only
+    the other side. Going by compressed sizes, Spark might broadcast the texts instead.
+    """
+    return rows.join(texts.hint("merge"), key, how)
+
+
 def current_notebooks(inventory: DataFrame, *columns: str | Column) -> DataFrame:
     """Each path's latest inventory row: its path, id and time, and the given columns."""
     narrow = inventory.select("notebook_path", *schemas.INVENTORY_ORDER, *columns)

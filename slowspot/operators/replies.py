@@ -5,6 +5,7 @@ checked against their ranges. :func:`with_violations` applies the strict reading
 """
 
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from slowspot import schemas, vocabulary
 from slowspot.functions import json_text as json
 from slowspot.functions.columns import bind, fields_of, no_strings
 from slowspot.functions.severity import notebook_score
-from slowspot.operators.grouping import latest_per_key
+from slowspot.operators.grouping import join_in_place, latest_per_key
 
 _INT_LIMIT = 2**31
 
@@ -48,7 +49,7 @@ def extract_json(calls: DataFrame) -> DataFrame:
 def reply_issues(replies: DataFrame) -> DataFrame:
     """One row per issue of every usable call. Replies are parsed before anything is shuffled."""
     parsed = replies.where(F.col("error").isNull()).select(
-        "call_id", "notebook_id", "notebook_path", _issues(_payload()).alias("issues")
+        "call_id", "notebook_id", "notebook_path", bind(_payload(), _issues).alias("issues")
     )
     return (
         distinct_calls(parsed)
@@ -68,34 +69,13 @@ def with_verdicts(answers: DataFrame) -> DataFrame:
 
     A failed call or an unusable reply gives the fixed verdict of a failed analysis.
     """
-    failed = _verdict(
-        F.lit(0),
-        F.lit(vocabulary.FAILED_IMPACT),
-        no_strings(),
-        F.lit(vocabulary.FAILED_REASONING),
-        F.lit(""),
-    )
-
-    def judge(payload: Column, issues: Column) -> Column:
-        verdict = _verdict(
-            notebook_score(issues["severity"]),
-            json.as_text(json.member(payload, "estimated_impact"), vocabulary.DEFAULT_IMPACT),
-            issues["category"],
-            json.as_text(json.member(payload, "reasoning"), ""),
-            json.as_text(json.member(payload, "optimized_code"), ""),
-        )
-        return F.when(issues.isNotNull(), verdict).otherwise(failed)
-
-    verdict = bind(
-        _payload(), lambda payload: bind(_issues(payload), lambda issues: judge(payload, issues))
-    )
-    return answers.select("*", fields_of(verdict)).drop("reply", "error")
+    return answers.select("*", fields_of(_reply_verdict())).drop("reply", "error")
 
 
 def logged_verdicts(notebooks: DataFrame, replies: DataFrame) -> DataFrame:
     """Add the verdict of each notebook's latest logged call. Without a call it has failed."""
     answers = latest_calls(replies, "reply", "error").drop(*schemas.REPLIES_ORDER)
-    return with_verdicts(notebooks.join(answers, "notebook_id", "left"))
+    return with_verdicts(join_in_place(notebooks, answers, "notebook_id"))
 
 
 def build_results(verdicts: DataFrame, model_name: str, run_time: datetime) -> DataFrame:
@@ -137,6 +117,33 @@ def with_violations(calls: DataFrame, categories: list[str]) -> DataFrame:
     return calls.select("*", fields_of(F.struct(bind(_payload(), check).alias("violations"))))
 
 
+@cache
+def _reply_verdict() -> Column:
+    """The verdict as a struct. The expression is large, and a stream needs it for every batch."""
+    failed = _verdict(
+        F.lit(0),
+        F.lit(vocabulary.FAILED_IMPACT),
+        no_strings(),
+        F.lit(vocabulary.FAILED_REASONING),
+        F.lit(""),
+    )
+
+    def judge(payload: Column, issues: Column) -> Column:
+        verdict = _verdict(
+            notebook_score(issues["severity"]),
+            json.as_text(json.member(payload, "estimated_impact"), vocabulary.DEFAULT_IMPACT),
+            issues["category"],
+            json.as_text(json.member(payload, "reasoning"), ""),
+            json.as_text(json.member(payload, "optimized_code"), ""),
+        )
+        return F.when(issues.isNotNull(), verdict).otherwise(failed)
+
+    return bind(
+        _payload(), lambda payload: bind(_issues(payload), lambda issues: judge(payload, issues))
+    )
+
+
+@cache
 def _payload() -> Column:
     """The members of the reply's JSON object, or null if the call failed or it has none."""
     return json.parse_object(json.object_span(F.when(F.col("error").isNull(), F.col("reply"))))

@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 from slowspot import schemas
 from slowspot.functions.code_checks import common_lines, is_python
 from slowspot.functions.columns import bind, has_text, text_or
-from slowspot.functions.notebook_text import lines, trim_blanks
+from slowspot.functions.notebook_text import filled_lines, hash_comments
 from slowspot.operators import rules
-from slowspot.operators.grouping import current_notebooks, current_results, salted_lookup
+from slowspot.operators.grouping import (
+    current_notebooks,
+    current_results,
+    join_in_place,
+    salted_lookup,
+)
 from slowspot.operators.table_facts import attach_table_facts
 from slowspot.vocabulary import NO_REWRITE
 
@@ -41,11 +46,11 @@ def validate_rewrites(results: DataFrame, inventory: DataFrame) -> DataFrame:
         "notebook_id",
         "notebook_path",
         is_python(rewrite).alias("valid_python"),
-        rewrite.rlike(r"(?dm)^[ \t]*+```").alias("has_fence"),
-        _comments(rewrite).alias("comments"),
+        (rewrite.contains("```") & rewrite.rlike(r"(?dm)^[ \t]*+```")).alias("has_fence"),
+        hash_comments(rewrite).alias("comments"),
     )
     originals = current_notebooks(
-        inventory, F.array_distinct(_comments(F.col("code_content"))).alias("known")
+        inventory, F.array_distinct(hash_comments(F.col("code_content"))).alias("known")
     ).select("notebook_path", "known")
     added = bind(
         F.array_except("comments", "known"),
@@ -94,8 +99,8 @@ def line_diff(results: DataFrame, inventory: DataFrame) -> DataFrame:
         _rewritten(results, inventory)
         .select(
             "notebook_path",
-            _filled_lines(F.col("code_content")).alias("old"),
-            _filled_lines(F.col("optimized_code")).alias("new"),
+            filled_lines(F.col("code_content")).alias("old"),
+            filled_lines(F.col("optimized_code")).alias("new"),
         )
         .withColumn("kept_lines", common_lines(F.col("old"), F.col("new")))
         .select(
@@ -110,17 +115,10 @@ def line_diff(results: DataFrame, inventory: DataFrame) -> DataFrame:
 def _current_pairs(results: DataFrame, inventory: DataFrame, *result_columns: str) -> DataFrame:
     """Each path's latest result with its latest source. Ids differ between runs; paths do not."""
     sources = current_notebooks(inventory, "code_content").select("notebook_path", "code_content")
-    return current_results(results, *result_columns).join(sources, "notebook_path")
+    verdicts = current_results(results, *result_columns)
+    return join_in_place(verdicts, sources, "notebook_path", "inner")
 
 
 def _rewritten(results: DataFrame, inventory: DataFrame) -> DataFrame:
     pairs = _current_pairs(results, inventory, "optimized_code")
     return pairs.where(has_text(F.col("optimized_code")))
-
-
-def _comments(text: Column) -> Column:
-    return F.transform(F.filter(lines(text), lambda line: line.rlike(r"\A[ \t]*+#")), trim_blanks)
-
-
-def _filled_lines(text: Column) -> Column:
-    return F.array_remove(F.transform(lines(text), lambda line: F.rtrim(line, F.lit(" \t"))), "")

@@ -12,7 +12,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from slowspot.sources import hadoop_fs
 
@@ -56,10 +56,11 @@ def materialize(rows: DataFrame, label: str, partition_by: str | None = None) ->
 def materialize_measured(
     rows: DataFrame, label: str, **measures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`materialize`, with aggregates of the rows that are taken during the write."""
-    observation = Observation()
-    observed = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
-    return materialize(observed, label), observation.get
+    """Like :func:`materialize`, with some aggregates of the written table."""
+    # An Observation would save this narrow scan, but in Spark 4.1 it leaves the session
+    # unserializable, and with it every fitted ML model that holds a training summary.
+    table = materialize(rows, label)
+    return table, table.agg(*(v.alias(name) for name, v in measures.items())).first().asDict()
 
 
 @contextmanager

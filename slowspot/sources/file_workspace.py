@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from slowspot.operators.discovery import Scan
+from slowspot.operators.discovery import MISSING, UNREADABLE, Scan
 from slowspot.operators.extraction import decode_files
 from slowspot.schemas import BINARY, INT, LONG, STRING, schema
 from slowspot.scratch import materialize_measured
@@ -119,9 +119,9 @@ def _list_folder(store: FileStore, folder: dict[str, Any]) -> Iterator[dict[str,
                 "depth": folder["depth"] + 1,
             }
     except FileNotFoundError:
-        yield root | {"path": folder["path"], "reason": "missing"}
+        yield root | {"path": folder["path"], "reason": MISSING}
     except Exception as failure:
-        yield root | {"path": folder["path"], "reason": "unreadable", "error": _describe(failure)}
+        yield root | {"path": folder["path"], "reason": UNREADABLE, "error": _describe(failure)}
 
 
 def _read_files(store: FileStore, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

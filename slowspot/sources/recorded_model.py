@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slowspot import schemas
+from slowspot.operators.grouping import join_in_place
 from slowspot.operators.inference import CallError, ChatRequest, Model
 from slowspot.operators.replies import distinct_calls, latest_calls
 
@@ -33,7 +34,7 @@ def call_by_call_model(name: str, replies: DataFrame, max_attempts: int) -> Mode
 
 
 def _replaying(name: str, outcomes: DataFrame, key: str) -> Model:
-    return Model(name, lambda: _replay, lambda requests: requests.join(outcomes, key, "left"))
+    return Model(name, lambda: _replay, lambda requests: join_in_place(requests, outcomes, key))
 
 
 def _replay(request: ChatRequest) -> str | None:

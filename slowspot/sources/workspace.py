@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from slowspot import schemas
 from slowspot.operators.discovery import Scan, walk
 from slowspot.operators.extraction import decode_exports
-from slowspot.operators.grouping import latest_per_key
+from slowspot.operators.grouping import join_in_place, latest_per_key
 
 
 class Workspace(Protocol):
@@ -37,7 +37,7 @@ class SnapshotWorkspace:
     def fetch(self, listing: DataFrame) -> DataFrame:
         """Decode each listed path's latest export. If that failed, no earlier one stands in."""
         latest = latest_per_key(self.exports, "notebook_path", schemas.EXPORTS_ORDER)
-        exported = listing.join(latest, "notebook_path", "left")
+        exported = join_in_place(listing, latest, "notebook_path")
         decoded = decode_exports(exported, is_absent=F.col("export_id").isNull())
         return decoded.drop(*schemas.EXPORTS_ORDER)
 

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructField, StructType
 
 from slowspot.operators.grouping import latest_per_key
 from slowspot.schemas import LONG
+from slowspot.scratch import materialize
 from slowspot.sources import hadoop_fs
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
@@ -66,8 +67,10 @@ class KeyedTable:
         """
         parts = self._parts(before)
         rows = self._scan(parts)
-        if matching is not None:
-            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
+        if parts and matching is not None:
+            # Spark now knows the true size, and spares the table a shuffle if the batch is small.
+            wanted = materialize(matching.distinct(), "keys")
+            rows = rows.join(wanted, wanted.columns, "left_semi")
         return (self._resolve(rows) if len(parts) > 1 else rows).select(*self._schema.names[:-1])
 
     def _parts(self, before: int | None) -> list[_Part]:

@@ -1,13 +1,16 @@
 """Notebooks that got no answer from the model in time."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slowspot.operators.grouping import salted_lookup
+from slowspot.plans.runs import run_together
 from slowspot.schemas import BOOLEAN, LONG, STRING, TIMESTAMP, schema
-from slowspot.scratch import materialize
 from slowspot.streaming.job import StreamJob
+from slowspot.streaming.keyed_table import KeyedTable
 
 CALLS = schema(call_id=LONG, notebook_id=STRING, replied_at=TIMESTAMP, failed=BOOLEAN)
 NOTEBOOKS = schema(
@@ -47,25 +50,36 @@ class OverdueStream(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         is_call = F.col("call_id").isNotNull()
         touched = batch.select("notebook_id")
-        self._calls.upsert(batch.where(is_call), batch_id)
-        known = self._notebooks.read(batch_id, matching=touched).select(*_NOTEBOOK)
-        notebooks = materialize(
-            batch.where(~is_call).select(*_NOTEBOOK).union(known).distinct(), "touched"
+
+        def so_far(table: KeyedTable, arrived: DataFrame, columns: Sequence[str]) -> DataFrame:
+            stored = table.read(batch_id, matching=touched)
+            return arrived.select(*columns).union(stored.select(*columns))
+
+        judged = self._judge(
+            so_far(self._notebooks, batch.where(~is_call), _NOTEBOOK),
+            so_far(self._calls, batch.where(is_call), CALLS.names),
         )
+        run_together(
+            self.spark,
+            lambda: self._notebooks.upsert(judged, batch_id),
+            lambda: self._calls.upsert(batch.where(is_call), batch_id),
+        )
+
+    def table(self, as_of: datetime | None = None) -> DataFrame:
+        """The unanswered notebooks. While the streams run, ``as_of`` spares those not yet due."""
+        overdue = self._notebooks.read().where(~F.col("answered")).drop("answered")
+        return overdue if as_of is None else overdue.where(self._due_at < as_of)
+
+    def _judge(self, notebooks: DataFrame, calls: DataFrame) -> DataFrame:
+        notebooks = notebooks.dropDuplicates(["notebook_id"])
         in_time = (
-            self._calls.read(batch_id + 1, matching=touched)
-            .join(notebooks, "notebook_id")
+            salted_lookup(calls, notebooks.drop("notebook_path"), "notebook_id", spread_by="call_id")
             .where(F.col("replied_at").between(F.col("extracted_at"), self._due_at))
             .groupBy("notebook_id")
             .agg(
-                F.count_if("failed").alias("failed_calls"),
+                F.count_distinct(F.when(F.col("failed"), F.col("call_id"))).alias("failed_calls"),
                 F.bool_or(~F.col("failed")).alias("answered"),
             )
         )
         judged = notebooks.join(in_time, "notebook_id", "left")
-        self._notebooks.upsert(judged.fillna({"failed_calls": 0, "answered": False}), batch_id)
-
-    def table(self, as_of: datetime | None = None) -> DataFrame:
-        """The unanswered notebooks. While the streams run, ``as_of`` spares those not yet due."""
-        overdue = self._notebooks.read().where(~F.col("answered")).drop("answered")
-        return overdue if as_of is None else overdue.where(self._due_at < as_of)
+        return judged.fillna({"failed_calls": 0, "answered": False})

@@ -3,6 +3,7 @@
 import os
 import random
 from dataclasses import dataclass
+from itertools import product
 
 import pytest
 
@@ -11,12 +12,15 @@ from slowspot.operators.discovery import NameFilter, filter_by_name, list_notebo
 from slowspot.operators.extraction import decode_exports
 from slowspot.plans.extract import ERRORS, extract
 from slowspot.plans.triage import triage_exports
+from slowspot.queries import extraction_sql
 from slowspot.sources.catalog import INVENTORY
+from slowspot.sources.datasets import Datasets
 from slowspot.sources.file_stores import MountedStore, open_store
 from slowspot.sources.file_workspace import FileWorkspace
 from slowspot.sources.workspace import SnapshotWorkspace, roots_table
 from tests import awkward, brute_force
-from tests.builders import export, frame, notebook, rows_of, workspace_object
+from tests.builders import export, frame, notebook, rows_of, workspace_object, write_tables
+from tests.sql_support import assert_matches_sql
 
 
 def snapshot(spark, objects, exports):
@@ -92,10 +96,31 @@ def test_failures_are_listed_and_keep_the_old_inventory(spark, tables, caplog):
     assert "/missing" in caplog.text
 
 
-def test_a_snapshot_is_walked_to_any_depth(spark):
-    folders = [workspace_object("/d" * depth, "DIRECTORY") for depth in range(1, 70)]
-    scan = snapshot(spark, folders, []).scan(roots_table(spark, ["/"]))
-    assert dict(rows_of(scan.objects, "path", "depth")) == {"/d" * n: n for n in range(1, 70)}
+@pytest.mark.parametrize("name_of", [lambda n: "/d" * n or "/", str], ids=["by path", "by parent"])
+def test_a_snapshot_is_walked_to_any_depth(spark, name_of):
+    depths = range(1, 70)
+    folders = [workspace_object(name_of(n), "DIRECTORY", parent_path=name_of(n - 1)) for n in depths]
+    scan = snapshot(spark, folders, []).scan(roots_table(spark, [name_of(0)]))
+    assert dict(rows_of(scan.objects, "path", "depth")) == {name_of(n): n for n in depths}
+
+
+@pytest.mark.parametrize("extra", [[], [workspace_object("/", "DIRECTORY")]], ids=["tree", "cycle"])
+def test_every_place_of_a_tree_with_gaps_can_be_a_root(spark, tmp_path, extra):
+    rng = random.Random(0)
+    paths = ["/" + "/".join(names) for depth in range(1, 6) for names in product("abc", repeat=depth)]
+    objects = [
+        workspace_object(
+            path, rng.choice(["DIRECTORY"] * 6 + ["REPO"]), list_error=rng.choice([None] * 6 + [""])
+        )
+        for path in paths
+        if rng.random() < 0.9
+    ]
+    roots = [{"root_id": n, "root_path": path} for n, path in enumerate(["/", "", "/a/", *paths])]
+    write_tables(tmp_path, {"workspace_objects": objects + extra, "scan_roots": roots})
+    data = Datasets(spark, tmp_path)
+    scan = data.workspace.scan(data.roots)
+    assert_matches_sql(scan.objects, tmp_path, extraction_sql.DISCOVER_OBJECTS)
+    assert_matches_sql(scan.warnings, tmp_path, extraction_sql.SCAN_WARNINGS)
 
 
 @pytest.mark.parametrize("extra_listings", [0, 500])

@@ -36,10 +36,10 @@ def test_source_lines_keep_their_line_and_cell(spark):
         live = [
             (line_no, line["cell_no"], line["code_line"])
             for line_no, line in enumerate(lines, start=1)
-            if line["code_line"] is not None
+            if line["code_line"]
         ]
         assert len(lines) == source.count("\n") + 1
-        assert live == [line[:3] for line in brute_force.live_lines(source)]
+        assert live == [line[:3] for line in brute_force.live_lines(source) if line.text]
 
 
 def test_include_targets_match_brute_force(spark):

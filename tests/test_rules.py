@@ -154,7 +154,7 @@ def test_an_oversized_settings_table_is_refused_not_cut(spark):
     [
         *(r"\bab\b", r"\Bb", r"a.b", r"(?m)b$", r"(?m)^a", r"(?i)É|AB", r"\w+", r"\\b", r"[\b]"),
         *(r"(?P<first_one>a)(?P=first_one)", r"a{", r"a{2}", r"ba{,1}", r"[]a]", r"[a[]", r"x*"),
-        *(r"a(?#remark)b", r"[^]a]"),
+        *(r"a(?#remark)b", r"[^]a]", r"\bab?", r"\bx?a", r"\ba{2}", r"(?<=\ba)b", r"(?i)\bAB"),
     ],
 )
 def test_custom_patterns_read_as_in_other_tools(spark, pattern):
