@@ -133,7 +133,14 @@ def _analyzer(spark: SparkSession, options: Options) -> Analyzer:
     else:
         model = hosted_model(options.model, options.endpoint, options.token_variable)
         policy = CallPolicy(*(getattr(options, setting.name) for setting in fields(CallPolicy)))
-    return partial(analyze_with_model, model=model, template=template, policy=policy)
+    return partial(
+        analyze_with_model,
+        model=model,
+        template=template,
+        policy=policy,
+        retry_failed=options.retry_failed,
+        share_calls=options.share_calls,
+    )
 
 
 def _read(spark: SparkSession, path: str | None, schema: StructType) -> DataFrame | None:
@@ -201,6 +208,8 @@ def _analysis_options(parser: argparse.ArgumentParser) -> None:
     model.add_argument("--token-variable", default=TOKEN_VARIABLE, metavar="NAME")
     model.add_argument("--templates", metavar="PARQUET", help="a team's own prompts")
     model.add_argument("--template", default="audit", metavar="NAME")
+    model.add_argument("--retry-failed", action="store_true", help="ask again where a call failed")
+    model.add_argument("--share-calls", action="store_true", help="ask once about equal sources")
     for setting in fields(CallPolicy):
         default = getattr(HOSTED_POLICY, setting.name)
         flag = "--" + setting.name.replace("_", "-")

@@ -57,9 +57,9 @@ def magic_prefix(line: Column) -> Column:
 def live_code(source: Column) -> Column:
     """The live lines of a source, joined by LF."""
     code_cells = F.array_join(F.filter(_cells(source), lambda cell: ~_is_prose(cell)), "")
-    # A comment goes with its LF. After a prefix, the LF is put back.
-    kept = F.regexp_replace(code_cells, rf"{_MARKED_LINE}(?:{_COMMENT}|(?<=(\n)){_PREFIX})", "$1")
-    return F.substr(kept, F.lit(2))
+    # A comment goes with its LF. Only where a prefix follows is the LF captured, and so put back.
+    dead_text = rf"{_MARKED_LINE}(?:{_COMMENT}|(?={_PREFIX})(?<=(\n)){_PREFIX})"
+    return F.substr(F.regexp_replace(code_cells, dead_text, "$1"), F.lit(2))
 
 
 def source_lines(source: Column) -> Column:

@@ -70,8 +70,8 @@ def linear_score(features: Column, coefficients: Vector, intercept: float) -> Co
 
 def prose_words(text: Column) -> Column:
     """The lower-cased words of a text, without the names of variables and tables in it."""
-    tokens = F.regexp_extract_all(F.lower(text), F.lit(r"(?U)\w++(?:\.\w++)*+"), 0)
-    return F.filter(tokens, lambda token: ~token.rlike(r"[_.\d]|^df$"))
+    word_or_name = F.lit(r"(?!df\b)(\p{L}++)(?!\.?\w)|\w++(?:\.\w++)*+")
+    return F.array_remove(F.regexp_extract_all(F.lower(text), word_or_name, 1), "")
 
 
 def with_word_pairs(words: Column) -> Column:

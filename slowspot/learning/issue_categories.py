@@ -42,4 +42,5 @@ def _classify(examples: DataFrame, labels: list[str]) -> DataFrame:
     training = examples.where(F.col("split") == TRAIN).groupBy("words", index.alias("label")).count()
     regression = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=20)
     model = regression.fit(features.with_term_counts(materialize(training, "training"), terms))
-    return model.transform(features.with_term_counts(examples, terms))
+    classes_only = {model.rawPredictionCol: "", model.probabilityCol: ""}
+    return model.transform(features.with_term_counts(examples, terms), classes_only)

@@ -70,8 +70,8 @@ def _plain_name(category: str) -> str:
 def _wording(description: Column) -> Column:
     """The content words of a description's problem statement, or '' if it has none."""
     words = prose_words(F.regexp_replace(description, _EFFECT_FOLLOWS, ""))
-    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
-    return F.concat_ws(" ", F.array_except(words, stop_words))
+    stop_words = StopWordsRemover.loadDefaultStopWords("english")
+    return F.concat_ws(" ", F.filter(words, lambda word: ~word.isin(stop_words)))
 
 
 def _cluster_wordings(findings: DataFrame, clusters: int) -> DataFrame:

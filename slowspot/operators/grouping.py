@@ -11,14 +11,15 @@ from slowspot.scratch import materialize
 _MIN_SALTS = 64
 
 
-def latest_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+def latest_per_key(rows: DataFrame, key: str | Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row that is greatest in ``order``, for each key.
 
     As an aggregate, it reduces each key to one row per input split before anything is shuffled.
     """
-    others = [name for name in rows.columns if name != key]
+    keys = [key] if isinstance(key, str) else key
+    others = [name for name in rows.columns if name not in keys]
     latest = F.max_by(F.struct(*others), F.struct(*order)).alias("latest")
-    return rows.groupBy(key).agg(latest).select(key, "latest.*").select(*rows.columns)
+    return rows.groupBy(*keys).agg(latest).select(*keys, "latest.*").select(*rows.columns)
 
 
 def join_in_place(rows: DataFrame, texts: DataFrame, key: str, how: str = "left") -> DataFrame:

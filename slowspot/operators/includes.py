@@ -21,12 +21,10 @@ def inherited_severity(inventory: DataFrame, results: DataFrame) -> DataFrame:
         _with_targets(inventory).join(_scores(results), "notebook_path", "left").fillna(0), "scored"
     )
     edges = materialize(_edges(notebooks), "includes")
-    linked = edges.select(F.explode(F.array("source", "target")).alias("node"))
     own, path = F.col("severity_score"), F.col("notebook_path")
     # The least label has the highest score and, among those, the smallest path.
     label = F.struct((-own.cast("long")).alias("rank"), path.alias("path"), own.alias("score"))
-    labels = notebooks.select(path.alias("node"), label.alias("label"))
-    worst = least_reachable(edges, labels.join(linked.distinct(), "node", "left_semi"))
+    worst = _worst_included(edges, notebooks.select(path.alias("node"), label.alias("label")))
     inherits = F.col("label.score") > own
     return notebooks.join(worst, path == F.col("node"), "left").select(
         path,
@@ -78,6 +76,18 @@ def include_reach(inventory: DataFrame, results: DataFrame) -> DataFrame:
     )
 
 
+def _worst_included(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """``node, label``: the least label among everything that a notebook's includes lead to.
+
+    Most notebooks are included by none. They stay out of the search and take one step at its end.
+    """
+    included = edges.select(F.col("target").alias("node")).distinct()
+    shared = materialize(labels.join(included, "node", "left_semi"), "shared")
+    among_shared = edges.join(shared, F.col("source") == F.col("node"), "left_semi")
+    worst = least_reachable(materialize(among_shared, "includes"), shared).toDF("target", "label")
+    return edges.join(worst, "target").groupBy("source").agg(F.min("label")).toDF("node", "label")
+
+
 def _with_targets(inventory: DataFrame) -> DataFrame:
     """Each path with the distinct targets of its current source. Only the targets are shuffled."""
     folder = folder_of(F.col("notebook_path"))

@@ -29,8 +29,7 @@ def aggregate(
     limit. They are repeated as a list in the patterns table as long as every list fits in a row.
     """
     if results.where(F.size("issue_categories") > 0).isEmpty():
-        tables.set_up()
-        return reported("aggregate", JobRun(tables.read(PATTERNS), written=False))
+        return reported("aggregate", JobRun(tables.read_or_create(PATTERNS), written=False))
     if guidance is None:
         guidance = default_guidance(tables.spark)
 

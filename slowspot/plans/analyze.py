@@ -4,14 +4,17 @@ from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from slowspot import schemas
 from slowspot.operators import result_reports, rules
+from slowspot.operators.grouping import salted_lookup
 from slowspot.operators.inference import CallPolicy, Model
-from slowspot.operators.prompts import DEFAULT_TEMPLATE, PromptTemplate
+from slowspot.operators.prompts import DEFAULT_TEMPLATE, PromptTemplate, plan_calls
 from slowspot.operators.replies import build_results, with_verdicts
 from slowspot.plans.ask import ask_model
 from slowspot.plans.runs import JobRun, log, reported
+from slowspot.scratch import materialize
 from slowspot.sources.catalog import RESULTS, AuditTables
 
 
@@ -22,18 +25,29 @@ def analyze_with_model(
     template: PromptTemplate = DEFAULT_TEMPLATE,
     policy: CallPolicy = CallPolicy(),
     max_waves: int | None = None,
+    retry_failed: bool = False,
+    share_calls: bool = False,
 ) -> JobRun:
     """Ask the model once about each notebook and replace the results, even by no rows.
 
     A failed call or an unusable reply fails only its own row. A run that breaks off, or stops
     after ``max_waves``, leaves the results alone; running again asks only about what is left.
+    With ``share_calls``, notebooks of equal language and source share the answer to one call.
     """
-    answers = ask_model(tables, inventory, model, template, policy, max_waves)
+    asked = inventory
+    if share_calls:
+        plan = materialize(plan_calls(inventory), "calls")
+        asked = inventory.join(plan.where("needs_call"), "notebook_id", "left_semi")
+    answers = ask_model(tables, asked, model, template, policy, max_waves, retry_failed)
     if not answers.complete:
         log.warning("The analysis stopped after %d wave(s). Run it again to go on.", max_waves)
-        tables.set_up()
-        return JobRun(tables.read(RESULTS), written=False)
-    return _store(tables, with_verdicts(answers.saved), model.name)
+        return JobRun(tables.read_or_create(RESULTS), written=False)
+
+    verdicts = with_verdicts(answers.saved)
+    if share_calls:
+        shared = verdicts.select(F.col("notebook_id").alias("asked_id"), *schemas.VERDICT_COLUMNS)
+        verdicts = salted_lookup(plan, shared, "asked_id", spread_by="notebook_id")
+    return _store(tables, verdicts, model.name)
 
 
 def analyze_with_rules(

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slowspot import schemas, scratch
+from slowspot.operators.grouping import latest_per_key
 from slowspot.operators.inference import CallPolicy, Model, call_model
 from slowspot.operators.prompts import DEFAULT_TEMPLATE, PromptTemplate, render_prompts
 from slowspot.sources.catalog import AuditTables
@@ -39,9 +40,11 @@ def ask_model(
     template: PromptTemplate = DEFAULT_TEMPLATE,
     policy: CallPolicy = CallPolicy(),
     max_waves: int | None = None,
+    retry_failed: bool = False,
 ) -> Answers:
-    """Ask about each notebook that has no saved answer yet. A saved failure is an answer too.
+    """Ask about each notebook that has no saved answer yet.
 
+    A saved failure is an answer too, unless ``retry_failed`` is set, as after an outage.
     ``max_waves`` limits what one run may spend; the next run carries on from there.
     """
     tables.create_table(ANSWERS, schemas.ANSWERS)
@@ -51,7 +54,8 @@ def ask_model(
         return tables.read(ANSWERS).where(F.col("request_setup") == setup)
 
     last_run = saved().agg(F.max("run_no")).first()[0] or 0
-    pending = inventory.join(saved(), _NOTEBOOK, "left_anti") if last_run else inventory
+    settled = saved().where(F.col("error").isNull()) if retry_failed else saved()
+    pending = inventory.join(settled, _NOTEBOOK, "left_anti") if last_run else inventory
     waves = _waves(pending, policy.wave_size)
     for wave in islice(waves, max_waves):
         requests = render_prompts(
@@ -59,7 +63,9 @@ def ask_model(
         )
         stamp = {"request_setup": F.lit(setup), "run_no": F.lit(last_run + 1)}
         tables.append(ANSWERS, call_model(requests, model, policy).withColumns(stamp))
-    answers = saved().join(inventory, _NOTEBOOK, "left_semi") if last_run else saved()
+    answers = saved()
+    if last_run:
+        answers = latest_per_key(answers, _NOTEBOOK, ["run_no"]).join(inventory, _NOTEBOOK, "semi")
     return Answers(answers, complete=next(waves, None) is None)
 
 

@@ -84,8 +84,7 @@ def _store_inventory(tables: AuditTables, sources: DataFrame, extracted: int) ->
     if extracted:
         return tables.overwrite(INVENTORY, _inventory(sources))
     log.warning("No notebook was extracted, so the stored inventory is kept.")
-    tables.set_up()
-    return tables.read(INVENTORY)
+    return tables.read_or_create(INVENTORY)
 
 
 def _store_warnings(tables: AuditTables, scan: Scan) -> DataFrame:

@@ -59,6 +59,13 @@ def analyze_notebooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyze_with_model(AuditTables.fresh(spark), data.inventory, model, _template(data)).table
 
 
+def analyze_with_shared_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`analyze_notebooks` with a single call for each set of identical notebooks."""
+    data, tables = Datasets(spark, data_dir), AuditTables.fresh(spark)
+    model, template = latest_reply_model(LOGGED_MODEL, data.replies), _template(data)
+    return analyze_with_model(tables, data.inventory, model, template, share_calls=True).table
+
+
 def analyze_notebooks_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`analyze_notebooks` with the hosted model that two settings of the session name."""
     data, tables = Datasets(spark, data_dir), AuditTables.fresh(spark)

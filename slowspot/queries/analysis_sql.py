@@ -43,6 +43,11 @@ SELECT notebook_id, notebook_path, severity_score, estimated_impact, issue_categ
 FROM verdicts
 """
 
+ANALYZE_WITH_SHARED_CALLS = f"""
+SELECT plan.notebook_id, plan.notebook_path, asked.* EXCLUDE (notebook_id, notebook_path)
+FROM ({PLAN_MODEL_CALLS}) plan JOIN ({ANALYZE_NOTEBOOKS}) asked ON asked.notebook_id = asked_id
+"""
+
 RESUME_ANALYSIS = f"""
 SELECT * EXCLUDE (model_used), 1::BIGINT AS saved_answers FROM ({ANALYZE_NOTEBOOKS})
 """

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slowspot.operators import code_search, patterns, rules
 from slowspot.operators.discovery import NameFilter
-from slowspot.plans.analyze import analyze_with_rules, usable_custom_rules
+from slowspot.plans.analyze import all_rules, analyze_with_rules, usable_custom_rules
 from slowspot.plans.audit import audit
 from slowspot.sources.catalog import AuditTables
 from slowspot.sources.datasets import Datasets, spread
@@ -60,6 +60,12 @@ def detect_other(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.detect(spread(data.inventory), usable_custom_rules(data.custom_rules))
 
 
+def rule_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The findings of all rules from one scan, each with the severity that stored results lose."""
+    data = Datasets(spark, data_dir)
+    return rules.detect(spread(data.inventory), all_rules(data.custom_rules), data.table_meta)
+
+
 def rewrite_small_table_joins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole source of each Python notebook, with its joins to small tables hinted."""
     data = Datasets(spark, data_dir)

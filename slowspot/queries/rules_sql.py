@@ -32,6 +32,16 @@ DETECT_MISSING_CACHE = _detect("MISSING_CACHE")
 DETECT_CROSS_JOIN = _detect("CROSS_JOIN")
 DETECT_OTHER = _detect("OTHER", key="notebook_id, rule_name")
 
+RULE_FINDINGS = f"""
+WITH {findings("notebooks_inventory")}
+SELECT notebook_id,
+       coalesce(rule_name, ['collect', 'to_pandas', 'python_udf', 'missing_broadcast',
+                            'select_star', 'no_partition_filter', 'missing_cache',
+                            'cross_join'][place]) AS rule_name,
+       notebook_path, category, severity, finding_count
+FROM findings JOIN notebooks_inventory USING (notebook_id)
+"""
+
 AUDIT_WITH_RULES = f"""
 WITH {rule_verdicts("notebooks_inventory")}
 SELECT notebook_id, notebook_path, severity_score,

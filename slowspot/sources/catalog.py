@@ -63,6 +63,11 @@ class AuditTables:
         """A stored table."""
         return self.spark.table(self.qualified(name))
 
+    def read_or_create(self, name: str) -> DataFrame:
+        """A core table as it is stored, or empty if it has never been."""
+        self.create_table(name, CORE_TABLES[name])
+        return self.read(name)
+
     def overwrite(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table's rows and schema, and return it. Core tables get their fixed schema."""
         if name in CORE_TABLES:

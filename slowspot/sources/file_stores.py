@@ -95,5 +95,5 @@ def _entry(name: str, is_directory: bool, is_file: bool) -> Entry:
     if is_directory:
         return Entry(name, DIRECTORY)
     _, dot, extension = name.rpartition(".")
-    language = LANGUAGES.get(dot + extension)
+    language = LANGUAGES.get(dot + extension.lower())
     return Entry(name, NOTEBOOK, language) if is_file and language else Entry(name, "FILE")

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame
 from slowspot.operators.discovery import list_notebooks
 from slowspot.operators.extraction import decode_exports, split_sources
 from slowspot.operators.grouping import latest_per_key
-from slowspot.plans.runs import run_together
 from slowspot.schemas import EXPORTS_ORDER, LONG, STRING, TIMESTAMP, schema
 from slowspot.streaming.job import StreamJob
 
@@ -33,14 +32,15 @@ class InventoryStream(StreamJob):
         self.quarantine = self._keyed_table("quarantine", QUARANTINE, "export_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        usable, failures = split_sources(decode_exports(batch))
-        # A path that is exported all the time shrinks to one row before it meets the join.
-        newest = latest_per_key(usable, "notebook_path", EXPORTS_ORDER)
-        run_together(
-            self.spark,
-            lambda: self._sources.upsert(newest.join(self._notebooks, "notebook_path"), batch_id),
-            lambda: self.quarantine.upsert(failures, batch_id),
-        )
+        decoded = decode_exports(batch).persist()
+        try:
+            usable, failures = split_sources(decoded)
+            self.quarantine.upsert(failures, batch_id)
+            # A path that is exported all the time shrinks to one row before it meets the join.
+            newest = latest_per_key(usable, "notebook_path", EXPORTS_ORDER)
+            self._sources.upsert(newest.join(self._notebooks, "notebook_path"), batch_id)
+        finally:
+            decoded.unpersist()
 
     def table(self) -> DataFrame:
         return self._sources.read()

@@ -1,5 +1,6 @@
 """An upsert sink on plain Parquet, for ``foreachBatch``."""
 
+import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -14,6 +15,7 @@ from slowspot.sources import hadoop_fs
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 _MAX_CHANGE_FOLDERS = 200
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class _Part(NamedTuple):
@@ -25,10 +27,10 @@ class _Part(NamedTuple):
 class KeyedTable:
     """One row per ``key``: the greatest in ``order``, and of equals the one written last.
 
-    Each micro-batch writes only its own rows, to a folder named after it, and reading resolves the
-    folders. A replayed batch overwrites its own folder, and a folder counts only once its write has
-    completed, so a crash neither loses nor doubles a row. When the changes have outgrown the last
-    snapshot, the next batch writes a new one, which keeps the mean cost of a batch near its size.
+    Each micro-batch writes only its own rows, to a new folder, and reading resolves the folders. A
+    folder counts once its write has completed, and a batch that has one is not stored again, so a
+    crash neither loses nor doubles a row. When the changes have outgrown the last snapshot, the
+    next batch writes a new one, which keeps the mean cost of a batch near its size.
     """
 
     def __init__(
@@ -47,15 +49,18 @@ class KeyedTable:
         self._written: list[_Part] = []
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of a micro-batch."""
-        earlier = self._parts(before=batch_id)
+        """Store the rows of a micro-batch, unless an earlier attempt already has."""
+        earlier = self._parts(before=batch_id + 1)
+        if earlier and earlier[-1].batch_id == batch_id:
+            # A stateful query saves its state only while its output is computed.
+            rows.write.format("noop").mode("append").save()
+            return
         kind = _SNAPSHOT if self._snapshot_is_due(earlier) else _CHANGES
         rows = rows.withColumn("batch_id", F.lit(batch_id).cast(LONG)).select(*self._schema.names)
         if kind == _SNAPSHOT and earlier:
             rows = rows.union(self._scan(earlier))
-        part = _Part(batch_id, kind, f"{self._folder}/{kind}-{batch_id}")
-        writer = self._resolve(rows).write.mode("overwrite")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(part.folder)
+        part = _Part(batch_id, kind, f"{self._folder}/{kind}-{batch_id}-{uuid.uuid4().hex}")
+        self._resolve(rows).write.option(_MARK_SUCCESS, True).parquet(part.folder)
         self._written.append(part)
         if kind == _SNAPSHOT and earlier:
             self._remove_own_parts(before=earlier[0].batch_id)
@@ -77,7 +82,7 @@ class KeyedTable:
         """The last snapshot and the changes after it."""
         parts = []
         for name in hadoop_fs.committed_folders(self._spark, self._folder):
-            kind, _, number = name.partition("-")
+            kind, number, _ = name.split("-")
             if before is None or int(number) < before:
                 parts.append(_Part(int(number), kind, f"{self._folder}/{name}"))
         start = max((part.batch_id for part in parts if part.kind == _SNAPSHOT), default=0)

@@ -16,7 +16,8 @@ from tests.builders import write_tables
 def spark(tmp_path_factory) -> SparkSession:
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[*]",
+        # A task gets a second attempt, as it would on a cluster.
+        "local[*,2]",
         {
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.driver.memory": "6g",

@@ -11,6 +11,7 @@ from dataclasses import replace
 from itertools import accumulate
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 
 from slowspot import schemas
@@ -142,6 +143,42 @@ def test_only_a_new_source_or_setup_is_asked_again(spark, tables, tmp_path):
     assert asked == {"id:/n0": 2, "id:/n1": 3, "id:/n2": 1}
 
 
+def test_a_lost_task_saves_each_answer_once(spark, tables):
+    def client(request):
+        if request.notebook_id == "id:/n7" and TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return str(TaskContext.get().attemptNumber())
+
+    model, policy = Model("m", lambda: client), CallPolicy(max_tasks=2)
+    saved = ask_model(tables, inventory_of(spark, 20), model, policy=policy).saved
+    replies = dict(rows_of(saved, "notebook_path", "reply"))
+    assert saved.count() == len(replies) == 20 and replies["/n7"] == "1"
+
+
+def test_failed_calls_are_asked_again_only_on_request(spark, tables, tmp_path):
+    def outage(request):
+        if request.notebook_id == "id:/n0":
+            raise CallError("down")
+        return reply_with(("OTHER", 1))
+
+    recovered = logging_model(tmp_path, lambda request: reply_with(("OTHER", 2)))
+
+    def scores(model, **options):
+        run = analyze_with_model(tables, inventory_of(spark, 2), model, **options)
+        return [score for _, score in rows_of(run.table, "notebook_path", "severity_score")]
+
+    assert scores(logging_model(tmp_path, outage)) == scores(recovered) == [0, 1]
+    assert scores(recovered, retry_failed=True) == [2, 1]
+
+
+def test_copies_can_share_one_call(spark, tables, tmp_path):
+    rows = [*(notebook(f"/copy{n}") for n in range(9)), notebook("/other", language="r")]
+    model = logging_model(tmp_path, lambda request: reply_with(reasoning=request.notebook_id))
+    run = analyze_with_model(tables, frame(spark, schemas.INVENTORY, rows), model, share_calls=True)
+    assert Counter(rows_of(run.table, "reasoning")) == {("id:/copy0",): 9, ("id:/other",): 1}
+    assert len(calls_in(tmp_path)) == 2
+
+
 def test_an_empty_inventory_empties_the_results(spark, tables, tmp_path):
     tables.append(RESULTS, frame(spark, schemas.RESULTS, [result("/old")]))
     analyze_with_model(tables, inventory_of(spark, 0), logging_model(tmp_path))

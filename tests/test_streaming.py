@@ -133,7 +133,8 @@ def test_a_bound_on_delay_still_counts_repeats_once(inbox):
 
 def test_a_keyed_table_compacts_and_ignores_unfinished_writes(spark, tmp_path):
     columns = schemas.schema(key=schemas.LONG, value=schemas.LONG)
-    (tmp_path / "changes-99").mkdir()
+    unfinished = tmp_path / "changes-3-lost"
+    unfinished.mkdir()
     table, expected = KeyedTable(spark, str(tmp_path), columns, "key"), {}
     for batch_id in range(12):
         table.upsert(frame(spark, columns, [{"key": batch_id % 5, "value": batch_id}]), batch_id)
@@ -141,4 +142,4 @@ def test_a_keyed_table_compacts_and_ignores_unfinished_writes(spark, tmp_path):
 
     assert dict(rows_of(table.read())) == expected
     assert dict(rows_of(table.read(before=11))) == expected | {1: 6}
-    assert not (tmp_path / "snapshot-0").exists() and (tmp_path / "changes-99").exists()
+    assert not list(tmp_path.glob("snapshot-0-*")) and unfinished.exists()
