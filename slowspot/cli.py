@@ -124,7 +124,8 @@ def _analyzer(spark: SparkSession, options: Options) -> Analyzer:
         )
     template = DEFAULT_TEMPLATE
     if options.templates:
-        template = find_template(_read(spark, options.templates, schemas.TEMPLATES), options.template)
+        templates = _read(spark, options.templates, schemas.TEMPLATES)
+        template = find_template(templates, options.template)
         if template is None:
             raise SystemExit(f"{options.templates} has no template named {options.template}.")
     if options.replay:

@@ -28,7 +28,7 @@ def common_lines(old: Column, new: Column) -> Column:
     """The length of a longest common subsequence of two arrays of lines."""
 
     def measure(olds: pa.Array, news: pa.Array) -> pa.Array:
-        return pa.array(map(lcs_length, olds.to_pylist(), news.to_pylist()), pa.int64())
+        return pa.array(map(lcs_length, olds.to_pandas(), news.to_pandas()), pa.int64())
 
     return F.arrow_udf(measure, LONG)(old, new)
 

@@ -86,7 +86,8 @@ def uncached_names(code: Column) -> Column:
         # Finding the calls and then the word before each is far cheaper than trying every word.
         before_calls = F.split(F.concat(code, F.lit(" ")), call)
         last_word = r"(?s)\A.*(?<!\w)(\w*+)\z"
-        return F.array_remove(F.transform(before_calls, lambda t: F.regexp_extract(t, last_word, 1)), "")
+        names = F.transform(before_calls, lambda text: F.regexp_extract(text, last_word, 1))
+        return F.array_remove(names, "")
 
     def repeats(names: Column) -> Column:
         return F.filter(names, lambda name, i: name == F.get(names, i - 1))

@@ -39,6 +39,6 @@ def learn_call_tokens(inventory: DataFrame, replies: DataFrame) -> Learned:
 
 def _fit(training: DataFrame) -> Column:
     model = LinearRegression(solver="normal", regParam=1e-4).fit(
-        training.select(array_to_vector("features").alias("features"), F.log("label").alias("label"))
+        training.select(array_to_vector("features"), F.log("label")).toDF("features", "label")
     )
     return F.exp(linear_score(F.col("features"), model.coefficients, model.intercept))

@@ -65,7 +65,8 @@ def source_features() -> Column:
 
 def linear_score(features: Column, coefficients: Vector, intercept: float) -> Column:
     """A fitted linear model as a plain expression over an array of features."""
-    return sum((features[n] * float(weight) for n, weight in enumerate(coefficients)), F.lit(intercept))
+    terms = (features[n] * float(weight) for n, weight in enumerate(coefficients))
+    return sum(terms, F.lit(intercept))
 
 
 def prose_words(text: Column) -> Column:

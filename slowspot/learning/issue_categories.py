@@ -39,7 +39,8 @@ def _classify(examples: DataFrame, labels: list[str]) -> DataFrame:
     """Add ``prediction``, an index into ``labels``. Equal examples train as one weighted row."""
     terms = features.with_word_pairs(F.col("words"))
     index = F.array_position(F.lit(labels), F.col("label")) - 1
-    training = examples.where(F.col("split") == TRAIN).groupBy("words", index.alias("label")).count()
+    labeled = examples.where(F.col("split") == TRAIN)
+    training = labeled.groupBy("words", index.alias("label")).count()
     regression = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=20)
     model = regression.fit(features.with_term_counts(materialize(training, "training"), terms))
     classes_only = {model.rawPredictionCol: "", model.probabilityCol: ""}

@@ -42,7 +42,7 @@ def _fit(training: DataFrame, share_of_high: float | None) -> Column:
     if not _has_both_classes(share_of_high):
         return F.lit(0.5 if share_of_high is None else share_of_high)
     model = LogisticRegression(regParam=0.01, tol=1e-4).fit(
-        training.select(array_to_vector("features").alias("features"), F.col("label").cast("double"))
+        training.select(array_to_vector("features").alias("features"), F.col("label").cast("int"))
     )
     return 1 / (1 + F.exp(-linear_score(F.col("features"), model.coefficients, model.intercept)))
 

@@ -32,7 +32,7 @@ def usage_by_folder(replies: DataFrame) -> DataFrame:
 
 
 def hourly_health(calls: DataFrame) -> DataFrame:
-    """Errors, cut-off replies, tokens and latency per UTC hour, for a table or a stream of calls."""
+    """Errors, cut-off replies, tokens and latency per UTC hour. The calls may be a stream."""
     return calls.groupBy(utc_hour(F.col("replied_at")).alias("hour_start")).agg(
         F.count("*").alias("calls"),
         F.count("error").alias("failed_calls"),

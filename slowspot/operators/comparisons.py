@@ -39,7 +39,9 @@ def pattern_trend(old_results: DataFrame, new_verdicts: DataFrame) -> DataFrame:
     )
 
 
-def agreement(rule_verdicts: DataFrame, model_verdicts: DataFrame, guidance: DataFrame) -> DataFrame:
+def agreement(
+    rule_verdicts: DataFrame, model_verdicts: DataFrame, guidance: DataFrame
+) -> DataFrame:
     """Per known category, the notebooks where rules and model both, either or neither find it.
 
     Notebooks that the model failed on are left out.

@@ -91,7 +91,8 @@ def _is_open_folder() -> Column:
 def _paths_mirror_parents(objects: DataFrame) -> bool:
     """Whether every open folder's path is its parent's path plus one name, as is usual."""
     path = F.col("path")
-    mirrors = path.rlike(r"\A(?:/[^/]++)++\z") & (text_or(folder_of(path), "/") == F.col("parent_path"))
+    is_plain = path.rlike(r"\A(?:/[^/]++)++\z")
+    mirrors = is_plain & (text_or(folder_of(path), "/") == F.col("parent_path"))
     return objects.where(_is_open_folder() & ~mirrors).isEmpty()
 
 
@@ -146,7 +147,8 @@ def _root_warnings(objects: DataFrame, starts: DataFrame) -> DataFrame:
         .groupBy("path")
         .agg(F.max("list_error").alias("error"), F.count("*").alias("mentions"))
     )
-    reason = F.when(F.col("mentions").isNull(), MISSING).when(F.col("error").isNotNull(), UNREADABLE)
+    is_missing, is_unreadable = F.col("mentions").isNull(), F.col("error").isNotNull()
+    reason = F.when(is_missing, MISSING).when(is_unreadable, UNREADABLE)
     return (
         starts.join(known, "path", "left")
         .select("root_id", "path", reason.alias("reason"), "error")

@@ -12,7 +12,7 @@ from slowspot.scratch import materialize_measured
 
 
 def distances(edges: DataFrame, seeds: DataFrame) -> DataFrame:
-    """``(origin, node, distance)``: the fewest edges from an origin's seeds to each node it reaches.
+    """``(origin, node, distance)``: the fewest edges from an origin to each node it reaches.
 
     ``seeds`` holds ``(origin, node)`` pairs, which are at distance 0.
     """
@@ -25,7 +25,7 @@ def distances(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     )
     stride = 1
     while True:
-        jumps = walks.where(is_jump).select(F.col("source").alias("node"), F.col("node").alias("to"))
+        jumps = walks.where(is_jump).select("source", "node").toDF("node", "to")
         longer = walks.join(jumps, "node").select(
             "origin",
             "source",
@@ -57,7 +57,9 @@ def least_reachable(edges: DataFrame, labels: DataFrame) -> DataFrame:
     state = labels.select("node", "label", F.col("node").alias("far"), F.lit(0.0).alias("length"))
     while True:
         shortcuts = state.where(F.col("length") > 1).select(
-            F.col("node").alias("source"), F.col("far").alias("target"), F.col("length").alias("step")
+            F.col("node").alias("source"),
+            F.col("far").alias("target"),
+            F.col("length").alias("step"),
         )
         offers = (
             links.unionByName(shortcuts)

@@ -102,7 +102,7 @@ def _notebooks(inventory: DataFrame) -> DataFrame:
 
 def _links(notebooks: DataFrame) -> DataFrame:
     """Both sides of this join are scans, so adaptive execution splits a much-included target."""
-    known = notebooks.select(F.col("notebook_path").alias("target_path"), F.lit(True).alias("found"))
+    known = notebooks.select("notebook_path", F.lit(True)).toDF("target_path", "found")
     return (
         notebooks.select("notebook_path", F.explode("targets").alias("target_path"))
         .join(known, "target_path", "left")

@@ -40,9 +40,10 @@ def merge_inventory(stored: DataFrame, fresh: DataFrame, present: DataFrame) ->
         .when(F.col("action") == UPDATED, new.withField("notebook_id", old["notebook_id"]))
         .otherwise(old)
     )
+    still_there = present.select("notebook_path", F.lit(True).alias("present"))
     return (
         _side_by_side(stored, fresh, schemas.INVENTORY_ORDER)
-        .join(present.select("notebook_path", F.lit(True).alias("present")), "notebook_path", "left")
+        .join(still_there, "notebook_path", "left")
         .withColumn("action", action)
         .select("notebook_path", "action", row.alias("row"))
         .select("notebook_path", "action", "row.*")

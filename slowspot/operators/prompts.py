@@ -85,7 +85,8 @@ def source_digest() -> Column:
 def plan_calls(inventory: DataFrame) -> DataFrame:
     """For each notebook, the one among all with its language and source that has to be asked."""
     requests = materialize(
-        inventory.select("notebook_id", "notebook_path", source_digest().alias("request")), "digests"
+        inventory.select("notebook_id", "notebook_path", source_digest().alias("request")),
+        "digests",
     )
     shared = (
         requests.groupBy("request")

@@ -5,8 +5,9 @@ checked against their ranges. :func:`with_violations` applies the strict reading
 """
 
 from datetime import datetime
-from functools import cache
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,7 +70,8 @@ def with_verdicts(answers: DataFrame) -> DataFrame:
 
     A failed call or an unusable reply gives the fixed verdict of a failed analysis.
     """
-    return answers.select("*", fields_of(_reply_verdict())).drop("reply", "error")
+    verdict = _reply_verdict(answers.sparkSession.sparkContext)
+    return answers.select("*", fields_of(verdict)).drop("reply", "error")
 
 
 def logged_verdicts(notebooks: DataFrame, replies: DataFrame) -> DataFrame:
@@ -80,8 +82,8 @@ def logged_verdicts(notebooks: DataFrame, replies: DataFrame) -> DataFrame:
 
 def build_results(verdicts: DataFrame, model_name: str, run_time: datetime) -> DataFrame:
     """Rows of the results table."""
-    stamped = verdicts.withColumns({"model_used": F.lit(model_name), "analyzed_at": F.lit(run_time)})
-    return stamped.select(*schemas.RESULTS.names)
+    stamp = {"model_used": F.lit(model_name), "analyzed_at": F.lit(run_time)}
+    return verdicts.withColumns(stamp).select(*schemas.RESULTS.names)
 
 
 def with_violations(calls: DataFrame, categories: list[str]) -> DataFrame:
@@ -117,9 +119,9 @@ def with_violations(calls: DataFrame, categories: list[str]) -> DataFrame:
     return calls.select("*", fields_of(F.struct(bind(_payload(), check).alias("violations"))))
 
 
-@cache
-def _reply_verdict() -> Column:
-    """The verdict as a struct. The expression is large, and a stream needs it for every batch."""
+@lru_cache(maxsize=1)
+def _reply_verdict(application: SparkContext) -> Column:
+    """The verdict as a struct. It is built once per application, not for each micro-batch."""
     failed = _verdict(
         F.lit(0),
         F.lit(vocabulary.FAILED_IMPACT),
@@ -143,7 +145,6 @@ def _reply_verdict() -> Column:
     )
 
 
-@cache
 def _payload() -> Column:
     """The members of the reply's JSON object, or null if the call failed or it has none."""
     return json.parse_object(json.object_span(F.when(F.col("error").isNull(), F.col("reply"))))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slowspot import schemas
@@ -88,7 +88,9 @@ def residual_findings(
             "notebook_path", "side", F.inline(rules.findings(F.col("code_content"), checks, facts))
         )
         .groupBy("notebook_path", "category")
-        .agg(before.alias("findings_before"), after.alias("findings_after"), outcome.alias("outcome"))
+        .agg(
+            before.alias("findings_before"), after.alias("findings_after"), outcome.alias("outcome")
+        )
     )
 
 

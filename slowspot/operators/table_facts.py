@@ -38,10 +38,11 @@ def attach_table_facts(
         return notebooks, F.from_json(F.lit(entries), _FACTS_TYPE)
 
     mentioned = F.explode(F.array_distinct(tables_read(F.col("code_content"))))
+    as_map = F.map_from_entries(F.collect_list(F.struct("table_name", "facts")))
     per_notebook = (
         notebooks.select(*key, mentioned.alias("table_name"))
         .join(facts, "table_name")
         .groupBy(*key)
-        .agg(F.map_from_entries(F.collect_list(F.struct("table_name", "facts"))).alias("table_facts"))
+        .agg(as_map.alias("table_facts"))
     )
     return notebooks.join(per_notebook, list(key), "left"), F.col("table_facts")

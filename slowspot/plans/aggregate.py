@@ -41,7 +41,8 @@ def aggregate(
             tables.qualified(PATTERN_NOTEBOOKS),
         )
     rollup = patterns.pattern_rollup(per_notebook, list_paths=lists_fit)
-    stored = tables.overwrite(PATTERNS, patterns.build_patterns(rollup, guidance, datetime.now(UTC)))
+    advised = patterns.build_patterns(rollup, guidance, datetime.now(UTC))
+    stored = tables.overwrite(PATTERNS, advised)
     reports = {
         "pattern_summary": patterns.pattern_summary(rollup),
         "priority_matrix": patterns.priority_matrix(stored),

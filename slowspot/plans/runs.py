@@ -50,7 +50,7 @@ def preview(report: DataFrame) -> str:
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions at once, so that a small write does not wait for a large one."""
+    """Run independent Spark actions at once, so that they share the cluster."""
     with ThreadPoolExecutor(len(actions)) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in started]

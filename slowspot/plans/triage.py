@@ -17,7 +17,7 @@ CHECKED_REPLIES = "checked_replies"
 
 
 def triage_exports(tables: AuditTables, exports: DataFrame) -> JobRun:
-    """Decode every export into the outputs ``sources`` and ``failures``. Empty ones join neither."""
+    """Decode every export into ``sources`` or ``failures``. Empty ones go to neither."""
     decoded = extraction.decode_exports(exports.dropDuplicates(["export_id"]))
     outputs = {"sources": F.col("status") == extraction.OK, "failures": F.col("error").isNotNull()}
     return _sort_out(tables, DECODED_EXPORTS, decoded, outputs)
@@ -32,8 +32,11 @@ def triage_replies(tables: AuditTables, replies: DataFrame, guidance: DataFrame)
     return _sort_out(tables, CHECKED_REPLIES, checked, outputs)
 
 
-def _sort_out(tables: AuditTables, name: str, rows: DataFrame, outputs: dict[str, Column]) -> JobRun:
-    outcome = F.coalesce(*(F.when(test, label) for label, test in outputs.items()), F.lit("neither"))
+def _sort_out(
+    tables: AuditTables, name: str, rows: DataFrame, outputs: dict[str, Column]
+) -> JobRun:
+    labels = (F.when(test, label) for label, test in outputs.items())
+    outcome = F.coalesce(*labels, F.lit("neither"))
     stored = tables.overwrite(name, rows.withColumn("outcome", outcome), partition_by=["outcome"])
     reports = {label: stored.where(F.col("outcome") == label).drop("outcome") for label in outputs}
     return reported(name, JobRun(stored, reports=reports))

@@ -44,19 +44,19 @@ def plan_model_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def call_model_with_retries(spark: SparkSession, data_dir: str, max_attempts: int = 3) -> DataFrame:
     """The saved raw answer for every notebook, after up to three attempts."""
-    data = Datasets(spark, data_dir)
+    data, tables = Datasets(spark, data_dir), AuditTables.fresh(spark)
     model = call_by_call_model(LOGGED_MODEL, data.replies, max_attempts)
     cores = spark.sparkContext.defaultParallelism
     policy = CallPolicy(max_attempts, backoff_seconds=0, max_tasks=cores)
-    answers = ask.ask_model(AuditTables.fresh(spark), data.inventory, model, _template(data), policy)
+    answers = ask.ask_model(tables, data.inventory, model, _template(data), policy)
     return answers.saved.select("notebook_id", "notebook_path", "attempts", "reply", "error")
 
 
 def analyze_notebooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ask about every notebook, score the answers and return the stored results."""
-    data = Datasets(spark, data_dir)
+    data, tables = Datasets(spark, data_dir), AuditTables.fresh(spark)
     model = latest_reply_model(LOGGED_MODEL, data.replies)
-    return analyze_with_model(AuditTables.fresh(spark), data.inventory, model, _template(data)).table
+    return analyze_with_model(tables, data.inventory, model, _template(data)).table
 
 
 def analyze_with_shared_calls(spark: SparkSession, data_dir: str) -> DataFrame:

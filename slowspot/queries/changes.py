@@ -22,7 +22,7 @@ def severity_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pattern_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per pattern, how many notebooks fixed it, kept it or picked it up between the two analyses."""
+    """Per pattern, the notebooks that fixed it, kept it or picked it up between the analyses."""
     data = Datasets(spark, data_dir)
     return comparisons.pattern_trend(data.results, _current_verdicts(data))
 

@@ -34,7 +34,7 @@ class AuditTables:
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> "AuditTables":
-        """A new, empty namespace in the shared folder, for a run that must not touch real tables."""
+        """A new, empty namespace in the shared folder, for a run that leaves real tables alone."""
         name = f"audit_{uuid.uuid4().hex}"
         tables = cls(spark, name, location=scratch.new_folder(spark, "tables"))
         tables.create_schema()
@@ -77,6 +77,7 @@ class AuditTables:
             writer = writer.option("path", self._folder(name))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
+        # File formats always take the new schema; transactional ones have to be told.
         writer.saveAsTable(self.qualified(name), overwriteSchema=True)
         return self.read(name)
 

@@ -57,7 +57,7 @@ class FileWorkspace:
         """Crawl the store. Each pass is saved, so no folder is listed a second time."""
         crawl = partial(_crawl, self.store, self.extra_listings)
         reason = F.col("reason")
-        frontier = roots.select("root_id", F.col("root_path").alias("path"), F.lit(0).alias("depth"))
+        frontier = roots.select("root_id", "root_path", F.lit(0)).toDF("root_id", "path", "depth")
         passes = []
         while True:
             listed, seen = materialize_measured(
@@ -83,7 +83,8 @@ class FileWorkspace:
         return decode_files(files)
 
     def _share_out(self, rows: DataFrame, path: str) -> DataFrame:
-        return rows.repartition(self.tasks or rows.sparkSession.sparkContext.defaultParallelism, path)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return rows.repartition(self.tasks or cores, path)
 
 
 def _crawl(

@@ -12,7 +12,8 @@ def qualified(spark: SparkSession, location: str) -> str:
 def committed_folders(spark: SparkSession, parent: str) -> list[str]:
     """The names of the folders in ``parent`` that a Spark write has completed."""
     file_system, markers = _locate(spark, f"{parent}/*/_SUCCESS")
-    return [found.getPath().getParent().getName() for found in file_system.globStatus(markers) or []]
+    found = file_system.globStatus(markers) or []
+    return [marker.getPath().getParent().getName() for marker in found]
 
 
 def folder_bytes(spark: SparkSession, folder: str) -> int:

@@ -31,7 +31,8 @@ def hosted_model(
     pass None for an endpoint that needs none. ``send`` stands in for ``urlopen``.
     """
     url = f"{base_url.rstrip('/')}/chat/completions"
-    return Model(name, partial(_connect, url, token_variable, partial(send, timeout=timeout_seconds)))
+    send_in_time = partial(send, timeout=timeout_seconds)
+    return Model(name, partial(_connect, url, token_variable, send_in_time))
 
 
 def _connect(url: str, token_variable: str | None, send: Callable) -> Client:
@@ -49,7 +50,8 @@ def _complete(url: str, token: str | None, send: Callable, request: ChatRequest)
         "max_tokens": request.max_tokens,
         "temperature": request.temperature,
     }
-    call = urllib.request.Request(url, json.dumps(body).encode(), {"Content-Type": "application/json"})
+    call = urllib.request.Request(url, json.dumps(body).encode())
+    call.add_header("Content-Type", "application/json")
     if token:
         call.add_unredirected_header("Authorization", f"Bearer {token}")
     try:

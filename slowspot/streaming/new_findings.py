@@ -67,5 +67,7 @@ class NewFindingsStream(StreamJob):
 
 
 def _counts(source: Column) -> Column:
-    counts = bind(live_code(source), lambda code: F.array(*(r.text.count(code) for r in TEXT_RULES)))
-    return counts.cast(LONGS)
+    def count_all(code: Column) -> Column:
+        return F.array(*(rule.text.count(code) for rule in TEXT_RULES))
+
+    return bind(live_code(source), count_all).cast(LONGS)

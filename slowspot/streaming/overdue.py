@@ -72,8 +72,9 @@ class OverdueStream(StreamJob):
 
     def _judge(self, notebooks: DataFrame, calls: DataFrame) -> DataFrame:
         notebooks = notebooks.dropDuplicates(["notebook_id"])
+        starts = notebooks.select("notebook_id", "extracted_at")
         in_time = (
-            salted_lookup(calls, notebooks.drop("notebook_path"), "notebook_id", spread_by="call_id")
+            salted_lookup(calls, starts, "notebook_id", spread_by="call_id")
             .where(F.col("replied_at").between(F.col("extracted_at"), self._due_at))
             .groupBy("notebook_id")
             .agg(

@@ -1,4 +1,4 @@
-"""Generators of hostile input. All sources, replies and corrupted texts are made up for the tests."""
+"""Hostile input. All sources, replies and corrupted texts here are made up for the tests."""
 
 import random
 
@@ -35,19 +35,25 @@ _DIRECTIVES = [
     *(" MAGIC %md", " MAGIC %sql", " MAGIC", " MAGIC # MAGIC %md", " MAGIC # COMMAND ----------"),
 ]
 _INCLUDES = [
-    *("./n1", "n2 $x=1", "  ../a/n3", '"./n4" x', "/w/a/n5", "/../w//a/./n6/", "../../../../w/a/n7"),
+    *("./n1", "n2 $x=1", "  ../a/n3", '"./n4" x'),
+    *("/w/a/n5", "/../w//a/./n6/", "../../../../w/a/n7"),
     *("n8", "n9", '""', "", '"open', "..", '"with space"', "n1\tx"),
 ]
 _VALUES = [
-    *('"SELECT_STAR"', '"CROSS_JOIN"', '"high"', '"low"', '"a \\"q\\" \\\\"', '"\\u00e9\\n}"', '""'),
+    *('"SELECT_STAR"', '"CROSS_JOIN"', '"high"', '"low"'),
+    *('"a \\"q\\" \\\\"', '"\\u00e9\\n}"', '""'),
     *('"null"', '"[]"', '"{}"', '"\\"x"', "null", "true", "12", "2.5", "{}", "[]"),
     *('["a", "b\\"c", ""]', '{"z": 1, "a": [null, "é"]}'),
 ]
 _SEVERITIES = [
-    *("1", "3", "6", "7", "9", "10", "15", "0", "-2", "7.9", "-0.5", "4.0", "1e1", '"8"', '" +07 "'),
+    *("1", "3", "6", "7", "9", "10", "15", "0", "-2"),
+    *("7.9", "-0.5", "4.0", "1e1", '"8"', '" +07 "'),
     *("2147483647", "2147483647.5", "-2147483648"),
 ]
-_BAD_SEVERITIES = ["2147483648", '"-2147483649"', "1e999", '"7.5"', '"8\\n"', '"٣"', "[4]", *_VALUES]
+_BAD_SEVERITIES = [
+    *("2147483648", '"-2147483649"', "1e999", '"7.5"', '"8\\n"', '"٣"', "[4]"),
+    *_VALUES,
+]
 _WRAPPERS = ["%s", "%s", "%s", "```json\n%s\n```", "Sure } here:\n%s\nBye {"]
 _BREAKERS = [
     *("%s {}", "%s,{}", "%s] {}", '%s,{"end":1}]{}', "{%s}", "{'a':%s}", '{"a":%s,}'),
@@ -62,7 +68,7 @@ def source(rng: random.Random) -> str:
             [
                 statement,
                 statement + rng.choice(_STATEMENTS),
-                rng.choice([f"{mark} ", f" \t{mark}", f"{mark} MAGIC ", "﻿# "]) + statement,
+                rng.choice([f"{mark} ", f" \t{mark}", f"{mark} MAGIC ", "\ufeff# "]) + statement,
                 mark + rng.choice(_DIRECTIVES),
                 f"{mark} MAGIC %run {rng.choice(_INCLUDES)}",
             ],
@@ -113,7 +119,7 @@ def tables(seed: int = 0) -> dict[str, list[dict]]:
     paths += [
         f"{folder}/{name}"
         for folder in [*folders, "/w/locked", "/w/repo", "/ghost"]
-        for name in ("a_etl", "a_etl_test", "_A_ETL", "￮", "😀")
+        for name in ("a_etl", "a_etl_test", "_A_ETL", "\uffee", "😀")
     ]
     objects = [workspace_object(folder, "DIRECTORY") for folder in folders]
     objects += [

@@ -74,7 +74,7 @@ def finding_counts(source: str, small: set[str], partitioned: dict[str, str]) ->
             counts["NO_PARTITION_FILTER"] += not re.search(guard, code, re.ASCII | re.IGNORECASE)
     acted = re.findall(r"\b(\w+)\.(?:count\(\)|show\(|collect\(|toPandas\()", code, re.ASCII)
     cached = re.findall(r"\b(\w+)\.(?:cache|persist)\(", code, re.ASCII)
-    counts["MISSING_CACHE"] = sum(n > 1 and name not in cached for name, n in Counter(acted).items())
+    counts["MISSING_CACHE"] = len({name for name in acted if acted.count(name) > 1} - set(cached))
     return +counts
 
 

@@ -17,7 +17,7 @@ from slowspot.sources.datasets import SCHEMAS
 
 
 def stated_queries() -> dict[str, tuple[Callable, str]]:
-    """Each query that has a constant of its name in the ``_sql`` module beside it, with that SQL."""
+    """Each query with the constant of its name in the ``_sql`` module beside it, if it has one."""
     found = {}
     for module in pkgutil.iter_modules(slowspot.queries.__path__, "slowspot.queries."):
         if not module.name.endswith("_sql") or module.name.endswith(".shared_sql"):
@@ -47,7 +47,7 @@ def assert_matches_sql(result: DataFrame, folder: Path, sql: str) -> None:
     assert stated.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
     got, wanted = _bag(stated.toArrow()), _bag(expected)
     surplus, missing = list(got - wanted), list(wanted - got)
-    assert not surplus and not missing, f"surplus {surplus[:3]!r:.900}\nmissing {missing[:3]!r:.900}"
+    assert not surplus + missing, f"surplus {surplus[:3]!r:.900}\nmissing {missing[:3]!r:.900}"
 
 
 def _bag(table: pa.Table) -> Counter:

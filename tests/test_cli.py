@@ -12,7 +12,8 @@ from tests.builders import call, export, reply_with, rows_of, workspace_object,
 
 @pytest.fixture
 def run(tables):
-    yield lambda *words: main([*map(str, words), "--schema", tables.schema, "--location", tables.location])
+    namespace = ["--schema", tables.schema, "--location", tables.location]
+    yield lambda *words: main([*map(str, words), *namespace])
     log.setLevel(logging.NOTSET)
 
 

@@ -38,7 +38,7 @@ def write_files(top, files):
 
 def test_decoding_matches_brute_force(spark):
     # Made up for the test: overlong, surrogate and out-of-range UTF-8, and misplaced padding.
-    contents = ["wIA=", "7aCA", "9JCAgA==", "w6nwn5iA", "Y!Q==", "IA==", "====", "YQ=A", "AA==", "!"]
+    contents = "wIA= 7aCA 9JCAgA== w6nwn5iA Y!Q== IA== ==== YQ=A Y=== AA== !".split()
     contents += [awkward.export_content(random.Random(seed)) for seed in range(3000)]
     exports = (export(n, "/n", content_b64=content) for n, content in enumerate(contents))
     decoded = decode_exports(frame(spark, schemas.EXPORTS, exports))
@@ -50,7 +50,7 @@ def test_decoding_matches_brute_force(spark):
 
 
 def test_triage_separates_sources_from_failures(spark, tables):
-    exports = [export(1, "/ok"), export(1, "/ok"), export(2, "/empty", ""), export(3, "/no", error="e")]
+    exports = [export(1, "/ok")] * 2 + [export(2, "/empty", ""), export(3, "/no", error="e")]
     run = triage_exports(tables, frame(spark, schemas.EXPORTS, exports))
     assert rows_of(run.reports["sources"], "notebook_path", "code_content") == [("/ok", "x = 1")]
     assert rows_of(run.reports["failures"], "notebook_path", "error") == [("/no", "e")]
@@ -74,10 +74,12 @@ def test_name_filters_are_literal_and_ignore_folders(spark, names, kept):
 def test_overlapping_roots(spark, tables, distinct_paths, copies):
     objects = [workspace_object("/r/sub", "DIRECTORY"), workspace_object("/r/sub/n")]
     workspace = snapshot(spark, objects, [export(1, "/r/sub/n", "é😀")])
-    run = extract(tables, workspace, roots_table(spark, ["/r", "/r/sub"]), NameFilter(), distinct_paths)
+    roots = roots_table(spark, ["/r", "/r/sub"])
+    run = extract(tables, workspace, roots, distinct_paths=distinct_paths)
     stored = tables.read(INVENTORY)
     assert stored.schema == schemas.INVENTORY
-    assert rows_of(stored, "notebook_name", "language", "size_bytes") == [("n", "python", 2)] * copies
+    described = rows_of(stored, "notebook_name", "language", "size_bytes")
+    assert described == [("n", "python", 2)] * copies
     assert len(set(rows_of(stored, "notebook_id"))) == run.counts["extracted"] == copies
 
 
@@ -99,7 +101,9 @@ def test_failures_are_listed_and_keep_the_old_inventory(spark, tables, caplog):
 @pytest.mark.parametrize("name_of", [lambda n: "/d" * n or "/", str], ids=["by path", "by parent"])
 def test_a_snapshot_is_walked_to_any_depth(spark, name_of):
     depths = range(1, 70)
-    folders = [workspace_object(name_of(n), "DIRECTORY", parent_path=name_of(n - 1)) for n in depths]
+    folders = [
+        workspace_object(name_of(n), "DIRECTORY", parent_path=name_of(n - 1)) for n in depths
+    ]
     scan = snapshot(spark, folders, []).scan(roots_table(spark, [name_of(0)]))
     assert dict(rows_of(scan.objects, "path", "depth")) == {name_of(n): n for n in depths}
 
@@ -107,7 +111,7 @@ def test_a_snapshot_is_walked_to_any_depth(spark, name_of):
 @pytest.mark.parametrize("extra", [[], [workspace_object("/", "DIRECTORY")]], ids=["tree", "cycle"])
 def test_every_place_of_a_tree_with_gaps_can_be_a_root(spark, tmp_path, extra):
     rng = random.Random(0)
-    paths = ["/" + "/".join(names) for depth in range(1, 6) for names in product("abc", repeat=depth)]
+    paths = ["/" + "/".join(names) for n in range(1, 6) for names in product("abc", repeat=n)]
     objects = [
         workspace_object(
             path, rng.choice(["DIRECTORY"] * 6 + ["REPO"]), list_error=rng.choice([None] * 6 + [""])
@@ -127,18 +131,20 @@ def test_every_place_of_a_tree_with_gaps_can_be_a_root(spark, tmp_path, extra):
 @pytest.mark.parametrize("scheme", ["", "file://"], ids=["mounted", "arrow"])
 def test_files_are_found_whatever_their_names(spark, tables, tmp_path, scheme, extra_listings):
     sources = {
-        "/_setup.py": "﻿x = 1\r\n",
+        "/_setup.py": "\ufeffx = 1\r\n",
         "/.hidden/a:b [1]/100% é.sql": "SELECT '😀'",
         "/lib.py/deep/er/{x}*.scala": " ",
         "/.r": "x <- 1",
     }
     # The undecodable file is made up for the test.
-    write_files(tmp_path, {**sources, "/notes.txt": "x", "/py": "x", "/empty.py": "", "/bad.py": b"\xff"})
+    others = {"/notes.txt": "x", "/py": "x", "/empty.py": "", "/bad.py": b"\xff"}
+    write_files(tmp_path, sources | others)
     workspace = FileWorkspace(open_store(f"{scheme}{tmp_path}"), 2, extra_listings)
     run = extract(tables, workspace, roots_table(spark, ["/", "/nowhere"]))
 
     assert dict(rows_of(run.table, "notebook_path", "code_content")) == sources
-    assert dict(rows_of(run.table, "language", "size_bytes")) == dict(python=8, sql=10, scala=1, r=6)
+    sizes = dict(rows_of(run.table, "language", "size_bytes"))
+    assert sizes == {"python": 8, "sql": 10, "scala": 1, "r": 6}
     assert rows_of(tables.read(ERRORS)) == [(1, "/bad.py", "invalid_utf8")]
     assert rows_of(run.reports["scan_warnings"]) == [(2, "/nowhere", "missing", None)]
 
@@ -156,7 +162,8 @@ def test_a_failing_store_stops_nothing_and_filtered_files_are_not_read(spark, ta
                 raise TimeoutError
             return super().read(path)
 
-    write_files(tmp_path, dict.fromkeys(["/good.py", "/slow.py", "/a_test.py", "/locked/x.py"], "x"))
+    files = ["/good.py", "/slow.py", "/a_test.py", "/locked/x.py"]
+    write_files(tmp_path, dict.fromkeys(files, "x"))
     os.symlink(tmp_path, tmp_path / "loop")
     os.symlink("self.py", tmp_path / "self.py")
     workspace = FileWorkspace(GuardedStore(str(tmp_path)))

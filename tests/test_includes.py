@@ -25,7 +25,8 @@ def case(request, spark):
     edges = [(paths[source], paths[target]) for source, target in GRAPHS[request.param]]
     scores = {path: random.Random(path).randrange(-1, 9) for path in paths[5:]} | {paths[-1]: 9}
     sources = {
-        path: "".join(f"# MAGIC %run {to}\n" for start, to in edges if start == path) for path in paths
+        path: "".join(f"# MAGIC %run {to}\n" for start, to in edges if start == path)
+        for path in paths
     }
     return (
         frame(spark, schemas.INVENTORY, (notebook(*item) for item in sources.items())),

@@ -53,7 +53,8 @@ def test_each_notebook_is_asked_once_with_its_whole_source(spark, tables, tmp_pa
     source = "{language} $1 \\1 {code}" * 10_000
     inventory = frame(spark, schemas.INVENTORY, [notebook("/n", source, language="sql")])
     model = logging_model(tmp_path, lambda request: reply_with(("SELECT_STAR", 3)))
-    run = analyze_with_model(tables, inventory, model, PromptTemplate("sys", "{language}: {code} {x}"))
+    template = PromptTemplate("sys", "{language}: {code} {x}")
+    run = analyze_with_model(tables, inventory, model, template)
     for report in run.reports.values():
         report.collect()
 

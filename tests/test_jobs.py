@@ -62,7 +62,12 @@ def test_inventory_merge_keeps_ids_and_can_be_repeated(spark, tables):
     stored = [notebook(path) for path in ("/same", "/edited", "/recast", "/locked", "/gone")]
     stored.append(notebook("/same", "older", notebook_id="older", extracted_at=at(-1)))
     tables.append(INVENTORY, frame(spark, schemas.INVENTORY, stored))
-    changes = {"/same": {}, "/edited": {"code": "x = 1\n"}, "/recast": {"language": "r"}, "/new": {}}
+    changes = {
+        "/same": {},
+        "/edited": {"code": "x = 1\n"},
+        "/recast": {"language": "r"},
+        "/new": {},
+    }
     fresh = frame(
         spark,
         schemas.INVENTORY,
@@ -84,7 +89,8 @@ def test_inventory_merge_keeps_ids_and_can_be_repeated(spark, tables):
 
 
 def test_a_failed_analysis_wipes_out_no_result(spark, tables):
-    tables.append(RESULTS, frame(spark, schemas.RESULTS, (result(p, 5) for p in ("/a", "/b", "/c"))))
+    stored = [result(path, 5) for path in ("/a", "/b", "/c")]
+    tables.append(RESULTS, frame(spark, schemas.RESULTS, stored))
     rows = [result("/a", 8), result("/b", **FAILED), result("/d", **FAILED)]
     fresh = frame(spark, schemas.RESULTS, (row | {"analyzed_at": at(9)} for row in rows))
 

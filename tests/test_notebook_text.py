@@ -18,7 +18,8 @@ SOURCES = [
 def test_live_code_has_no_prose_prefixes_or_comments(spark):
     source = (
         "# Notebook source\nfirst = 1\n# MAGIC %md\n# MAGIC df.collect()\n"
-        "-- COMMAND ----------\r\n// MAGIC SELECT 1\r\n  # gone\n# MAGIC -- gone too\n  kept  # kept"
+        "-- COMMAND ----------\r\n// MAGIC SELECT 1\r\n"
+        "  # gone\n# MAGIC -- gone too\n  kept  # kept"
     )
     code = evaluate(spark, notebook_text.live_code(F.col("text")), [source])
     assert code == ["SELECT 1\n  kept  # kept"]
@@ -59,4 +60,5 @@ def test_include_targets_match_brute_force(spark):
     ],
 )
 def test_path_parts(spark, function, expected):
-    assert evaluate(spark, function(F.col("text")), ["/a/b/c", "/a", "plain", "//a/", "é/😀"]) == expected
+    texts = ["/a/b/c", "/a", "plain", "//a/", "é/😀"]
+    assert evaluate(spark, function(F.col("text")), texts) == expected

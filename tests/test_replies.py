@@ -12,11 +12,16 @@ from tests.brute_force import FAILED
 from tests.builders import call, frame, reply_with, rows_of
 
 FULL = reply_with(
-    ("CROSS_JOIN", 9), ("SELECT_STAR", 3), reasoning="r", optimized_code="x = {}", estimated_impact="high"
+    ("CROSS_JOIN", 9),
+    ("SELECT_STAR", 3),
+    reasoning="r",
+    optimized_code="x = {}",
+    estimated_impact="high",
 )
+FULL_VERDICT = (9, "high", ["CROSS_JOIN", "SELECT_STAR"], "r", "x = {}")
 CASES = {
-    FULL: (9, "high", ["CROSS_JOIN", "SELECT_STAR"], "r", "x = {}"),
-    f"Here:\n```json\n{FULL}\n```\nDone.": (9, "high", ["CROSS_JOIN", "SELECT_STAR"], "r", "x = {}"),
+    FULL: FULL_VERDICT,
+    f"Here:\n```json\n{FULL}\n```\nDone.": FULL_VERDICT,
     "{}": (0, "medium", [], "", ""),
     '{"issues":[{}]}': (0, "medium", ["OTHER"], "", ""),
     '{"issues":{}}': (0, "medium", [], "", ""),

@@ -1,6 +1,5 @@
 """Reports: hand-checked figures, their order, and the bounds of those that estimate or sample."""
 
-import bisect
 from collections import defaultdict
 
 import pytest
@@ -28,7 +27,8 @@ RESULTS = [
 
 def priorities(spark, rows):
     totals = patterns.pattern_totals(frame(spark, schemas.RESULTS, rows))
-    return patterns.priority_matrix(patterns.with_guidance(totals, default_guidance(spark))).collect()
+    advised = patterns.with_guidance(totals, default_guidance(spark))
+    return patterns.priority_matrix(advised).collect()
 
 
 def test_failures_count_as_low_severity(spark):
@@ -125,7 +125,7 @@ def test_quantiles_stand_near_their_true_place(spark, folder):
         group = sizes[language]
         assert (count, largest) == (len(group), group[-1])
         for share, size in zip([0.5, 0.9, 0.99], quantiles, strict=True):
-            places = range(bisect.bisect_left(group, size) + 1, bisect.bisect_right(group, size) + 1)
+            places = [place for place, other in enumerate(group, start=1) if other == size]
             assert any(abs(place - share * count) <= 0.005 * count + 1 for place in places)
 
 

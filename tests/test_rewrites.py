@@ -41,12 +41,12 @@ def test_rewrites_are_parsed_and_never_run(spark, tmp_path):
     # The broken texts are made up for the test.
     verdicts = {
         f"open({str(tmp_path / 'ran')!r}, 'w')": True,
-        "﻿x = '\\d'\r\n": True,
+        "\ufeffx = '\\d'\r\n": True,
         "type Pair[T = int] = tuple[T, T]": True,
         "return 1": True,
         " ": True,
         " x = 1": False,
-        "﻿﻿x = 1": False,
+        "\ufeff\ufeffx = 1": False,
         "```python\nx = 1\n```": False,
         "SELECT * FROM t": False,
         "x = 1\0": False,

@@ -19,8 +19,8 @@ from tests.builders import evaluate, frame, notebook, read_rows, rows_of
 JOIN = 'a.join(spark.table("dim"))'
 SOURCES = [
     f"{JOIN} # Notebook source",
-    f"﻿# Notebook source\r\n{JOIN}\r",
-    f"# {JOIN}\n# MAGIC a.join(\r\n# a remark\n\n# COMMAND ----------\n# MAGIC  spark.table('DIM'))",
+    f"\ufeff# Notebook source\r\n{JOIN}\r",
+    f"# {JOIN}\n# MAGIC a.join(\r\n# note\n\n# COMMAND ----------\n# MAGIC  spark.table('DIM'))",
     f"from pyspark.sql.functions import broadcast\r\n{JOIN}{JOIN}\n",
     f"{JOIN}\nfrom pyspark.sql.functions import broadcast\r",
     *(awkward.source(random.Random(seed)) for seed in range(3000)),
@@ -68,7 +68,8 @@ def test_locations_match_brute_force(inventory):
 
 def test_every_category_is_scored_listed_and_described(spark, table_meta):
     source = (
-        "out.coalesce(1)\nx.crossJoin(y)\nb.count(); b.show()\nspark.table('facts')\nSELECT * FROM t\n"
+        "out.coalesce(1)\nx.crossJoin(y)\nb.count(); b.show()\n"
+        "spark.table('facts')\nSELECT * FROM t\n"
         f"{JOIN}\nf = udf(g)\np.toPandas()\nq.collect()\nr.collect()"
     )
     verdict = audit_one(spark, table_meta, source)
@@ -94,7 +95,8 @@ s = ",".join(names)"""
 
 
 def test_the_end_of_a_huge_source_is_read(spark, table_meta):
-    filler = "".join(f"v{n}.show(); spark.table('facts')\n# COMMAND ----------\n" for n in range(20_000))
+    cell = "v{}.show(); spark.table('facts')\n# COMMAND ----------\n"
+    filler = "".join(map(cell.format, range(20_000)))
     source = f"{filler}{'w' * 200_000} {' ' * 200_000}\nv7.count()\nwhere dt\n{JOIN}"
     verdict = audit_one(spark, table_meta, source)
     assert verdict.issue_categories == ["MISSING_BROADCAST", "MISSING_CACHE"]
@@ -119,13 +121,15 @@ def test_rewrites_of_generated_notebooks_match_brute_force(spark, data_root):
         (row["notebook_id"], count, brute_force.hinted(row["code_content"], small))
         for row in read_rows(folder, "notebooks_inventory")
         if row["language"] == "python"
-        if (count := brute_force.finding_counts(row["code_content"], small, {})["MISSING_BROADCAST"])
+        for counts in [brute_force.finding_counts(row["code_content"], small, {})]
+        if (count := counts["MISSING_BROADCAST"])
     ]
     rewritten = rewrite_small_table_joins(spark, str(folder)).drop("notebook_path")
     assert expected and rows_of(rewritten) == sorted(expected, key=repr)
 
     audited = audit_with_rules(spark, str(folder)).where("optimized_code <> ''")
-    assert rows_of(audited, "notebook_id", "optimized_code") == rows_of(rewritten.drop("hints_added"))
+    columns = ("notebook_id", "optimized_code")
+    assert rows_of(audited, *columns) == rows_of(rewritten, *columns)
 
 
 def test_table_rules_need_a_catalog(inventory):

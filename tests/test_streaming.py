@@ -83,7 +83,8 @@ def test_a_late_export_corrects_the_alert_of_its_successor(inbox):
 
 def test_a_pattern_leaves_with_its_last_occurrence(spark, inbox):
     def patterns_after(*results):
-        stream, guidance = inbox.deliver("analysis_results", results), frame(spark, schemas.GUIDANCE)
+        stream = inbox.deliver("analysis_results", results)
+        guidance = frame(spark, schemas.GUIDANCE)
         return rows_of(PatternStream(stream, guidance, inbox.job_folder).catch_up(), "pattern_name")
 
     assert patterns_after(result("/n", 9, ["A"])) == [("A",)]
@@ -91,7 +92,11 @@ def test_a_pattern_leaves_with_its_last_occurrence(spark, inbox):
 
 
 def test_bad_exports_are_quarantined_once(spark, inbox):
-    exports = [export(1, "/n", error="denied"), export(2, "/n", content_b64="A"), export(3, "/n", "")]
+    exports = [
+        export(1, "/n", error="denied"),
+        export(2, "/n", content_b64="A"),
+        export(3, "/n", ""),
+    ]
     objects = frame(spark, schemas.WORKSPACE_OBJECTS)
     job = InventoryStream(inbox.deliver("notebook_exports", exports * 2), objects, inbox.job_folder)
     job.catch_up()
@@ -101,7 +106,8 @@ def test_bad_exports_are_quarantined_once(spark, inbox):
 
 def test_a_running_stream_picks_up_files_and_quarantines_strays(spark, inbox):
     inventory = frame(spark, schemas.INVENTORY, [notebook("/n")])
-    job = ResultsStream(inbox.deliver("model_replies", [call(1, "/stray")]), inventory, inbox.job_folder)
+    replies = inbox.deliver("model_replies", [call(1, "/stray")])
+    job = ResultsStream(replies, inventory, inbox.job_folder)
     query = job.start()
     try:
         query.processAllAvailable()
