@@ -22,7 +22,7 @@ from slowspot.plans.extract import extract, fresh_inventory
 from slowspot.plans.runs import log
 from slowspot.plans.upsert import upsert_inventory
 from slowspot.session import build_session
-from slowspot.sources.catalog import INVENTORY, PATTERNS, RESULTS, AuditTables
+from slowspot.sources.catalog import INVENTORY, PATTERNS, RESULTS, SESSION_CATALOG, AuditTables
 from slowspot.sources.datasets import Datasets
 from slowspot.sources.file_stores import open_store
 from slowspot.sources.file_workspace import FileWorkspace
@@ -44,7 +44,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     log.setLevel(logging.WARNING if options.quiet else logging.INFO)
 
     spark = build_session()
-    location = options.location and qualified(spark, options.location)
+    location = _location(spark, options)
     tables = AuditTables(spark, options.schema, options.catalog, location, options.format)
     tables.set_up()
     options.command(tables, options)
@@ -104,6 +104,16 @@ def _show(tables: AuditTables, options: Options) -> None:
         print(f"--- {name}\n{value}")
 
 
+def _location(spark: SparkSession, options: Options) -> str | None:
+    """Where the tables lie. A catalog that ends with the session needs a place to find them in."""
+    if options.location:
+        return qualified(spark, options.location)
+    in_memory = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+    if in_memory and options.catalog == SESSION_CATALOG:
+        return qualified(spark, f"{spark.conf.get('spark.sql.warehouse.dir')}/{options.schema}.db")
+    return None
+
+
 def _workspace(spark: SparkSession, options: Options) -> tuple[Workspace, DataFrame]:
     roots = roots_table(spark, options.root or ["/"])
     if options.snapshot:
@@ -172,9 +182,9 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _table_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--catalog", default="spark_catalog")
+    parser.add_argument("--catalog", default=SESSION_CATALOG)
     parser.add_argument("--schema", default="slowspot")
-    parser.add_argument("--location", help="folder for the tables; needed without a metastore")
+    parser.add_argument("--location", help="folder for the tables; default Spark's warehouse")
     parser.add_argument("--format", default="parquet", help="format of the tables")
     parser.add_argument("--quiet", action="store_true", help="print warnings only, no reports")
 

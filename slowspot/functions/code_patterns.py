@@ -118,15 +118,22 @@ def unfiltered_reads(code: Column, table_facts: Column) -> Column:
     def partition_column(name: Column) -> Column:
         return F.try_element_at(table_facts, name)["partition_column"]
 
-    def whole_word(name: Column) -> Column:
-        word = quote_pattern(partition_column(name))
-        return F.concat(F.lit(r"(?i)(?<!\w)"), word, F.lit(r"(?!\w)"))
+    def whole_word(column: Column) -> Column:
+        return F.concat(F.lit(r"(?i)(?<!\w)"), quote_pattern(column), F.lit(r"(?!\w)"))
+
+    def never_filtered(columns: Column) -> Column:
+        return bind(
+            F.array_join(F.regexp_extract_all(code, after_keyword, 1), "\n"),
+            lambda text: F.filter(columns, lambda column: ~F.regexp_like(text, whole_word(column))),
+        )
 
     def unfiltered(names: Column) -> Column:
-        conditions = F.array_join(F.regexp_extract_all(code, after_keyword, 1), "\n")
+        # Each column is looked for once, however many reads it belongs to.
         remaining = bind(
-            conditions,
-            lambda text: F.filter(names, lambda name: ~F.regexp_like(text, whole_word(name))),
+            never_filtered(F.array_distinct(F.transform(names, partition_column))),
+            lambda open_columns: F.filter(
+                names, lambda name: F.array_contains(open_columns, partition_column(name))
+            ),
         )
         return F.when(F.size(names) > 0, remaining).otherwise(names)
 

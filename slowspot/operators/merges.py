@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slowspot import schemas
@@ -11,13 +11,12 @@ from slowspot.operators.grouping import current_notebooks, latest_per_key
 from slowspot.operators.prompts import source_digest
 from slowspot.operators.replies import logged_verdicts
 
-INSERTED, UPDATED, UNCHANGED, KEPT, DELETED = ACTIONS = (
-    "inserted",
-    "updated",
-    "unchanged",
-    "kept",
-    "deleted",
-)
+INSERTED = "inserted"
+UPDATED = "updated"
+UNCHANGED = "unchanged"
+KEPT = "kept"
+DELETED = "deleted"
+ACTIONS = (INSERTED, UPDATED, UNCHANGED, KEPT, DELETED)
 
 
 def merge_inventory(stored: DataFrame, fresh: DataFrame, present: DataFrame) -> DataFrame:
@@ -41,14 +40,11 @@ def merge_inventory(stored: DataFrame, fresh: DataFrame, present: DataFrame) ->
         .otherwise(old)
     )
     still_there = present.select("notebook_path", F.lit(True).alias("present"))
-    return (
-        _side_by_side(stored, fresh, schemas.INVENTORY_ORDER)
-        .join(still_there, "notebook_path", "left")
-        .withColumn("action", action)
-        .select("notebook_path", "action", row.alias("row"))
-        .select("notebook_path", "action", "row.*")
-        .select(*schemas.INVENTORY.names, "action")
+    # A full join loses its partitioning. It comes last, so that each source is shuffled once.
+    current = latest_per_key(stored, "notebook_path", schemas.INVENTORY_ORDER).join(
+        still_there, "notebook_path", "left"
     )
+    return _merge(current, fresh, schemas.INVENTORY.names, action, row)
 
 
 def merge_results(stored: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -57,16 +53,10 @@ def merge_results(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     action = (
         F.when(old.isNull(), INSERTED).when(new.isNull() | F.col("failed"), KEPT).otherwise(UPDATED)
     )
-    return (
-        _side_by_side(stored, fresh.withColumn("failed", analysis_failed()), schemas.RESULTS_ORDER)
-        .select(
-            "notebook_path",
-            action.alias("action"),
-            F.when(action == KEPT, old).otherwise(new).alias("row"),
-        )
-        .select("notebook_path", "action", "row.*")
-        .select(*schemas.RESULTS.names, "action")
-    )
+    row = F.when(F.col("action") == KEPT, old).otherwise(new)
+    current = latest_per_key(stored, "notebook_path", schemas.RESULTS_ORDER)
+    judged = fresh.withColumn("failed", analysis_failed())
+    return _merge(current, judged, schemas.RESULTS.names, action, row)
 
 
 def reanalysis_worklist(fresh: DataFrame, stored: DataFrame, replies: DataFrame) -> DataFrame:
@@ -89,12 +79,21 @@ def reanalysis_worklist(fresh: DataFrame, stored: DataFrame, replies: DataFrame)
     )
 
 
-def _side_by_side(stored: DataFrame, fresh: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Each path with its current stored row as ``old`` and its fresh row as ``new``.
+def _merge(
+    current: DataFrame, fresh: DataFrame, columns: Sequence[str], action: Column, row: Column
+) -> DataFrame:
+    """Pair two tables by path, and keep each pair's ``action`` and chosen ``row``.
 
-    Columns that only ``fresh`` has stay as they are.
+    Both expressions see a side's ``columns`` as the struct ``old`` or ``new``, which is null where
+    the side lacks the path. Further columns of either side stay as they are.
     """
-    values = [name for name in stored.columns if name != "notebook_path"]
-    old = latest_per_key(stored, "notebook_path", order).withColumn("old", F.struct(*values))
-    new = fresh.withColumn("new", F.struct(*values))
-    return old.drop(*values).join(new.drop(*values), "notebook_path", "full")
+    values = [name for name in columns if name != "notebook_path"]
+    old = current.withColumn("old", F.struct(*values)).drop(*values)
+    new = fresh.withColumn("new", F.struct(*values)).drop(*values)
+    return (
+        old.join(new, "notebook_path", "full")
+        .withColumn("action", action)
+        .withColumn("row", row)
+        .select("notebook_path", "row.*", "action")
+        .select(*columns, "action")
+    )

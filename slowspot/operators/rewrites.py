@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slowspot import schemas
 from slowspot.functions.code_checks import common_lines, is_python
-from slowspot.functions.columns import bind, has_text, text_or
+from slowspot.functions.columns import has_text, text_or
 from slowspot.functions.notebook_text import filled_lines, hash_comments
 from slowspot.operators import rules
 from slowspot.operators.grouping import (
@@ -52,10 +52,7 @@ def validate_rewrites(results: DataFrame, inventory: DataFrame) -> DataFrame:
     originals = current_notebooks(
         inventory, F.array_distinct(hash_comments(F.col("code_content"))).alias("known")
     ).select("notebook_path", "known")
-    added = bind(
-        F.array_except("comments", "known"),
-        lambda new: F.size(F.filter("comments", lambda line: F.array_contains(new, line))),
-    )
+    added = _count_among(F.col("comments"), F.array_except("comments", "known"))
     return salted_lookup(checked, originals, "notebook_path", spread_by="notebook_id").select(
         "notebook_id",
         "notebook_path",
@@ -124,3 +121,24 @@ def _current_pairs(results: DataFrame, inventory: DataFrame, *result_columns: st
 def _rewritten(results: DataFrame, inventory: DataFrame) -> DataFrame:
     pairs = _current_pairs(results, inventory, "optimized_code")
     return pairs.where(has_text(F.col("optimized_code")))
+
+
+def _count_among(lines: Column, wanted: Column) -> Column:
+    """How many of ``lines``, repeats included, are ``wanted``, without a nested search."""
+
+    def tagged(texts: Column, is_line: bool) -> Column:
+        return F.transform(
+            texts, lambda text: F.struct(text.alias("text"), F.lit(is_line).alias("is_line"))
+        )
+
+    def state(last_wanted: Column, count: Column) -> Column:
+        return F.struct(last_wanted.alias("last_wanted"), count.alias("count"))
+
+    def step(seen: Column, item: Column) -> Column:
+        is_hit = item["is_line"] & item["text"].eqNullSafe(seen["last_wanted"])
+        last_wanted = F.when(item["is_line"], seen["last_wanted"]).otherwise(item["text"])
+        return state(last_wanted, seen["count"] + is_hit.cast("int"))
+
+    # A wanted text sorts right before the lines that equal it.
+    in_order = F.sort_array(F.concat(tagged(wanted, False), tagged(lines, True)))
+    return F.aggregate(in_order, state(F.lit(None).cast("string"), F.lit(0)), step)["count"]

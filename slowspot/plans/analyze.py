@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slowspot import schemas
+from slowspot.functions.severity import analysis_failed
 from slowspot.operators import result_reports, rules
 from slowspot.operators.grouping import salted_lookup
 from slowspot.operators.inference import CallPolicy, Model
@@ -87,4 +88,8 @@ def _store(tables: AuditTables, verdicts: DataFrame, model_name: str) -> JobRun:
         "severity_summary": result_reports.severity_summary(results),
         "ranked_results": result_reports.ranked_results(results),
     }
-    return reported("analyze", JobRun(results, reports=reports))
+    analyzed, failed = results.agg(F.count("*"), F.count_if(analysis_failed())).first()
+    if failed:
+        log.warning("%d of %d analyses failed and are stored with a score of 0.", failed, analyzed)
+    counts = {"analyzed": analyzed, "failed": failed}
+    return reported("analyze", JobRun(results, counts=counts, reports=reports))

@@ -23,6 +23,8 @@ from slowspot.sources.catalog import AuditTables
 ANSWERS = "model_answers"
 
 _NOTEBOOK = ["notebook_id", "extracted_at"]
+# Up to this many waves each scan the inventory. More are staged once, in a partition per wave.
+_MAX_SCANS = 4
 
 
 @dataclass(frozen=True)
@@ -70,22 +72,23 @@ def ask_model(
 
 
 def _waves(pending: DataFrame, wave_size: int | None) -> Iterator[DataFrame]:
-    """Split notebooks into waves of about ``wave_size``, reading each source only once."""
+    """Split notebooks into waves of about ``wave_size``, by even ranges of a hash of their id."""
     if wave_size is None:
         yield pending
         return
     position = F.xxhash64("notebook_id").cast("double")
     size, lowest, highest = pending.agg(F.count("*"), F.min(position), F.max(position)).first()
-    count = math.ceil(size / wave_size)
-    if count <= 1:
-        yield from [pending] * count
+    if size <= wave_size:
+        if size:
+            yield pending
         return
+    count = math.ceil(size / wave_size)
     wave = F.least(F.width_bucket(position, F.lit(lowest), F.lit(highest), count), F.lit(count))
-    staged = scratch.materialize(
-        pending.withColumn("wave", wave).hint("rebalance", "wave"), "waves", partition_by="wave"
-    )
+    numbered = pending.withColumn("wave", wave)
+    if count > _MAX_SCANS:
+        numbered = scratch.materialize(numbered.hint("rebalance", "wave"), "waves", "wave")
     for number in range(1, count + 1):
-        yield staged.where(F.col("wave") == number)
+        yield numbered.where(F.col("wave") == number)
 
 
 def _fingerprint(model: Model, template: PromptTemplate) -> str:

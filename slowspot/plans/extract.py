@@ -42,10 +42,11 @@ def extract(
         lambda: tables.overwrite(ERRORS, extraction.extraction_errors(sources)),
     )
     if counts["failed"]:
-        log.warning("%d exports failed; see %s.", counts["failed"], tables.qualified(ERRORS))
+        log.warning("%d export(s) failed; see %s.", counts["failed"], tables.qualified(ERRORS))
+    funnel = extraction.extraction_funnel(sources, roots)
     reports = {
         "scan_warnings": warnings,
-        "extraction_funnel": extraction.extraction_funnel(sources, roots),
+        "extraction_funnel": funnel.orderBy(F.asc_nulls_last("root_id")),
         "extraction_error_sample": extraction.error_sample(errors),
         "inventory_summary": inventory_reports.inventory_summary(inventory),
         "largest_notebooks": inventory_reports.largest_notebooks(inventory),

@@ -18,7 +18,8 @@ CHECKED_REPLIES = "checked_replies"
 
 def triage_exports(tables: AuditTables, exports: DataFrame) -> JobRun:
     """Decode every export into ``sources`` or ``failures``. Empty ones go to neither."""
-    decoded = extraction.decode_exports(exports.dropDuplicates(["export_id"]))
+    # Decoded text shuffles in half the bytes of its Base64.
+    decoded = extraction.decode_exports(exports).dropDuplicates(["export_id"])
     outputs = {"sources": F.col("status") == extraction.OK, "failures": F.col("error").isNotNull()}
     return _sort_out(tables, DECODED_EXPORTS, decoded, outputs)
 

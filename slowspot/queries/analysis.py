@@ -78,8 +78,8 @@ def resume_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     data, tables = Datasets(spark, data_dir), AuditTables.fresh(spark)
     model = latest_reply_model(LOGGED_MODEL, data.replies)
     halves = CallPolicy(wave_size=math.ceil(data.inventory.count() / 2) or None)
-    analyze = partial(analyze_with_model, tables, data.inventory, model, _template(data), halves)
-    analyze(max_waves=1)
+    analyze = partial(analyze_with_model, tables, data.inventory, model, _template(data))
+    analyze(policy=halves, max_waves=1)
     results = analyze().table
     asked = (
         tables.read(ask.ANSWERS)

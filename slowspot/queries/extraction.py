@@ -6,7 +6,7 @@ from slowspot.operators import discovery, extraction, inventory_reports
 from slowspot.operators.discovery import NameFilter
 from slowspot.plans import extract, triage, upsert
 from slowspot.sources.catalog import INVENTORY, RESULTS, AuditTables
-from slowspot.sources.datasets import Datasets
+from slowspot.sources.datasets import Datasets, spread
 
 
 def setup_audit_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,8 @@ def filter_notebooks_by_name(
 
 def decode_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every export decoded, after sources and failures have been stored apart."""
-    run = triage.triage_exports(AuditTables.fresh(spark), Datasets(spark, data_dir).exports)
+    exports = spread(Datasets(spark, data_dir).exports)
+    run = triage.triage_exports(AuditTables.fresh(spark), exports)
     return run.table.select("export_id", "notebook_path", "status", "code_content", "size_bytes")
 
 

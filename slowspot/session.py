@@ -8,10 +8,16 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Texts compress well and are costly to search, so a small shuffle block is worth its own task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.session.timeZone": "UTC",
+    # Streaming state holds an id for every call, which should not have to fit on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Rows hold whole notebooks, so a batch of the default 4,096 rows can be very large.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
-    # Recording a Python call site for each column operation triples the time to build a plan.
+    # Recording a Python call site for each column operation slows the building of large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from slowspot import schemas, scratch
+from slowspot.sources import hadoop_fs
+
+SESSION_CATALOG = "spark_catalog"
 
 INVENTORY = "notebooks_inventory"
 RESULTS = "analysis_results"
@@ -22,13 +25,13 @@ CORE_TABLES = {INVENTORY: schemas.INVENTORY, RESULTS: schemas.RESULTS, PATTERNS:
 class AuditTables:
     """Creates, reads and writes the tables of one namespace.
 
-    With a ``location``, each table lies in a folder of its name there. A session without a lasting
-    metastore then finds the tables of earlier sessions again by calling :meth:`set_up`.
+    With an absolute ``location``, each table lies in a folder of its name there. A session without
+    a lasting metastore then finds the tables of earlier sessions again by calling :meth:`set_up`.
     """
 
     spark: SparkSession
     schema: str
-    catalog: str = "spark_catalog"
+    catalog: str = SESSION_CATALOG
     location: str | None = None
     table_format: str = "parquet"
 
@@ -105,6 +108,7 @@ class AuditTables:
 
     def _create(self, what: str, location: str | None) -> None:
         if location:
+            hadoop_fs.make_folder(self.spark, location)
             self.spark.sql(f"CREATE {what} LOCATION :location", args={"location": location})
         else:
             self.spark.sql(f"CREATE {what}")

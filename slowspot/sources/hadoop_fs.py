@@ -9,6 +9,12 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents where they are absent."""
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+
+
 def committed_folders(spark: SparkSession, parent: str) -> list[str]:
     """The names of the folders in ``parent`` that a Spark write has completed."""
     file_system, markers = _locate(spark, f"{parent}/*/_SUCCESS")

@@ -45,6 +45,14 @@ def test_stages_run_one_by_one_on_a_snapshot(run, tables, tmp_path):
     assert rows_of(tables.read("report_category_counts")) == [("SKEW", 1, 5.0)]
 
 
+def test_tables_in_the_warehouse_outlive_the_catalog(spark, tmp_path):
+    (tmp_path / "job.py").write_text("x = 1")
+    main(["extract", "--quiet", "--schema", "forgetful", "--files", str(tmp_path)])
+    spark.sql("DROP TABLE forgetful.notebooks_inventory")
+    main(["setup", "--quiet", "--schema", "forgetful"])
+    assert spark.table("forgetful.notebooks_inventory").count() == 1
+
+
 def test_a_model_needs_a_source_of_answers():
     with pytest.raises(SystemExit):
         main(["analyze", "--model", "m"])

@@ -103,10 +103,11 @@ def test_calls_overlap_up_to_the_limit(spark, tables, tmp_path):
     assert 2 <= max(accumulate(change for _, change in changes)) <= 4
 
 
-def test_a_stopped_analysis_goes_on_without_asking_twice(spark, tables, tmp_path):
+@pytest.mark.parametrize("wave_size", [15, 6], ids=["scanned", "staged"])
+def test_a_stopped_analysis_goes_on_without_asking_twice(spark, tables, tmp_path, wave_size):
     tables.append(RESULTS, frame(spark, schemas.RESULTS, [result("/old")]))
     job = (tables, inventory_of(spark, 30), logging_model(tmp_path))
-    policy = CallPolicy(wave_size=10)
+    policy = CallPolicy(wave_size=wave_size)
 
     stopped = analyze_with_model(*job, policy=policy, max_waves=1)
     assert not stopped.written and rows_of(stopped.table, "notebook_path") == [("/old",)]

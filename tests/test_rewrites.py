@@ -60,6 +60,15 @@ def test_rewrites_are_parsed_and_never_run(spark, tmp_path):
     assert not (tmp_path / "ran").exists()
 
 
+def test_huge_texts_are_compared_whole(spark):
+    original = "".join(f"# note {n}\n" for n in range(60_000))
+    rewrite = "".join(f"# note {n}\n" * 2 for n in range(30_000, 90_000))
+    results = frame(spark, schemas.RESULTS, [result("/n", optimized_code=rewrite)])
+    inventory = frame(spark, schemas.INVENTORY, [notebook("/n", original)])
+    assert rows_of(rewrites.validate_rewrites(results, inventory), "added_comments") == [(60_000,)]
+    assert rows_of(rewrites.line_diff(results, inventory)) == [("/n", 30_000, 30_000, 90_000)]
+
+
 @pytest.mark.parametrize(("path", "found"), [("/o'g", 1), ("' OR '1'='1", 0), ("", 0)])
 def test_any_text_can_be_looked_up(spark, path, found):
     results = frame(spark, schemas.RESULTS, [result("/o'g")])
