@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from slowspot.schemas import BOOLEAN, LONG
 
 # Lines compared at a time. It bounds the memory of the bit masks, not the length of the texts.
-_BLOCK_LINES = 4096
+_BLOCK_LINES = 16_384
 
 
 def is_python(code: Column) -> Column:
@@ -45,6 +45,8 @@ def lcs_length(old: Sequence[str], new: Sequence[str], block_lines: int = _BLOCK
         all_ones = unmatched = (1 << len(block)) - 1
         for row, line in enumerate(new):
             matched = unmatched & places.get(line, 0)
+            if not matched and not carries[row]:
+                continue
             total = unmatched + matched + carries[row]
             carries[row] = total >> len(block)
             unmatched = (total | unmatched - matched) & all_ones

@@ -115,8 +115,9 @@ def unfiltered_reads(code: Column, table_facts: Column) -> Column:
     # The rest of a line after the word filter or where.
     after_keyword = F.lit(r"(?i)[fw](?<!\w.)(?:(?<=f)ilter|(?<=w)here)(?!\w)([^\n]*)")
 
-    def partition_column(name: Column) -> Column:
-        return F.try_element_at(table_facts, name)["partition_column"]
+    def describe(name: Column) -> Column:
+        column = F.try_element_at(table_facts, name)["partition_column"]
+        return F.struct(name.alias("table"), column.alias("column"))
 
     def whole_word(column: Column) -> Column:
         return F.concat(F.lit(r"(?i)(?<!\w)"), quote_pattern(column), F.lit(r"(?!\w)"))
@@ -127,18 +128,16 @@ def unfiltered_reads(code: Column, table_facts: Column) -> Column:
             lambda text: F.filter(columns, lambda column: ~F.regexp_like(text, whole_word(column))),
         )
 
-    def unfiltered(names: Column) -> Column:
+    def unfiltered(reads: Column) -> Column:
         # Each column is looked for once, however many reads it belongs to.
         remaining = bind(
-            never_filtered(F.array_distinct(F.transform(names, partition_column))),
-            lambda open_columns: F.filter(
-                names, lambda name: F.array_contains(open_columns, partition_column(name))
-            ),
+            never_filtered(F.array_distinct(reads["column"])),
+            lambda columns: F.filter(reads, lambda read: F.array_contains(columns, read["column"])),
         )
-        return F.when(F.size(names) > 0, remaining).otherwise(names)
+        return F.when(F.size(reads) > 0, remaining["table"]).otherwise(no_strings())
 
-    partitioned = F.filter(tables_read(code), lambda name: partition_column(name).isNotNull())
-    return bind(partitioned, unfiltered)
+    all_reads = F.transform(tables_read(code), describe)
+    return bind(F.filter(all_reads, lambda read: read["column"].isNotNull()), unfiltered)
 
 
 def _lower_captures(code: Column, pattern: str) -> Column:

@@ -38,7 +38,8 @@ _STRICT = {
 
 def object_span(text: Column) -> Column:
     """The text from the first ``{`` to the last ``}`` after it, or '' if there is none."""
-    return F.regexp_extract(text, r"(?s)\A[^{]*+(\{.*\})", 1)
+    is_bare = text.startswith("{") & text.endswith("}")
+    return F.when(is_bare, text).otherwise(F.regexp_extract(text, r"(?s)\A[^{]*+(\{.*\})", 1))
 
 
 def parse_object(span: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from slowspot.functions.columns import bind
 from slowspot.learning.features import prose_words, with_term_counts, with_word_pairs
 from slowspot.scratch import materialize, materialize_measured
-from slowspot.vocabulary import OTHER
+from slowspot.vocabulary import MAX_SEVERITY, MIN_SEVERITY, OTHER
 
 # A finding names its problem first and the effect after one of these. Many problems share effects.
 _EFFECT_FOLLOWS = r"(?is)(?:[;:,.](?:\s|$)|\s(?:and as a result|because|so that|which)\s).*"
@@ -25,10 +25,10 @@ def discover_themes(
 
     The problem statements of *all* findings are clustered by k-means on TF-IDF vectors, each
     distinct wording once. A cluster that the model mostly files under known categories is nothing
-    new, and its theme is named after the most frequent of them. Any other cluster takes the name
+    new: it is named after the one that prevails, or UNSPECIFIC. Any other cluster takes the name
     that the model most often invents for it, or else its commonest wording. Clusters of one name
-    are one theme, which joins paraphrases. A new theme that ``min_notebooks`` share
-    ``deserves_category``.
+    are one theme, which joins paraphrases. ``deserves_category`` marks the new themes that occur
+    in at least ``min_notebooks``.
     """
     known = [name for name in map(_plain_name, categories) if name != OTHER]
     filed = F.upper(F.btrim(F.regexp_replace("category", f"(?U){_NOT_A_NAME}", "_"), F.lit("_")))
@@ -45,6 +45,7 @@ def discover_themes(
     )
     clustered = findings.join(_cluster_wordings(findings, clusters), "wording")
     notebooks = F.count_distinct("notebook_path")
+    on_scale = F.when(F.col("severity").between(MIN_SEVERITY, MAX_SEVERITY), F.col("severity"))
     return (
         clustered.where(~F.col("is_known"))
         # There is one name for each of a fixed number of clusters.
@@ -54,7 +55,7 @@ def discover_themes(
             (F.col("is_new") & (notebooks >= min_notebooks)).alias("deserves_category"),
             F.count("*").alias("findings"),
             notebooks.alias("notebooks"),
-            F.round(F.avg("severity"), 2).alias("avg_severity"),
+            F.round(F.avg(on_scale), 2).alias("avg_severity"),
             F.max(F.struct("weight", "wording"))["wording"].alias("key_words"),
             F.max(F.struct("weight", "wording", "description"))["description"].alias("example"),
         )
@@ -102,12 +103,15 @@ def _name_clusters(clustered: DataFrame) -> DataFrame:
         return F.max(F.when(condition, F.struct("findings", "filed")))["filed"]
 
     is_known = F.col("is_known")
-    is_covered = 2 * F.sum(F.col("findings") * is_known.cast("int")) > F.sum("findings")
+    filed_as_known = F.col("findings") * is_known.cast("int")
+    is_covered = 2 * F.sum(filed_as_known) > F.sum("findings")
+    has_one_category = 2 * F.max(filed_as_known) > F.sum(filed_as_known)
     described = F.col("cluster") >= 0
     own_words = F.upper(F.replace(F.max("typical")["wording"], F.lit(" "), F.lit("_")))
     theme = (
         F.when(~described, "UNDESCRIBED")
-        .when(is_covered, commonest(is_known))
+        .when(is_covered & has_one_category, commonest(is_known))
+        .when(is_covered, "UNSPECIFIC")
         .otherwise(F.coalesce(commonest(~is_known & F.col("filed").isNotNull()), own_words))
     )
     return (

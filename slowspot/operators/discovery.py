@@ -38,8 +38,9 @@ class NameFilter:
 
     def accepts(self, name: Column) -> Column:
         """Whether a name holds the include text and not the exclude text."""
-        accepted = name.contains(self.include) if self.include else F.lit(True)
-        return accepted & ~name.contains(self.exclude) if self.exclude else accepted
+        included = name.contains(self.include) if self.include else F.lit(True)
+        excluded = name.contains(self.exclude) if self.exclude else F.lit(False)
+        return included & ~excluded
 
 
 def walk(objects: DataFrame, roots: DataFrame) -> Scan:
@@ -56,7 +57,7 @@ def walk(objects: DataFrame, roots: DataFrame) -> Scan:
     reached = objects.join(listed, "parent_path")
     return Scan(
         objects=reached.select("root_id", "path", "object_type", "language", "depth"),
-        warnings=_root_warnings(objects, starts).union(_dead_ends(objects, reached)),
+        warnings=_root_warnings(objects, starts).unionByName(_dead_ends(objects, reached)),
     )
 
 
@@ -160,8 +161,12 @@ def _dead_ends(objects: DataFrame, reached: DataFrame) -> DataFrame:
     """The reached directories that cannot be listed, and other objects that have children."""
     is_directory = F.col("object_type") == DIRECTORY
     parents = objects.select(F.col("parent_path").alias("path")).distinct()
-    unreadable = reached.where(is_directory & F.col("list_error").isNotNull())
-    not_entered = reached.where(~is_directory).join(parents, "path", "left_semi")
-    return unreadable.select("root_id", "path", F.lit(UNREADABLE), "list_error").union(
-        not_entered.select("root_id", "path", F.lit(NOT_ENTERED), F.lit(None))
+    unreadable = reached.where(is_directory & F.col("list_error").isNotNull()).select(
+        "root_id", "path", F.lit(UNREADABLE).alias("reason"), F.col("list_error").alias("error")
     )
+    not_entered = (
+        reached.where(~is_directory)
+        .join(parents, "path", "left_semi")
+        .select("root_id", "path", F.lit(NOT_ENTERED).alias("reason"))
+    )
+    return unreadable.unionByName(not_entered, allowMissingColumns=True)

@@ -106,7 +106,7 @@ def error_sample(errors: DataFrame, size: int = 10) -> DataFrame:
 
 
 def _decode(rows: DataFrame, early_failure: Column, data: Column) -> DataFrame:
-    def judge(raw: Column, text: Column) -> Column:
+    def decide(raw: Column, text: Column) -> Column:
         status = F.coalesce(
             early_failure,
             F.when(raw.isNull(), "invalid_base64")
@@ -118,7 +118,7 @@ def _decode(rows: DataFrame, early_failure: Column, data: Column) -> DataFrame:
 
     decoded = bind(
         F.when(early_failure.isNull(), data),
-        lambda raw: bind(utf8_text(raw), lambda text: judge(raw, text)),
+        lambda raw: bind(utf8_text(raw), lambda text: decide(raw, text)),
     )
     status = F.col("status")
     return rows.select("*", fields_of(decoded)).withColumns(

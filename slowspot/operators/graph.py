@@ -8,7 +8,7 @@ and leaves plain scans on both sides of the next join, where adaptive execution
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slowspot.scratch import materialize_measured
+from slowspot.scratch import materialize
 
 
 def distances(edges: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -37,19 +37,18 @@ def distances(edges: DataFrame, seeds: DataFrame) -> DataFrame:
             .groupBy("origin", "source", "node")
             .agg(F.min("distance").alias("distance"))
         )
-        walks, seen = materialize_measured(
-            shortest, "walks", farthest=F.max("distance"), jumps=F.count("source")
-        )
+        walks = materialize(shortest, "walks")
         stride *= 2
-        if not seen["jumps"] or seen["farthest"] != stride - 1:
+        # Distances leave no gaps: without a node at the rim, there is none beyond it.
+        if walks.where(F.col("distance") == stride - 1).isEmpty():
             return walks.where(~is_jump).select("origin", "node", "distance")
 
 
 def least_reachable(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """``(node, label)``: the least label among all that a node reaches, itself included.
 
-    ``labels`` has one ``(node, label)`` row for every node of the graph. Only one row per node is
-    ever kept, however many nodes reach each other.
+    ``labels`` has one ``(node, label)`` row for every node; edges that lead elsewhere are ignored.
+    Only one row per node is ever kept, however many nodes reach each other.
     """
     # Besides its best label, a node remembers the end of its longest known walk and uses that as
     # an extra edge. Lengths are doubles because they keep doubling within a cycle.
@@ -77,13 +76,11 @@ def least_reachable(edges: DataFrame, labels: DataFrame) -> DataFrame:
             .groupBy("node")
             .agg(
                 F.min("label").alias("label"),
-                F.min("before").alias("before"),
+                (F.min("label") < F.min("before")).alias("improved"),
                 F.max(F.struct("length", "far")).alias("walk"),
             )
         )
-        written, seen = materialize_measured(
-            merged, "labels", improved=F.count_if(F.col("label") < F.col("before"))
-        )
+        written = materialize(merged, "labels")
         state = written.select("node", "label", "walk.far", "walk.length")
-        if not seen["improved"]:
+        if written.where("improved").isEmpty():
             return state.select("node", "label")

@@ -1,4 +1,9 @@
-"""The graph of notebooks that run other notebooks, and how findings spread through it."""
+"""The graph of notebooks that run other notebooks, and how findings spread through it.
+
+Sources are read once, into a narrow table of each notebook's targets. Joins on a target are between
+scans of such tables, where adaptive execution splits a notebook that a great many others include.
+Most notebooks are included by none; they stay out of the searches and are attached by one join.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,25 +17,39 @@ from slowspot.scratch import materialize
 
 def include_links(inventory: DataFrame) -> DataFrame:
     """``notebook_path, target_path, found`` for each distinct include of each current source."""
-    return _links(_notebooks(inventory))
+    notebooks = materialize(_with_targets(inventory), "targets")
+    known = notebooks.select("notebook_path", F.lit(True)).toDF("target_path", "found")
+    return (
+        notebooks.select("notebook_path", F.explode("targets").alias("target_path"))
+        .join(known, "target_path", "left")
+        .select("notebook_path", "target_path", F.col("found").isNotNull().alias("found"))
+    )
 
 
 def inherited_severity(inventory: DataFrame, results: DataFrame) -> DataFrame:
     """Each notebook's own score, the worst score among all it runs, and where that comes from."""
-    notebooks = materialize(
-        _with_targets(inventory).join(_scores(results), "notebook_path", "left").fillna(0), "scored"
-    )
-    edges = materialize(_edges(notebooks), "includes")
-    own, path = F.col("severity_score"), F.col("notebook_path")
+    own, path = F.col("own_score"), F.col("notebook_path")
     # The least label has the highest score and, among those, the smallest path.
     label = F.struct((-own.cast("long")).alias("rank"), path.alias("path"), own.alias("score"))
-    worst = _worst_included(edges, notebooks.select(path.alias("node"), label.alias("label")))
-    inherits = F.col("label.score") > own
-    return notebooks.join(worst, path == F.col("node"), "left").select(
-        path,
-        own.alias("own_score"),
-        F.when(inherits, F.col("label.score")).otherwise(own).alias("effective_score"),
-        F.when(inherits, F.col("label.path")).otherwise(path).alias("source_path"),
+    notebooks = materialize(
+        _with_targets(inventory)
+        .join(_scores(results), "notebook_path", "left")
+        .select(path, "targets", F.coalesce("severity_score", F.lit(0)).alias("own_score")),
+        "targets",
+    )
+    shared = materialize(_included(notebooks), "shared")
+    reachable = least_reachable(_edges(shared), shared.select(path, label).toDF("node", "label"))
+
+    worst = F.min("label")
+    inherits = worst["score"] > own
+    return (
+        notebooks.withColumn("node", F.explode(F.array_append("targets", path)))
+        .join(reachable, "node", "left")
+        .groupBy(path, own)
+        .agg(
+            F.when(inherits, worst["score"]).otherwise(own).alias("effective_score"),
+            F.when(inherits, worst["path"]).otherwise(path).alias("source_path"),
+        )
     )
 
 
@@ -40,54 +59,33 @@ def include_reach(inventory: DataFrame, results: DataFrame) -> DataFrame:
     Notebooks with the same includes reach the same notebooks. Each such family is searched from
     once and counted by its size, so a hub's many callers do not multiply the work.
     """
-    edges = _edges(_notebooks(inventory))
-    family = F.sha2(F.to_json("targets"), 256)
-    callers = materialize(
-        edges.groupBy("source")
-        .agg(F.sort_array(F.collect_list("target")).alias("targets"))
-        .withColumn("origin", family),
-        "callers",
+    family = F.when(F.size("targets") > 0, F.sha2(F.to_json(F.sort_array("targets")), 256))
+    notebooks = materialize(_with_targets(inventory).withColumn("family", family), "targets")
+    seeds = (
+        notebooks.groupBy("family", F.sort_array("targets").alias("targets"))
+        .count()
+        .select(F.struct("family", "count").alias("origin"), F.explode("targets").alias("node"))
     )
-    families = materialize(
-        callers.groupBy("origin", "targets")
-        .agg(F.count("*").alias("size"))
-        .select(F.struct("origin", "size").alias("origin"), F.explode("targets").alias("node")),
-        "families",
-    )
-    included_callers = callers.join(
-        families.select(F.col("node").alias("source")).distinct(), "source", "left_semi"
-    )
-    reached = distances(
-        included_callers.select("source", F.explode("targets").alias("target")), families
-    ).select("origin.*", "node", "distance")
+    reached = distances(_edges(_included(notebooks)), seeds)
+
     # A notebook on a cycle is reached by its own family, but does not count for itself.
-    itself = callers.select("origin", F.col("source").alias("node"), F.lit(1).alias("itself"))
-    dependents = F.col("size") - F.coalesce("itself", F.lit(0))
+    itself = notebooks.select("family", "notebook_path", F.lit(1).alias("itself"))
+    dependents = F.col("count") - F.coalesce("itself", F.lit(0))
     return (
-        reached.join(itself, ["origin", "node"], "left")
+        reached.select("origin.*", F.col("node").alias("notebook_path"), "distance")
+        .join(itself, ["family", "notebook_path"], "left")
         .where(dependents > 0)
-        .groupBy(F.col("node").alias("notebook_path"))
+        .groupBy("notebook_path")
         .agg(
             F.sum(F.when(F.col("distance") == 0, dependents)).alias("direct_dependents"),
             F.sum(dependents).alias("all_dependents"),
             (F.max("distance") + 1).alias("max_distance"),
         )
+        .join(notebooks, "notebook_path", "left_semi")
         .join(_scores(results), "notebook_path", "left")
     )
 
 
-def _worst_included(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """``node, label``: the least label among everything that a notebook's includes lead to.
-
-    Most notebooks are included by none. They stay out of the search and take one step at its end.
-    """
-    included = edges.select(F.col("target").alias("node")).distinct()
-    shared = materialize(labels.join(included, "node", "left_semi"), "shared")
-    among_shared = edges.join(shared, F.col("source") == F.col("node"), "left_semi")
-    worst = least_reachable(materialize(among_shared, "includes"), shared).toDF("target", "label")
-    return edges.join(worst, "target").groupBy("source").agg(F.min("label")).toDF("node", "label")
-
-
 def _with_targets(inventory: DataFrame) -> DataFrame:
     """Each path with the distinct targets of its current source. Only the targets are shuffled."""
     folder = folder_of(F.col("notebook_path"))
@@ -96,23 +94,13 @@ def _with_targets(inventory: DataFrame) -> DataFrame:
     return current.select("notebook_path", "targets")
 
 
-def _notebooks(inventory: DataFrame) -> DataFrame:
-    return materialize(_with_targets(inventory), "targets")
-
-
-def _links(notebooks: DataFrame) -> DataFrame:
-    """Both sides of this join are scans, so adaptive execution splits a much-included target."""
-    known = notebooks.select("notebook_path", F.lit(True)).toDF("target_path", "found")
-    return (
-        notebooks.select("notebook_path", F.explode("targets").alias("target_path"))
-        .join(known, "target_path", "left")
-        .select("notebook_path", "target_path", F.col("found").isNotNull().alias("found"))
-    )
+def _included(notebooks: DataFrame) -> DataFrame:
+    targets = notebooks.select(F.explode("targets").alias("notebook_path")).distinct()
+    return notebooks.join(targets, "notebook_path", "left_semi")
 
 
 def _edges(notebooks: DataFrame) -> DataFrame:
-    links = _links(notebooks).toDF("source", "target", "found")
-    return links.where(F.col("found") & (F.col("source") != F.col("target"))).drop("found")
+    return notebooks.select("notebook_path", F.explode("targets")).toDF("source", "target")
 
 
 def _scores(results: DataFrame) -> DataFrame:

@@ -55,8 +55,8 @@ def merge_results(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     )
     row = F.when(F.col("action") == KEPT, old).otherwise(new)
     current = latest_per_key(stored, "notebook_path", schemas.RESULTS_ORDER)
-    judged = fresh.withColumn("failed", analysis_failed())
-    return _merge(current, judged, schemas.RESULTS.names, action, row)
+    decided = fresh.withColumn("failed", analysis_failed())
+    return _merge(current, decided, schemas.RESULTS.names, action, row)
 
 
 def reanalysis_worklist(fresh: DataFrame, stored: DataFrame, replies: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ def latest_calls(replies: DataFrame, *columns: str | Column, key: str = "noteboo
 def extract_json(calls: DataFrame) -> DataFrame:
     """Add a ``status`` and the ``payload``, the reply's JSON object if it is well formed."""
 
-    def judge(span: Column) -> Column:
+    def decide(span: Column) -> Column:
         status = (
             F.when(F.col("error").isNotNull(), "call_error")
             .when(span.isNull() | (span == ""), "no_json")
@@ -43,8 +43,8 @@ def extract_json(calls: DataFrame) -> DataFrame:
         )
         return F.struct(status.alias("status"), span.alias("payload"))
 
-    judged = calls.select("*", fields_of(bind(json.object_span(F.col("reply")), judge)))
-    return judged.withColumn("payload", F.when(F.col("status") == "ok", F.col("payload")))
+    decided = calls.select("*", fields_of(bind(json.object_span(F.col("reply")), decide)))
+    return decided.withColumn("payload", F.when(F.col("status") == "ok", F.col("payload")))
 
 
 def reply_issues(replies: DataFrame) -> DataFrame:
@@ -130,7 +130,7 @@ def _reply_verdict(application: SparkContext) -> Column:
         F.lit(""),
     )
 
-    def judge(payload: Column, issues: Column) -> Column:
+    def decide(payload: Column, issues: Column) -> Column:
         verdict = _verdict(
             notebook_score(issues["severity"]),
             json.as_text(json.member(payload, "estimated_impact"), vocabulary.DEFAULT_IMPACT),
@@ -141,7 +141,7 @@ def _reply_verdict(application: SparkContext) -> Column:
         return F.when(issues.isNotNull(), verdict).otherwise(failed)
 
     return bind(
-        _payload(), lambda payload: bind(_issues(payload), lambda issues: judge(payload, issues))
+        _payload(), lambda payload: bind(_issues(payload), lambda issues: decide(payload, issues))
     )
 
 

@@ -172,6 +172,25 @@ def detect(
     ).select("notebook_id", "rule_name", "notebook_path", "category", "severity", "finding_count")
 
 
+def custom_rule_usage(inventory: DataFrame, table: DataFrame) -> DataFrame:
+    """For each rule of a rules table, how much it finds, or why it is ``skipped``."""
+    checked = check_custom_rules(table)
+    skipped = table.sparkSession.createDataFrame(
+        list(checked.skipped.items()), "rule_name string, skipped string"
+    )
+    hits = (
+        detect(inventory, checked.usable)
+        .groupBy("rule_name")
+        .agg(F.count("*").alias("notebooks"), F.sum("finding_count").alias("findings"))
+    )
+    return (
+        table.select("rule_name")
+        .join(hits, "rule_name", "left")
+        .join(skipped, "rule_name", "left")
+        .fillna(0)
+    )
+
+
 def audit(inventory: DataFrame, rules: Sequence[Rule], table_meta: DataFrame) -> DataFrame:
     """A verdict for every notebook, in the shape that a model's verdicts have."""
     inventory, facts = attach_table_facts(inventory, table_meta)

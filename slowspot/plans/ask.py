@@ -51,13 +51,14 @@ def ask_model(
     """
     tables.create_table(ANSWERS, schemas.ANSWERS)
     setup = _fingerprint(model, template)
+    last_run = _saved(tables, setup).agg(F.max("run_no")).first()[0] or 0
+    pending = inventory
+    if last_run:
+        settled = _saved_since_extraction(tables, setup, inventory)
+        if retry_failed:
+            settled = settled.where(F.col("error").isNull())
+        pending = inventory.join(settled, _NOTEBOOK, "left_anti")
 
-    def saved() -> DataFrame:
-        return tables.read(ANSWERS).where(F.col("request_setup") == setup)
-
-    last_run = saved().agg(F.max("run_no")).first()[0] or 0
-    settled = saved().where(F.col("error").isNull()) if retry_failed else saved()
-    pending = inventory.join(settled, _NOTEBOOK, "left_anti") if last_run else inventory
     waves = _waves(pending, policy.wave_size)
     for wave in islice(waves, max_waves):
         requests = render_prompts(
@@ -65,12 +66,24 @@ def ask_model(
         )
         stamp = {"request_setup": F.lit(setup), "run_no": F.lit(last_run + 1)}
         tables.append(ANSWERS, call_model(requests, model, policy).withColumns(stamp))
-    answers = saved()
+
+    answers = _saved(tables, setup)
     if last_run:
-        answers = latest_per_key(answers, _NOTEBOOK, ["run_no"]).join(inventory, _NOTEBOOK, "semi")
+        recent = _saved_since_extraction(tables, setup, inventory)
+        answers = latest_per_key(recent, _NOTEBOOK, ["run_no"]).join(inventory, _NOTEBOOK, "semi")
     return Answers(answers, complete=next(waves, None) is None)
 
 
+def _saved(tables: AuditTables, setup: str) -> DataFrame:
+    return tables.read(ANSWERS).where(F.col("request_setup") == setup)
+
+
+def _saved_since_extraction(tables: AuditTables, setup: str, inventory: DataFrame) -> DataFrame:
+    """The saved answers, without those about older inventories, which pile up over the audits."""
+    oldest = inventory.agg(F.min("extracted_at")).scalar()
+    return _saved(tables, setup).where(F.col("extracted_at") >= oldest)
+
+
 def _waves(pending: DataFrame, wave_size: int | None) -> Iterator[DataFrame]:
     """Split notebooks into waves of about ``wave_size``, by even ranges of a hash of their id."""
     if wave_size is None:

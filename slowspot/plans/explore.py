@@ -29,4 +29,6 @@ def explore(
         rows.agg(F.lit(name).alias("report"), F.count("*").alias("row_count"))
         for name, rows in delivered.items()
     )
+    # A stored table has no order, so only the reports that need none are read back from there.
+    reports |= {name: delivered[name] for name in ("analyzed_paths", "compare_code")}
     return reported("explore", JobRun(reduce(DataFrame.union, row_counts), reports=reports))

@@ -60,6 +60,12 @@ def detect_other(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.detect(spread(data.inventory), usable_custom_rules(data.custom_rules))
 
 
+def custom_rule_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of a team's own rules find something, which never do, and which are broken."""
+    data = Datasets(spark, data_dir)
+    return rules.custom_rule_usage(spread(data.inventory), data.custom_rules)
+
+
 def rule_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The findings of all rules from one scan, each with the severity that stored results lose."""
     data = Datasets(spark, data_dir)

@@ -1,6 +1,6 @@
 """The results of the rule queries, stated in DuckDB's SQL.
 
-The free wording, the rewrite and the time of a rule audit are left out.
+Free wording is left out, as are the rewrite and the time of a rule audit.
 """
 
 from slowspot.queries.shared_sql import (
@@ -32,6 +32,13 @@ DETECT_MISSING_CACHE = _detect("MISSING_CACHE")
 DETECT_CROSS_JOIN = _detect("CROSS_JOIN")
 DETECT_OTHER = _detect("OTHER", key="notebook_id, rule_name")
 
+CUSTOM_RULE_USAGE = f"""
+WITH {findings("notebooks_inventory")}
+SELECT rule_name, count(notebook_id) AS notebooks,
+       coalesce(sum(finding_count), 0)::BIGINT AS findings
+FROM custom_rules LEFT JOIN findings USING (rule_name) GROUP BY rule_name
+"""
+
 RULE_FINDINGS = f"""
 WITH {findings("notebooks_inventory")}
 SELECT notebook_id,

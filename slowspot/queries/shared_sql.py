@@ -246,7 +246,7 @@ rule_verdicts AS (
 
 
 def mean_score(decimals: int) -> str:
-    """SQL for the mean score, rounded half up in whole numbers so that no tie is misjudged."""
+    """SQL for the mean score, rounded half up in whole numbers so that every tie is exact."""
     total, scale = "sum(severity_score)", 10**decimals
     return f"sign({total}) * ((2 * {scale} * abs({total}) + count(*)) // (2 * count(*))) / {scale}"
 

@@ -6,7 +6,6 @@ read only the columns they need, and Spark chooses joins from its true size.
 """
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -14,11 +13,11 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from slowspot.sources import hadoop_fs
+from slowspot.sources.hadoop_fs import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_written_in_scope: ContextVar[list[str] | None] = ContextVar("written_in_scope", default=None)
+_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("in_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
-    return hadoop_fs.qualified(spark, f"{shared_folder(spark)}/slowspot-{label}-{uuid.uuid4().hex}")
+    return _own_folder(spark, label).uri
 
 
 def materialize(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
@@ -44,13 +43,13 @@ def materialize(rows: DataFrame, label: str, partition_by: str | None = None) ->
     The table is removed at the end of the enclosing :func:`scope`, or else of the application.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, label)
-    rows.write.parquet(folder, partitionBy=partition_by)
-    if (written := _written_in_scope.get()) is None:
-        hadoop_fs.remove_at_exit(spark, folder)
+    folder = _own_folder(spark, label)
+    rows.write.parquet(folder.uri, partitionBy=partition_by)
+    if (written := _in_scope.get()) is None:
+        folder.remove_at_exit()
     else:
         written.append(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder.uri)
 
 
 def materialize_measured(
@@ -64,13 +63,17 @@ def materialize_measured(
 
 
 @contextmanager
-def scope(spark: SparkSession) -> Iterator[None]:
+def scope() -> Iterator[None]:
     """Remove the tables that this thread materializes within the block when the block ends."""
-    written: list[str] = []
-    token = _written_in_scope.set(written)
+    written: list[OwnFolder] = []
+    token = _in_scope.set(written)
     try:
         yield
     finally:
-        _written_in_scope.reset(token)
+        _in_scope.reset(token)
         for folder in written:
-            hadoop_fs.remove(spark, folder)
+            folder.remove()
+
+
+def _own_folder(spark: SparkSession, label: str) -> OwnFolder:
+    return OwnFolder(spark, shared_folder(spark), f"slowspot-{label}")

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from slowspot.operators.discovery import MISSING, UNREADABLE, Scan
 from slowspot.operators.extraction import decode_files
 from slowspot.schemas import BINARY, INT, LONG, STRING, schema
-from slowspot.scratch import materialize_measured
+from slowspot.scratch import materialize
 from slowspot.sources.file_stores import FileStore
 from slowspot.vocabulary import DIRECTORY
 
@@ -60,15 +60,11 @@ class FileWorkspace:
         frontier = roots.select("root_id", "root_path", F.lit(0)).toDF("root_id", "path", "depth")
         passes = []
         while True:
-            listed, seen = materialize_measured(
-                self._share_out(frontier, "path").mapInArrow(crawl, _CRAWLED),
-                "crawl",
-                deferred=F.count_if(reason == _DEFERRED),
-            )
-            passes.append(listed)
-            if not seen["deferred"]:
+            listed = self._share_out(frontier, "path").mapInArrow(crawl, _CRAWLED)
+            passes.append(materialize(listed, "crawl"))
+            frontier = passes[-1].where(reason == _DEFERRED).select(*frontier.columns)
+            if frontier.isEmpty():
                 break
-            frontier = listed.where(reason == _DEFERRED).select(*frontier.columns)
         rows = reduce(DataFrame.union, passes)
         return Scan(
             objects=rows.where(reason.isNull()).drop("reason", "error"),

@@ -1,8 +1,26 @@
 """The few file operations that DataFrames lack, on any file system that Spark can write to."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
+class OwnFolder:
+    """A folder with a new, unique name in ``parent``. The library removes no other kind."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.uri = qualified(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+        self._file_system, self._path = _locate(spark, self.uri)
+
+    def remove(self) -> None:
+        """Remove the folder and what has been written to it."""
+        self._file_system.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        """Remove the written folder once the application ends."""
+        self._file_system.deleteOnExit(self._path)
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """A location as an absolute URI, which means the same to a catalog as it does to a writer."""
     file_system, path = _locate(spark, location)
@@ -28,18 +46,6 @@ def folder_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
-def remove(spark: SparkSession, folder: str) -> None:
-    """Remove a folder that the caller has written in this run."""
-    file_system, path = _locate(spark, folder)
-    file_system.delete(path, True)
-
-
-def remove_at_exit(spark: SparkSession, folder: str) -> None:
-    """Remove a folder that the caller has written in this run, once the application ends."""
-    file_system, path = _locate(spark, folder)
-    file_system.deleteOnExit(path)
-
-
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

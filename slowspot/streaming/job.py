@@ -54,5 +54,5 @@ class StreamJob(ABC):
         return KeyedTable(self.spark, f"{self._folder}/{name}", schema, key, order)
 
     def _process_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
-        with scratch.scope(self.spark):
+        with scratch.scope():
             self.process(batch, batch_id)

@@ -1,6 +1,5 @@
 """An upsert sink on plain Parquet, for ``foreachBatch``."""
 
-import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -46,7 +45,7 @@ class KeyedTable:
         self._schema = StructType([*schema.fields, StructField("batch_id", LONG)])
         self._key = key
         self._order = (*order, "batch_id")
-        self._written: list[_Part] = []
+        self._written: dict[int, hadoop_fs.OwnFolder] = {}
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of a micro-batch, unless an earlier attempt already has."""
@@ -59,9 +58,9 @@ class KeyedTable:
         rows = rows.withColumn("batch_id", F.lit(batch_id).cast(LONG)).select(*self._schema.names)
         if kind == _SNAPSHOT and earlier:
             rows = rows.union(self._scan(earlier))
-        part = _Part(batch_id, kind, f"{self._folder}/{kind}-{batch_id}-{uuid.uuid4().hex}")
-        self._resolve(rows).write.option(_MARK_SUCCESS, True).parquet(part.folder)
-        self._written.append(part)
+        folder = hadoop_fs.OwnFolder(self._spark, self._folder, f"{kind}-{batch_id}")
+        self._resolve(rows).write.option(_MARK_SUCCESS, True).parquet(folder.uri)
+        self._written[batch_id] = folder
         if kind == _SNAPSHOT and earlier:
             self._remove_own_parts(before=earlier[0].batch_id)
 
@@ -102,6 +101,5 @@ class KeyedTable:
 
     def _remove_own_parts(self, before: int) -> None:
         """Remove what this run wrote two snapshots ago. The newer parts may still have readers."""
-        for part in [part for part in self._written if part.batch_id < before]:
-            hadoop_fs.remove(self._spark, part.folder)
-            self._written.remove(part)
+        for batch_id in [batch_id for batch_id in self._written if batch_id < before]:
+            self._written.pop(batch_id).remove()

@@ -27,7 +27,7 @@ class OverdueStream(StreamJob):
     """Matches a stream of notebooks with a stream of calls, whichever of the two comes first.
 
     An outer join of two streams needs a watermark and would drop late rows. Here both sides are
-    stored without their texts, and a batch judges again the notebooks that it touches.
+    stored without their texts, and a batch checks again the notebooks that it touches.
     """
 
     def __init__(
@@ -55,13 +55,13 @@ class OverdueStream(StreamJob):
             stored = table.read(batch_id, matching=touched)
             return arrived.select(*columns).union(stored.select(*columns))
 
-        judged = self._judge(
+        decided = self._decide(
             so_far(self._notebooks, batch.where(~is_call), _NOTEBOOK),
             so_far(self._calls, batch.where(is_call), CALLS.names),
         )
         run_together(
             self.spark,
-            lambda: self._notebooks.upsert(judged, batch_id),
+            lambda: self._notebooks.upsert(decided, batch_id),
             lambda: self._calls.upsert(batch.where(is_call), batch_id),
         )
 
@@ -70,7 +70,7 @@ class OverdueStream(StreamJob):
         overdue = self._notebooks.read().where(~F.col("answered")).drop("answered")
         return overdue if as_of is None else overdue.where(self._due_at < as_of)
 
-    def _judge(self, notebooks: DataFrame, calls: DataFrame) -> DataFrame:
+    def _decide(self, notebooks: DataFrame, calls: DataFrame) -> DataFrame:
         notebooks = notebooks.dropDuplicates(["notebook_id"])
         starts = notebooks.select("notebook_id", "extracted_at")
         in_time = (
@@ -82,5 +82,5 @@ class OverdueStream(StreamJob):
                 F.bool_or(~F.col("failed")).alias("answered"),
             )
         )
-        judged = notebooks.join(in_time, "notebook_id", "left")
-        return judged.fillna({"failed_calls": 0, "answered": False})
+        decided = notebooks.join(in_time, "notebook_id", "left")
+        return decided.fillna({"failed_calls": 0, "answered": False})

@@ -55,13 +55,13 @@ def test_reach_matches_brute_force(case):
 
 
 def test_passes_grow_with_the_logarithm_of_a_chain(spark, monkeypatch):
-    passes, write = [], graph.materialize_measured
+    passes, write = [], graph.materialize
 
-    def counted(rows, label, **measures):
+    def counted(rows, label):
         passes.append(label)
-        return write(rows, label, **measures)
+        return write(rows, label)
 
-    monkeypatch.setattr(graph, "materialize_measured", counted)
+    monkeypatch.setattr(graph, "materialize", counted)
     edges = spark.range(1000).selectExpr("id AS source", "id + 1 AS target")
     start = spark.range(1).selectExpr("id AS origin", "id AS node")
     labels = spark.range(1001).selectExpr("id AS node", "id % 1000 - id div 1000 AS label")

@@ -19,7 +19,7 @@ from slowspot.operators.inference import CallError, CallPolicy, ChatRequest, Mod
 from slowspot.operators.prompts import PromptTemplate
 from slowspot.plans.analyze import analyze_with_model
 from slowspot.plans.ask import ANSWERS, ask_model
-from slowspot.queries.analysis import resume_analysis
+from slowspot.queries import analysis
 from slowspot.sources.catalog import RESULTS
 from slowspot.sources.hosted_model import TOKEN_VARIABLE, hosted_model
 from tests.builders import at, frame, notebook, reply_with, result, rows_of, write_tables
@@ -189,7 +189,7 @@ def test_an_empty_inventory_empties_the_results(spark, tables, tmp_path):
 
 def test_even_two_notebooks_are_split_between_two_runs(spark, tmp_path):
     write_tables(tmp_path, {"notebooks_inventory": [notebook("/a"), notebook("/b")]})
-    resumed = resume_analysis(spark, str(tmp_path))
+    resumed = analysis.resume_analysis(spark, str(tmp_path))
     assert rows_of(resumed, "saved_answers", "run_no") == [(1, 1), (1, 2)]
 
 
@@ -211,6 +211,21 @@ def test_a_hosted_model_is_asked_over_chat_completions(spark, tables):
     assert rows_of(run.table, "optimized_code", "model_used") == [("x = 1", "hosted")] * 2
 
 
+def test_the_live_query_uses_the_endpoint_of_the_session(spark, tmp_path, monkeypatch):
+    # A file URL answers every request with the file's content, so no server is needed.
+    answer = {"choices": [{"message": {"content": reply_with(("SKEW", 7))}}]}
+    (tmp_path / "chat").mkdir()
+    (tmp_path / "chat" / "completions").write_text(json.dumps(answer))
+    write_tables(tmp_path, {"notebooks_inventory": [notebook("/n")]})
+    monkeypatch.setitem(spark.sparkContext.environment, TOKEN_VARIABLE, "made-up-token")
+    session = spark.newSession()
+    session.conf.set(analysis.ENDPOINT_SETTING, tmp_path.as_uri())
+    session.conf.set(analysis.MODEL_SETTING, "hosted")
+
+    results = analysis.analyze_notebooks_live(session, str(tmp_path))
+    assert rows_of(results, "issue_categories", "model_used") == [(["SKEW"], "hosted")]
+
+
 @pytest.mark.parametrize(("status", "retryable"), [(429, True), (503, True), (401, False)])
 def test_a_refusal_keeps_only_its_status(monkeypatch, status, retryable):
     def send(request, timeout):

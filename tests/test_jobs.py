@@ -131,7 +131,7 @@ def test_an_audit_can_be_repeated_and_explored(spark, tables, data_root):
 
 
 def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
-    with scratch.scope(spark):
+    with scratch.scope():
         table = scratch.materialize(spark.range(3), "test")
         files = table.inputFiles()
         assert table.count() == 3

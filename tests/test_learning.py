@@ -110,6 +110,15 @@ def test_equal_sources_with_little_to_learn_from(spark, labels, risk, tokens):
     assert [row.predicted_tokens for row in estimates.collect()] == pytest.approx([tokens] * 3)
 
 
+def test_a_steep_fit_still_gives_finite_estimates(spark):
+    sizes = {"/a": 1, "/b": 2, "/huge": 10**15}
+    inventory = frame(spark, schemas.INVENTORY, (notebook(p, size_bytes=sizes[p]) for p in sizes))
+    tokens = {"/a": 1, "/b": 10**9}
+    calls = (call(n, path, prompt_tokens=n, completion_tokens=0) for path, n in tokens.items())
+    learned = learn_call_tokens(inventory, frame(spark, schemas.REPLIES, calls))
+    assert all(math.isfinite(row.predicted_tokens) for row in learned.predictions.collect())
+
+
 @pytest.mark.parametrize("known", [None, "OTHER"])
 def test_categories_with_one_label_or_none(spark, known):
     issues = issues_of(spark, [(known, "?"), ("MADE_UP", "Something else.")])
@@ -138,5 +147,12 @@ def test_planted_themes_are_found_and_account_for_every_finding(spark):
     ]
 
 
+def test_themes_of_awkward_replies_leave_no_finding_out(spark, awkward_folder):
+    filed = rows_of(reply_issues(Datasets(spark, awkward_folder).replies), "category")
+    uncategorised = sum(category not in ("SELECT_STAR", "CROSS_JOIN") for (category,) in filed)
+    themes = learning.discover_new_patterns(spark, str(awkward_folder)).collect()
+    assert sum(theme.findings for theme in themes) == uncategorised > 0
+
+
 def test_no_findings_give_no_themes(spark, empty_folder):
     assert learning.discover_new_patterns(spark, str(empty_folder)).isEmpty()

@@ -55,8 +55,8 @@ def calls_of(spark, texts):
 
 
 def verdicts_of(spark, texts):
-    judged = replies.with_verdicts(calls_of(spark, texts))
-    return [row[1:] for row in sorted(rows_of(judged, "call_id", *schemas.VERDICT_COLUMNS))]
+    decided = replies.with_verdicts(calls_of(spark, texts))
+    return [row[1:] for row in sorted(rows_of(decided, "call_id", *schemas.VERDICT_COLUMNS))]
 
 
 def test_known_replies(spark):

@@ -1,8 +1,10 @@
 """Reports: hand-checked figures, their order, and the bounds of those that estimate or sample."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from slowspot import schemas
@@ -14,6 +16,7 @@ from slowspot.sources.datasets import Datasets
 from slowspot.vocabulary import DEFAULT_GUIDANCE
 from tests.builders import at, call, frame, notebook, read_rows, result, rows_of
 
+FINDINGS = st.tuples(st.integers(-1, 12), st.lists(st.sampled_from(["A", "a", "", None])))
 RESULTS = [
     result("/a", 9, ["CROSS_JOIN", "SELECT_STAR"]),
     result("/b", 7, ["COLLECT_ANTIPATTERN", "COLLECT_ANTIPATTERN"]),
@@ -54,6 +57,17 @@ def test_priority_follows_the_rounded_mean(spark):
     assert priorities(spark, rows)[0][2:4] == (7.0, "HIGH")
 
 
+@settings(max_examples=8, deadline=None, derandomize=True)
+@given(st.lists(FINDINGS, min_size=1), st.integers(1, 5))
+def test_bands_and_occurrences_add_up_under_any_partitioning(spark, findings, partitions):
+    rows = [result("/n", score, categories) for score, categories in findings]
+    results = frame(spark, schemas.RESULTS, rows).repartition(partitions)
+    total, *bands, _ = result_reports.severity_summary(results).first()
+    counts = rows_of(patterns.pattern_totals(results), "pattern_name", "occurrences")
+    assert total == sum(bands) == len(rows)
+    assert dict(counts) == Counter(name for _, categories in findings for name in categories)
+
+
 @pytest.mark.parametrize(
     ("query", "column"),
     [

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from slowspot import schemas
 from slowspot.functions.code_patterns import match_count
 from slowspot.functions.regex_dialect import jvm_pattern
-from slowspot.operators import code_search, rules, settings
+from slowspot.operators import code_search, patterns, rules, settings
 from slowspot.operators.table_facts import INLINE_TABLES
+from slowspot.plans.aggregate import default_guidance
+from slowspot.plans.analyze import all_rules
 from slowspot.queries.rules import audit_with_rules, rewrite_small_table_joins
 from tests import awkward, brute_force
 from tests.builders import evaluate, frame, notebook, read_rows, rows_of
@@ -39,7 +41,7 @@ def table_meta(spark):
 
 def audit_one(spark, table_meta, source):
     notebooks = frame(spark, schemas.INVENTORY, [notebook("/n", source)])
-    return rules.audit(notebooks, [*rules.BUILT_IN, *rules.DEFAULT_CUSTOM], table_meta).first()
+    return rules.audit(notebooks, all_rules(None), table_meta).first()
 
 
 @pytest.mark.parametrize("padding", [0, INLINE_TABLES], ids=["inlined catalog", "joined catalog"])
@@ -80,6 +82,38 @@ def test_every_category_is_scored_listed_and_described(spark, table_meta):
     assert verdict.optimized_code == brute_force.hinted(source, awkward.SMALL)
 
 
+def test_findings_planted_by_arithmetic_give_the_expected_priorities(spark, table_meta):
+    planted = {
+        3: "rows = df.collect()",
+        9: "more = df2.collect()",
+        5: "pdf = df3.toPandas()",
+        7: "f = udf(lambda x: x)",
+        11: JOIN,
+        4: 'q = spark.sql("SELECT * FROM region")',
+        13: 'e = spark.table("facts")',
+        17: "base.count(); base.show()",
+        19: "x = a.crossJoin(b)",
+        23: "one = out.coalesce(1)",
+    }
+    rows = (
+        notebook(str(n), "\n".join(line for step, line in planted.items() if n % step == 0))
+        for n in range(1000)
+    )
+    verdicts = rules.audit(frame(spark, schemas.INVENTORY, rows), all_rules(None), table_meta)
+    advised = patterns.with_guidance(patterns.pattern_totals(verdicts), default_guidance(spark))
+    assert [row[:4] for row in patterns.priority_matrix(advised).collect()] == [
+        ("CROSS_JOIN", 53, 9.0, "HIGH"),
+        ("COLLECT_ANTIPATTERN", 446, 8.05, "HIGH"),
+        ("TOPANDAS_ANTIPATTERN", 200, 7.43, "HIGH"),
+        ("NO_PARTITION_FILTER", 77, 6.95, "MEDIUM"),
+        ("PYTHON_UDF", 143, 6.92, "MEDIUM"),
+        ("MISSING_BROADCAST", 91, 6.54, "MEDIUM"),
+        ("MISSING_CACHE", 59, 6.29, "MEDIUM"),
+        ("OTHER", 44, 5.84, "MEDIUM"),
+        ("SELECT_STAR", 250, 5.8, "MEDIUM"),
+    ]
+
+
 def test_harmless_look_alikes_raise_nothing(spark, table_meta):
     source = """# old = df.collect()
 top = a.limit(10).collect()
@@ -146,6 +180,8 @@ def test_broken_custom_rules_are_reported(spark):
         "no_pattern": "no pattern",
         "no_severity": "no severity",
     }
+    usage = rules.custom_rule_usage(frame(spark, schemas.INVENTORY), table).dropna()
+    assert dict(rows_of(usage, "rule_name", "skipped")) == checked.skipped
 
 
 def test_an_oversized_settings_table_is_refused_not_cut(spark):
