@@ -24,6 +24,11 @@ def fields_of(struct: Column) -> Column:
     return F.inline(F.array(struct))
 
 
+def evaluated_once(value: Column, name: str) -> Column:
+    """Like :func:`fields_of`, for a single costly value."""
+    return fields_of(F.struct(value.alias(name)))
+
+
 def has_text(text: Column) -> Column:
     """Whether a string is neither null nor empty. White space is text."""
     return text.isNotNull() & (text != "")

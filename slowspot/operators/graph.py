@@ -48,7 +48,8 @@ def least_reachable(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """``(node, label)``: the least label among all that a node reaches, itself included.
 
     ``labels`` has one ``(node, label)`` row for every node; edges that lead elsewhere are ignored.
-    Only one row per node is ever kept, however many nodes reach each other.
+    Only one row per node is ever kept, however many nodes reach each other. In return, chains with
+    links in both directions may take a pass for each link.
     """
     # Besides its best label, a node remembers the end of its longest known walk and uses that as
     # an extra edge. Lengths are doubles because they keep doubling within a cycle.

@@ -12,8 +12,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slowspot import schemas, vocabulary
-from slowspot.functions import json_text as json
-from slowspot.functions.columns import bind, fields_of, no_strings
+from slowspot.functions.columns import bind, evaluated_once, fields_of, no_strings
+from slowspot.functions.json_text import (
+    EMPTY_OBJECT,
+    EMPTY_STRING,
+    as_number,
+    as_objects,
+    as_string,
+    as_text,
+    member,
+    object_span,
+    parse_object,
+)
 from slowspot.functions.severity import notebook_score
 from slowspot.operators.grouping import join_in_place, latest_per_key
 
@@ -38,12 +48,12 @@ def extract_json(calls: DataFrame) -> DataFrame:
         status = (
             F.when(F.col("error").isNotNull(), "call_error")
             .when(span.isNull() | (span == ""), "no_json")
-            .when(json.parse_object(span).isNull(), "invalid_json")
+            .when(parse_object(span).isNull(), "invalid_json")
             .otherwise("ok")
         )
         return F.struct(status.alias("status"), span.alias("payload"))
 
-    decided = calls.select("*", fields_of(bind(json.object_span(F.col("reply")), decide)))
+    decided = calls.select("*", fields_of(bind(object_span(F.col("reply")), decide)))
     return decided.withColumn("payload", F.when(F.col("status") == "ok", F.col("payload")))
 
 
@@ -90,33 +100,33 @@ def with_violations(calls: DataFrame, categories: list[str]) -> DataFrame:
     """Add ``violations``: how, and how often, a reply departs from what the prompt asks for."""
 
     def is_one_of(token: Column, allowed: list[str]) -> Column:
-        return F.coalesce(json.as_string(token).isin(allowed), F.lit(False))
+        return F.coalesce(as_string(token).isin(allowed), F.lit(False))
 
     def is_unknown(issue: Column) -> Column:
-        return ~is_one_of(json.member(issue, "category"), categories)
+        return ~is_one_of(member(issue, "category"), categories)
 
     def is_misrated(issue: Column) -> Column:
         scale = list(range(vocabulary.MIN_SEVERITY, vocabulary.MAX_SEVERITY + 1))
-        return ~F.coalesce(json.as_number(json.member(issue, "severity")).isin(scale), F.lit(False))
+        return ~F.coalesce(as_number(member(issue, "severity")).isin(scale), F.lit(False))
 
     def count(payload: Column, issues: Column) -> Column:
-        impact = json.member(payload, "estimated_impact")
+        impact = member(payload, "estimated_impact")
         return _violations(
             bad_issues=issues.isNull(),
             unknown_category=F.array_size(F.filter(issues, is_unknown)),
             bad_severity=F.array_size(F.filter(issues, is_misrated)),
             bad_impact=~is_one_of(impact, list(vocabulary.IMPACTS)),
-            bad_reasoning=json.as_string(json.member(payload, "reasoning")).isNull(),
-            bad_code=json.as_string(json.member(payload, "optimized_code")).isNull(),
+            bad_reasoning=as_string(member(payload, "reasoning")).isNull(),
+            bad_code=as_string(member(payload, "optimized_code")).isNull(),
         )
 
     def check(payload: Column) -> Column:
-        issues = json.as_objects(json.member(payload, "issues"))
+        issues = as_objects(member(payload, "issues"))
         return F.when(payload.isNull(), _violations(unparsable=F.lit(1))).otherwise(
             bind(issues, lambda parsed: count(payload, parsed))
         )
 
-    return calls.select("*", fields_of(F.struct(bind(_payload(), check).alias("violations"))))
+    return calls.select("*", evaluated_once(bind(_payload(), check), "violations"))
 
 
 @lru_cache(maxsize=1)
@@ -133,10 +143,10 @@ def _reply_verdict(application: SparkContext) -> Column:
     def decide(payload: Column, issues: Column) -> Column:
         verdict = _verdict(
             notebook_score(issues["severity"]),
-            json.as_text(json.member(payload, "estimated_impact"), vocabulary.DEFAULT_IMPACT),
+            as_text(member(payload, "estimated_impact"), vocabulary.DEFAULT_IMPACT),
             issues["category"],
-            json.as_text(json.member(payload, "reasoning"), ""),
-            json.as_text(json.member(payload, "optimized_code"), ""),
+            as_text(member(payload, "reasoning"), ""),
+            as_text(member(payload, "optimized_code"), ""),
         )
         return F.when(issues.isNotNull(), verdict).otherwise(failed)
 
@@ -147,7 +157,7 @@ def _reply_verdict(application: SparkContext) -> Column:
 
 def _payload() -> Column:
     """The members of the reply's JSON object, or null if the call failed or it has none."""
-    return json.parse_object(json.object_span(F.when(F.col("error").isNull(), F.col("reply"))))
+    return parse_object(object_span(F.when(F.col("error").isNull(), F.col("reply"))))
 
 
 def _issues(payload: Column) -> Column:
@@ -155,16 +165,16 @@ def _issues(payload: Column) -> Column:
 
     def read_issue(issue: Column) -> Column:
         return F.struct(
-            json.as_text(json.member(issue, "category"), vocabulary.OTHER).alias("category"),
-            json.as_text(json.member(issue, "description"), None).alias("description"),
-            bind(json.member(issue, "severity"), _severity).alias("severity"),
+            as_text(member(issue, "category"), vocabulary.OTHER).alias("category"),
+            as_text(member(issue, "description"), None).alias("description"),
+            bind(member(issue, "severity"), _severity).alias("severity"),
         )
 
     def as_list(token: Column) -> Column:
-        is_empty = token.isNull() | token.isin(json.EMPTY_OBJECT, json.EMPTY_STRING)
+        is_empty = token.isNull() | token.isin(EMPTY_OBJECT, EMPTY_STRING)
         return F.when(payload.isNotNull() & is_empty, "[]").otherwise(token)
 
-    objects = bind(bind(json.member(payload, "issues"), as_list), json.as_objects)
+    objects = bind(bind(member(payload, "issues"), as_list), as_objects)
     return bind(
         F.transform(objects, read_issue),
         lambda issues: F.when(F.forall(issues["severity"], F.isnotnull), issues),
@@ -173,8 +183,8 @@ def _issues(payload: Column) -> Column:
 
 def _severity(token: Column) -> Column:
     """0 if missing, a number truncated, a string of digits parsed, and null for anything else."""
-    digits = F.regexp_extract(json.as_string(token), r"\A *+([+-]?\d++) *+\z", 1)
-    number = F.when(token.isNull(), 0.0).otherwise(json.as_number(F.coalesce(digits, token)))
+    digits = F.regexp_extract(as_string(token), r"\A *+([+-]?\d++) *+\z", 1)
+    number = F.when(token.isNull(), 0.0).otherwise(as_number(F.coalesce(digits, token)))
     return bind(
         number,
         lambda value: F.when((value > -_INT_LIMIT - 1) & (value < _INT_LIMIT), value.cast("int")),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from slowspot.functions import code_patterns as patterns
 from slowspot.functions.broadcast_fix import with_broadcast_hints
-from slowspot.functions.columns import bind, fields_of
+from slowspot.functions.columns import bind, evaluated_once
 from slowspot.functions.notebook_text import live_code
 from slowspot.functions.regex_dialect import jvm_pattern, pattern_error
 from slowspot.functions.severity import band, notebook_score
@@ -210,9 +210,8 @@ def audit(inventory: DataFrame, rules: Sequence[Rule], table_meta: DataFrame) ->
         _is_repairable() & F.array_contains(found["category"], MISSING_BROADCAST.category),
         with_broadcast_hints(source, patterns.unhinted_joins(live_code(source), facts)),
     ).otherwise("")
-    return inventory.select(
-        "*", fields_of(F.struct(findings(source, rules, facts).alias("findings")))
-    ).select(
+    audited = inventory.select("*", evaluated_once(findings(source, rules, facts), "findings"))
+    return audited.select(
         "notebook_id",
         "notebook_path",
         score.alias("severity_score"),
@@ -230,7 +229,7 @@ def rewrite_small_table_joins(inventory: DataFrame, table_meta: DataFrame) -> Da
     candidates, facts = attach_table_facts(candidates, table_meta)
     joins = patterns.unhinted_joins(live_code(source), facts)
     return (
-        candidates.select("*", fields_of(F.struct(joins.alias("small_tables"))))
+        candidates.select("*", evaluated_once(joins, "small_tables"))
         .where(F.size(tables) > 0)
         .select(
             "notebook_id",

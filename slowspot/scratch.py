@@ -38,7 +38,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
-    """Compute ``rows`` now, exactly once.
+    """Compute ``rows`` now, so that nothing that reads the result computes them again.
 
     The table is removed at the end of the enclosing :func:`scope`, or else of the application.
     """

@@ -10,6 +10,8 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Texts compress well and are costly to search, so a small shuffle block is worth its own task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Loops and micro-batches repeat their plans, which outnumber the default of 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     # Streaming state holds an id for every call, which should not have to fit on the heap.
     "spark.sql.streaming.stateStore.providerClass": (

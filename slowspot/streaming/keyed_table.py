@@ -1,6 +1,6 @@
 """An upsert sink on plain Parquet, for ``foreachBatch``."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,18 +64,30 @@ class KeyedTable:
         if kind == _SNAPSHOT and earlier:
             self._remove_own_parts(before=earlier[0].batch_id)
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
         """The table, or its state ``before`` a batch.
 
-        ``matching`` keeps the rows that equal one of its rows, in columns that a key never changes.
+        ``narrow`` picks the wanted rows before they are resolved, which takes a shuffle. It may go
+        only by columns that never change for a key.
         """
         parts = self._parts(before)
         rows = self._scan(parts)
-        if parts and matching is not None:
+        if parts and narrow:
+            rows = narrow(rows)
+        if len(parts) > 1:
+            rows = self._resolve(rows)
+        return rows.select(*self._schema.names).drop("batch_id")
+
+    def lookup(self, wanted: DataFrame, before: int) -> DataFrame:
+        """The rows stored ``before`` a batch that match a row of ``wanted`` on its columns."""
+
+        def matches(rows: DataFrame) -> DataFrame:
             # Spark now knows the true size, and spares the table a shuffle if the batch is small.
-            wanted = materialize(matching.distinct(), "keys")
-            rows = rows.join(wanted, wanted.columns, "left_semi")
-        return (self._resolve(rows) if len(parts) > 1 else rows).select(*self._schema.names[:-1])
+            return rows.join(materialize(wanted.distinct(), "keys"), wanted.columns, "left_semi")
+
+        return self.read(before, matches)
 
     def _parts(self, before: int | None) -> list[_Part]:
         """The last snapshot and the changes after it."""

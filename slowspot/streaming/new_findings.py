@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from slowspot.functions.columns import bind
 from slowspot.functions.notebook_text import live_code
 from slowspot.operators.extraction import decode_exports, split_sources
-from slowspot.operators.grouping import with_previous
+from slowspot.operators.grouping import latest_per_key, with_previous
 from slowspot.operators.rules import TEXT_RULES
 from slowspot.schemas import EXPORTS_ORDER, LONG, LONGS, STRING, TIMESTAMP, schema
+from slowspot.scratch import materialize
 from slowspot.streaming.job import StreamJob
 
 # Both arrays hold one number for each of the text rules.
@@ -31,17 +32,18 @@ class NewFindingsStream(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         usable, _ = split_sources(decode_exports(batch))
-        arrived = usable.withColumn("counts", _counts(F.col("code_content"))).select(*_VERSION)
-        stored = self._versions.read(batch_id, matching=batch.select("notebook_path"))
+        counted = usable.withColumn("counts", _counts(F.col("code_content")))
+        arrived = materialize(counted.select(*_VERSION), "versions")
         histories = (
-            arrived.unionByName(stored, allowMissingColumns=True)
+            arrived.unionByName(self._neighbours(arrived, batch_id), allowMissingColumns=True)
             .groupBy(*_VERSION)
-            .agg(F.max("previous").alias("stored_previous"))
+            .agg(F.max("previous").alias("stored"), F.max("is_settled").alias("is_settled"))
         )
-        linked = with_previous(histories, "notebook_path", EXPORTS_ORDER, "counts", "previous")
         no_findings = F.array_repeat(F.lit(0).cast(LONG), len(TEXT_RULES))
-        changed = linked.withColumn("previous", F.coalesce("previous", no_findings)).where(
-            ~F.col("previous").eqNullSafe(F.col("stored_previous"))
+        changed = (
+            with_previous(histories, "notebook_path", EXPORTS_ORDER, "counts", "previous")
+            .withColumn("previous", F.coalesce("previous", no_findings))
+            .where(F.col("is_settled").isNull() & ~F.col("previous").eqNullSafe(F.col("stored")))
         )
         self._versions.upsert(changed, batch_id)
 
@@ -65,6 +67,24 @@ class NewFindingsStream(StreamJob):
             )
         )
 
+    def _neighbours(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """The stored versions that a batch affects, and as ``is_settled`` the one before them.
+
+        While exports arrive in order, that is one row per path, however long its history is.
+        """
+        first = arrived.groupBy("notebook_path").agg(F.min("exported_at").alias("first_arrival"))
+        is_earlier = F.col("exported_at") < F.col("first_arrival")
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            touched = rows.join(materialize(first, "paths"), "notebook_path")
+            settled = latest_per_key(touched.where(is_earlier), "notebook_path", EXPORTS_ORDER)
+            # A stored version always has previous counts, so a null there marks the settled one.
+            marked = settled.drop("previous")
+            return touched.where(~is_earlier).unionByName(marked, allowMissingColumns=True)
+
+        stored = self._versions.read(batch_id, narrow)
+        return stored.withColumn("is_settled", F.when(F.col("previous").isNull(), True))
+
 
 def _counts(source: Column) -> Column:
     def count_all(code: Column) -> Column:

@@ -1,6 +1,5 @@
 """Notebooks that got no answer from the model in time."""
 
-from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -10,7 +9,6 @@ from slowspot.operators.grouping import salted_lookup
 from slowspot.plans.runs import run_together
 from slowspot.schemas import BOOLEAN, LONG, STRING, TIMESTAMP, schema
 from slowspot.streaming.job import StreamJob
-from slowspot.streaming.keyed_table import KeyedTable
 
 CALLS = schema(call_id=LONG, notebook_id=STRING, replied_at=TIMESTAMP, failed=BOOLEAN)
 NOTEBOOKS = schema(
@@ -27,7 +25,7 @@ class OverdueStream(StreamJob):
     """Matches a stream of notebooks with a stream of calls, whichever of the two comes first.
 
     An outer join of two streams needs a watermark and would drop late rows. Here both sides are
-    stored without their texts, and a batch checks again the notebooks that it touches.
+    stored without their texts, and each call is counted once, as soon as its notebook is known.
     """
 
     def __init__(
@@ -49,20 +47,20 @@ class OverdueStream(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         is_call = F.col("call_id").isNotNull()
-        touched = batch.select("notebook_id")
+        calls = batch.where(is_call).select(*CALLS.names).distinct()
+        seen = self._calls.lookup(calls.select("call_id"), batch_id)
+        new_calls = calls.join(seen, "call_id", "left_anti")
 
-        def so_far(table: KeyedTable, arrived: DataFrame, columns: Sequence[str]) -> DataFrame:
-            stored = table.read(batch_id, matching=touched)
-            return arrived.select(*columns).union(stored.select(*columns))
+        known = self._notebooks.lookup(batch.select("notebook_id"), batch_id)
+        newcomers = batch.where(~is_call).select(*_NOTEBOOK).join(known, "notebook_id", "left_anti")
+        waiting = self._calls.lookup(newcomers.select("notebook_id"), batch_id)
 
-        decided = self._decide(
-            so_far(self._notebooks, batch.where(~is_call), _NOTEBOOK),
-            so_far(self._calls, batch.where(is_call), CALLS.names),
-        )
+        notebooks = known.unionByName(newcomers.distinct(), allowMissingColumns=True)
+        updated = self._add_calls(notebooks, new_calls.unionByName(waiting))
         run_together(
             self.spark,
-            lambda: self._notebooks.upsert(decided, batch_id),
-            lambda: self._calls.upsert(batch.where(is_call), batch_id),
+            lambda: self._notebooks.upsert(updated, batch_id),
+            lambda: self._calls.upsert(calls, batch_id),
         )
 
     def table(self, as_of: datetime | None = None) -> DataFrame:
@@ -70,17 +68,22 @@ class OverdueStream(StreamJob):
         overdue = self._notebooks.read().where(~F.col("answered")).drop("answered")
         return overdue if as_of is None else overdue.where(self._due_at < as_of)
 
-    def _decide(self, notebooks: DataFrame, calls: DataFrame) -> DataFrame:
-        notebooks = notebooks.dropDuplicates(["notebook_id"])
+    def _add_calls(self, notebooks: DataFrame, calls: DataFrame) -> DataFrame:
+        """Count calls that have not been counted yet towards their notebooks."""
         starts = notebooks.select("notebook_id", "extracted_at")
         in_time = (
             salted_lookup(calls, starts, "notebook_id", spread_by="call_id")
             .where(F.col("replied_at").between(F.col("extracted_at"), self._due_at))
             .groupBy("notebook_id")
             .agg(
-                F.count_distinct(F.when(F.col("failed"), F.col("call_id"))).alias("failed_calls"),
-                F.bool_or(~F.col("failed")).alias("answered"),
+                F.count_if("failed").alias("failures"),
+                F.bool_or(~F.col("failed")).alias("succeeded"),
             )
         )
-        decided = notebooks.join(in_time, "notebook_id", "left")
-        return decided.fillna({"failed_calls": 0, "answered": False})
+        return (
+            notebooks.join(in_time, "notebook_id", "left")
+            .fillna(0)
+            .fillna(False)
+            .withColumn("failed_calls", F.col("failed_calls") + F.col("failures"))
+            .withColumn("answered", F.col("answered") | F.col("succeeded"))
+        )

@@ -41,7 +41,7 @@ class PatternStream(StreamJob):
         self._patterns = self._keyed_table("patterns", PATTERNS, "pattern_name")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        before = self._counted.read(batch_id, matching=batch.select("notebook_path"))
+        before = self._counted.lookup(batch.select("notebook_path"), batch_id)
         after = current_results(batch.unionByName(before), "severity_score", "issue_categories")
         taken_back = pattern_totals(before).withColumns({name: -F.col(name) for name in _TOTALS})
         totals = (
