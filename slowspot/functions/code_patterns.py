@@ -119,13 +119,14 @@ def unfiltered_reads(code: Column, table_facts: Column) -> Column:
         column = F.try_element_at(table_facts, name)["partition_column"]
         return F.struct(name.alias("table"), column.alias("column"))
 
-    def whole_word(column: Column) -> Column:
-        return F.concat(F.lit(r"(?i)(?<!\w)"), quote_pattern(column), F.lit(r"(?!\w)"))
+    def names(conditions: Column, column: Column) -> Column:
+        whole_word = F.concat(F.lit(r"(?i)(?<!\w)"), quote_pattern(column), F.lit(r"(?!\w)"))
+        return (conditions != "") & F.regexp_like(conditions, whole_word)
 
     def never_filtered(columns: Column) -> Column:
         return bind(
             F.array_join(F.regexp_extract_all(code, after_keyword, 1), "\n"),
-            lambda text: F.filter(columns, lambda column: ~F.regexp_like(text, whole_word(column))),
+            lambda conditions: F.filter(columns, lambda column: ~names(conditions, column)),
         )
 
     def unfiltered(reads: Column) -> Column:

@@ -166,6 +166,12 @@ def test_rewrites_of_generated_notebooks_match_brute_force(spark, data_root):
     assert rows_of(audited, *columns) == rows_of(rewritten, *columns)
 
 
+def test_a_blank_partition_column_still_needs_a_filter(spark):
+    table_meta = frame(spark, schemas.TABLE_META, [{"table_name": "t", "partition_column": ""}])
+    verdict = audit_one(spark, table_meta, "spark.table('t')")
+    assert verdict.issue_categories == ["NO_PARTITION_FILTER"]
+
+
 def test_table_rules_need_a_catalog(inventory):
     with pytest.raises(ValueError, match="table_meta"):
         rules.detect(inventory, [rules.MISSING_BROADCAST])
