@@ -5,10 +5,30 @@ logarithm of a chain's length. Each pass is written to the shared folder, which
 and leaves plain scans on both sides of the next join, where adaptive execution can split a hub.
 """
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slowspot.scratch import materialize
+from slowspot.operators.grouping import salted_lookup
+from slowspot.scratch import materialize, release
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, component)``: the least node that each is connected to, whatever the direction.
+
+    The least node of a component has no row of its own. Passes alternate between the small-star
+    and the large-star step of Kiveris et al. (2014), neither of which adds to the number of links.
+    """
+    ends = edges.select(
+        F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low")
+    )
+    links = materialize(ends.where("high != low").distinct(), "links")
+    for step in cycle((_small_star, _large_star)):
+        if _are_stars(links):
+            return links.toDF("node", "component")
+        earlier, links = links, materialize(step(links).toDF("high", "low").distinct(), "links")
+        release(earlier)
 
 
 def distances(edges: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -85,3 +105,23 @@ def least_reachable(edges: DataFrame, labels: DataFrame) -> DataFrame:
         state = written.select("node", "label", "walk.far", "walk.length")
         if written.where("improved").isEmpty():
             return state.select("node", "label")
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link each node and its lesser neighbours to the least of them."""
+    least = links.groupBy("high").agg(F.min("low").alias("least"))
+    moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
+    return salted_lookup(links, least, "high", "low").select(moved, "least")
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Link the greater neighbours of each node to its least neighbour."""
+    least = links.groupBy("high").agg(F.min("low")).toDF("low", "least")
+    return salted_lookup(links, least, "low", "high").select("high", F.coalesce("least", "low"))
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node with a lesser neighbour has no other neighbour."""
+    ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
+    degrees = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("n"))
+    return degrees.where("is_high = 1 AND n > 1").count() == 0

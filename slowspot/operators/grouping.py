@@ -58,8 +58,10 @@ def top_per_group(
     return leaders(leaders(_salted(rows, spread_by), group, "salt").drop("salt"), group)
 
 
-def salted_lookup(rows: DataFrame, facts: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Left-join ``facts``, which has one row per key, to ``rows``, where a key may be hot.
+def salted_lookup(
+    rows: DataFrame, facts: DataFrame, key: str, spread_by: str, how: str = "left"
+) -> DataFrame:
+    """Join ``facts``, which has one row per key, to ``rows``, where a key may be hot.
 
     Adaptive execution cannot split a join whose other side is an aggregate on the same key. Here
     the rows of a key are spread by ``spread_by``, and a fact is copied only to the slices that
@@ -67,7 +69,7 @@ def salted_lookup(rows: DataFrame, facts: DataFrame, key: str, spread_by: str) -
     """
     salted = _salted(rows, spread_by)
     wanted = salted.select(key, "salt").distinct().join(facts, key)
-    return salted.join(wanted, [key, "salt"], "left").drop("salt")
+    return salted.join(wanted, [key, "salt"], how).drop("salt")
 
 
 def with_previous(

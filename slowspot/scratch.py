@@ -6,18 +6,24 @@ read only the columns they need, and Spark chooses joins from its true size.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from slowspot import session
 from slowspot.sources.hadoop_fs import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("in_scope", default=None)
+_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+
+# Once a table is written, nothing reads the shuffle files that led to it.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,14 +48,29 @@ def materialize(rows: DataFrame, label: str, partition_by: str | None = None) ->
 
     The table is removed at the end of the enclosing :func:`scope`, or else of the application.
     """
-    spark = rows.sparkSession
+    spark = session.prepare(rows.sparkSession)
     folder = _own_folder(spark, label)
-    rows.write.parquet(folder.uri, partitionBy=partition_by)
-    if (written := _in_scope.get()) is None:
-        folder.remove_at_exit()
-    else:
-        written.append(folder)
-    return spark.read.schema(rows.schema).parquet(folder.uri)
+    with session.defaults(spark, _FREE_SHUFFLE_FILES):
+        rows.write.parquet(folder.uri, partitionBy=partition_by)
+    _remove_later(folder)
+    table = spark.read.schema(rows.schema).parquet(folder.uri)
+    _folders[table] = folder
+    return table
+
+
+def materialize_step(label: str, step: Callable[..., DataFrame], *arguments: Any) -> DataFrame:
+    """Materialize what ``step`` returns, and remove the tables that it wrote on the way."""
+    with scope():
+        table = materialize(step(*arguments), label)
+        _in_scope.get().remove(_folders[table])
+    _remove_later(_folders[table])
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that :func:`materialize` has returned and that nothing will read again."""
+    for table in tables:
+        _folders.pop(table).remove()
 
 
 def materialize_measured(
@@ -75,5 +96,12 @@ def scope() -> Iterator[None]:
             folder.remove()
 
 
+def _remove_later(folder: OwnFolder) -> None:
+    if (written := _in_scope.get()) is None:
+        folder.remove_at_exit()
+    else:
+        written.append(folder)
+
+
 def _own_folder(spark: SparkSession, label: str) -> OwnFolder:
     return OwnFolder(spark, shared_folder(spark), f"slowspot-{label}")

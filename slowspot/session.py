@@ -1,13 +1,19 @@
 """A Spark session with the settings that the jobs work best under."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# What the jobs rely on at scale, also in a session that the caller has started.
+_JOB_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows hold whole texts, and a Python task needs a multiple of its batch to work on them.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 * 2**20),
+}
+
+_SETTINGS = {
+    **_JOB_SETTINGS,
     # Texts compress well and are costly to search, so a small shuffle block is worth its own task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Loops and micro-batches repeat their plans, which outnumber the default of 100 classes.
@@ -34,3 +40,27 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def prepare(spark: SparkSession) -> SparkSession:
+    """Give a caller's session the settings that the jobs rely on, unless it has chosen others."""
+    _set_where_unset(spark, _JOB_SETTINGS)
+    return spark
+
+
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, use ``settings`` wherever the session has not chosen others."""
+    added = _set_where_unset(spark, settings)
+    try:
+        yield
+    finally:
+        for name in added:
+            spark.conf.unset(name)
+
+
+def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset

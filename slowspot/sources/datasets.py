@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slowspot import schemas
+from slowspot import schemas, session
 from slowspot.sources.workspace import SnapshotWorkspace
 
 SCHEMAS = {
@@ -38,7 +38,7 @@ class Datasets:
     table_meta = _table("table_meta")
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
+        self.spark = session.prepare(spark)
         self.folder = str(folder).rstrip("/")
 
     @property

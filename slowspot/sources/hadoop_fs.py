@@ -27,6 +27,12 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def as_uri(spark: SparkSession, location: str) -> str:
+    """Like :func:`qualified`, but percent-encoded, as libraries other than Hadoop expect it."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents where they are absent."""
     file_system, path = _locate(spark, folder)
