@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slowspot.llm.arrays import KeyTable, bounds_of, spans
+from slowspot.llm.arrays import KeyTable, spans
 from slowspot.llm.corpus import ROW_KEY, texts, without
 from slowspot.llm.edit_distance import cgk_signatures, closest_passage, walks_for_recall
 from slowspot.llm.words import WORD, Words, hash_words, padded, run_keys

@@ -23,7 +23,9 @@ from slowspot.scratch import materialize
 # empty n-gram, whose count is the number of all tokens.
 _BOUNDARY, _UNKNOWN, _EVERY_TOKEN = np.arange(3, dtype=np.uint64)
 
-_SCORES = "doc_id long, n_tokens long, in_target boolean, target_loss double, background_loss double"
+_SCORES = (
+    "doc_id long, n_tokens long, in_target boolean, target_loss double, background_loss double"
+)
 
 
 class _Ngrams(NamedTuple):

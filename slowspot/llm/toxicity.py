@@ -1,8 +1,9 @@
 """Toxicity as ordinal regression with a cumulative logit link (McCullagh, 1980).
 
 One weight vector scores a text, and ordered thresholds cut that score into severity grades:
-``P(grade <= k) = sigmoid(threshold[k] - score)``. Weights are sparse and never negative, so no
-harmless word can cancel an abusive one.
+``P(grade <= k) = sigmoid(threshold[k] - score)``. The features are the words of the text and
+their stems, which cover inflections. Weights are sparse and never negative, so no harmless word can
+cancel an abusive one.
 """
 
 from collections.abc import Iterator
@@ -13,28 +14,32 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slowspot.llm.arrays import KeyTable, distinct_per_row, rows_of, to_lists
+from slowspot.llm.arrays import KeyTable, distinct_per_row, mix, rows_of, to_lists
 from slowspot.llm.corpus import ROW_KEY, texts, without
-from slowspot.llm.words import hash_words
+from slowspot.llm.minimizing import minimize
+from slowspot.llm.words import Words, hash_words
 from slowspot.scratch import materialize, scope
 from slowspot.sources.datasets import spread
 
-_DESCENT_STEPS = 400
+_STEM_LETTERS = 5
+
+# A feature's lean towards the higher grades is estimated as if from this many more average texts.
+_PRIOR_EXAMPLES = 10
 
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """Ascending grades, the thresholds between them, and the keys of the words with a weight."""
+    """Ascending grades, the thresholds between them, and the features that have a weight."""
 
     grades: np.ndarray
     thresholds: np.ndarray
-    words: np.ndarray
+    features: np.ndarray
     weights: np.ndarray
 
     def probabilities(self, column: pa.Array) -> np.ndarray:
         """For each text of a column, the probability of each grade."""
-        keys, bounds = hash_words(column)
-        places, features = KeyTable(self.words).matches(keys)
+        keys, bounds = _words_and_stems(column)
+        places, features = KeyTable(self.features).matches(keys)
         features, counts, found = distinct_per_row(features, np.searchsorted(places, bounds))
         rows = rows_of(found)
         terms = self.weights[features] * _feature_values(counts, np.diff(bounds)[rows])
@@ -47,14 +52,15 @@ def fit_severity(
     grades: DataFrame,
     max_examples: int = 20_000,
     max_features: int = 5_000,
-    sparsity: float = 0.3,
+    penalty: float = 0.3,
 ) -> SeverityModel:
     """Learn from ``grades``, which holds ``(doc_id, grade)`` with any number of ordered grades.
 
     The model is fitted on at most ``max_examples`` graded documents, chosen by a hash of their id,
-    and on the ``max_features`` words that lean most towards high grades in them. ``sparsity`` is
-    the L1 penalty. Null grades are ignored, and a text that is graded more than once counts once,
-    with its highest grade. Without examples every text gets grade 0; with one grade, that one.
+    and on the ``max_features`` that lean most away from the lowest grade in them. ``penalty``
+    weighs both norms of an elastic net. Null grades are ignored, and a text that is graded more
+    than once counts once, with its highest grade. Without examples every text gets grade 0, and
+    with examples of a single grade, that one.
     """
     sample = (
         grades.select("doc_id", F.col("grade").cast("double"))
@@ -77,17 +83,19 @@ def fit_severity(
             "examples",
         )
         graded = examples.select("text_key", "grade").toArrow().sort_by("text_key")
-        grade = graded["grade"].to_numpy()
-        levels, ranks = np.unique(grade, return_inverse=True)
+        levels, ranks = np.unique(graded["grade"].to_numpy(), return_inverse=True)
         if len(levels) < 2:
             only = levels if len(levels) else np.zeros(1)
             return SeverityModel(only, np.zeros(0), np.zeros(0, np.uint64), np.zeros(0))
-        cells = _telling_cells(examples, grade.mean(), max_features)
+        cells = _telling_cells(examples, float(levels[0]), float(np.mean(ranks > 0)), max_features)
 
     words, columns = np.unique(cells["word"].to_numpy().view(np.uint64), return_inverse=True)
     rows = np.searchsorted(graded["text_key"].to_numpy(), cells["text_key"].to_numpy())
-    thresholds, weights = _descend(ranks, rows, columns, cells["value"].to_numpy(), sparsity)
-    return SeverityModel(levels, thresholds, words[weights > 0], weights[weights > 0])
+    scales = _log_count_ratios(ranks > 0, rows, columns)
+    values = cells["value"].to_numpy() * scales[columns]
+    thresholds, weights = _most_likely(ranks, rows, columns, values, penalty)
+    used = weights * scales > 0
+    return SeverityModel(levels, thresholds, words[used], (weights * scales)[used])
 
 
 def score_severity(
@@ -128,14 +136,19 @@ def drop_toxic(
     return without(docs, score_severity(docs, model, reject_from).where("is_toxic"))
 
 
-def _feature_values(counts: np.ndarray, text_lengths: np.ndarray) -> np.ndarray:
-    """Damped word counts. Length tempers them only mildly, so a long text cannot bury abuse."""
-    return np.log1p(counts) / (1 + text_lengths / 200) ** 0.25
+def _words_and_stems(column: pa.Array) -> Words:
+    words, stems = hash_words(column), hash_words(column, _STEM_LETTERS)
+    return Words(np.stack([words.keys, mix(stems.keys)], axis=1).ravel(), 2 * words.bounds)
+
+
+def _feature_values(counts: np.ndarray, all_counts: np.ndarray) -> np.ndarray:
+    """Damped counts, over the root of a text's length relative to that of a short page."""
+    return np.log1p(counts) / np.sqrt(0.2 + all_counts / 400)
 
 
 def _with_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        words = hash_words(batch["text"])
+        words = _words_and_stems(batch["text"])
         keys, counts, bounds = distinct_per_row(*words)
         values = _feature_values(counts, np.diff(words.bounds)[rows_of(bounds)])
         yield (
@@ -145,10 +158,13 @@ def _with_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         )
 
 
-def _telling_cells(examples: DataFrame, mean_grade: float, max_features: int) -> pa.Table:
-    """The sparse matrix ``(text_key, word, value)`` over the words most tied to high grades."""
+def _telling_cells(
+    examples: DataFrame, lowest_grade: float, raised_share: float, max_features: int
+) -> pa.Table:
+    """The sparse matrix ``(text_key, word, value)`` of the words most tied to raised grades."""
     cells = examples.select("text_key", "grade", F.inline(F.arrays_zip("word", "value")))
-    leaning = F.sum(F.col("grade") - float(mean_grade)) / F.sqrt(F.count("*"))
+    is_raised = (F.col("grade") > lowest_grade).cast("int")
+    leaning = F.sum(is_raised - raised_share) / F.sqrt(F.count("*"))
     telling = (
         cells.groupBy("word")
         .agg(F.round(leaning, 6).alias("leaning"), F.count("*").alias("examples"))
@@ -160,34 +176,42 @@ def _telling_cells(examples: DataFrame, mean_grade: float, max_features: int) ->
     return kept.toArrow().sort_by([("text_key", "ascending"), ("word", "ascending")])
 
 
-def _descend(
-    ranks: np.ndarray, rows: np.ndarray, columns: np.ndarray, values: np.ndarray, sparsity: float
+def _log_count_ratios(is_raised: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Scales that make a telling feature cheap under the penalty (Wang and Manning, 2012)."""
+    raised, lowest = (
+        np.bincount(columns, side[rows]) / side.mean() + _PRIOR_EXAMPLES
+        for side in (is_raised, ~is_raised)
+    )
+    return np.maximum(np.log(raised / lowest), 0)
+
+
+def _most_likely(
+    ranks: np.ndarray, rows: np.ndarray, columns: np.ndarray, values: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Thresholds and weights of the greatest penalised likelihood, by resilient descent.
+    """The thresholds and weights of the greatest penalised likelihood.
 
     The parameters are the first threshold, the gaps between thresholds and the weights. Keeping
     the gaps positive keeps the thresholds in order.
     """
     cuts, features = ranks.max(), columns.max(initial=-1) + 1
-    floor = np.concatenate([[-np.inf], np.full(cuts - 1, 1e-3), np.zeros(features)])
-    point = np.concatenate([np.ones(cuts), np.zeros(features)])
-    stride, last_slope = np.full(len(point), 0.01), np.zeros(len(point))
-    for _ in range(_DESCENT_STEPS):
+
+    def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
         edges = np.concatenate([[-np.inf], np.cumsum(point[:cuts]), [np.inf]])
-        scores = np.bincount(rows, values * point[cuts:][columns], len(ranks))
-        above, below = _sigmoid(scores - edges[ranks + 1]), _sigmoid(edges[ranks] - scores)
-        squeeze = 1 / np.expm1(np.minimum(np.diff(edges), 700))[ranks]
-        by_threshold = (
-            np.bincount(ranks, below + squeeze)[1:] - np.bincount(ranks, above + squeeze)[:-1]
-        )
-        by_weight = np.bincount(columns, values * (above - below)[rows], features) + sparsity
-        slope = np.sign(np.concatenate([np.cumsum(by_threshold[::-1])[::-1], by_weight]))
-        slope[(point <= floor) & (slope > 0)] = 0
-        turn = slope * last_slope
-        stride = np.minimum(stride * np.select([turn > 0, turn < 0], [1.2, 0.5], 1.0), 0.5)
-        last_slope = np.where(turn < 0, 0, slope)
-        point = np.maximum(point - stride * last_slope, floor)
-    return np.cumsum(point[:cuts]), point[cuts:]
+        weights = point[cuts:]
+        scores = np.bincount(rows, values * weights[columns], len(ranks))
+        over, under = scores - edges[ranks + 1], edges[ranks] - scores
+        narrowness = 1 / np.expm1(np.minimum(np.diff(edges), 700))[ranks]
+        surprise = np.logaddexp(0, over) + np.logaddexp(0, under) + np.log1p(narrowness)
+
+        above, below = _sigmoid(over) + narrowness, _sigmoid(under) + narrowness
+        by_threshold = np.bincount(ranks, below)[1:] - np.bincount(ranks, above)[:-1]
+        by_weight = np.bincount(columns, values * (above - below)[rows], features)
+        slope = [np.cumsum(by_threshold[::-1])[::-1], by_weight + penalty * (1 + weights)]
+        return surprise.sum() + penalty * weights @ (1 + weights / 2), np.concatenate(slope)
+
+    floor = np.concatenate([[-np.inf], np.full(cuts - 1, 1e-3), np.zeros(features)])
+    best = minimize(loss, np.concatenate([np.ones(cuts), np.zeros(features)]), floor)
+    return np.cumsum(best[:cuts]), best[cuts:]
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:

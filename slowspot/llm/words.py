@@ -28,9 +28,9 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
-def hash_words(texts: pa.Array | pa.ChunkedArray) -> Words:
-    """The words of a column of texts without nulls."""
-    hasher = _Hasher()
+def hash_words(texts: pa.Array | pa.ChunkedArray, stem_letters: int | None = None) -> Words:
+    """The words of a column of texts without nulls, or each word's stem of so many letters."""
+    hasher = _Hasher(stem_letters)
     slice_of = bounds_of(pc.binary_length(texts).to_numpy())[:-1] // _SLICE_BYTES
     cuts = [0, *(np.flatnonzero(np.diff(slice_of)) + 1), len(texts)]
     keys, counts = zip(*(hasher.hash(texts[a:b].to_pylist()) for a, b in pairwise(cuts)))
@@ -56,7 +56,8 @@ def padded(words: Words, gap: int) -> Words:
 class _Hasher:
     """Polynomial hashes from prefix sums. Its tables grow with the texts that it meets."""
 
-    def __init__(self):
+    def __init__(self, stem_letters: int | None):
+        self._stem_letters = stem_letters
         self._kinds = self._values = self._powers = self._inverses = np.zeros(0, np.uint64)
 
     def hash(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -66,7 +67,11 @@ class _Hasher:
         opens = (kinds[1:] == _ALONE) | (kinds[1:] == _LETTER) & (kinds[:-1] != _LETTER)
         before = np.flatnonzero(opens)
         sums = np.cumsum(self._values.take(codes) * self._powers[: len(codes)])
-        keys = np.diff(sums[before], append=sums[-1]) * self._inverses[before]
+        # Separators count as 0, so a word's sum may run on to where the next word begins.
+        ends = np.append(before, len(codes) - 1)[1:]
+        if self._stem_letters:
+            ends = np.minimum(ends, before + self._stem_letters)
+        keys = (sums[ends] - sums[before]) * self._inverses[before]
         text_bounds = bounds_of([len(text) + 1 for text in texts])
         return mix(keys), np.diff(np.searchsorted(before, text_bounds))
 
