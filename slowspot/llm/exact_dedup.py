@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from slowspot.llm.corpus import ROW_KEY, single_spaced, texts
 from slowspot.operators.grouping import salted_lookup
 from slowspot.scratch import materialize, release
-from slowspot.sources.datasets import spread
 
 
 def exact_groups(docs: DataFrame, prefix_chars: int = 256) -> DataFrame:
@@ -20,7 +19,7 @@ def exact_groups(docs: DataFrame, prefix_chars: int = 256) -> DataFrame:
     and empty texts are equal. Of equal texts the least ``doc_id`` stays. A repeated row counts
     towards ``group_size`` each time, and all its copies get the same result.
     """
-    spaced = texts(spread(docs)).withColumn("text", single_spaced(F.col("text")))
+    spaced = texts(docs).withColumn("text", single_spaced(F.col("text")))
     length = F.octet_length("text")
     outlines = materialize(
         spaced.select(

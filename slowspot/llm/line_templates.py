@@ -8,14 +8,13 @@ the templates do not depend on the order of the lines. Rare tokens become variab
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slowspot.functions.columns import bind
 from slowspot.llm.corpus import ROW_KEY, single_spaced, texts
 from slowspot.operators.grouping import salted_lookup
 from slowspot.scratch import materialize, release
-from slowspot.sources.datasets import spread
 
 WILDCARD = "<*>"
 
@@ -33,11 +32,16 @@ class TemplateTree:
     ``depth`` leading tokens choose the leaf. At least the share ``similarity`` of a line's tokens
     must be common to its template. A template recurs if ``min_documents`` different texts have it,
     so copies of one text do not turn that text into boilerplate.
+
+    Near copies are different texts, so their common lines do recur. With ``spare_copies``, a
+    template stays if its documents consist, on average, mostly of lines that fit some template.
+    That leaves such groups whole for a search for near duplicates.
     """
 
     depth: int = 2
     similarity: float = 0.7
     min_documents: int = 10
+    spare_copies: bool = False
 
     def __post_init__(self):
         if self.depth < 1 or not 0 < self.similarity <= 1 or self.min_documents < 2:
@@ -55,17 +59,23 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Dat
     shapes = materialize(
         lines.groupBy("leaf", "shape").agg(F.count_distinct("text_key").alias("texts")), "shapes"
     )
-    places = lines.select(*ROW_KEY, "line_no", F.xxhash64("shape").alias("shape_key"))
+    places = lines.select(*ROW_KEY, "line_no", "share", F.xxhash64("shape").alias("shape_key"))
+    fitting = salted_lookup(places, _templates(shapes, tree), "shape_key", "doc_id", "inner")
+    common_share = F.sum("share").over(Window.partitionBy(*ROW_KEY))
     parsed = materialize(
-        salted_lookup(places, _templates(shapes, tree), "shape_key", "doc_id", "inner"), "parsed"
+        fitting.withColumn("share", common_share if tree.spare_copies else F.lit(0.0)), "parsed"
     )
     release(lines, shapes)
 
     place = F.struct(*ROW_KEY, "line_no")
     recurring = (
         parsed.groupBy("template")
-        .agg(F.count_distinct("text_key").alias("documents"), F.min(place).alias("first"))
-        .where(F.col("documents") >= tree.min_documents)
+        .agg(
+            F.count_distinct("text_key").alias("documents"),
+            F.min(place).alias("first"),
+            (F.round(F.avg("share"), 9) > 0.5).alias("in_copies"),
+        )
+        .where((F.col("documents") >= tree.min_documents) & ~F.col("in_copies"))
     )
     return salted_lookup(parsed, recurring, "template", "doc_id", "inner").select(
         *ROW_KEY, "line_no", "template", "documents", (place == F.col("first")).alias("is_first")
@@ -105,15 +115,16 @@ def strip_recurring_lines(
 
 
 def _lines_in_busy_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """``(doc_id, text_key, line_no, leaf, shape)`` where the leaf could hold a recurring template.
+    """``(doc_id, text_key, line_no, leaf, share, shape)`` where a template could recur.
 
-    Most lines are alone in their leaf, so leaves are counted before any line's text is moved.
+    ``shape`` is the masked line, and ``share`` its part of the text. Most lines are alone in their
+    leaf, so leaves are counted before any line's text is moved.
     """
     line = F.col("line")
     spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" ")))
     leaf = F.xxhash64(spaces, _masked(F.substring_index(line, " ", tree.depth)))
     leaves = materialize(
-        texts(spread(docs))
+        texts(docs)
         .select(*ROW_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(line.rlike(r"\p{L}"))
         .withColumn("line", _tidy(line))
@@ -135,11 +146,12 @@ def _lines_in_busy_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     def picked(lines: Column) -> Column:
         return F.transform("wanted", lambda one: one.withField("line", lines[one["line_no"]]))
 
+    share = (F.octet_length(line) / F.col("size")).alias("share")
     fetched = materialize(
-        texts(docs)
+        texts(docs, F.octet_length("text").alias("size"))
         .join(wanted, ROW_KEY)
-        .select(*ROW_KEY, F.inline_outer(bind(F.split("text", "\n"), picked)))
-        .select(*ROW_KEY, "line_no", "leaf", _masked(_tidy(line)).alias("shape"))
+        .select(*ROW_KEY, "size", F.inline_outer(bind(F.split("text", "\n"), picked)))
+        .select(*ROW_KEY, "line_no", "leaf", share, _masked(_tidy(line)).alias("shape"))
         .distinct(),
         "lines",
     )

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from slowspot.functions.columns import bind, evaluated_once
 from slowspot.llm.corpus import ROW_KEY, texts
 from slowspot.scratch import materialize, scope
-from slowspot.sources.datasets import spread
 
 # A private key block, a long run of key characters with a digit, or an assigned value.
 _KEY_LABEL = "[A-Z ]{0,20}PRIVATE KEY-----"
@@ -85,7 +84,7 @@ def find_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
     so_far = Window.partitionBy(*ROW_KEY, "path").orderBy("number")
     start = F.sum("advance").over(so_far) - F.length("value")
     return (
-        texts(spread(docs), origin.alias("path"))
+        texts(docs, origin.alias("path"))
         .select("*", evaluated_once(values, "values"))
         .where(F.size("values") > 0)
         .select(*ROW_KEY, "path", F.inline_outer(bind(F.split("text", CANDIDATE), candidates)))

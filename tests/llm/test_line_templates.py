@@ -67,6 +67,16 @@ def test_variable_fields_are_generalised(spark):
     }
 
 
+def test_near_copies_can_be_spared(spark):
+    rng = random.Random(0)
+    body = " ".join(prose(rng, 40))
+    copies = [f"{body}\n{word}\nRead more" for word in prose(rng, 12)]
+    others = [f"{' '.join(prose(rng, 40))}\nRead more" for _ in range(30)]
+    docs = documents(spark, enumerate(copies + others))
+    found = recurring_lines(docs, TemplateTree(spare_copies=True))
+    assert Counter(rows_of(found, "template")) == {("Read more",): 42}
+
+
 def test_odd_rows_pass_and_the_first_line_can_stay(spark):
     many_lines = "\n".join(["Read more", ""] * 20_000)
     rows = [(100, "Read more\nb\nRead more"), (101, "Read more"), (102, many_lines)]
