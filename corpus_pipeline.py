@@ -23,10 +23,11 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def remove_template_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop recurring lines from every row, and count its ``n_chars`` again.
 
-    A template's first line stays. Otherwise a large group of near copies would lose the text that
-    its members share before the next stage could keep one of them.
+    The bodies of near copies are spared. Cutting them here would leave fragments that the next
+    stage could no longer recognise as copies. Each template also stays once, so no content is lost.
     """
-    stripped = line_templates.strip_recurring_lines(docs, keep_first=True)
+    tree = line_templates.TemplateTree(spare_copies=True)
+    stripped = line_templates.strip_recurring_lines(docs, tree, keep_first=True)
     return stripped.withColumn("n_chars", F.length("text").cast("long"))
 
 
