@@ -1,6 +1,6 @@
 """Reachability over a table of ``(source, target)`` edges, at any depth and with cycles.
 
-Both searches lengthen their stride with every pass, so the number of Spark jobs grows with the
+The searches lengthen their stride with every pass, so the number of Spark jobs grows with the
 logarithm of a chain's length. Each pass is written to the shared folder, which cuts the lineage
 and leaves plain scans on both sides of the next join, where adaptive execution can split a hub.
 """
@@ -36,45 +36,64 @@ def distances(edges: DataFrame, seeds: DataFrame) -> DataFrame:
 
     ``seeds`` holds ``(origin, node)`` pairs, which are at distance 0.
     """
-    # One table holds two kinds of rows. Those with an origin are the nodes closer than `stride`.
-    # Those with a source are jumps, walks of exactly `stride` edges. Adding a jump to both kinds
-    # doubles the stride.
-    is_jump = F.col("source").isNotNull()
-    walks = seeds.select("origin", "node", F.lit(0).alias("distance")).unionByName(
-        edges.select("source", F.col("target").alias("node")), allowMissingColumns=True
-    )
-    stride = 1
+    # `reached` holds the pairs closer than `stride`, and `jumps` the walks of exactly `stride`
+    # edges. Adding a jump to both doubles the stride. Each pair is written once.
+    reached = seeds.select("origin", "node").distinct().withColumn("distance", F.lit(0))
+    jumps, written_jumps, stride = edges.select("source", "target"), [], 1
     while True:
-        jumps = walks.where(is_jump).select("source", "node").toDF("node", "to")
-        longer = walks.join(jumps, "node").select(
-            "origin",
-            "source",
-            F.col("to").alias("node"),
-            (F.col("distance") + stride).alias("distance"),
+        onwards = jumps.toDF("node", "to")
+        further = (
+            reached.join(onwards, "node")
+            .select("origin", F.col("to").alias("node"), F.col("distance") + stride)
+            .toDF(*reached.columns)
         )
-        shortest = (
-            longer.unionByName(walks.where(~is_jump))
-            .groupBy("origin", "source", "node")
+        new = materialize(
+            further.union(reached)
+            .groupBy("origin", "node")
             .agg(F.min("distance").alias("distance"))
+            .where(F.col("distance") >= stride),
+            "pairs",
         )
-        walks = materialize(shortest, "walks")
-        stride *= 2
+        reached, stride = reached.union(new), stride * 2
         # Distances leave no gaps: without a node at the rim, there is none beyond it.
-        if walks.where(F.col("distance") == stride - 1).isEmpty():
-            return walks.where(~is_jump).select("origin", "node", "distance")
+        if new.where(F.col("distance") == stride - 1).isEmpty():
+            release(*written_jumps)
+            return reached
+        doubled = jumps.toDF("source", "node").join(onwards, "node").select("source", "to")
+        jumps = materialize(doubled.distinct(), "jumps")
+        release(*written_jumps)
+        written_jumps = [jumps]
 
 
 def least_reachable(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """``(node, label)``: the least label among all that a node reaches, itself included.
 
     ``labels`` has one ``(node, label)`` row for every node; edges that lead elsewhere are ignored.
-    Only one row per node is ever kept, however many nodes reach each other. In return, chains with
-    links in both directions may take a pass for each link.
+    Only one row per node is ever kept, however many nodes reach each other. Nodes that are linked
+    in both directions reach the same nodes, and are contracted into one before the search.
     """
+    edges = edges.select("source", "target")
+    groups = connected_components(edges.intersect(edges.select("target", "source")))
+
+    def with_group(rows: DataFrame, node: str, name: str) -> DataFrame:
+        joined = rows.join(groups.toDF(node, "component"), node, "left")
+        return joined.withColumn(name, F.coalesce("component", node)).drop("component")
+
+    between = with_group(with_group(edges, "source", "source"), "target", "target")
+    between = materialize(between.where("source != target").distinct(), "edges")
+    members = with_group(labels, "node", "group")
+    group_labels = members.groupBy("group").agg(F.min("label")).toDF("node", "label")
+    least = _spread_labels(between, group_labels)
+    release(between)
+    return members.drop("label").join(least.toDF("group", "label"), "group").select("node", "label")
+
+
+def _spread_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
     # Besides its best label, a node remembers the end of its longest known walk and uses that as
     # an extra edge. Lengths are doubles because they keep doubling within a cycle.
     links = edges.select("source", "target", F.lit(1.0).alias("step"))
     state = labels.select("node", "label", F.col("node").alias("far"), F.lit(0.0).alias("length"))
+    earlier = []
     while True:
         shortcuts = state.where(F.col("length") > 1).select(
             F.col("node").alias("source"),
@@ -102,6 +121,8 @@ def least_reachable(edges: DataFrame, labels: DataFrame) -> DataFrame:
             )
         )
         written = materialize(merged, "labels")
+        release(*earlier)
+        earlier = [written]
         state = written.select("node", "label", "walk.far", "walk.length")
         if written.where("improved").isEmpty():
             return state.select("node", "label")

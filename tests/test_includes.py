@@ -54,18 +54,43 @@ def test_reach_matches_brute_force(case):
     assert rows_of(includes.include_reach(inventory, results)) == sorted(expected, key=repr)
 
 
-def test_passes_grow_with_the_logarithm_of_a_chain(spark, monkeypatch):
-    passes, write = [], graph.materialize
+@pytest.fixture
+def written(monkeypatch):
+    """The label and the number of rows of each table that the searches write."""
+    tables, write = [], graph.materialize
 
     def counted(rows, label):
-        passes.append(label)
-        return write(rows, label)
+        table = write(rows, label)
+        tables.append((label, table.count()))
+        return table
 
     monkeypatch.setattr(graph, "materialize", counted)
-    edges = spark.range(1000).selectExpr("id AS source", "id + 1 AS target")
+    return tables
+
+
+@pytest.fixture
+def chain(spark):
+    return spark.range(1000).selectExpr("id AS source", "id + 1 AS target")
+
+
+def test_a_search_doubles_its_stride_and_writes_each_pair_once(spark, chain, written):
     start = spark.range(1).selectExpr("id AS origin", "id AS node")
-    labels = spark.range(1001).selectExpr("id AS node", "id % 1000 - id div 1000 AS label")
+    assert graph.distances(chain, start).where("node = distance").count() == 1001
+    passes = [rows for label, rows in written if label == "pairs"]
+    assert len(passes) == 10 and sum(passes) == 1000
 
-    assert graph.distances(edges, start).where("node = distance").count() == 1001
+
+@pytest.mark.parametrize(("two_way", "most_passes"), [(False, 13), (True, 30)])
+def test_passes_grow_with_the_logarithm_of_a_chain(spark, chain, written, two_way, most_passes):
+    edges = chain.union(chain.select("target", "source")) if two_way else chain
+    labels = spark.range(1001).selectExpr("id AS node", "id % 1000 - id div 1000 AS label")
     assert graph.least_reachable(edges, labels).where("label = -1").count() == 1001
-    assert len(passes) <= 22
+    assert len(written) <= most_passes
+
+
+def test_components_match_brute_force(spark):
+    edges = GRAPHS["random"][:45]
+    both_ways = edges + [(target, source) for source, target in edges]
+    least = {node: min(brute_force.distances_from(node, both_ways)) for node, _ in both_ways}
+    found = graph.connected_components(spark.createDataFrame(edges, "source long, target long"))
+    assert sorted(found.collect()) == sorted(pair for pair in least.items() if pair[0] != pair[1])
