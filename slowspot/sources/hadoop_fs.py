@@ -4,12 +4,18 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+SUCCESS_MARKER = "_SUCCESS"
+
+_lasting: dict[str, "OwnFolder"] = {}
+
 
 class OwnFolder:
     """A folder with a new, unique name in ``parent``. The library removes no other kind."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
-        self.uri = qualified(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        self.uri = qualified(spark, f"{parent}/{self.name}")
+        self._spark = spark
         self._file_system, self._path = _locate(spark, self.uri)
 
     def remove(self) -> None:
@@ -20,6 +26,20 @@ class OwnFolder:
         """Remove the written folder once the application ends."""
         self._file_system.deleteOnExit(self._path)
 
+    def remember(self) -> None:
+        """Let :func:`remove_if_own` find the folder for as long as this application runs."""
+        _lasting[self.name] = self
+
+    def mark(self, marker: str) -> None:
+        """Put an empty file into the folder."""
+        self._file_system.create(_locate(self._spark, f"{self.uri}/{marker}")[1]).close()
+
+
+def remove_if_own(name: str) -> None:
+    """Remove the folder of that name if this application has made it. Any other is left alone."""
+    if folder := _lasting.pop(name, None):
+        folder.remove()
+
 
 def qualified(spark: SparkSession, location: str) -> str:
     """A location as an absolute URI, which means the same to a catalog as it does to a writer."""
@@ -39,11 +59,17 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
-def committed_folders(spark: SparkSession, parent: str) -> list[str]:
-    """The names of the folders in ``parent`` that a Spark write has completed."""
-    file_system, markers = _locate(spark, f"{parent}/*/_SUCCESS")
+def committed_folders(spark: SparkSession, parent: str, marker: str = SUCCESS_MARKER) -> list[str]:
+    """The names of the folders in ``parent`` with a marker, by default that of a finished write."""
+    file_system, markers = _locate(spark, f"{parent}/*/{marker}")
     found = file_system.globStatus(markers) or []
-    return [marker.getPath().getParent().getName() for marker in found]
+    return [file.getPath().getParent().getName() for file in found]
+
+
+def names_matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The last segment of each path that matches a pattern."""
+    file_system, paths = _locate(spark, pattern)
+    return [status.getPath().getName() for status in file_system.globStatus(paths) or []]
 
 
 def folder_bytes(spark: SparkSession, folder: str) -> int:

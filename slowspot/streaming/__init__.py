@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep a table current while exports, replies and results arrive.
 
-Rows come late, out of order and twice, and none may be dropped, so no job sets a watermark by
-default. Whatever the order and the batch boundaries, a table ends up as a batch job would leave it.
+Rows come late, out of order and twice, and none may be dropped, so no job sets a watermark.
+Whatever the order and the batch boundaries, a table ends up as a batch job would leave it.
 """

@@ -20,16 +20,13 @@ HOURS = schema(
 class CallHealthStream(StreamJob):
     """Counts each call once, and stores the hours that a batch has changed.
 
-    Spark's state holds the id of every call seen. Where calls are known to be no later than, say,
-    ``max_delay="7 days"``, older ids are forgotten and any call that is later still is dropped.
+    However late a call is, it counts, so Spark's state holds the id of every call seen.
     """
 
     output_mode = "update"
 
-    def __init__(self, replies: DataFrame, folder: str, max_delay: str | None = None):
+    def __init__(self, replies: DataFrame, folder: str):
         calls = replies.drop("reply", "notebook_id", "notebook_path")
-        if max_delay:
-            calls = calls.withWatermark("replied_at", max_delay)
         super().__init__(hourly_health(calls.dropDuplicates(["call_id", "replied_at"])), folder)
         self._hours = self._keyed_table("hours", HOURS, "hour_start")
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from slowspot import scratch
+from slowspot.session import prepare
 from slowspot.streaming.keyed_table import KeyedTable
 
 
@@ -24,7 +25,8 @@ class StreamJob(ABC):
     def __init__(self, stream: DataFrame, folder: str):
         self._stream = stream
         self._folder = str(folder).rstrip("/")
-        self.spark = stream.sparkSession
+        self._tables: list[KeyedTable] = []
+        self.spark = prepare(stream.sparkSession)
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -48,10 +50,21 @@ class StreamJob(ABC):
         self.start(availableNow=True).awaitTermination()
         return self.table()
 
+    def superseded(self) -> list[str]:
+        """The folders that earlier applications wrote and that the job no longer needs."""
+        return [folder for table in self._tables for folder in table.superseded()]
+
     def _keyed_table(
-        self, name: str, schema: StructType, key: str, order: Sequence[str] = ()
+        self,
+        name: str,
+        schema: StructType,
+        key: str,
+        order: Sequence[str] = (),
+        bucket_by: str | None = None,
     ) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self._folder}/{name}", schema, key, order)
+        table = KeyedTable(self.spark, f"{self._folder}/{name}", schema, key, order, bucket_by)
+        self._tables.append(table)
+        return table
 
     def _process_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
         with scratch.scope():

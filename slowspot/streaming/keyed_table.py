@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -12,6 +12,9 @@ from slowspot.schemas import LONG
 from slowspot.scratch import materialize
 from slowspot.sources import hadoop_fs
 
+# Part of the layout on disk: a table must be read with the number that it was written with.
+BUCKETS = 32
+
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 _MAX_CHANGE_FOLDERS = 200
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -30,6 +33,9 @@ class KeyedTable:
     folder counts once its write has completed, and a batch that has one is not stored again, so a
     crash neither loses nor doubles a row. When the changes have outgrown the last snapshot, the
     next batch writes a new one, which keeps the mean cost of a batch near its size.
+
+    With ``bucket_by``, a column that never changes for a key, each folder is split by a hash of
+    that column, and a lookup reads only the buckets of the values that it asks for.
     """
 
     def __init__(
@@ -39,13 +45,14 @@ class KeyedTable:
         schema: StructType,
         key: str,
         order: Sequence[str] = (),
+        bucket_by: str | None = None,
     ):
         self._spark = spark
         self._folder = folder
         self._schema = StructType([*schema.fields, StructField("batch_id", LONG)])
         self._key = key
         self._order = (*order, "batch_id")
-        self._written: dict[int, hadoop_fs.OwnFolder] = {}
+        self._bucket_by = bucket_by
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of a micro-batch, unless an earlier attempt already has."""
@@ -59,59 +66,85 @@ class KeyedTable:
         if kind == _SNAPSHOT and earlier:
             rows = rows.union(self._scan(earlier))
         folder = hadoop_fs.OwnFolder(self._spark, self._folder, f"{kind}-{batch_id}")
-        self._resolve(rows).write.option(_MARK_SUCCESS, True).parquet(folder.uri)
-        self._written[batch_id] = folder
+        rows, partitions = self._resolve(rows), None
+        if self._bucket_by:
+            partitions = "bucket"
+            rows = rows.withColumn(partitions, self._bucket()).hint("rebalance", partitions)
+        rows.write.option(_MARK_SUCCESS, True).parquet(folder.uri, partitionBy=partitions)
+        folder.remember()
         if kind == _SNAPSHOT and earlier:
-            self._remove_own_parts(before=earlier[0].batch_id)
+            for obsolete in self.superseded():
+                hadoop_fs.remove_if_own(obsolete.rpartition("/")[2])
 
-    def read(
-        self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None
-    ) -> DataFrame:
-        """The table, or its state ``before`` a batch.
-
-        ``narrow`` picks the wanted rows before they are resolved, which takes a shuffle. It may go
-        only by columns that never change for a key.
-        """
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table, or its state ``before`` a batch."""
         parts = self._parts(before)
-        rows = self._scan(parts)
-        if parts and narrow:
-            rows = narrow(rows)
-        if len(parts) > 1:
-            rows = self._resolve(rows)
-        return rows.select(*self._schema.names).drop("batch_id")
+        return self._current(self._scan(parts), parts)
 
-    def lookup(self, wanted: DataFrame, before: int) -> DataFrame:
-        """The rows stored ``before`` a batch that match a row of ``wanted`` on its columns."""
-
-        def matches(rows: DataFrame) -> DataFrame:
-            # Spark now knows the true size, and spares the table a shuffle if the batch is small.
-            return rows.join(materialize(wanted.distinct(), "keys"), wanted.columns, "left_semi")
+    def lookup(
+        self,
+        wanted: DataFrame,
+        before: int,
+        pick: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
+        """The rows stored ``before`` a batch that match a row of ``wanted`` on its columns.
 
-        return self.read(before, matches)
+        Instead, ``pick`` may choose among the stored rows, given those and ``wanted``. It runs
+        before the rows are resolved, so it may go only by columns that never change for a key.
+        """
+        parts, buckets = self._parts(before), None
+        if not parts:
+            return self.read(before)
+        # Spark now knows the true size, and spares the table a shuffle if the batch is small.
+        keys = materialize(wanted.distinct(), "keys")
+        if self._bucket_by:
+            buckets = [bucket for (bucket,) in keys.select(self._bucket()).distinct().collect()]
+        stored = self._scan(parts, buckets)
+        picked = pick(stored, keys) if pick else stored.join(keys, keys.columns, "left_semi")
+        return self._current(picked, parts)
+
+    def superseded(self) -> list[str]:
+        """The folders before the last snapshot but one. The newer ones may still have readers.
+
+        An application removes those that it wrote itself. The others are the caller's to remove.
+        """
+        parts = self._committed()
+        snapshots = [part.batch_id for part in parts if part.kind == _SNAPSHOT]
+        return [part.folder for part in parts if part.batch_id < min(snapshots[-2:], default=0)]
 
-    def _parts(self, before: int | None) -> list[_Part]:
-        """The last snapshot and the changes after it."""
+    def _committed(self) -> list[_Part]:
         parts = []
         for name in hadoop_fs.committed_folders(self._spark, self._folder):
             kind, number, _ = name.split("-")
-            if before is None or int(number) < before:
-                parts.append(_Part(int(number), kind, f"{self._folder}/{name}"))
+            parts.append(_Part(int(number), kind, f"{self._folder}/{name}"))
+        return sorted(parts)
+
+    def _parts(self, before: int | None) -> list[_Part]:
+        """The last snapshot and the changes after it."""
+        parts = [part for part in self._committed() if before is None or part.batch_id < before]
         start = max((part.batch_id for part in parts if part.kind == _SNAPSHOT), default=0)
-        return sorted(part for part in parts if part.batch_id >= start)
+        return [part for part in parts if part.batch_id >= start]
 
     def _snapshot_is_due(self, parts: list[_Part]) -> bool:
         sizes = [hadoop_fs.folder_bytes(self._spark, part.folder) for part in parts]
         return len(parts) > _MAX_CHANGE_FOLDERS or sum(sizes[1:]) >= sum(sizes[:1])
 
-    def _scan(self, parts: list[_Part]) -> DataFrame:
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self._bucket_by), F.lit(BUCKETS))
+
+    def _scan(self, parts: list[_Part], buckets: list[int] | None = None) -> DataFrame:
         if not parts:
             return self._spark.createDataFrame([], self._schema).limit(0)
-        return self._spark.read.schema(self._schema).parquet(*(part.folder for part in parts))
+        folders = [part.folder for part in parts]
+        if buckets is not None:
+            # The marker holds no rows, but lets the pattern match where no wanted bucket exists.
+            names = [hadoop_fs.SUCCESS_MARKER, "part-*", *(f"bucket={n}" for n in buckets)]
+            folders = [f"{folder}/{{{','.join(names)}}}" for folder in folders]
+        return self._spark.read.schema(self._schema).parquet(*folders, recursiveFileLookup=True)
 
     def _resolve(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self._key, self._order)
 
-    def _remove_own_parts(self, before: int) -> None:
-        """Remove what this run wrote two snapshots ago. The newer parts may still have readers."""
-        for batch_id in [batch_id for batch_id in self._written if batch_id < before]:
-            self._written.pop(batch_id).remove()
+    def _current(self, rows: DataFrame, parts: list[_Part]) -> DataFrame:
+        resolved = self._resolve(rows) if len(parts) > 1 else rows
+        return resolved.select(*self._schema.names).drop("batch_id")

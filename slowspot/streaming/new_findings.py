@@ -28,7 +28,9 @@ class NewFindingsStream(StreamJob):
 
     def __init__(self, exports: DataFrame, folder: str):
         super().__init__(exports, folder)
-        self._versions = self._keyed_table("versions", VERSIONS, "export_id")
+        self._versions = self._keyed_table(
+            "versions", VERSIONS, "export_id", bucket_by="notebook_path"
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         usable, _ = split_sources(decode_exports(batch))
@@ -75,14 +77,14 @@ class NewFindingsStream(StreamJob):
         first = arrived.groupBy("notebook_path").agg(F.min("exported_at").alias("first_arrival"))
         is_earlier = F.col("exported_at") < F.col("first_arrival")
 
-        def narrow(rows: DataFrame) -> DataFrame:
-            touched = rows.join(materialize(first, "paths"), "notebook_path")
+        def pick(rows: DataFrame, paths: DataFrame) -> DataFrame:
+            touched = rows.join(paths, "notebook_path")
             settled = latest_per_key(touched.where(is_earlier), "notebook_path", EXPORTS_ORDER)
             # A stored version always has previous counts, so a null there marks the settled one.
             marked = settled.drop("previous")
             return touched.where(~is_earlier).unionByName(marked, allowMissingColumns=True)
 
-        stored = self._versions.read(batch_id, narrow)
+        stored = self._versions.lookup(first, batch_id, pick)
         return stored.withColumn("is_settled", F.when(F.col("previous").isNull(), True))
 
 

@@ -42,13 +42,15 @@ class OverdueStream(StreamJob):
         self._due_at = F.col("extracted_at") + F.make_dt_interval(
             secs=F.lit(deadline.total_seconds())
         )
-        self._calls = self._keyed_table("calls", CALLS, "call_id")
-        self._notebooks = self._keyed_table("notebooks", NOTEBOOKS, "notebook_id")
+        self._calls = self._keyed_table("calls", CALLS, "call_id", bucket_by="notebook_id")
+        self._notebooks = self._keyed_table(
+            "notebooks", NOTEBOOKS, "notebook_id", bucket_by="notebook_id"
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         is_call = F.col("call_id").isNotNull()
         calls = batch.where(is_call).select(*CALLS.names).distinct()
-        seen = self._calls.lookup(calls.select("call_id"), batch_id)
+        seen = self._calls.lookup(calls.select("notebook_id", "call_id"), batch_id)
         new_calls = calls.join(seen, "call_id", "left_anti")
 
         known = self._notebooks.lookup(batch.select("notebook_id"), batch_id)

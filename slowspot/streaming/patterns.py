@@ -37,7 +37,9 @@ class PatternStream(StreamJob):
     def __init__(self, results: DataFrame, guidance: DataFrame, folder: str):
         super().__init__(results.select(*COUNTED.names), folder)
         self._guidance = guidance
-        self._counted = self._keyed_table("counted", COUNTED, "notebook_path", RESULTS_ORDER)
+        self._counted = self._keyed_table(
+            "counted", COUNTED, "notebook_path", RESULTS_ORDER, bucket_by="notebook_path"
+        )
         self._patterns = self._keyed_table("patterns", PATTERNS, "pattern_name")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

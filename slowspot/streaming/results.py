@@ -1,7 +1,9 @@
 """Results that are usable while a long analysis is still running."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from slowspot.operators.grouping import salted_lookup
 from slowspot.operators.replies import latest_calls, with_verdicts
 from slowspot.plans.runs import run_together
 from slowspot.schemas import INT, LONG, REPLIES, REPLIES_ORDER, STRING, STRINGS, TIMESTAMP, schema
@@ -34,7 +36,8 @@ class ResultsStream(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         answers = latest_calls(batch, "reply", "error").join(self._notebooks, "notebook_id")
-        strays = batch.join(self._notebooks, "notebook_id", "left_anti")
+        known = self._notebooks.select("notebook_id", F.lit(True).alias("is_known"))
+        strays = salted_lookup(batch, known, "notebook_id", "call_id").where(F.isnull("is_known"))
         run_together(
             self.spark,
             lambda: self._results.upsert(with_verdicts(answers), batch_id),

@@ -8,10 +8,11 @@ from pyspark.errors import StreamingQueryException
 
 from slowspot import schemas
 from slowspot.queries import streams_sql
+from slowspot.sources import hadoop_fs
 from slowspot.sources.datasets import SCHEMAS, Datasets
 from slowspot.streaming.call_health import CallHealthStream
 from slowspot.streaming.inventory import InventoryStream
-from slowspot.streaming.keyed_table import KeyedTable
+from slowspot.streaming.keyed_table import BUCKETS, KeyedTable
 from slowspot.streaming.new_findings import NewFindingsStream
 from slowspot.streaming.overdue import OverdueStream
 from slowspot.streaming.patterns import PatternStream
@@ -130,11 +131,36 @@ def test_a_notebook_is_not_overdue_before_its_deadline(inbox):
     assert rows_of(job.table(as_of=at(3601)), "failed_calls") == [(1,)]
 
 
-def test_a_bound_on_delay_still_counts_repeats_once(inbox):
-    for _ in range(2):
-        replies = inbox.deliver("model_replies", [call(1, "/n"), call(2, "/n")])
-        hours = CallHealthStream(replies, inbox.job_folder, max_delay="7 days").catch_up()
-    assert rows_of(hours, "hour_start", "calls") == [(at(0), 2)]
+def test_a_call_counts_once_however_late_it_is(inbox):
+    a_year_later = call(3, "/n", replied_at=at(365 * 86_400))
+    for calls in ([call(1, "/n"), a_year_later], [a_year_later], [call(1, "/n"), call(2, "/n")]):
+        hours = CallHealthStream(inbox.deliver("model_replies", calls), inbox.job_folder).catch_up()
+    assert rows_of(hours, "hour_start", "calls") == [(at(0), 2), (at(365 * 86_400), 1)]
+
+
+def test_restarts_leave_two_snapshots_and_list_those_of_others(spark, tmp_path, monkeypatch):
+    def restart(batch_id):
+        table = KeyedTable(spark, str(tmp_path), schemas.schema(id=schemas.LONG), "id")
+        table.upsert(spark.range(5), batch_id)
+        return table
+
+    for batch_id in range(10):
+        assert restart(batch_id).superseded() == []
+    assert len(list(tmp_path.glob("snapshot-*"))) == 2
+
+    earlier = {str(folder) for folder in tmp_path.iterdir()}
+    monkeypatch.setattr(hadoop_fs, "_lasting", {})
+    assert set([restart(batch_id) for batch_id in range(10, 14)][-1].superseded()) == earlier
+
+
+def test_a_lookup_reads_only_its_bucket(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), schemas.schema(id=schemas.LONG), "id", bucket_by="id")
+    table.upsert(spark.range(1000), 0)
+    table.upsert(spark.range(8, 9), 1)
+    wanted = spark.range(7, 8)
+    assert rows_of(table.lookup(wanted, before=2)) == [(7,)]
+    assert len(table.lookup(wanted, 2, lambda stored, _: stored).inputFiles()) == 1
+    assert len(table.read().inputFiles()) == BUCKETS + 1
 
 
 def test_a_keyed_table_compacts_and_ignores_unfinished_writes(spark, tmp_path):
