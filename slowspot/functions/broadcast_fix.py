@@ -13,12 +13,13 @@ from slowspot.functions.regex_dialect import quote_pattern
 IMPORT_LINE = "from pyspark.sql.functions import broadcast"
 
 
-def with_broadcast_hints(source: Column, small_tables: Column) -> Column:
+def with_broadcast_hints(source: Column, small_tables: Column, header: str = HEADER) -> Column:
     """The whole source with its live joins to ``small_tables`` hinted and the hint imported.
 
-    Every other character stays, including comments, prose and line ends.
+    Every other character stays, including comments, prose and line ends. The import goes first, or
+    after a first line that ends in ``header``.
     """
-    return bind(_hinted(source, small_tables), _with_import)
+    return bind(_hinted(source, small_tables), lambda hinted: _with_import(hinted, header))
 
 
 def _hinted(source: Column, small_tables: Column) -> Column:
@@ -37,12 +38,13 @@ def _hinted(source: Column, small_tables: Column) -> Column:
     return F.array_join(F.zip_with(lines_with_ends, F.split(edited, "\n"), restore), "")
 
 
-def _with_import(source: Column) -> Column:
+def _with_import(source: Column, header: str) -> Column:
+    header_line = rf"[^\n]*{re.escape(header)}"
     cell = f"{IMPORT_LINE}\n#{SEPARATOR}\n"
     imported = source.rlike(rf"(?<![^\n]){re.escape(IMPORT_LINE)}(?:\r?\n|\z)")
-    only_a_header = source.rlike(rf"\A[^\n]*{HEADER}\z")
+    only_a_header = source.rlike(rf"\A{header_line}\z")
     return (
         F.when(imported, source)
         .when(only_a_header, F.concat(source, F.lit("\n" + cell)))
-        .otherwise(F.regexp_replace(source, rf"\A(?:[^\n]*{HEADER}\r?\n)?", f"$0{cell}"))
+        .otherwise(F.regexp_replace(source, rf"\A(?:{header_line}\r?\n)?", f"$0{cell}"))
     )

@@ -1,14 +1,15 @@
-"""The two per-row computations that Spark has no built-in for. Both run on Arrow batches."""
+"""The per-row computations that Spark has no built-in for. All run on Arrow batches."""
 
 import ast
 import warnings
 from collections.abc import Sequence
 
 import pyarrow as pa
+import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from slowspot.schemas import BOOLEAN, LONG
+from slowspot.schemas import BOOLEAN, LONG, LONGS
 
 # Lines compared at a time. It bounds the memory of the bit masks, not the length of the texts.
 _BLOCK_LINES = 16_384
@@ -24,6 +25,19 @@ def is_python(code: Column) -> Column:
     return F.arrow_udf(check, BOOLEAN)(code)
 
 
+def match_counts(code: Column, patterns: Sequence[regex.Pattern]) -> Column:
+    """The number of non-empty matches of each pattern."""
+
+    def count(texts: pa.Array) -> pa.Array:
+        counts = [
+            [sum(found.end() > found.start() for found in one.finditer(text)) for one in patterns]
+            for text in texts.fill_null("").to_pylist()
+        ]
+        return pa.array(counts, pa.list_(pa.int64()))
+
+    return F.arrow_udf(count, LONGS)(code)
+
+
 def common_lines(old: Column, new: Column) -> Column:
     """The length of a longest common subsequence of two arrays of lines."""
 
@@ -57,6 +71,9 @@ def lcs_length(old: Sequence[str], new: Sequence[str], block_lines: int = _BLOCK
 def _parses(text: str) -> bool:
     try:
         ast.parse(text.removeprefix("\ufeff"))
-    except (SyntaxError, ValueError, RecursionError, MemoryError):
+    except RecursionError:
+        # The parser has accepted the text; only its tree is too deep to be handed over.
+        return True
+    except (SyntaxError, ValueError, MemoryError):
         return False
     return True

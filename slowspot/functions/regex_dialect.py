@@ -3,10 +3,14 @@ r"""Perl-style regular expressions with ASCII classes, respelled for the JVM.
 Rules are written the way most tools read them. Spark's engine differs in a few places that would
 silently change what a rule finds: up to Java 18 its ``\b`` takes any Unicode letter for a word
 character, its ``.`` and ``$`` know more line ends than LF, and it has no POSIX classes.
+
+It also lacks some constructs, and recurses for each repetition of a group, which overflows the
+stack on a long source. Such patterns are respelled for the ``regex`` module instead.
 """
 
 import re
 
+import regex
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -28,12 +32,23 @@ _CONSTRUCT = re.compile(
     | \(\?P?<(?P<group>\w+)>
     | \(\?P=(?P<again>\w+)\) | \\k<(?P<repeat>\w+)>
     | (?P<remark>\(\?\#[^)]*\))
-    | \[(?P<members>\^?\]?(?:\[:\w+:\]|\\.|[^\]\\])*)\]
+    | \[(?P<members>\^?\]?(?:\[:\^?\w+:\]|\\.|[^\]\\])*)\]
+    | (?P<repeated_group>\))(?=(?:\s|\(\?\#[^)]*\)|\#[^\n]*\n)*[*+{])
     | \\. | \{
     """,
     re.VERBOSE | re.DOTALL,
 )
-_CLASS_MEMBER = re.compile(r"\[:(?P<posix>\w+):\]|\\.|[\[&]", re.DOTALL)
+_CLASS_MEMBER = re.compile(r"\[:(?P<negated>\^)?(?P<posix>\w+):\]|\\.|[\[&]", re.DOTALL)
+_ESCAPE = re.compile(
+    r"""
+      \\Q(?P<quoted>.*?)(?:\\E|\Z) | \\x\{(?P<code>[0-9A-Fa-f]{1,8})\}
+    | \\g(?P<number>\d+) | \\[gk][{<'](?P<name>\w+)[}>']
+    | \\.
+    """,
+    re.VERBOSE | re.DOTALL,
+)
+# Escapes that the ``regex`` module spells differently.
+_PYTHON_ESCAPES = {r"\z": r"\Z", r"\Z": r"(?=\n?\Z)", r"\e": r"\x1b"}
 
 
 def jvm_pattern(pattern: str) -> str:
@@ -51,7 +66,7 @@ def jvm_pattern(pattern: str) -> str:
             return f"{{0,{found[kind]}}}"
         if kind == "remark":
             return ""
-        if kind:
+        if kind in ("group", "again", "repeat"):
             # The JVM allows no underscore in a group's name.
             name = names.setdefault(found[kind], f"g{len(names)}")
             return f"(?<{name}>" if kind == "group" else rf"\k<{name}>"
@@ -60,6 +75,25 @@ def jvm_pattern(pattern: str) -> str:
     return "(?d)" + _CONSTRUCT.sub(respell, pattern)
 
 
+def repeats_a_group(pattern: str) -> bool:
+    """Whether the JVM may need stack in proportion to the length of a match."""
+    return any(found["repeated_group"] for found in _CONSTRUCT.finditer(pattern))
+
+
+def python_pattern(pattern: str) -> regex.Pattern:
+    """A Perl-style pattern for an engine that backtracks on the heap. May raise ``regex.error``."""
+
+    def respell(found: re.Match) -> str:
+        kind = found.lastgroup
+        if kind == "quoted":
+            return regex.escape(found[kind])
+        if kind == "code":
+            return rf"\U{found[kind]:0>8}"
+        return rf"\g<{found[kind]}>" if kind else _PYTHON_ESCAPES.get(found[0], found[0])
+
+    return regex.compile(_ESCAPE.sub(respell, pattern), regex.ASCII | regex.VERSION0)
+
+
 def pattern_error(spark: SparkSession, pattern: str) -> str | None:
     """Why the engine that will run a JVM pattern rejects it, or None if it compiles."""
     try:
@@ -76,5 +110,6 @@ def quote_pattern(text: Column) -> Column:
 
 def _respell_member(found: re.Match) -> str:
     if found["posix"]:
-        return _POSIX_CLASSES.get(found["posix"], rf"\p{{{found['posix'].capitalize()}}}")
+        members = _POSIX_CLASSES.get(found["posix"], rf"\p{{{found['posix'].capitalize()}}}")
+        return members[:2].upper() + members[2:] if found["negated"] else members
     return {"[": r"\[", "&": r"\&", r"\b": r"\x08"}.get(found[0], found[0])

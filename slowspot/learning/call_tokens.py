@@ -1,5 +1,7 @@
 """How many tokens an analysis will use, to budget an audit before calling the model."""
 
+import sys
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -9,10 +11,6 @@ from slowspot.learning.features import TEST, TRAIN, Learned, linear_score, sourc
 from slowspot.operators.replies import latest_calls
 from slowspot.scratch import materialize_measured
 
-# A fit to a handful of similar rows can be arbitrarily steep. No estimate exceeds the costliest
-# training call by more than this factor.
-_MAX_EXTRAPOLATION = 1000.0
-
 
 def learn_call_tokens(inventory: DataFrame, replies: DataFrame) -> Learned:
     """Each notebook's ``predicted_tokens``, learnt from the latest calls that were metered.
@@ -33,8 +31,8 @@ def learn_call_tokens(inventory: DataFrame, replies: DataFrame) -> Learned:
     if trained["fewest"] == trained["most"]:
         estimate = F.lit(trained["most"]).cast("double")
     else:
-        ceiling = F.lit(trained["most"] * _MAX_EXTRAPOLATION)
-        estimate = F.least(_fit(examples.where(split == TRAIN)), ceiling)
+        # A fit to a handful of similar rows can be steep enough to overflow.
+        estimate = F.least(_fit(examples.where(split == TRAIN)), F.lit(sys.float_info.max))
     predictions = examples.select("notebook_id", split, label, estimate.alias("predicted_tokens"))
 
     relative_error = F.abs(F.col("predicted_tokens") - label) / label

@@ -12,12 +12,12 @@ from slowspot.scratch import materialize, materialize_measured
 _KEPT = ("call_id", "issue_no", "notebook_id", "category", "label", "split")
 
 
-def learn_issue_categories(issues: DataFrame, categories: list[str]) -> Learned:
+def learn_issue_categories(issues: DataFrame, guidance: DataFrame) -> Learned:
     """A ``predicted_category`` for each described issue, from its words and word pairs."""
     label, split = F.col("label"), F.col("split")
     examples, trained = materialize_measured(
         issues.where(has_text(F.col("description")))
-        .withColumn("label", F.when(F.col("category").isin(categories), F.col("category")))
+        .join(guidance.select("pattern_name").toDF("label"), F.col("category") == label, "left")
         .withColumn("split", features.split_of(label))
         .select(*_KEPT, features.prose_words(F.col("description")).alias("words")),
         "examples",

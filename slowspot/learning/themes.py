@@ -1,55 +1,49 @@
-"""Recurring themes among the findings that no known category was chosen for."""
+"""Recurring themes among the findings that no known category was chosen for.
 
-import re
+Names spread from the findings that have one to those that do not, by way of the terms of their
+whole descriptions (bootstrapping after Yarowsky, 1995). A term that goes with many names, such as
+an effect that several problems share, carries none of them. There is no limit on the number of
+themes, and each distinct wording is handled once.
+"""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, Normalizer, StopWordsRemover
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slowspot.functions.columns import bind
-from slowspot.learning.features import prose_words, with_term_counts, with_word_pairs
-from slowspot.scratch import materialize, materialize_measured
+from slowspot.learning.features import prose_words, with_word_pairs
+from slowspot.operators.grouping import salted_lookup
+from slowspot.scratch import materialize
 from slowspot.vocabulary import MAX_SEVERITY, MIN_SEVERITY, OTHER
 
-# A finding names its problem first and the effect after one of these. Many problems share effects.
-_EFFECT_FOLLOWS = r"(?is)(?:[;:,.](?:\s|$)|\s(?:and as a result|because|so that|which)\s).*"
-_NOT_A_NAME = r"[\W_]+"
+# A term is foreign if less than this share of its findings is filed under known categories, and a
+# wording is new if at least this share of its terms is foreign.
+_FOREIGN_BELOW, _NEW_FROM = 0.2, 0.25
 
+# A term marks a name if this share of its named findings has it. So many marks pass a name on.
+_MARK_PURITY, _MARKS_NEEDED = 0.9, 2
 
-def discover_themes(
-    issues: DataFrame, categories: list[str], clusters: int = 64, min_notebooks: int = 3
-) -> DataFrame:
+
+def discover_themes(issues: DataFrame, guidance: DataFrame, min_notebooks: int = 3) -> DataFrame:
     """One row per theme of the findings filed under OTHER, an invented category or none.
 
-    The problem statements of *all* findings are clustered by k-means on TF-IDF vectors, each
-    distinct wording once. A cluster that the model mostly files under known categories is nothing
-    new: it is named after the one that prevails, or UNSPECIFIC. Any other cluster takes the name
-    that the model most often invents for it, or else its commonest wording. Clusters of one name
-    are one theme, which joins paraphrases. ``deserves_category`` marks the new themes that occur
-    in at least ``min_notebooks``.
+    A finding in the usual words of the known categories is nothing new: it goes to the category
+    that its words point to, or to UNSPECIFIC. Any other takes a name that the model has invented
+    for findings like it, or else is grouped by its commonest foreign term and named in its own
+    words. ``deserves_category`` marks the new themes that occur in at least ``min_notebooks``.
     """
-    known = [name for name in map(_plain_name, categories) if name != OTHER]
-    filed = F.upper(F.btrim(F.regexp_replace("category", f"(?U){_NOT_A_NAME}", "_"), F.lit("_")))
+    known = guidance.select(_plain_name("pattern_name"), F.lit(True)).toDF("filed", "is_known")
     findings = materialize(
-        issues.select(
-            "notebook_path",
-            "description",
-            "severity",
-            F.when(~filed.isin(OTHER, ""), filed).alias("filed"),
-            F.coalesce(filed.isin(known), F.lit(False)).alias("is_known"),
-            _wording(F.col("description")).alias("wording"),
-        ),
+        issues.withColumns({"filed": _plain_name("category"), "wording": _wording("description")})
+        .join(known.distinct(), "filed", "left")
+        .select("notebook_path", "description", "severity", "filed", "is_known", "wording")
+        .fillna({"is_known": False}),
         "findings",
     )
-    clustered = findings.join(_cluster_wordings(findings, clusters), "wording")
     notebooks = F.count_distinct("notebook_path")
     on_scale = F.when(F.col("severity").between(MIN_SEVERITY, MAX_SEVERITY), F.col("severity"))
     return (
-        clustered.where(~F.col("is_known"))
-        # There is one name for each of a fixed number of clusters.
-        .join(F.broadcast(_name_clusters(clustered)), "cluster")
+        salted_lookup(findings.where("NOT is_known"), _themes(findings), "wording", "notebook_path")
         .groupBy("theme", "is_new")
         .agg(
             (F.col("is_new") & (notebooks >= min_notebooks)).alias("deserves_category"),
@@ -64,59 +58,111 @@ def discover_themes(
     )
 
 
-def _plain_name(category: str) -> str:
-    return re.sub(_NOT_A_NAME, "_", category).strip("_").upper()
+def _plain_name(category: str) -> Column:
+    """A category in capitals and underscores, or null if it names nothing."""
+    plain = F.upper(F.btrim(F.regexp_replace(category, r"(?U)[\W_]+", "_"), F.lit("_")))
+    return F.when(~plain.isin(OTHER, ""), plain)
 
 
-def _wording(description: Column) -> Column:
-    """The content words of a description's problem statement, or '' if it has none."""
-    words = prose_words(F.regexp_replace(description, _EFFECT_FOLLOWS, ""))
+def _wording(description: str) -> Column:
+    """The content words of a description, or '' if it has none."""
     stop_words = StopWordsRemover.loadDefaultStopWords("english")
-    return F.concat_ws(" ", F.filter(words, lambda word: ~word.isin(stop_words)))
-
-
-def _cluster_wordings(findings: DataFrame, clusters: int) -> DataFrame:
-    """``wording, weight, cluster``. Findings without a wording form cluster -1."""
-    has_words = F.col("wording") != ""
-    wordings, seen = materialize_measured(
-        findings.groupBy("wording").agg(F.count("*").alias("weight")),
+    words = F.filter(prose_words(F.col(description)), lambda word: ~word.isin(stop_words))
+    return F.concat_ws(" ", words)
+
+
+def _themes(findings: DataFrame) -> DataFrame:
+    """``wording, weight, is_new, theme``."""
+    filings = materialize(_filings(findings), "filings")
+    terms = materialize(_terms(filings), "terms")
+    foreign_terms = F.collect_list(F.when(F.col("is_foreign"), F.struct("term_weight", "term")))
+    novelty = terms.groupBy("wording").agg(
+        (F.avg(F.col("is_foreign").cast("int")) >= _NEW_FROM).alias("is_new"),
+        foreign_terms.alias("foreign"),
+    )
+    own_name = F.when(F.col("is_new"), F.col("invented")).otherwise(F.col("category"))
+    wordings = materialize(
+        filings.join(novelty, "wording", "left").fillna(False).withColumn("theme", own_name),
         "wordings",
-        count=F.count_if(has_words),
     )
-    if seen["count"] < 2:
-        return wordings.withColumn("cluster", F.when(has_words, 0).otherwise(-1))
-    counted = with_term_counts(wordings, bind(F.split("wording", " "), with_word_pairs))
-    stages = [
-        IDF(inputCol="features", outputCol="weighted"),
-        Normalizer(inputCol="weighted", outputCol="direction"),
-        KMeans(featuresCol="direction", weightCol="weight", k=min(clusters, seen["count"]), seed=0),
-    ]
-    assigned = Pipeline(stages=stages).fit(counted.where(has_words)).transform(counted)
-    cluster = F.when(has_words, F.col("prediction")).otherwise(-1)
-    return materialize(assigned.select("wording", "weight", cluster.alias("cluster")), "clusters")
-
-
-def _name_clusters(clustered: DataFrame) -> DataFrame:
-    """``cluster, theme, is_new``."""
+    named = wordings.drop("theme").join(_spread_names(wordings, terms), "wording", "left")
 
-    def commonest(condition: Column) -> Column:
-        return F.max(F.when(condition, F.struct("findings", "filed")))["filed"]
+    anchored = named.withColumn("anchor", F.when(F.isnull("theme"), F.array_max("foreign")["term"]))
+    own_words = F.array_join(F.array_intersect(F.split("wording", " "), "foreign.term"), "_")
+    coined = anchored.groupBy("anchor").agg(
+        F.upper(F.max_by(own_words, F.struct("is_new", "weight", "wording"))).alias("coined")
+    )
+    unnamed = F.when(F.col("is_new"), F.col("coined")).otherwise("UNSPECIFIC")
+    theme = F.when(F.col("wording") == "", "UNDESCRIBED").otherwise(F.coalesce("theme", unnamed))
+    return materialize(
+        anchored.join(coined, "anchor", "left").select(
+            "wording", "weight", "is_new", theme.alias("theme")
+        ),
+        "themes",
+    )
 
+
+def _filings(findings: DataFrame) -> DataFrame:
+    """Per wording: its findings, and the known ``category`` and ``invented`` name that prevail."""
     is_known = F.col("is_known")
-    filed_as_known = F.col("findings") * is_known.cast("int")
-    is_covered = 2 * F.sum(filed_as_known) > F.sum("findings")
-    has_one_category = 2 * F.max(filed_as_known) > F.sum(filed_as_known)
-    described = F.col("cluster") >= 0
-    own_words = F.upper(F.replace(F.max("typical")["wording"], F.lit(" "), F.lit("_")))
-    theme = (
-        F.when(~described, "UNDESCRIBED")
-        .when(is_covered & has_one_category, commonest(is_known))
-        .when(is_covered, "UNSPECIFIC")
-        .otherwise(F.coalesce(commonest(~is_known & F.col("filed").isNotNull()), own_words))
-    )
+
+    def commonest(condition: Column) -> Column:
+        return F.max(F.when(condition, F.struct("count", "filed")))["filed"]
+
+    known_count = F.col("count") * is_known.cast("int")
+    has_one_category = 2 * F.max(known_count) > F.sum(known_count)
+    category = F.when(has_one_category, commonest(is_known)).when(F.max(is_known), "UNSPECIFIC")
     return (
-        clustered.groupBy("cluster", "filed", "is_known")
-        .agg(F.count("*").alias("findings"), F.max(F.struct("weight", "wording")).alias("typical"))
-        .groupBy("cluster")
-        .agg(theme.alias("theme"), (described & ~is_covered).alias("is_new"))
+        findings.groupBy("wording", "filed", "is_known")
+        .count()
+        .groupBy("wording")
+        .agg(
+            F.sum("count").alias("weight"),
+            F.sum(known_count).alias("known_weight"),
+            category.alias("category"),
+            commonest(~is_known & F.isnotnull("filed")).alias("invented"),
+        )
     )
+
+
+def _terms(filings: DataFrame) -> DataFrame:
+    """``wording, term, term_weight, is_foreign`` for the words and word pairs of each wording."""
+    terms = F.array_distinct(bind(F.split("wording", " "), with_word_pairs))
+    rows = filings.where("wording != ''").withColumn("term", F.explode(terms))
+    usage = rows.groupBy("term").agg(
+        F.sum("weight").alias("term_weight"),
+        (F.sum("known_weight") < _FOREIGN_BELOW * F.sum("weight")).alias("is_foreign"),
+    )
+    return salted_lookup(rows.select("wording", "term"), usage, "term", "wording")
+
+
+def _spread_names(wordings: DataFrame, terms: DataFrame) -> DataFrame:
+    """``wording, theme`` once no further wording has enough marks of a name."""
+    rows = terms.join(wordings.select("wording", "weight", "is_new"), "wording")
+    names = wordings.select("wording", "theme").dropna()
+    while True:
+        marks = (
+            rows.join(names, "wording")
+            .groupBy("term", "theme", "is_new")
+            .agg(F.sum("weight").alias("support"))
+            .groupBy("term")
+            .agg(
+                F.max(F.struct("support", "theme", "is_new")).alias("mark"),
+                F.sum("support").alias("named"),
+            )
+            .where(F.col("mark.support") >= _MARK_PURITY * F.col("named"))
+        )
+        unnamed = rows.join(names, "wording", "left_anti")
+        newly_named = materialize(
+            salted_lookup(unnamed, marks, "term", "wording", "inner")
+            .where(F.col("mark.is_new") == F.col("is_new"))
+            .groupBy("wording", "mark.theme")
+            .agg(F.count("*").alias("marks"), F.sum("mark.support").alias("support"))
+            .where(F.col("marks") >= _MARKS_NEEDED)
+            .groupBy("wording")
+            .agg(F.max(F.struct("marks", "support", "theme"))["theme"].alias("theme")),
+            "names",
+        )
+        if newly_named.isEmpty():
+            return names
+        names = names.union(newly_named)

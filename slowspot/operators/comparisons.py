@@ -1,4 +1,7 @@
-"""One analysis set against another: an earlier run against a later one, rules against a model."""
+"""One analysis set against another: an earlier run against a later one, rules against a model.
+
+The later run and the model are given as scores and categories, with a column ``failed``.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,7 +50,7 @@ def agreement(
     Notebooks that the model failed on are left out.
     """
     by_rules = rule_verdicts.select("notebook_id", _category_set().alias("rules"))
-    by_model = model_verdicts.where(~analysis_failed()).select(
+    by_model = model_verdicts.where(~F.col("failed")).select(
         "notebook_id", _category_set().alias("model")
     )
     combinations, seen = materialize_measured(
@@ -84,7 +87,7 @@ def _paired(old_results: DataFrame, new_verdicts: DataFrame) -> DataFrame:
         _category_set().alias("old"),
         analysis_failed().alias("failed"),
     )
-    new = new_verdicts.where(~analysis_failed()).select(
+    new = new_verdicts.where(~F.col("failed")).select(
         "notebook_path", F.col("severity_score").alias("new_score"), _category_set().alias("new")
     )
     return old.where(~F.col("failed")).join(new, "notebook_path")

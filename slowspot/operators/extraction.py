@@ -10,6 +10,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slowspot import schemas
 from slowspot.functions.columns import bind, fields_of
 from slowspot.functions.encoding import base64_bytes, utf8_text
 
@@ -20,27 +21,24 @@ NO_EXPORT = "no_export"
 EXPORT_ERROR = "export_error"
 
 
-def decode_exports(exports: DataFrame, is_absent: Column | None = None) -> DataFrame:
-    """Turn ``content_b64`` and ``error`` into source columns.
-
-    ``is_absent`` marks the rows of an outer join that found no export at all.
-    """
-    content = F.col("content_b64")
-    early_failure = (
-        F.when(F.lit(False) if is_absent is None else is_absent, NO_EXPORT)
-        .when(F.col("error").isNotNull(), EXPORT_ERROR)
-        .when(content.isNull(), "no_content")
-    )
-    return _decode(exports, early_failure, base64_bytes(content)).drop("content_b64")
+def decode_exports(exports: DataFrame) -> DataFrame:
+    """Turn ``content_b64`` and ``error`` into source columns."""
+    return _decode(exports, "content_b64", base64_bytes(F.col("content_b64")))
 
 
 def decode_files(files: DataFrame) -> DataFrame:
     """Turn binary ``content`` and ``error`` into source columns."""
-    content = F.col("content")
-    early_failure = F.when(F.col("error").isNotNull(), EXPORT_ERROR).when(
-        content.isNull(), "no_content"
-    )
-    return _decode(files, early_failure, content).drop("content")
+    return _decode(files, "content", F.col("content"))
+
+
+def content_digest() -> Column:
+    """The SHA-256 digest of ``code_content``."""
+    return F.unhex(F.sha2("code_content", 256))
+
+
+def digested(sources: DataFrame) -> DataFrame:
+    """Sources with a ``content_digest`` in place of their text."""
+    return sources.withColumn("content_digest", content_digest()).drop("code_content")
 
 
 def split_sources(sources: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -49,23 +47,22 @@ def split_sources(sources: DataFrame) -> tuple[DataFrame, DataFrame]:
     return sources.where(F.col("status") == OK).drop("status", "error"), failures
 
 
-def build_inventory(usable: DataFrame, run_time: datetime) -> DataFrame:
-    """Inventory rows for usable sources, with ids that are new in every extraction.
+def with_identity(sources: DataFrame, run_time: datetime) -> DataFrame:
+    """Add ``extracted_at``, and a ``notebook_id`` that is new in every extraction.
 
     The id is a digest of the row and one random token, so a retried task repeats its ids.
     """
     identity = F.concat_ws(":", F.lit(uuid.uuid4().hex), "root_id", "notebook_path")
-    return usable.select(
-        F.sha2(identity, 256).substr(1, 32).alias("notebook_id"),
-        "notebook_path",
-        "notebook_name",
-        "language",
-        "code_content",
-        "size_bytes",
-        F.lit(run_time).alias("extracted_at"),
+    return sources.withColumns(
+        {"notebook_id": F.sha2(identity, 256).substr(1, 32), "extracted_at": F.lit(run_time)}
     )
 
 
+def build_inventory(usable: DataFrame, run_time: datetime) -> DataFrame:
+    """Inventory rows for usable sources."""
+    return with_identity(usable, run_time).select(*schemas.INVENTORY.names)
+
+
 def funnel_counts() -> dict[str, Column]:
     """Aggregates over ``status`` that tell how many notebooks each stage let through."""
     status = F.col("status")
@@ -105,7 +102,9 @@ def error_sample(errors: DataFrame, size: int = 10) -> DataFrame:
     return errors.orderBy("path", "root_id").limit(size).withColumn("remaining", remaining)
 
 
-def _decode(rows: DataFrame, early_failure: Column, data: Column) -> DataFrame:
+def _decode(rows: DataFrame, content: str, data: Column) -> DataFrame:
+    early_failure = F.when(F.isnotnull("error"), EXPORT_ERROR).when(F.isnull(content), "no_content")
+
     def decide(raw: Column, text: Column) -> Column:
         status = F.coalesce(
             early_failure,
@@ -121,7 +120,7 @@ def _decode(rows: DataFrame, early_failure: Column, data: Column) -> DataFrame:
         lambda raw: bind(utf8_text(raw), lambda text: decide(raw, text)),
     )
     status = F.col("status")
-    return rows.select("*", fields_of(decoded)).withColumns(
+    return rows.select("*", fields_of(decoded)).drop(content).withColumns(
         {
             "error": F.when(~status.isin(OK, EMPTY), F.coalesce("error", status)),
             "size_bytes": F.coalesce(F.length("code_content"), F.lit(0)).cast("long"),

@@ -10,6 +10,9 @@ from slowspot.scratch import materialize
 
 _MIN_SALTS = 64
 
+# A bitmap of 2^27 bits, kept as at most two million rows of one 64-bit word each.
+_BITMAP_WORDS = 2**21
+
 
 def latest_per_key(rows: DataFrame, key: str | Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row that is greatest in ``order``, for each key.
@@ -31,6 +34,20 @@ def join_in_place(rows: DataFrame, texts: DataFrame, key: str, how: str = "left"
     return rows.join(texts.hint("merge"), key, how)
 
 
+def probably_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is in ``wanted``, and a few others, without a shuffle of ``rows``.
+
+    The keys are hashed into a bitmap of fixed size, which is broadcast. The fuller it gets, the
+    more other rows pass: about one in a hundred with a million keys.
+    """
+    hashed = F.xxhash64(key)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, F.lit(64)).cast("int"))
+    bitmap = wanted.groupBy(word.alias("bitmap_word")).agg(F.bit_or(bit).alias("bitmap_bits"))
+    is_set = (F.col("bitmap_word") == word) & (F.col("bitmap_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def current_notebooks(inventory: DataFrame, *columns: str | Column) -> DataFrame:
     """Each path's latest inventory row: its path, id and time, and the given columns."""
     narrow = inventory.select("notebook_path", *schemas.INVENTORY_ORDER, *columns)
@@ -98,6 +115,27 @@ def with_previous(
     )
 
 
+def with_running_total(
+    rows: DataFrame, order: Sequence[Column], value: str, name: str
+) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the row and all rows before it in a total order.
+
+    Rows are summed within ranges of even size, and only the ranges' totals meet in one task.
+    """
+    ranged = materialize(
+        rows.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id()), "ranges"
+    )
+    up_to_range = F.sum("total").over(Window.orderBy("range_no"))
+    carried = (
+        ranged.groupBy("range_no")
+        .agg(F.sum(value).alias("total"))
+        .select("range_no", (up_to_range - F.col("total")).alias(name))
+    )
+    within_range = F.sum(value).over(Window.partitionBy("range_no").orderBy(*order))
+    summed = ranged.join(carried, "range_no").withColumn(name, F.col(name) + within_range)
+    return summed.drop("range_no")
+
+
 def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
     """Add a salt that is a function of the row, so that a retried task computes the same one."""
     salts = max(_MIN_SALTS, rows.sparkSession.sparkContext.defaultParallelism)

@@ -5,19 +5,24 @@ import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from functools import partial
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, StructType
 
 from slowspot.operators.prompts import MAX_TOKENS, TEMPERATURE
-from slowspot.schemas import INT, STRING, schema
+from slowspot.schemas import CALL_RECORD, INT, STRING, schema
 
 _REQUEST_COLUMNS = ("messages", "max_tokens", "temperature", "context")
-_ANSWER = schema(attempts=INT, reply=STRING, error=STRING)
+_ANSWER = schema(attempts=INT, reply=STRING, error=STRING, calls=ArrayType(CALL_RECORD))
+
+# Unless a policy says otherwise, a crash loses no more than about this many answers per task.
+_WAVE_PER_TASK = 2_000
 
 
 class ChatRequest(NamedTuple):
@@ -32,6 +37,15 @@ class ChatRequest(NamedTuple):
     context: Any = None
 
 
+class Completion(NamedTuple):
+    """A reply, with what the endpoint has reported about the call."""
+
+    reply: str | None
+    finish_reason: str | None = None
+    prompt_tokens: int | None = None
+    completion_tokens: int | None = None
+
+
 class CallError(Exception):
     """A failed call whose message holds no secret and is stored as it is.
 
@@ -44,7 +58,7 @@ class CallError(Exception):
         self.retryable = retryable
 
 
-Client = Callable[[ChatRequest], str | None]
+Client = Callable[[ChatRequest], Completion | str | None]
 
 
 @dataclass(frozen=True)
@@ -69,7 +83,7 @@ class CallPolicy:
 
     At most ``max_tasks * calls_per_task`` calls run at once; without ``max_tasks`` every core
     calls. The pause before a retry starts near ``backoff_seconds`` and doubles. Answers are saved
-    after every ``wave_size`` notebooks or so, or all at once without it.
+    after every ``wave_size`` notebooks or so, by default two thousand for each calling task.
     """
 
     max_attempts: int = 1
@@ -84,9 +98,13 @@ class CallPolicy:
             if value is not None and value < 1:
                 raise ValueError(f"{name} must be at least 1, not {value}.")
 
+    def notebooks_per_wave(self, cores: int) -> int:
+        """The size of a wave on a cluster with so many cores."""
+        return self.wave_size or _WAVE_PER_TASK * (self.max_tasks or cores)
+
 
 def call_model(requests: DataFrame, model: Model, policy: CallPolicy) -> DataFrame:
-    """Replace each request by its ``attempts``, ``reply`` and ``error``.
+    """Turn each request into ``attempts``, ``reply``, ``error`` and a record of its ``calls``.
 
     A failed call affects its own row only. Every action on the result calls the model again, so
     write it once and read what was written.
@@ -109,7 +127,7 @@ def _answer_batches(
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     ask = partial(_ask, connect(), model_name, policy)
-    answer_type = pa.struct({"attempts": pa.int32(), "reply": pa.string(), "error": pa.string()})
+    answer_type = to_arrow_type(_ANSWER)
     with ThreadPoolExecutor(policy.calls_per_task) as pool:
         ask_all = pool.map if policy.calls_per_task > 1 else map
         for batch in batches:
@@ -130,16 +148,22 @@ def _as_dicts(batch: pa.RecordBatch) -> Iterator[dict[str, Any]]:
 
 def _ask(
     client: Client, model_name: str, policy: CallPolicy, row: dict[str, Any]
-) -> tuple[int, bytes | None, str | None]:
+) -> tuple[int, bytes | None, str | None, list[tuple]]:
+    calls = []
     for attempt in range(1, policy.max_attempts + 1):
         if attempt > 1 and policy.backoff_seconds:
             time.sleep(policy.backoff_seconds * 2 ** (attempt - 2) * random.uniform(0.5, 1.5))
+        began, error, is_final = time.monotonic(), None, True
         try:
-            reply = client(ChatRequest(model_name, attempt, **row))
+            answer = client(ChatRequest(model_name, attempt, **row))
+            reply, *usage = answer if isinstance(answer, tuple) else Completion(answer)
             # A reply cut inside a surrogate pair is no valid Unicode, and Arrow would reject it.
-            return attempt, None if reply is None else reply.encode(errors="replace"), None
+            reply = None if reply is None else reply.encode(errors="replace")
         except Exception as failure:
+            reply, *usage = Completion(None)
             error = getattr(failure, "safe_message", type(failure).__name__)
-            if not getattr(failure, "retryable", True):
-                break
-    return attempt, None, error
+            is_final = not getattr(failure, "retryable", True)
+        calls.append((error, *usage, round(1000 * (time.monotonic() - began)), datetime.now(UTC)))
+        if is_final:
+            break
+    return attempt, reply, error, calls

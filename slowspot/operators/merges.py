@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from slowspot import schemas
 from slowspot.functions.severity import analysis_failed
+from slowspot.operators.extraction import content_digest
 from slowspot.operators.grouping import current_notebooks, latest_per_key
-from slowspot.operators.prompts import source_digest
-from slowspot.operators.replies import logged_verdicts
+from slowspot.operators.replies import logged_scores
 
 INSERTED = "inserted"
 UPDATED = "updated"
@@ -60,20 +60,19 @@ def merge_results(stored: DataFrame, fresh: DataFrame) -> DataFrame:
 
 
 def reanalysis_worklist(fresh: DataFrame, stored: DataFrame, replies: DataFrame) -> DataFrame:
-    """The fresh paths that need a model call: ``new``, ``edited``, or ``failed`` the last time."""
-    known = logged_verdicts(current_notebooks(stored, source_digest().alias("known")), replies)
+    """The fresh paths that need a model call: ``new``, ``edited``, or ``failed`` the last time.
+
+    ``fresh`` holds usable sources with a ``content_digest``.
+    """
+    known = F.struct("language", content_digest().alias("content_digest")).alias("known")
+    analyzed = logged_scores(current_notebooks(stored, known), replies)
     reason = (
         F.when(F.col("known").isNull(), "new")
-        .when(F.col("known") != F.col("digest"), "edited")
+        .when(F.col("known") != F.struct("language", "content_digest"), "edited")
         .when(F.col("failed"), "failed")
     )
     return (
-        fresh.select("notebook_path", "language", "size_bytes", source_digest().alias("digest"))
-        .join(
-            known.select("notebook_path", "known", analysis_failed().alias("failed")),
-            "notebook_path",
-            "left",
-        )
+        fresh.join(analyzed.select("notebook_path", "known", "failed"), "notebook_path", "left")
         .select("notebook_path", reason.alias("reason"), "language", "size_bytes")
         .where(F.col("reason").isNotNull())
     )

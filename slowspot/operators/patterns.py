@@ -47,26 +47,15 @@ def pattern_notebooks(results: DataFrame) -> DataFrame:
     )
 
 
-def pattern_rollup(per_notebook: DataFrame, list_paths: bool = True) -> DataFrame:
-    """Sum :func:`pattern_notebooks` per pattern and list its sorted ``affected_notebooks``.
-
-    A list has to fit in one row. Where it would not, turn ``list_paths`` off to leave it null.
-    """
-    paths = F.sort_array(F.collect_list("notebook_path")) if list_paths else F.lit(None)
+def pattern_rollup(per_notebook: DataFrame) -> DataFrame:
+    """Sum :func:`pattern_notebooks` per pattern and list all its sorted ``affected_notebooks``."""
     return per_notebook.groupBy("pattern_name").agg(
         F.sum("occurrences").alias("occurrences"),
         F.sum("severity_total").alias("severity_total"),
-        paths.cast(schemas.STRINGS).alias("affected_notebooks"),
+        F.sort_array(F.collect_list("notebook_path")).alias("affected_notebooks"),
     )
 
 
-def longest_list_bytes(per_notebook: DataFrame) -> int:
-    """The room that the longest list of :func:`pattern_rollup` would take, without building it."""
-    # An array element takes an 8-byte slot and is padded to a multiple of 8 bytes.
-    size = F.sum(F.octet_length("notebook_path") + 16).alias("size")
-    return per_notebook.groupBy("pattern_name").agg(size).agg(F.max("size")).first()[0] or 0
-
-
 def with_guidance(totals: DataFrame, guidance: DataFrame) -> DataFrame:
     """Add ``occurrence_count``, ``avg_severity`` and the pattern's advice, else that for OTHER."""
     fallback = guidance.where(F.col("pattern_name") == OTHER).select("fix_guidance").scalar()

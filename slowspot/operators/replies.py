@@ -24,7 +24,7 @@ from slowspot.functions.json_text import (
     object_span,
     parse_object,
 )
-from slowspot.functions.severity import notebook_score
+from slowspot.functions.severity import analysis_failed, notebook_score
 from slowspot.operators.grouping import join_in_place, latest_per_key
 
 _INT_LIMIT = 2**31
@@ -90,21 +90,31 @@ def logged_verdicts(notebooks: DataFrame, replies: DataFrame) -> DataFrame:
     return with_verdicts(join_in_place(notebooks, answers, "notebook_id"))
 
 
-def build_results(verdicts: DataFrame, model_name: str, run_time: datetime) -> DataFrame:
+def logged_scores(notebooks: DataFrame, replies: DataFrame) -> DataFrame:
+    """Add ``failed`` and, unless so, the score and categories of each notebook's latest call.
+
+    Replies are parsed where they are read, so none of their text is shuffled.
+    """
+    parts = ("severity_score", "issue_categories", analysis_failed().alias("failed"))
+    scores = latest_calls(with_verdicts(replies), *parts).drop(*schemas.REPLIES_ORDER)
+    return notebooks.join(scores, "notebook_id", "left").fillna({"failed": True})
+
+
+def build_results(verdicts: DataFrame, model_name: str | Column, run_time: datetime) -> DataFrame:
     """Rows of the results table."""
     stamp = {"model_used": F.lit(model_name), "analyzed_at": F.lit(run_time)}
     return verdicts.withColumns(stamp).select(*schemas.RESULTS.names)
 
 
-def with_violations(calls: DataFrame, categories: list[str]) -> DataFrame:
-    """Add ``violations``: how, and how often, a reply departs from what the prompt asks for."""
+def with_violations(calls: DataFrame, guidance: DataFrame) -> DataFrame:
+    """Add ``violations``: how, and how often, a reply departs from what the prompt asks for.
+
+    ``calls`` has one row per ``call_id``. A category is known if ``guidance`` has advice for it.
+    """
 
     def is_one_of(token: Column, allowed: list[str]) -> Column:
         return F.coalesce(as_string(token).isin(allowed), F.lit(False))
 
-    def is_unknown(issue: Column) -> Column:
-        return ~is_one_of(member(issue, "category"), categories)
-
     def is_misrated(issue: Column) -> Column:
         scale = list(range(vocabulary.MIN_SEVERITY, vocabulary.MAX_SEVERITY + 1))
         return ~F.coalesce(as_number(member(issue, "severity")).isin(scale), F.lit(False))
@@ -113,7 +123,7 @@ def with_violations(calls: DataFrame, categories: list[str]) -> DataFrame:
         impact = member(payload, "estimated_impact")
         return _violations(
             bad_issues=issues.isNull(),
-            unknown_category=F.array_size(F.filter(issues, is_unknown)),
+            unknown_category=F.col("unknown_categories"),
             bad_severity=F.array_size(F.filter(issues, is_misrated)),
             bad_impact=~is_one_of(impact, list(vocabulary.IMPACTS)),
             bad_reasoning=as_string(member(payload, "reasoning")).isNull(),
@@ -126,7 +136,17 @@ def with_violations(calls: DataFrame, categories: list[str]) -> DataFrame:
             bind(issues, lambda parsed: count(payload, parsed))
         )
 
-    return calls.select("*", evaluated_once(bind(_payload(), check), "violations"))
+    categories = F.transform(
+        as_objects(member(_payload(), "issues")), lambda issue: as_string(member(issue, "category"))
+    )
+    unknown = (
+        calls.select("call_id", F.explode(categories).alias("pattern_name"))
+        .join(guidance, "pattern_name", "left_anti")
+        .groupBy("call_id")
+        .agg(F.count("*").alias("unknown_categories"))
+    )
+    counted = calls.join(unknown.hint("merge"), "call_id", "left")
+    return counted.select(*calls.columns, evaluated_once(bind(_payload(), check), "violations"))
 
 
 @lru_cache(maxsize=1)

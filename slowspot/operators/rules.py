@@ -4,24 +4,36 @@ All rules are column expressions over one notebook, so any number of them share
 the inventory and nothing is shuffled. Audited code is text and is never run.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slowspot.functions import code_patterns as patterns
 from slowspot.functions.broadcast_fix import with_broadcast_hints
+from slowspot.functions.code_checks import match_counts
 from slowspot.functions.columns import bind, evaluated_once
-from slowspot.functions.notebook_text import live_code
-from slowspot.functions.regex_dialect import jvm_pattern, pattern_error
+from slowspot.functions.notebook_text import HEADER, live_code
+from slowspot.functions.regex_dialect import (
+    jvm_pattern,
+    pattern_error,
+    python_pattern,
+    repeats_a_group,
+)
 from slowspot.functions.severity import band, notebook_score
-from slowspot.operators.settings import settings_rows
 from slowspot.operators.table_facts import attach_table_facts
 from slowspot.vocabulary import OTHER
 
 MODEL_NAME = "rules"
 
+# Each rule on the JVM adds to the plan. Custom rules beyond this many share one Python function.
+_MAX_INLINE_RULES = 200
+
+_FINDING = "rule_name: string, category: string, severity: int, summary: string"
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -29,16 +41,18 @@ class Rule:
 
     ``count`` takes the live code and the table facts and gives the number of findings. A source
     that does not match ``trigger`` is certain to have none. ``text`` is set for the rules whose
-    findings have a place in the code.
+    findings have a place in the code. A rule that the JVM cannot run has a ``python_pattern``
+    instead of a ``count``.
     """
 
     name: str
     category: str
     severity: int
     summary: str
-    count: Callable[[Column, Column], Column]
+    count: Callable[[Column, Column], Column] | None = None
     trigger: str = ""
     text: patterns.TextPattern | None = None
+    python_pattern: regex.Pattern | None = None
 
 
 def _text_rule(
@@ -102,10 +116,12 @@ BUILT_IN = (
 TEXT_RULES = tuple(rule for rule in BUILT_IN if rule.text)
 
 
-def custom_rule(name: str, pattern: str, severity: int) -> Rule:
+def custom_rule(name: str, pattern: str, severity: int, on_jvm: bool = True) -> Rule:
     """A team's own check: each non-empty match of a Perl-style pattern is filed under OTHER."""
-    spelled = jvm_pattern(pattern)
     summary = f"the custom rule {name} matches"
+    if not on_jvm or repeats_a_group(pattern):
+        return Rule(name, OTHER, severity, summary, python_pattern=python_pattern(pattern))
+    spelled = jvm_pattern(pattern)
     return Rule(name, OTHER, severity, summary, lambda code, _: patterns.match_count(code, spelled))
 
 
@@ -123,37 +139,45 @@ class CustomRules:
 def check_custom_rules(table: DataFrame) -> CustomRules:
     """Validate a table of ``rule_name, rule_pattern, severity``, so that no rule stops an audit."""
     checked = CustomRules()
-    rows = settings_rows(table.select("rule_name", "rule_pattern", "severity"), "custom rules")
+    rows = table.select("rule_name", "rule_pattern", "severity").collect()
     for name, pattern, severity in sorted(rows, key=lambda row: row["rule_name"]):
         if pattern is None:
             checked.skipped[name] = "no pattern"
         elif severity is None:
             checked.skipped[name] = "no severity"
-        elif problem := pattern_error(table.sparkSession, jvm_pattern(pattern)):
-            checked.skipped[name] = f"malformed pattern: {problem}"
         else:
-            checked.usable.append(custom_rule(name, pattern, severity))
+            problem = pattern_error(table.sparkSession, jvm_pattern(pattern))
+            on_jvm = not problem and len(checked.usable) < _MAX_INLINE_RULES
+            try:
+                checked.usable.append(custom_rule(name, pattern, severity, on_jvm))
+            except regex.error as refusal:
+                kind = "malformed" if problem else "unsupported"
+                checked.skipped[name] = f"{kind} pattern: {problem or refusal.msg}"
     return checked
 
 
 def findings(source: Column, rules: Sequence[Rule], table_facts: Column | None = None) -> Column:
     """One ``struct<rule_name, category, severity, summary, finding_count>`` per rule that fires."""
 
-    def apply(code: Column) -> Column:
-        return F.array(
-            *(
-                F.struct(
-                    *map(F.lit, (rule.name, rule.category, rule.severity, rule.summary)),
-                    rule.count(code, table_facts),
-                )
-                for rule in rules
-            )
-        ).cast(
-            "array<struct<rule_name: string, category: string, severity: int, summary: string,"
-            " finding_count: bigint>>"
-        )
-
-    return F.filter(bind(live_code(source), apply), lambda found: found["finding_count"] > 0)
+    def count_on_jvm(code: Column) -> Column:
+        return F.array(*(rule.count(code, table_facts) for rule in on_jvm)).cast("array<long>")
+
+    on_jvm = [rule for rule in rules if rule.count]
+    in_python = [rule for rule in rules if not rule.count]
+    counts = bind(live_code(source), count_on_jvm)
+    if in_python:
+        python_patterns = [rule.python_pattern for rule in in_python]
+        counts = F.concat(counts, match_counts(live_code(source), python_patterns))
+    described = [
+        {"rule_name": r.name, "category": r.category, "severity": r.severity, "summary": r.summary}
+        for r in on_jvm + in_python
+    ]
+    counted = F.zip_with(
+        F.from_json(F.lit(json.dumps(described)), f"array<struct<{_FINDING}>>"),
+        counts,
+        lambda rule, count: rule.withField("finding_count", count),
+    )
+    return F.filter(counted, lambda found: found["finding_count"] > 0)
 
 
 def detect(
@@ -191,7 +215,9 @@ def custom_rule_usage(inventory: DataFrame, table: DataFrame) -> DataFrame:
     )
 
 
-def audit(inventory: DataFrame, rules: Sequence[Rule], table_meta: DataFrame) -> DataFrame:
+def audit(
+    inventory: DataFrame, rules: Sequence[Rule], table_meta: DataFrame, header: str = HEADER
+) -> DataFrame:
     """A verdict for every notebook, in the shape that a model's verdicts have."""
     inventory, facts = attach_table_facts(inventory, table_meta)
     source, found = F.col("code_content"), F.col("findings")
@@ -208,7 +234,7 @@ def audit(inventory: DataFrame, rules: Sequence[Rule], table_meta: DataFrame) ->
     reasoning = F.when(F.size(found) > 0, F.array_join(remarks, "; ")).otherwise("No rule fired.")
     rewrite = F.when(
         _is_repairable() & F.array_contains(found["category"], MISSING_BROADCAST.category),
-        with_broadcast_hints(source, patterns.unhinted_joins(live_code(source), facts)),
+        with_broadcast_hints(source, patterns.unhinted_joins(live_code(source), facts), header),
     ).otherwise("")
     audited = inventory.select("*", evaluated_once(findings(source, rules, facts), "findings"))
     return audited.select(
@@ -222,7 +248,9 @@ def audit(inventory: DataFrame, rules: Sequence[Rule], table_meta: DataFrame) ->
     )
 
 
-def rewrite_small_table_joins(inventory: DataFrame, table_meta: DataFrame) -> DataFrame:
+def rewrite_small_table_joins(
+    inventory: DataFrame, table_meta: DataFrame, header: str = HEADER
+) -> DataFrame:
     """The repaired source of every Python notebook that joins a small table without a hint."""
     source, tables = F.col("code_content"), F.col("small_tables")
     candidates = inventory.where(_is_repairable() & source.rlike(MISSING_BROADCAST.trigger))
@@ -235,7 +263,7 @@ def rewrite_small_table_joins(inventory: DataFrame, table_meta: DataFrame) -> Da
             "notebook_id",
             "notebook_path",
             F.size(tables).cast("long").alias("hints_added"),
-            with_broadcast_hints(source, tables).alias("optimized_code"),
+            with_broadcast_hints(source, tables, header).alias("optimized_code"),
         )
     )
 

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slowspot.functions.code_patterns import tables_read
-from slowspot.operators.settings import rows_if_few
 
 # A table below this size should be broadcast in a join.
 SMALL_TABLE_BYTES = 10 * 1024 * 1024
@@ -32,8 +31,8 @@ def attach_table_facts(
     facts = table_meta.where(small | F.col("partition_column").isNotNull()).select(
         "table_name", F.struct(small.alias("small"), "partition_column").alias("facts")
     )
-    rows = rows_if_few(facts, inline_limit)
-    if rows is not None:
+    rows = facts.take(inline_limit + 1)
+    if len(rows) <= inline_limit:
         entries = json.dumps({name: known.asDict() for name, known in rows})
         return notebooks, F.from_json(F.lit(entries), _FACTS_TYPE)
 

@@ -7,47 +7,39 @@ from pyspark.sql import functions as F
 
 from slowspot import schemas
 from slowspot.operators import patterns
-from slowspot.plans.runs import JobRun, log, reported
+from slowspot.plans.runs import JobRun, logged, reported
 from slowspot.sources.catalog import PATTERNS, AuditTables
 from slowspot.vocabulary import DEFAULT_GUIDANCE
 
 PATTERN_NOTEBOOKS = "pattern_notebooks"
 
-# The largest list of paths that is put into one row. Spark's hard limit for a row is 2 GB.
-MAX_LIST_BYTES = 256 * 2**20
-
 
 def aggregate(
     tables: AuditTables,
     results: DataFrame,
     guidance: DataFrame | None = None,
-    max_list_bytes: int = MAX_LIST_BYTES,
+    even_if_empty: bool = False,
 ) -> JobRun:
-    """Replace the patterns table, unless the results hold no finding at all.
+    """Replace the patterns table. Results without any finding do so only with ``even_if_empty``.
 
-    Each pattern's notebooks are stored one per row in ``pattern_notebooks``, which has no size
-    limit. They are repeated as a list in the patterns table as long as every list fits in a row.
+    Each pattern's notebooks are first stored one per row in ``pattern_notebooks``, which has no
+    size limit. The patterns table repeats them as a whole list. If a list does not fit into one of
+    Spark's rows, the job fails and the old patterns stay.
     """
-    if results.where(F.size("issue_categories") > 0).isEmpty():
-        return reported("aggregate", JobRun(tables.read_or_create(PATTERNS), written=False))
+    if not even_if_empty and results.where(F.size("issue_categories") > 0).isEmpty():
+        return logged("aggregate", JobRun(tables.read_or_create(PATTERNS), written=False))
     if guidance is None:
         guidance = default_guidance(tables.spark)
 
     per_notebook = tables.overwrite(PATTERN_NOTEBOOKS, patterns.pattern_notebooks(results))
-    lists_fit = patterns.longest_list_bytes(per_notebook) <= max_list_bytes
-    if not lists_fit:
-        log.warning(
-            "A pattern has too many notebooks for one row, so affected_notebooks is null; read %s.",
-            tables.qualified(PATTERN_NOTEBOOKS),
-        )
-    rollup = patterns.pattern_rollup(per_notebook, list_paths=lists_fit)
+    rollup = patterns.pattern_rollup(per_notebook)
     advised = patterns.build_patterns(rollup, guidance, datetime.now(UTC))
     stored = tables.overwrite(PATTERNS, advised)
     reports = {
         "pattern_summary": patterns.pattern_summary(rollup),
         "priority_matrix": patterns.priority_matrix(stored),
     }
-    return reported("aggregate", JobRun(stored, reports=reports))
+    return reported(tables, "aggregate", JobRun(stored, reports=reports))
 
 
 def default_guidance(spark: SparkSession) -> DataFrame:

@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slowspot import schemas
+from slowspot.functions.notebook_text import HEADER
 from slowspot.functions.severity import analysis_failed
 from slowspot.operators import result_reports, rules
 from slowspot.operators.grouping import salted_lookup
@@ -48,7 +49,7 @@ def analyze_with_model(
     if share_calls:
         shared = verdicts.select(F.col("notebook_id").alias("asked_id"), *schemas.VERDICT_COLUMNS)
         verdicts = salted_lookup(plan, shared, "asked_id", spread_by="notebook_id")
-    return _store(tables, verdicts, model.name)
+    return store_results(tables, verdicts, model.name)
 
 
 def analyze_with_rules(
@@ -56,15 +57,17 @@ def analyze_with_rules(
     inventory: DataFrame,
     table_meta: DataFrame | None = None,
     custom_rules: DataFrame | None = None,
+    header: str = HEADER,
 ) -> JobRun:
     """Apply the built-in and the custom rules in one scan and replace the results, even by no rows.
 
-    Without ``table_meta`` no table is known to be small or partitioned.
+    Without ``table_meta`` no table is known to be small or partitioned. A first line that ends in
+    ``header`` stays the first line of a rewrite.
     """
     if table_meta is None:
         table_meta = tables.spark.createDataFrame([], schemas.TABLE_META)
-    verdicts = rules.audit(inventory, all_rules(custom_rules), table_meta)
-    return _store(tables, verdicts, rules.MODEL_NAME)
+    verdicts = rules.audit(inventory, all_rules(custom_rules), table_meta, header)
+    return store_results(tables, verdicts, rules.MODEL_NAME)
 
 
 def all_rules(custom_rules: DataFrame | None) -> list[rules.Rule]:
@@ -82,7 +85,8 @@ def usable_custom_rules(custom_rules: DataFrame | None) -> Sequence[rules.Rule]:
     return checked.usable
 
 
-def _store(tables: AuditTables, verdicts: DataFrame, model_name: str) -> JobRun:
+def store_results(tables: AuditTables, verdicts: DataFrame, model_name: str | Column) -> JobRun:
+    """Replace the results by the given verdicts, and report on them."""
     results = tables.overwrite(RESULTS, build_results(verdicts, model_name, datetime.now(UTC)))
     reports = {
         "severity_summary": result_reports.severity_summary(results),
@@ -92,4 +96,4 @@ def _store(tables: AuditTables, verdicts: DataFrame, model_name: str) -> JobRun:
     if failed:
         log.warning("%d of %d analyses failed and are stored with a score of 0.", failed, analyzed)
     counts = {"analyzed": analyzed, "failed": failed}
-    return reported("analyze", JobRun(results, counts=counts, reports=reports))
+    return reported(tables, "analyze", JobRun(results, counts=counts, reports=reports))

@@ -59,7 +59,8 @@ def ask_model(
             settled = settled.where(F.col("error").isNull())
         pending = inventory.join(settled, _NOTEBOOK, "left_anti")
 
-    waves = _waves(pending, policy.wave_size)
+    cores = tables.spark.sparkContext.defaultParallelism
+    waves = _waves(pending, policy.notebooks_per_wave(cores))
     for wave in islice(waves, max_waves):
         requests = render_prompts(
             wave, template, model.max_tokens, model.temperature, keep=("extracted_at",)
@@ -74,6 +75,34 @@ def ask_model(
     return Answers(answers, complete=next(waves, None) is None)
 
 
+def saved_calls(tables: AuditTables) -> DataFrame:
+    """Every call of every run, retries included, as a call log that the call reports can read."""
+    calls = tables.read(ANSWERS).select("*", F.posexplode("calls").alias("index", "call"))
+    return calls.select(
+        F.xxhash64(*_NOTEBOOK, "request_setup", "run_no", "index").alias("call_id"),
+        "notebook_id",
+        "notebook_path",
+        F.when(F.isnull("call.error"), F.col("reply")).alias("reply"),
+        "call.*",
+    )
+
+
+def retry_outcomes(tables: AuditTables) -> DataFrame:
+    """Per notebook id: its ``calls``, the last ``error``, and what came of asking again."""
+    error = F.max_by("error", "run_no")
+    outcome = (
+        F.when(F.count("*") == 1, "kept")
+        .when(error.isNull(), "recovered")
+        .otherwise("still_failing")
+    )
+    return (
+        tables.read(ANSWERS)
+        .groupBy("notebook_id")
+        .agg(F.sum("attempts").cast("int"), error, outcome)
+        .toDF("notebook_id", "calls", "error", "outcome")
+    )
+
+
 def _saved(tables: AuditTables, setup: str) -> DataFrame:
     return tables.read(ANSWERS).where(F.col("request_setup") == setup)
 
@@ -84,11 +113,8 @@ def _saved_since_extraction(tables: AuditTables, setup: str, inventory: DataFram
     return _saved(tables, setup).where(F.col("extracted_at") >= oldest)
 
 
-def _waves(pending: DataFrame, wave_size: int | None) -> Iterator[DataFrame]:
+def _waves(pending: DataFrame, wave_size: int) -> Iterator[DataFrame]:
     """Split notebooks into waves of about ``wave_size``, by even ranges of a hash of their id."""
-    if wave_size is None:
-        yield pending
-        return
     position = F.xxhash64("notebook_id").cast("double")
     size, lowest, highest = pending.agg(F.count("*"), F.min(position), F.max(position)).first()
     if size <= wave_size:

@@ -1,12 +1,13 @@
 """Exploration: the full set of reports on an audit, delivered as tables."""
 
-from functools import partial, reduce
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slowspot.operators import patterns, result_reports, rewrites
-from slowspot.plans.runs import JobRun, reported, run_together
+from slowspot.plans.runs import JobRun, report_table, reported
 from slowspot.sources.catalog import AuditTables
 
 
@@ -23,12 +24,9 @@ def explore(
         "compare_code": rewrites.compare_code(results, inventory),
         "guidance_report": patterns.guidance_report(advised_patterns),
     }
-    writes = [partial(tables.overwrite, f"report_{name}", rows) for name, rows in reports.items()]
-    delivered = dict(zip(reports, run_together(tables.spark, *writes)))
+    run = reported(tables, "explore", JobRun(results, reports=reports))
     row_counts = (
-        rows.agg(F.lit(name).alias("report"), F.count("*").alias("row_count"))
-        for name, rows in delivered.items()
+        tables.read(report_table(name)).agg(F.lit(name), F.count("*")).toDF("report", "row_count")
+        for name in reports
     )
-    # A stored table has no order, so only the reports that need none are read back from there.
-    reports |= {name: delivered[name] for name in ("analyzed_paths", "compare_code")}
-    return reported("explore", JobRun(reduce(DataFrame.union, row_counts), reports=reports))
+    return replace(run, table=reduce(DataFrame.union, row_counts))

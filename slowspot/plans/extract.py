@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from slowspot.operators import extraction, inventory_reports
 from slowspot.operators.discovery import NameFilter, Scan, filter_by_name, list_notebooks
 from slowspot.plans.runs import JobRun, log, reported, run_together
-from slowspot.scratch import materialize_measured
+from slowspot.scratch import materialize
 from slowspot.sources.catalog import INVENTORY, AuditTables
 from slowspot.sources.workspace import Workspace
 
@@ -26,24 +26,26 @@ def extract(
     """Replace the inventory by the notebooks below ``roots`` that pass the name filter.
 
     A notebook is stored once for each root that reaches it, or just once with ``distinct_paths``.
-    Blind spots of the scan and failed exports go to tables of their own and stop nothing. All
-    sources are staged first: if none is usable, or the fetch breaks off, the old inventory stays.
+    Blind spots of the scan and failed exports go to tables of their own and stop nothing. The
+    sources are written once. If none is usable, or the fetch breaks off, the old inventory stays.
     """
     scan = workspace.scan(roots)
     fetched = fetch_sources(workspace, scan, names, distinct_paths)
-    (sources, counts), warnings = run_together(
-        tables.spark,
-        lambda: materialize_measured(fetched, "sources", **extraction.funnel_counts()),
-        lambda: _store_warnings(tables, scan),
-    )
-    inventory, errors = run_together(
-        tables.spark,
-        lambda: _store_inventory(tables, sources, counts["extracted"]),
-        lambda: tables.overwrite(ERRORS, extraction.extraction_errors(sources)),
-    )
+    identified = extraction.with_identity(fetched, datetime.now(UTC))
+    with tables.draft(INVENTORY, identified, F.col("status") == extraction.OK) as draft:
+        stages = (count.alias(name) for name, count in extraction.funnel_counts().items())
+        counts, errors, warnings, funnel = run_together(
+            tables.spark,
+            lambda: draft.rows.agg(*stages).first().asDict(),
+            lambda: tables.overwrite(ERRORS, extraction.extraction_errors(draft.rows)),
+            lambda: store_warnings(tables, scan),
+            lambda: materialize(extraction.extraction_funnel(draft.rows, roots), "funnel"),
+        )
+        inventory = draft.publish() if counts["extracted"] else tables.read_or_create(INVENTORY)
+    if not counts["extracted"]:
+        log.warning("No notebook was extracted, so the stored inventory is kept.")
     if counts["failed"]:
         log.warning("%d export(s) failed; see %s.", counts["failed"], tables.qualified(ERRORS))
-    funnel = extraction.extraction_funnel(sources, roots)
     reports = {
         "scan_warnings": warnings,
         "extraction_funnel": funnel.orderBy(F.asc_nulls_last("root_id")),
@@ -51,11 +53,15 @@ def extract(
         "inventory_summary": inventory_reports.inventory_summary(inventory),
         "largest_notebooks": inventory_reports.largest_notebooks(inventory),
     }
-    return reported("extract", JobRun(inventory, counts["extracted"] > 0, counts, reports))
+    return reported(tables, "extract", JobRun(inventory, counts["extracted"] > 0, counts, reports))
 
 
 def fetch_sources(
-    workspace: Workspace, scan: Scan, names: NameFilter = NameFilter(), distinct_paths: bool = False
+    workspace: Workspace,
+    scan: Scan,
+    names: NameFilter = NameFilter(),
+    distinct_paths: bool = False,
+    digests_only: bool = False,
 ) -> DataFrame:
     """Every notebook of a scan with its ``status``. Only those that pass the filter are fetched."""
     listing = list_notebooks(scan.objects, "root_id")
@@ -64,7 +70,7 @@ def fetch_sources(
             *(F.min(name).alias(name) for name in ("root_id", "notebook_name", "language"))
         )
     filtered = listing.where(~names.accepts(F.col("notebook_name")))
-    return workspace.fetch(filter_by_name(listing, names)).unionByName(
+    return workspace.fetch(filter_by_name(listing, names), digests_only).unionByName(
         filtered.withColumn("status", F.lit(extraction.FILTERED)), allowMissingColumns=True
     )
 
@@ -73,22 +79,12 @@ def fresh_inventory(
     workspace: Workspace, roots: DataFrame, names: NameFilter = NameFilter()
 ) -> DataFrame:
     """The inventory as it would be extracted now, one row per path, without storing it."""
-    return _inventory(fetch_sources(workspace, workspace.scan(roots), names, distinct_paths=True))
-
-
-def _inventory(sources: DataFrame) -> DataFrame:
-    usable, _ = extraction.split_sources(sources)
-    return extraction.build_inventory(usable, datetime.now(UTC))
-
-
-def _store_inventory(tables: AuditTables, sources: DataFrame, extracted: int) -> DataFrame:
-    if extracted:
-        return tables.overwrite(INVENTORY, _inventory(sources))
-    log.warning("No notebook was extracted, so the stored inventory is kept.")
-    return tables.read_or_create(INVENTORY)
+    sources = fetch_sources(workspace, workspace.scan(roots), names, distinct_paths=True)
+    return extraction.build_inventory(extraction.split_sources(sources)[0], datetime.now(UTC))
 
 
-def _store_warnings(tables: AuditTables, scan: Scan) -> DataFrame:
+def store_warnings(tables: AuditTables, scan: Scan) -> DataFrame:
+    """Replace the table of the places where the scan was blind."""
     warnings = tables.overwrite(WARNINGS, scan.warnings)
     if first := warnings.first():
         log.warning(

@@ -1,15 +1,18 @@
-"""What all jobs have in common: their outcome, its log lines, and writing side by side."""
+"""What all jobs have in common: their outcome, its reports, and writing side by side."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slowspot.sources.catalog import AuditTables
+
 log = logging.getLogger("slowspot")
 
 _PREVIEW_ROWS = 20
@@ -21,7 +24,7 @@ class JobRun:
     """The outcome of a job.
 
     ``table`` is its main table as stored now; ``written`` is false if the job left it as it was.
-    The ``reports`` are whole and lazy, and valid until their tables are overwritten.
+    The ``reports`` are whole and in order, and valid until the job's tables are replaced.
     """
 
     table: DataFrame
@@ -30,7 +33,34 @@ class JobRun:
     reports: dict[str, DataFrame] = field(default_factory=dict)
 
 
-def reported(job: str, run: JobRun) -> JobRun:
+def report_table(name: str) -> str:
+    """The name of the table that holds a report."""
+    return f"report_{name}"
+
+
+def reported(tables: AuditTables, job: str, run: JobRun) -> JobRun:
+    """Store each of a run's reports as a table, and its counts as the report ``<job>_counts``."""
+    reports = dict(run.reports)
+    if run.counts:
+        reports[f"{job}_counts"] = one_row(tables.spark, run.counts, "long")
+    writes = [partial(tables.overwrite, report_table(name), rows) for name, rows in reports.items()]
+    run_together(tables.spark, *writes)
+    return logged(job, run)
+
+
+def one_row(spark: SparkSession, figures: dict[str, Any], data_type: str) -> DataFrame:
+    """A table with a column for each figure."""
+    columns = (F.lit(value).cast(data_type).alias(name) for name, value in figures.items())
+    return spark.range(1, numPartitions=1).select(*columns)
+
+
+def count_values(rows: DataFrame, column: str, values: Sequence[str]) -> dict[str, int]:
+    """How many rows have each of the values in a column."""
+    counts = (F.count_if(F.col(column) == value).alias(value) for value in values)
+    return rows.agg(*counts).first().asDict()
+
+
+def logged(job: str, run: JobRun) -> JobRun:
     """Log a run's counts and the top of each of its reports, if the log takes INFO messages."""
     if log.isEnabledFor(logging.INFO):
         counts = "".join(f", {name} {count}" for name, count in run.counts.items())
@@ -51,6 +81,6 @@ def preview(report: DataFrame) -> str:
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that they share the cluster."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(len(actions) or 1) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in started]

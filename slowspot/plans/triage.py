@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from slowspot.operators import extraction
 from slowspot.operators.replies import distinct_calls, with_violations
-from slowspot.operators.settings import known_categories
-from slowspot.plans.runs import JobRun, reported
+from slowspot.plans.runs import JobRun, logged
 from slowspot.sources.catalog import AuditTables
 
 DECODED_EXPORTS = "decoded_exports"
@@ -27,7 +26,7 @@ def triage_exports(tables: AuditTables, exports: DataFrame) -> JobRun:
 def triage_replies(tables: AuditTables, replies: DataFrame, guidance: DataFrame) -> JobRun:
     """Check every answered call, and keep it whole as ``conforming`` or ``quarantined``."""
     answered = distinct_calls(replies.where(F.col("error").isNull()))
-    checked = with_violations(answered, known_categories(guidance))
+    checked = with_violations(answered, guidance)
     conforms = F.size("violations") == 0
     outputs = {"conforming": conforms, "quarantined": ~conforms}
     return _sort_out(tables, CHECKED_REPLIES, checked, outputs)
@@ -40,4 +39,4 @@ def _sort_out(
     outcome = F.coalesce(*labels, F.lit("neither"))
     stored = tables.overwrite(name, rows.withColumn("outcome", outcome), partition_by=["outcome"])
     reports = {label: stored.where(F.col("outcome") == label).drop("outcome") for label in outputs}
-    return reported(name, JobRun(stored, reports=reports))
+    return logged(name, JobRun(stored, reports=reports))

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slowspot.operators import merges
-from slowspot.plans.runs import JobRun, reported
-from slowspot.scratch import materialize_measured
+from slowspot.plans.runs import JobRun, count_values, reported
 from slowspot.sources.catalog import INVENTORY, RESULTS, AuditTables
 
 
@@ -15,20 +14,18 @@ def upsert_inventory(tables: AuditTables, fresh: DataFrame, present: DataFrame)
     The run's table holds the stored rows, each with the action that was taken.
     """
     merged = merges.merge_inventory(tables.read(INVENTORY), fresh, present)
-    return _apply(tables, INVENTORY, merged)
+    return _apply(tables, "upsert_inventory", INVENTORY, merged)
 
 
 def upsert_results(tables: AuditTables, fresh: DataFrame) -> JobRun:
     """Insert and update results by path, keeping the stored one where the fresh analysis failed."""
-    return _apply(tables, RESULTS, merges.merge_results(tables.read(RESULTS), fresh))
-
-
-def _apply(tables: AuditTables, name: str, merged: DataFrame) -> JobRun:
-    action = F.col("action")
-    # A file table cannot be overwritten while it is being read, so the merge is staged first.
-    staged, counts = materialize_measured(
-        merged, "merge", **{kind: F.count_if(action == kind) for kind in merges.ACTIONS}
-    )
-    remaining = staged.where(action != merges.DELETED)
-    tables.overwrite(name, remaining)
-    return reported(f"upsert {name}", JobRun(remaining, counts=counts))
+    merged = merges.merge_results(tables.read(RESULTS), fresh)
+    return _apply(tables, "upsert_results", RESULTS, merged)
+
+
+def _apply(tables: AuditTables, job: str, name: str, merged: DataFrame) -> JobRun:
+    remains = F.col("action") != merges.DELETED
+    with tables.draft(name, merged, remains) as draft:
+        counts = count_values(draft.rows, "action", merges.ACTIONS)
+        draft.publish()
+    return reported(tables, job, JobRun(draft.rows.where(remains), counts=counts))

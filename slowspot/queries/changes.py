@@ -5,11 +5,12 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from slowspot.operators import comparisons, merges, rules
+from slowspot.operators.extraction import split_sources
 from slowspot.operators.grouping import current_notebooks
-from slowspot.operators.replies import build_results, logged_verdicts
+from slowspot.operators.replies import build_results, logged_scores, logged_verdicts
 from slowspot.plans import upsert
 from slowspot.plans.analyze import all_rules
-from slowspot.plans.extract import fresh_inventory
+from slowspot.plans.extract import fetch_sources
 from slowspot.queries.analysis import LOGGED_MODEL
 from slowspot.sources.catalog import RESULTS, AuditTables
 from slowspot.sources.datasets import Datasets, spread
@@ -18,37 +19,39 @@ from slowspot.sources.datasets import Datasets, spread
 def severity_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The notebooks that got better or worse between the stored and the logged analysis."""
     data = Datasets(spark, data_dir)
-    return comparisons.severity_changes(data.results, _current_verdicts(data))
+    return comparisons.severity_changes(data.results, _current_scores(data))
 
 
 def pattern_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pattern, the notebooks that fixed it, kept it or picked it up between the analyses."""
     data = Datasets(spark, data_dir)
-    return comparisons.pattern_trend(data.results, _current_verdicts(data))
+    return comparisons.pattern_trend(data.results, _current_scores(data))
 
 
 def upsert_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the logged analysis into a working copy of the results. Failures wipe out nothing."""
     data, tables = Datasets(spark, data_dir), AuditTables.fresh(spark)
     tables.overwrite(RESULTS, data.results)
-    fresh = build_results(_current_verdicts(data), LOGGED_MODEL, datetime.now(UTC))
+    verdicts = logged_verdicts(current_notebooks(data.inventory), data.replies)
+    fresh = build_results(verdicts, LOGGED_MODEL, datetime.now(UTC))
     return upsert.upsert_results(tables, fresh).table
 
 
 def reanalysis_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The notebooks that need a new model call after a fresh scan, and why."""
     data = Datasets(spark, data_dir)
-    fresh = fresh_inventory(data.workspace, data.roots)
-    return merges.reanalysis_worklist(fresh, data.inventory, data.replies)
+    scan = data.workspace.scan(data.roots)
+    sources = fetch_sources(data.workspace, scan, distinct_paths=True, digests_only=True)
+    return merges.reanalysis_worklist(split_sources(sources)[0], data.inventory, data.replies)
 
 
 def rules_vs_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far rules and model agree per category, to see where rules can replace paid calls."""
     data = Datasets(spark, data_dir)
     by_rules = rules.audit(spread(data.inventory), all_rules(data.custom_rules), data.table_meta)
-    by_model = logged_verdicts(data.inventory.select("notebook_id"), data.replies)
+    by_model = logged_scores(data.inventory.select("notebook_id"), data.replies)
     return comparisons.agreement(by_rules, by_model, data.guidance)
 
 
-def _current_verdicts(data: Datasets) -> DataFrame:
-    return logged_verdicts(current_notebooks(data.inventory), data.replies)
+def _current_scores(data: Datasets) -> DataFrame:
+    return logged_scores(current_notebooks(data.inventory), data.replies)

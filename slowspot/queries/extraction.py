@@ -108,4 +108,4 @@ def audit_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _sources(data: Datasets, names: NameFilter) -> DataFrame:
     workspace = data.workspace
-    return extract.fetch_sources(workspace, workspace.scan(data.roots), names)
+    return extract.fetch_sources(workspace, workspace.scan(data.roots), names, digests_only=True)

@@ -1,42 +1,45 @@
-"""Queries that learn from an audit. Each logs its quality on the held-out rows."""
+"""Queries that learn from an audit. Each model's quality on held-out rows is stored as a report."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from slowspot.learning import call_tokens, issue_categories, severity_risk, themes
 from slowspot.learning.features import Learned
 from slowspot.operators.replies import reply_issues
-from slowspot.operators.settings import known_categories
-from slowspot.plans.runs import log
+from slowspot.plans.runs import JobRun, one_row, reported
+from slowspot.sources.catalog import AuditTables
 from slowspot.sources.datasets import Datasets, spread
 
 
 def learn_high_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each notebook scores high, so that the model sees the risky ones first."""
     data = Datasets(spark, data_dir)
-    return _reported(severity_risk.learn_severity_risk(spread(data.inventory), data.results))
+    learned = severity_risk.learn_severity_risk(spread(data.inventory), data.results)
+    return _reported(spark, "severity_risk", learned)
 
 
 def learn_call_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens that each notebook's analysis will use, to budget an audit."""
     data = Datasets(spark, data_dir)
-    return _reported(call_tokens.learn_call_tokens(spread(data.inventory), data.replies))
+    learned = call_tokens.learn_call_tokens(spread(data.inventory), data.replies)
+    return _reported(spark, "call_tokens", learned)
 
 
 def learn_issue_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known category that each finding's description points to."""
     data = Datasets(spark, data_dir)
-    issues, categories = reply_issues(spread(data.replies)), known_categories(data.guidance)
-    return _reported(issue_categories.learn_issue_categories(issues, categories))
+    issues = reply_issues(spread(data.replies))
+    learned = issue_categories.learn_issue_categories(issues, data.guidance)
+    return _reported(spark, "issue_category", learned)
 
 
 def discover_new_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The themes among uncategorised findings, and which deserve a category of their own."""
     data = Datasets(spark, data_dir)
-    issues, categories = reply_issues(spread(data.replies)), known_categories(data.guidance)
-    return themes.discover_themes(issues, categories)
+    issues = reply_issues(spread(data.replies))
+    return themes.discover_themes(issues, data.guidance)
 
 
-def _reported(learned: Learned) -> DataFrame:
-    for measure, value in learned.quality.items():
-        log.info("%s on the test rows: %s", measure, value)
-    return learned.predictions
+def _reported(spark: SparkSession, name: str, learned: Learned) -> DataFrame:
+    reports = {f"{name}_quality": one_row(spark, learned.quality, "double")}
+    run = JobRun(learned.predictions, reports=reports)
+    return reported(AuditTables.fresh(spark), name, run).table

@@ -48,6 +48,14 @@ PATTERNS = schema(
     fix_guidance=STRING,
     updated_at=TIMESTAMP,
 )
+CALL_RECORD = schema(
+    error=STRING,
+    finish_reason=STRING,
+    prompt_tokens=INT,
+    completion_tokens=INT,
+    latency_ms=INT,
+    replied_at=TIMESTAMP,
+)
 ANSWERS = schema(
     notebook_id=STRING,
     notebook_path=STRING,
@@ -57,6 +65,7 @@ ANSWERS = schema(
     error=STRING,
     request_setup=STRING,
     run_no=INT,
+    calls=T.ArrayType(CALL_RECORD),
 )
 
 # Supplied by the user: a workspace snapshot, call logs and configuration.

@@ -10,6 +10,8 @@ _JOB_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Rows hold whole texts, and a Python task needs a multiple of its batch to work on them.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(8 * 2**20),
+    # A task keeps a file open for each of a few partitions, instead of sorting its texts by them.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
 _SETTINGS = {

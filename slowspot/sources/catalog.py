@@ -1,15 +1,21 @@
-"""The audit's stored tables, in a schema of a Spark catalog."""
+"""The audit's stored tables, in a schema of a Spark catalog.
+
+A table in a file format is never overwritten in place. Its new rows go to a new folder, a version,
+and the catalog is pointed there once the write has succeeded. Until then readers see the old rows.
+"""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from slowspot import schemas, scratch
+from slowspot import schemas, scratch, session
 from slowspot.sources import hadoop_fs
 
 SESSION_CATALOG = "spark_catalog"
@@ -20,13 +26,28 @@ PATTERNS = "optimization_patterns"
 
 CORE_TABLES = {INVENTORY: schemas.INVENTORY, RESULTS: schemas.RESULTS, PATTERNS: schemas.PATTERNS}
 
+# Any other format is taken to be transactional, and is overwritten by its own means.
+_FILE_FORMATS = ("parquet", "orc", "avro", "json")
+
+_VERSIONS = ".versions"
+_PUBLISHED_MARKER = "_PUBLISHED"
+_IN_TABLE = "in_table"
+_TABLE_PART = f"{_IN_TABLE}=true"
+
+
+class Draft(NamedTuple):
+    """Rows that have been written, and a function that makes them the table and returns it."""
+
+    rows: DataFrame
+    publish: Callable[[], DataFrame]
+
 
 @dataclass(frozen=True)
 class AuditTables:
     """Creates, reads and writes the tables of one namespace.
 
-    With an absolute ``location``, each table lies in a folder of its name there. A session without
-    a lasting metastore then finds the tables of earlier sessions again by calling :meth:`set_up`.
+    With an absolute ``location``, all tables lie in folders there. A session without a lasting
+    metastore then finds the tables of earlier sessions again by calling :meth:`set_up`.
     """
 
     spark: SparkSession
@@ -55,8 +76,12 @@ class AuditTables:
 
     def create_table(self, name: str, columns: StructType) -> None:
         """Create one table if it is absent."""
-        definition = f"({columns.toDDL()}) USING {_quoted(self.table_format)}"
-        self._create(f"TABLE IF NOT EXISTS {self.qualified(name)} {definition}", self._folder(name))
+        if self.spark.catalog.tableExists(self.qualified(name)):
+            return
+        folder = self._folder(name)
+        if self.table_format in _FILE_FORMATS and (versions := self._versions(name)):
+            folder = f"{self._versions_folder(name)}/{versions[-1]}/{_TABLE_PART}"
+        self._define(name, columns, folder)
 
     def qualified(self, name: str) -> str:
         """A table's full name, quoted for use in SQL."""
@@ -72,17 +97,58 @@ class AuditTables:
         return self.read(name)
 
     def overwrite(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace a table's rows and schema, and return it. Core tables get their fixed schema."""
+        """Replace a table's rows and schema, and return it. Core tables get their fixed schema.
+
+        If the write fails, the table stays as it was. ``rows`` may read the table itself.
+        """
         if name in CORE_TABLES:
             rows = _conform(rows, CORE_TABLES[name])
-        writer = rows.write.format(self.table_format).mode("overwrite")
-        if self.location:
-            writer = writer.option("path", self._folder(name))
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        # File formats always take the new schema; transactional ones have to be told.
-        writer.saveAsTable(self.qualified(name), overwriteSchema=True)
-        return self.read(name)
+        if self.table_format not in _FILE_FORMATS:
+            place = {"path": self._folder(name)} if self.location else {}
+            rows.write.options(overwriteSchema=True, **place).saveAsTable(
+                self.qualified(name), self.table_format, "overwrite", list(partition_by) or None
+            )
+            return self.read(name)
+        with self._new_version(name) as version:
+            self.write_files(name, rows, f"{version.uri}/{_TABLE_PART}", partition_by)
+            return self._publish(name, version, rows.schema, partition_by)
+
+    @contextmanager
+    def draft(self, name: str, rows: DataFrame, in_table: Column) -> Iterator[Draft]:
+        """Write ``rows`` once, of which those that pass ``in_table`` may replace a core table.
+
+        The draft has all rows and columns, for counts and reports. Unless it is published within
+        the block, it is discarded and the table stays as it was.
+        """
+        if self.table_format not in _FILE_FORMATS:
+            staged = scratch.materialize(rows, name)
+            yield Draft(staged, lambda: self.overwrite(name, staged.where(in_table)))
+            return
+        columns = CORE_TABLES[name]
+        typed = rows.withColumns({one.name: F.col(one.name).cast(one.dataType) for one in columns})
+        with self._new_version(name) as version:
+            self.write_files(name, typed.withColumn(_IN_TABLE, in_table), version.uri, [_IN_TABLE])
+            written = self.spark.read.load(version.uri, self.table_format, typed.schema)
+            yield Draft(written.drop(_IN_TABLE), lambda: self._publish(name, version, columns))
+
+    def write_files(
+        self, name: str, rows: DataFrame, folder: str, partition_by: Sequence[str]
+    ) -> None:
+        """Write the files of a table's new version. A subclass may add options of its own."""
+        session.prepare(self.spark)
+        rows.write.save(folder, self.table_format, partitionBy=list(partition_by) or None)
+
+    def superseded(self) -> list[str]:
+        """The folders of the tables' old versions, but for each last one, which may have readers.
+
+        An application removes those that it wrote itself. The others are the caller's to remove.
+        """
+        parents = hadoop_fs.names_matching(self.spark, self._versions_folder("*"))
+        return [
+            f"{self._versions_folder(name)}/{version}"
+            for name in (parent.removesuffix(_VERSIONS) for parent in parents)
+            for version in self._versions(name)[:-2]
+        ]
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to an existing table, matching columns by name."""
@@ -106,6 +172,57 @@ class AuditTables:
             F.lit(name).alias("table_name"), F.inline(F.array(*columns)), "row_count"
         )
 
+    @contextmanager
+    def _new_version(self, name: str) -> Iterator[hadoop_fs.OwnFolder]:
+        earlier = self._versions(name)
+        number = int(earlier[-1].partition("-")[0]) + 1 if earlier else 1
+        version = hadoop_fs.OwnFolder(self.spark, self._versions_folder(name), f"{number:08d}")
+        version.remember()
+        try:
+            yield version
+        finally:
+            is_published = version.name in self._versions(name)
+            for obsolete in earlier[:-1] if is_published else [version.name]:
+                hadoop_fs.remove_if_own(obsolete)
+
+    def _publish(
+        self,
+        name: str,
+        version: hadoop_fs.OwnFolder,
+        columns: StructType,
+        partition_by: Sequence[str] = (),
+    ) -> DataFrame:
+        table, folder = self.qualified(name), f"{version.uri}/{_TABLE_PART}"
+        hadoop_fs.make_folder(self.spark, folder)
+        version.mark(_PUBLISHED_MARKER)
+        if self.spark.catalog.tableExists(table):
+            if not partition_by and self.read(name).schema == columns.toNullable():
+                self.spark.sql(f"ALTER TABLE {table} SET LOCATION :folder", args={"folder": folder})
+                return self.read(name)
+            self.spark.sql(f"DROP TABLE {table}")
+        self._define(name, columns.toNullable(), folder, partition_by)
+        return self.read(name)
+
+    def _define(
+        self, name: str, columns: StructType, folder: str | None, partition_by: Sequence[str] = ()
+    ) -> None:
+        definition = f"({columns.toDDL()}) USING {_quoted(self.table_format)}"
+        if partition_by:
+            definition += f" PARTITIONED BY ({', '.join(map(_quoted, partition_by))})"
+        self._create(f"TABLE IF NOT EXISTS {self.qualified(name)} {definition}", folder)
+        if partition_by:
+            self.spark.catalog.recoverPartitions(self.qualified(name))
+
+    def _versions(self, name: str) -> list[str]:
+        """The names of a table's published versions, the oldest first."""
+        parent = self._versions_folder(name)
+        return sorted(hadoop_fs.committed_folders(self.spark, parent, _PUBLISHED_MARKER))
+
+    def _versions_folder(self, name: str) -> str:
+        schema = _quoted(self.catalog, self.schema)
+        parent = self.location or self.spark.catalog.getDatabase(schema).locationUri
+        return f"{parent.rstrip('/')}/{name}{_VERSIONS}"
+
     def _create(self, what: str, location: str | None) -> None:
         if location:
             hadoop_fs.make_folder(self.spark, location)

@@ -1,10 +1,17 @@
 """Input tables that lie in one folder, each as ``<name>.parquet``, a file or a folder of files."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from slowspot import schemas, session
+from slowspot.operators.prompts import DEFAULT_TEMPLATE, PromptTemplate, find_template
 from slowspot.sources.workspace import SnapshotWorkspace
 
+log = logging.getLogger(__name__)
+
+AUDIT_TEMPLATE = "audit"
+
 SCHEMAS = {
     "workspace_objects": schemas.WORKSPACE_OBJECTS,
     "notebook_exports": schemas.EXPORTS,
@@ -46,6 +53,14 @@ class Datasets:
         """The objects and their exports, as a workspace to extract from."""
         return SnapshotWorkspace(self.objects, self.exports)
 
+    @property
+    def audit_template(self) -> PromptTemplate:
+        """The template of the full request, or the built-in one if the folder has none."""
+        template = find_template(self.templates, AUDIT_TEMPLATE)
+        if template is None:
+            log.warning("There is no template named %s; the built-in one is used.", AUDIT_TEMPLATE)
+        return template or DEFAULT_TEMPLATE
+
     def read(self, name: str) -> DataFrame:
         """A table as it is now."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")

@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from slowspot.operators.discovery import MISSING, UNREADABLE, Scan
-from slowspot.operators.extraction import decode_files
+from slowspot.operators.extraction import decode_files, digested
 from slowspot.schemas import BINARY, INT, LONG, STRING, schema
 from slowspot.scratch import materialize
 from slowspot.sources.file_stores import FileStore
@@ -71,12 +71,12 @@ class FileWorkspace:
             warnings=rows.where(reason != _DEFERRED).select("root_id", "path", "reason", "error"),
         )
 
-    def fetch(self, listing: DataFrame) -> DataFrame:
+    def fetch(self, listing: DataFrame, digests_only: bool = False) -> DataFrame:
         """Read and decode each listed file. Every action on the result reads the files again."""
         files = self._share_out(listing, "notebook_path").mapInArrow(
             partial(_read_files, self.store), StructType(listing.schema.fields + _FETCHED.fields)
         )
-        return decode_files(files)
+        return digested(decode_files(files)) if digests_only else decode_files(files)
 
     def _share_out(self, rows: DataFrame, path: str) -> DataFrame:
         cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -8,7 +8,14 @@ from collections.abc import Callable
 from functools import partial
 from http import HTTPStatus
 
-from slowspot.operators.inference import CallError, CallPolicy, ChatRequest, Client, Model
+from slowspot.operators.inference import (
+    CallError,
+    CallPolicy,
+    ChatRequest,
+    Client,
+    Completion,
+    Model,
+)
 
 TOKEN_VARIABLE = "SLOWSPOT_API_TOKEN"
 
@@ -43,7 +50,7 @@ def _connect(url: str, token_variable: str | None, send: Callable) -> Client:
     return partial(_complete, url, token, send)
 
 
-def _complete(url: str, token: str | None, send: Callable, request: ChatRequest) -> str | None:
+def _complete(url: str, token: str | None, send: Callable, request: ChatRequest) -> Completion:
     body = {
         "model": request.model,
         "messages": request.messages,
@@ -56,8 +63,15 @@ def _complete(url: str, token: str | None, send: Callable, request: ChatRequest)
         call.add_unredirected_header("Authorization", f"Bearer {token}")
     try:
         with send(call) as response:
-            return json.load(response)["choices"][0]["message"]["content"]
+            answer = json.load(response)
     except urllib.error.HTTPError as refusal:
         # Only the status is kept: a response body may echo the request and its token.
         retryable = refusal.code in _WORTH_A_RETRY or refusal.code >= 500
         raise CallError(f"HTTP {refusal.code}", retryable) from None
+    choice, usage = answer["choices"][0], answer.get("usage") or {}
+    tokens = (usage.get(name) for name in ("prompt_tokens", "completion_tokens"))
+    return Completion(
+        choice["message"]["content"],
+        choice.get("finish_reason"),
+        *(count if isinstance(count, int) else None for count in tokens),
+    )

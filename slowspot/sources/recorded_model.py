@@ -20,13 +20,15 @@ def latest_reply_model(name: str, replies: DataFrame, key: str = "notebook_id")
     return _replaying(name, latest_calls(replies, outcome, key=key).select(key, "context"), key)
 
 
-def call_by_call_model(name: str, replies: DataFrame, max_attempts: int) -> Model:
-    """Answers a notebook's nth attempt as its nth logged call did, errors included."""
+def call_by_call_model(
+    name: str, replies: DataFrame, max_attempts: int, earlier_calls: int = 0
+) -> Model:
+    """Answers a notebook's attempts as its logged calls after the ``earlier_calls`` did."""
     in_order = Window.partitionBy("notebook_id").orderBy(*schemas.REPLIES_ORDER)
     outcomes = (
         distinct_calls(replies)
-        .withColumn("attempt", F.row_number().over(in_order))
-        .where(F.col("attempt") <= max_attempts)
+        .withColumn("attempt", F.row_number().over(in_order) - earlier_calls)
+        .where(F.col("attempt").between(1, max_attempts))
         .groupBy("notebook_id")
         .agg(F.sort_array(F.collect_list(F.struct("attempt", "reply", "error"))).alias("context"))
     )

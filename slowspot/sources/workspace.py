@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from slowspot import schemas
 from slowspot.operators.discovery import Scan, walk
-from slowspot.operators.extraction import decode_exports
-from slowspot.operators.grouping import join_in_place, latest_per_key
+from slowspot.operators.extraction import NO_EXPORT, decode_exports, digested
+from slowspot.operators.grouping import join_in_place, latest_per_key, probably_among
 
 
 class Workspace(Protocol):
@@ -19,8 +19,11 @@ class Workspace(Protocol):
     def scan(self, roots: DataFrame) -> Scan:
         """Walk from each ``(root_id, root_path)``. A folder that cannot be listed is a warning."""
 
-    def fetch(self, listing: DataFrame) -> DataFrame:
-        """Add ``status, error, code_content, size_bytes`` to each row with a ``notebook_path``."""
+    def fetch(self, listing: DataFrame, digests_only: bool = False) -> DataFrame:
+        """Add ``status, error, code_content, size_bytes`` to each row with a ``notebook_path``.
+
+        With ``digests_only``, a ``content_digest`` stands for the text, which is then never moved.
+        """
 
 
 @dataclass(frozen=True)
@@ -34,12 +37,23 @@ class SnapshotWorkspace:
         """Walk the object table."""
         return walk(self.objects, roots)
 
-    def fetch(self, listing: DataFrame) -> DataFrame:
-        """Decode each listed path's latest export. If that failed, no earlier one stands in."""
-        latest = latest_per_key(self.exports, "notebook_path", schemas.EXPORTS_ORDER)
-        exported = join_in_place(listing, latest, "notebook_path")
-        decoded = decode_exports(exported, is_absent=F.col("export_id").isNull())
-        return decoded.drop(*schemas.EXPORTS_ORDER)
+    def fetch(self, listing: DataFrame, digests_only: bool = False) -> DataFrame:
+        """Decode each listed path's latest export. If that failed, no earlier one stands in.
+
+        The latest exports are chosen from the log's narrow columns, so that hardly any other is
+        decoded or shuffled.
+        """
+        path, order = "notebook_path", schemas.EXPORTS_ORDER
+        latest = latest_per_key(self.exports.select(path, *order), path, order)
+        wanted = latest.join(listing, path, "left_semi")
+        sources = decode_exports(probably_among(self.exports, wanted, "export_id"))
+        current = latest_per_key(digested(sources) if digests_only else sources, path, order)
+        error = F.when(F.isnull("status"), NO_EXPORT).otherwise(F.col("error"))
+        return (
+            join_in_place(listing, current.drop(*order), path)
+            .withColumn("error", error)
+            .fillna({"status": NO_EXPORT, "size_bytes": 0})
+        )
 
 
 def roots_table(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

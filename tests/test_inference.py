@@ -15,10 +15,11 @@ from pyspark import TaskContext
 from pyspark.errors import PythonException
 
 from slowspot import schemas
+from slowspot.operators.call_reports import usage_by_folder
 from slowspot.operators.inference import CallError, CallPolicy, ChatRequest, Model
 from slowspot.operators.prompts import PromptTemplate
 from slowspot.plans.analyze import analyze_with_model
-from slowspot.plans.ask import ANSWERS, ask_model
+from slowspot.plans.ask import ANSWERS, ask_model, saved_calls
 from slowspot.queries import analysis
 from slowspot.sources.catalog import RESULTS
 from slowspot.sources.hosted_model import TOKEN_VARIABLE, hosted_model
@@ -211,6 +212,32 @@ def test_a_hosted_model_is_asked_over_chat_completions(spark, tables):
     assert rows_of(run.table, "optimized_code", "model_used") == [("x = 1", "hosted")] * 2
 
 
+def test_saved_calls_feed_the_usage_report(spark, tables):
+    attempts = Counter()
+
+    def send(request, timeout):
+        attempts["made"] += 1
+        if attempts["made"] == 1:
+            raise urllib.error.HTTPError(request.full_url, 429, "", {}, None)
+        choice = {"message": {"content": "{}"}, "finish_reason": "length"}
+        usage = {"prompt_tokens": 100, "completion_tokens": 7}
+        return io.StringIO(json.dumps({"choices": [choice], "usage": usage}))
+
+    model = hosted_model("hosted", "https://models.example", token_variable=None, send=send)
+    policy = CallPolicy(max_attempts=2, backoff_seconds=0, max_tasks=1)
+    ask_model(tables, inventory_of(spark, 2), model, policy=policy)
+    calls = saved_calls(tables)
+    assert calls.schema.simpleString() == schemas.REPLIES.simpleString()
+    assert calls.where("finish_reason = 'length' AND latency_ms >= 0").count() == 2
+    assert rows_of(usage_by_folder(calls).drop("folder", "call_day")) == [(3, 1, 2, 200, 14, 0)]
+
+
+def test_answers_are_saved_in_waves_by_default(spark, tables):
+    model, policy = Model("m", lambda: lambda request: "{}"), CallPolicy(max_tasks=1)
+    answers = ask_model(tables, inventory_of(spark, 3000), model, policy=policy, max_waves=1)
+    assert not answers.complete and 1000 < answers.saved.count() <= 2000
+
+
 def test_the_live_query_uses_the_endpoint_of_the_session(spark, tmp_path, monkeypatch):
     # A file URL answers every request with the file's content, so no server is needed.
     answer = {"choices": [{"message": {"content": reply_with(("SKEW", 7))}}]}

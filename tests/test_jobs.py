@@ -51,11 +51,12 @@ def test_patterns_are_replaced_unless_there_is_no_finding(spark, tables):
     assert name == "OTHER" and started <= updated_at <= datetime.now(UTC)
 
 
-def test_paths_that_outgrow_a_row_are_kept_whole_in_the_long_table(spark, tables):
-    results = frame(spark, schemas.RESULTS, (result(f"/n{n}", 5, ["A", "A"]) for n in range(50)))
-    run = aggregate(tables, results, max_list_bytes=100)
-    assert rows_of(run.table, "occurrence_count", "affected_notebooks") == [(100, None)]
-    assert tables.read(PATTERN_NOTEBOOKS).count() == 50
+def test_every_path_is_in_its_list_and_in_the_long_table(spark, tables):
+    paths = [f"/n{n}" for n in range(5000)]
+    results = frame(spark, schemas.RESULTS, (result(path, 5, ["A", "A"]) for path in paths))
+    run = aggregate(tables, results)
+    assert rows_of(run.table, "occurrence_count", "affected_notebooks") == [(10_000, sorted(paths))]
+    assert tables.read(PATTERN_NOTEBOOKS).count() == 5000
 
 
 def test_inventory_merge_keeps_ids_and_can_be_repeated(spark, tables):

@@ -12,6 +12,7 @@ from slowspot.learning.issue_categories import learn_issue_categories
 from slowspot.learning.severity_risk import learn_severity_risk
 from slowspot.learning.themes import discover_themes
 from slowspot.operators.replies import reply_issues
+from slowspot.plans.aggregate import default_guidance
 from slowspot.queries import learning
 from slowspot.schemas import INT, LONG, STRING
 from slowspot.sources.datasets import Datasets
@@ -64,7 +65,7 @@ def test_token_estimates_are_close_on_held_out_notebooks(data):
 
 
 def test_held_out_findings_are_filed_right(data):
-    learned = learn_issue_categories(reply_issues(data.replies), list(CATEGORIES))
+    learned = learn_issue_categories(reply_issues(data.replies), data.guidance)
     accuracy = statistics.fmean(a == b for a, b in held_out(learned, "predicted_category"))
     assert accuracy >= 0.85
     assert learned.quality["accuracy"] == pytest.approx(accuracy)
@@ -122,7 +123,7 @@ def test_a_steep_fit_still_gives_finite_estimates(spark):
 @pytest.mark.parametrize("known", [None, "OTHER"])
 def test_categories_with_one_label_or_none(spark, known):
     issues = issues_of(spark, [(known, "?"), ("MADE_UP", "Something else.")])
-    learned = learn_issue_categories(issues, list(CATEGORIES))
+    learned = learn_issue_categories(issues, default_guidance(spark))
     assert rows_of(learned.predictions, "predicted_category") == [(known,)] * 2
 
 
@@ -137,7 +138,7 @@ def test_planted_themes_are_found_and_account_for_every_finding(spark):
         *[("COLUMN_PRUNING", "Every column is read.")] * 3,
         *[("OTHER", "A lonely remark."), ("OTHER", None)],
     ]
-    themes = discover_themes(issues_of(spark, filed), list(CATEGORIES))
+    themes = discover_themes(issues_of(spark, filed), default_guidance(spark))
     assert [row[:3] for row in themes.collect()] == [
         ("SMALL_FILES", True, 8),
         ("SLEEPS_RETRIES", True, 4),
@@ -147,6 +148,39 @@ def test_planted_themes_are_found_and_account_for_every_finding(spark):
     ]
 
 
+def test_a_problem_is_found_wherever_the_description_states_it(spark):
+    # The findings are made up for the test.
+    leads = ["In cell 3, ", "Warning: ", "This is slow because "]
+    problems = {
+        "SELECT_STAR": "every column is read",
+        "ONE_FILE": "the output is written as one file",
+        "BUSY_WAIT": "the job polls in a tight loop",
+    }
+    filed = [("SELECT_STAR", lead + problems["SELECT_STAR"]) for lead in leads] * 3
+    filed += [(name, leads[0] + problem) for name, problem in problems.items()]
+    filed += [("OTHER", lead + problem) for lead in leads for problem in problems.values()]
+    themes = discover_themes(issues_of(spark, filed), default_guidance(spark))
+    assert [row[:3] for row in themes.collect()] == [
+        ("BUSY_WAIT", True, 4),
+        ("ONE_FILE", True, 4),
+        ("SELECT_STAR", False, 3),
+    ]
+
+
+def test_paraphrases_in_generated_findings_share_a_theme(data):
+    themes = learning.discover_new_patterns(data.spark, data.folder).where("deserves_category")
+    assert [theme for (theme,) in rows_of(themes, "theme")] == [
+        "CODE_STYLE",
+        "DATA_SKEW",
+        "GLOBAL_SORT",
+        "NEEDLESS_COUNT",
+        "PLAN_BLOAT",
+        "RDD_USAGE",
+        "SCHEMA_INFERENCE",
+        "SINGLE_PARTITION",
+    ]
+
+
 def test_themes_of_awkward_replies_leave_no_finding_out(spark, awkward_folder):
     filed = rows_of(reply_issues(Datasets(spark, awkward_folder).replies), "category")
     uncategorised = sum(category not in ("SELECT_STAR", "CROSS_JOIN") for (category,) in filed)

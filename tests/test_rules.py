@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from slowspot import schemas
 from slowspot.functions.code_patterns import match_count
 from slowspot.functions.regex_dialect import jvm_pattern
-from slowspot.operators import code_search, patterns, rules, settings
+from slowspot.operators import code_search, patterns, rules
 from slowspot.operators.table_facts import INLINE_TABLES
 from slowspot.plans.aggregate import default_guidance
 from slowspot.plans.analyze import all_rules
@@ -190,9 +190,48 @@ def test_broken_custom_rules_are_reported(spark):
     assert dict(rows_of(usage, "rule_name", "skipped")) == checked.skipped
 
 
-def test_an_oversized_settings_table_is_refused_not_cut(spark):
-    with pytest.raises(ValueError, match="several runs"):
-        settings.settings_rows(spark.range(settings.MAX_SETTINGS + 1), "rules")
+def custom_counts(spark, source, patterns):
+    rows = ({"rule_name": one, "rule_pattern": one, "severity": 1} for one in patterns)
+    checked = rules.check_custom_rules(frame(spark, schemas.CUSTOM_RULES, rows))
+    found = rules.detect(frame(spark, schemas.INVENTORY, [notebook("/n", source)]), checked.usable)
+    return dict(rows_of(found, "rule_name", "finding_count")) | checked.skipped
+
+
+def test_any_number_of_custom_rules_is_applied(spark):
+    counts = custom_counts(spark, "f1() f9999() f9999()", (rf"f{n}\(" for n in range(10_001)))
+    assert counts == {r"f1\(": 1, r"f9999\(": 2}
+
+
+def test_repeated_groups_match_across_a_long_source(spark):
+    source = "spark.table(" + "word \n" * 17_000 + ".write; spark.table(x).write"
+    repeating = [r"spark\.table\((.|\n)*\.write", r"(?:\s|\w)*"]
+    repeating += [r"\((.|\n)+?\.write", r"(\w+ \n){2,}"]
+    assert custom_counts(spark, source, repeating) == {
+        pattern: sum(bool(found[0]) for found in re.finditer(pattern, source))
+        for pattern in repeating
+    }
+
+
+def test_perl_constructs_that_the_jvm_lacks(spark):
+    expected = {
+        r"[[:^alpha:]]": 6,
+        r"[^[:^digit:]]": 1,
+        r"(\w)\g1": 2,
+        r"(?<c>\w)\g{c}\Q (\E": 1,
+        r"x\K\d": 1,
+        r"(\()?\w\w(?(1)\))": 3,
+    }
+    assert custom_counts(spark, "aa (bb) x1!", expected) == expected
+    (verdict,) = custom_counts(spark, "a", [r"(\p{javaLowerCase}|x)+"]).values()
+    assert verdict.startswith("unsupported pattern")
+
+
+def test_the_import_goes_below_a_teams_own_header(spark, table_meta):
+    notebooks = frame(spark, schemas.INVENTORY, [notebook("/n", f"# Our (own) source\n{JOIN}")])
+    checks = [*rules.BUILT_IN, rules.custom_rule("repeats", r"(j|o)+in", 1)]
+    verdict = rules.audit(notebooks, checks, table_meta, header="(own) source").first()
+    assert verdict.optimized_code.startswith("# Our (own) source\nfrom pyspark")
+    assert verdict.issue_categories == ["MISSING_BROADCAST", "OTHER"]
 
 
 @pytest.mark.parametrize(

@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 
 from slowspot import schemas
 from slowspot.operators import code_search, extraction, grouping, replies, rules
-from slowspot.queries import analysis, reports, rewrites
-from slowspot.queries.extraction import audit_coverage, inventory_summary, largest_notebooks
+from slowspot.queries import analysis, changes, reports, rewrites
+from slowspot.queries.extraction import (
+    audit_coverage,
+    extraction_funnel,
+    inventory_summary,
+    largest_notebooks,
+)
 from slowspot.scratch import materialize
 from slowspot.sources.datasets import Datasets, spread
 from tests.builders import rows_of
@@ -87,6 +92,27 @@ def test_reports_do_not_read_the_large_texts(spark, data, plan_of, query):
     assert read and not re.search("code_content|optimized_code|reply:", read)
 
 
+@pytest.mark.parametrize(
+    "query", [extraction_funnel, changes.reanalysis_worklist, changes.severity_changes]
+)
+def test_no_text_is_shuffled_where_its_outline_will_do(spark, data, plan_of, query):
+    steps = plan_of(query(spark, data.folder)).split("\n\n")
+    moving = [step for step in steps if re.match(r"\s*\(\d+\) \w*(Exchange|Aggregate)", step)]
+    assert moving and not re.search(r"(content_b64|code_content|reply)#", "".join(moving))
+
+
+def test_a_bitmap_lets_few_other_rows_pass(spark, plan_of):
+    passed = grouping.probably_among(spark.range(ROWS), spark.range(0, ROWS, 100), "id")
+    assert passed.where("id % 100 = 0").count() == 300 and passed.count() < 305
+    assert "BroadcastHashJoin LeftSemi" in plan_of(passed)
+
+
+def test_a_running_total_is_spread_and_exact(skewed):
+    summed = grouping.with_running_total(skewed, [F.col("id")], "id", "total")
+    assert summed.where("total = id * (id + 1) / 2").count() == ROWS
+    assert largest_share(summed.where("total >= 0")) < 0.5
+
+
 def test_a_lookup_is_pushed_into_both_scans(spark, data, plan_of):
     plan = plan_of(rewrites.lookup_notebook(spark, data.folder, "/n"))
     assert plan.count("EqualTo(notebook_path,/n)") == 2
