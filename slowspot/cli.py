@@ -5,11 +5,13 @@ import logging
 from collections.abc import Sequence
 from dataclasses import fields
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from slowspot import schemas
+from slowspot.functions.notebook_text import HEADER
 from slowspot.operators.discovery import NameFilter, list_notebooks
 from slowspot.operators.inference import CallPolicy
 from slowspot.operators.prompts import DEFAULT_TEMPLATE, find_template
@@ -17,8 +19,11 @@ from slowspot.operators.rewrites import compare_code
 from slowspot.plans.aggregate import aggregate
 from slowspot.plans.analyze import analyze_with_model, analyze_with_rules
 from slowspot.plans.audit import Analyzer, audit
+from slowspot.plans.budget import audit_within_budget
 from slowspot.plans.explore import explore
 from slowspot.plans.extract import extract, fresh_inventory
+from slowspot.plans.refresh import refresh
+from slowspot.plans.release import HEADER_LINE, release_rewrites
 from slowspot.plans.runs import log
 from slowspot.plans.upsert import upsert_inventory
 from slowspot.session import build_session
@@ -61,10 +66,15 @@ def _extract(tables: AuditTables, options: Options) -> None:
 
 
 def _refresh(tables: AuditTables, options: Options) -> None:
-    """Merge a workspace snapshot into the inventory, so that only changes need new analysis."""
-    workspace, roots = _workspace(tables.spark, options)
-    fresh = fresh_inventory(workspace, roots, _names(options))
-    upsert_inventory(tables, fresh, list_notebooks(workspace.objects))
+    """Merge a snapshot into the inventory. With a model, also analyse the changes and aggregate."""
+    spark, names = tables.spark, _names(options)
+    workspace, roots = _workspace(spark, options)
+    if options.model:
+        guidance = _read(spark, options.guidance, schemas.GUIDANCE)
+        refresh(tables, workspace, roots, names=names, guidance=guidance, **_asking(spark, options))
+    else:
+        fresh = fresh_inventory(workspace, roots, names)
+        upsert_inventory(tables, fresh, list_notebooks(workspace.objects))
 
 
 def _analyze(tables: AuditTables, options: Options) -> None:
@@ -95,6 +105,19 @@ def _explore(tables: AuditTables, options: Options) -> None:
     explore(tables, tables.read(INVENTORY), tables.read(RESULTS), tables.read(PATTERNS))
 
 
+def _release(tables: AuditTables, options: Options) -> None:
+    """Store the rewrites that pass every check as notebooks, and quarantine the others."""
+    results, inventory = tables.read(RESULTS), tables.read(INVENTORY)
+    checks = _rule_settings(tables.spark, options)
+    release_rewrites(tables, results, inventory, header_line=options.header_line, **checks)
+
+
+def _superseded(tables: AuditTables, options: Options) -> None:
+    """Print the folders of old table versions, which are safe to remove."""
+    for folder in tables.superseded():
+        print(folder)
+
+
 def _show(tables: AuditTables, options: Options) -> None:
     """Print one notebook's findings, source and rewrite."""
     row = compare_code(tables.read(RESULTS), tables.read(INVENTORY), options.path).first()
@@ -127,11 +150,27 @@ def _names(options: Options) -> NameFilter:
 
 def _analyzer(spark: SparkSession, options: Options) -> Analyzer:
     if not options.model:
-        return partial(
-            analyze_with_rules,
-            table_meta=_read(spark, options.table_meta, schemas.TABLE_META),
-            custom_rules=_read(spark, options.custom_rules, schemas.CUSTOM_RULES),
-        )
+        return partial(analyze_with_rules, header=options.header, **_rule_settings(spark, options))
+    if options.budget is not None:
+        settings = _rule_settings(spark, options) | _asking(spark, options)
+        return partial(audit_within_budget, budget=options.budget, **settings)
+    return partial(
+        analyze_with_model,
+        retry_failed=options.retry_failed,
+        share_calls=options.share_calls,
+        **_asking(spark, options),
+    )
+
+
+def _rule_settings(spark: SparkSession, options: Options) -> dict[str, DataFrame | None]:
+    table_meta = _read(spark, options.table_meta, schemas.TABLE_META)
+    return {
+        "table_meta": table_meta or spark.createDataFrame([], schemas.TABLE_META),
+        "custom_rules": _read(spark, options.custom_rules, schemas.CUSTOM_RULES),
+    }
+
+
+def _asking(spark: SparkSession, options: Options) -> dict[str, Any]:
     template = DEFAULT_TEMPLATE
     if options.templates:
         templates = _read(spark, options.templates, schemas.TEMPLATES)
@@ -144,14 +183,7 @@ def _analyzer(spark: SparkSession, options: Options) -> Analyzer:
     else:
         model = hosted_model(options.model, options.endpoint, options.token_variable)
         policy = CallPolicy(*(getattr(options, setting.name) for setting in fields(CallPolicy)))
-    return partial(
-        analyze_with_model,
-        model=model,
-        template=template,
-        policy=policy,
-        retry_failed=options.retry_failed,
-        share_calls=options.share_calls,
-    )
+    return {"model": model, "template": template, "policy": policy}
 
 
 def _read(spark: SparkSession, path: str | None, schema: StructType) -> DataFrame | None:
@@ -172,11 +204,14 @@ def _parser() -> argparse.ArgumentParser:
 
     add(_setup)
     add(_extract, _source_options, _scan_options)
-    add(_refresh, _scan_options).add_argument("--snapshot", required=True, metavar="FOLDER")
+    refreshing = add(_refresh, _scan_options, _model_options, _guidance_options)
+    refreshing.add_argument("--snapshot", required=True, metavar="FOLDER")
     add(_analyze, _analysis_options)
     add(_aggregate, _guidance_options)
     add(_audit, _source_options, _scan_options, _analysis_options, _guidance_options)
     add(_explore)
+    add(_release, _rule_options).add_argument("--header-line", default=HEADER_LINE, metavar="TEXT")
+    add(_superseded)
     add(_show).add_argument("path", help="the notebook's path")
     return parser
 
@@ -207,10 +242,21 @@ def _guidance_options(parser: argparse.ArgumentParser) -> None:
 
 
 def _analysis_options(parser: argparse.ArgumentParser) -> None:
+    _rule_options(parser)
+    _model_options(parser)
+    parser.add_argument("--header", default=HEADER, metavar="TEXT", help="end of a header line")
+    parser.add_argument("--retry-failed", action="store_true", help="ask again where a call failed")
+    parser.add_argument("--share-calls", action="store_true", help="ask once about equal sources")
+    parser.add_argument("--budget", type=int, help="characters for the model; rules do the rest")
+
+
+def _rule_options(parser: argparse.ArgumentParser) -> None:
     rules = parser.add_argument_group("analysis with rules")
     rules.add_argument("--table-meta", metavar="PARQUET", help="sizes and partitioning of tables")
     rules.add_argument("--custom-rules", metavar="PARQUET", help="a team's own patterns")
 
+
+def _model_options(parser: argparse.ArgumentParser) -> None:
     model = parser.add_argument_group("analysis with a model")
     model.add_argument("--model", metavar="NAME")
     answers = model.add_mutually_exclusive_group()
@@ -219,8 +265,6 @@ def _analysis_options(parser: argparse.ArgumentParser) -> None:
     model.add_argument("--token-variable", default=TOKEN_VARIABLE, metavar="NAME")
     model.add_argument("--templates", metavar="PARQUET", help="a team's own prompts")
     model.add_argument("--template", default="audit", metavar="NAME")
-    model.add_argument("--retry-failed", action="store_true", help="ask again where a call failed")
-    model.add_argument("--share-calls", action="store_true", help="ask once about equal sources")
     for setting in fields(CallPolicy):
         default = getattr(HOSTED_POLICY, setting.name)
         flag = "--" + setting.name.replace("_", "-")

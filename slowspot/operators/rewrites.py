@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from slowspot import schemas
 from slowspot.functions.code_checks import common_lines, is_python
-from slowspot.functions.columns import has_text, text_or
+from slowspot.functions.columns import fields_of, has_text, text_or
+from slowspot.functions.dependencies import dependencies
 from slowspot.functions.notebook_text import filled_lines, hash_comments
 from slowspot.operators import rules
 from slowspot.operators.grouping import (
@@ -17,8 +18,12 @@ from slowspot.operators.grouping import (
     salted_lookup,
 )
 from slowspot.operators.table_facts import attach_table_facts
+from slowspot.scratch import materialize
 from slowspot.vocabulary import NO_REWRITE
 
+RELEASED = "released"
+DECISIONS = ("unchanged", "invalid", "dependencies_changed", "worse", RELEASED)
+
 
 def compare_code(results: DataFrame, inventory: DataFrame, path: str | None = None) -> DataFrame:
     """Findings, original and rewrite of every path in both tables, or of the one ``path``."""
@@ -46,7 +51,7 @@ def validate_rewrites(results: DataFrame, inventory: DataFrame) -> DataFrame:
         "notebook_id",
         "notebook_path",
         is_python(rewrite).alias("valid_python"),
-        (rewrite.contains("```") & rewrite.rlike(r"(?dm)^[ \t]*+```")).alias("has_fence"),
+        _has_fence(rewrite).alias("has_fence"),
         hash_comments(rewrite).alias("comments"),
     )
     originals = current_notebooks(
@@ -66,7 +71,91 @@ def residual_findings(
     results: DataFrame, inventory: DataFrame, checks: Sequence[rules.Rule], table_meta: DataFrame
 ) -> DataFrame:
     """Per path and category, the rule findings before and after the rewrite."""
-    texts = _rewritten(results, inventory).select(
+    return _residual_findings(_rewritten(results, inventory), checks, table_meta)
+
+
+def line_diff(results: DataFrame, inventory: DataFrame) -> DataFrame:
+    """How many non-empty lines each rewrite keeps, removes and adds."""
+    kept = F.col("kept_lines")
+    return (
+        _rewritten(results, inventory)
+        .select(
+            "notebook_path",
+            filled_lines(F.col("code_content")).alias("old"),
+            filled_lines(F.col("optimized_code")).alias("new"),
+        )
+        .withColumn("kept_lines", common_lines(F.col("old"), F.col("new")))
+        .select(
+            "notebook_path",
+            kept,
+            (F.size("old") - kept).alias("removed_lines"),
+            (F.size("new") - kept).alias("added_lines"),
+        )
+    )
+
+
+def dependency_changes(results: DataFrame, inventory: DataFrame) -> DataFrame:
+    """The tables, files and includes that each rewrite has ``dropped`` or ``added``."""
+    return _dependency_changes(_rewritten(results, inventory))
+
+
+def release_decisions(
+    results: DataFrame, inventory: DataFrame, checks: Sequence[rules.Rule], table_meta: DataFrame
+) -> DataFrame:
+    """Each rewrite with the first of :data:`DECISIONS` that applies to it."""
+    pairs = materialize(_rewritten(results, inventory), "rewrites")
+    original, rewrite = F.col("code_content"), F.col("optimized_code")
+    adds_comments = F.size(F.array_except(hash_comments(rewrite), hash_comments(original))) > 0
+    worse = _residual_findings(pairs, checks, table_meta).where("outcome = 'worse'")
+    objections = (
+        _dependency_changes(pairs)
+        .select("notebook_path", F.lit("dependencies_changed").alias("objection"))
+        .union(worse.select("notebook_path", "outcome"))
+        .groupBy("notebook_path")
+        .agg(F.min("objection").alias("objection"))
+    )
+    decision = (
+        F.when(rewrite == original, "unchanged")
+        .when(~is_python(rewrite) | _has_fence(rewrite) | adds_comments, "invalid")
+        .otherwise(F.coalesce("objection", F.lit(RELEASED)))
+    )
+    judged = pairs.join(objections, "notebook_path", "left")
+    return judged.select("notebook_path", "optimized_code", decision.alias("decision"))
+
+
+def as_export(rewrite: Column, header_line: str) -> Column:
+    """A rewrite as the Base64 of a notebook, with ``header_line`` in place of any header it has."""
+    old_header = r"\A\uFEFF?(?:#[^\n]*(?i:notebook source)(?:\r?\n|\z))?"
+    text = F.concat(F.lit(f"{header_line}\n"), F.regexp_replace(rewrite, old_header, ""))
+    return F.replace(F.base64(text.cast("binary")), F.lit("\r\n"))
+
+
+def _dependency_changes(pairs: DataFrame) -> DataFrame:
+    old, new = (
+        dependencies(F.col(text), F.col("notebook_path")).alias(text)
+        for text in ("code_content", "optimized_code")
+    )
+    changes = F.create_map(
+        F.lit("dropped"),
+        F.array_except("code_content", "optimized_code"),
+        F.lit("added"),
+        F.array_except("optimized_code", "code_content"),
+    )
+    return (
+        pairs.select("notebook_path", fields_of(F.struct(old, new)))
+        .select("notebook_path", F.explode(changes).alias("change", "dependencies"))
+        .select("notebook_path", F.inline("dependencies"), "change")
+    )
+
+
+def _has_fence(rewrite: Column) -> Column:
+    return rewrite.contains("```") & rewrite.rlike(r"(?dm)^[ \t]*+```")
+
+
+def _residual_findings(
+    pairs: DataFrame, checks: Sequence[rules.Rule], table_meta: DataFrame
+) -> DataFrame:
+    texts = pairs.select(
         "notebook_path",
         F.posexplode(F.array("code_content", "optimized_code")).alias("side", "code_content"),
     )
@@ -91,26 +180,6 @@ def residual_findings(
     )
 
 
-def line_diff(results: DataFrame, inventory: DataFrame) -> DataFrame:
-    """How many non-empty lines each rewrite keeps, removes and adds."""
-    kept = F.col("kept_lines")
-    return (
-        _rewritten(results, inventory)
-        .select(
-            "notebook_path",
-            filled_lines(F.col("code_content")).alias("old"),
-            filled_lines(F.col("optimized_code")).alias("new"),
-        )
-        .withColumn("kept_lines", common_lines(F.col("old"), F.col("new")))
-        .select(
-            "notebook_path",
-            kept,
-            (F.size("old") - kept).alias("removed_lines"),
-            (F.size("new") - kept).alias("added_lines"),
-        )
-    )
-
-
 def _current_pairs(results: DataFrame, inventory: DataFrame, *result_columns: str) -> DataFrame:
     """Each path's latest result with its latest source. Ids differ between runs; paths do not."""
     sources = current_notebooks(inventory, "code_content").select("notebook_path", "code_content")

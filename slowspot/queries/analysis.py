@@ -12,18 +12,17 @@ from pyspark.sql import functions as F
 from slowspot import schemas
 from slowspot.operators import call_reports, prompts, replies
 from slowspot.operators.inference import CallPolicy
-from slowspot.plans import ask, triage
+from slowspot.plans import ask, budget, triage
 from slowspot.plans.analyze import analyze_with_model
 from slowspot.plans.audit import audit
-from slowspot.plans.runs import log
-from slowspot.sources.catalog import AuditTables
-from slowspot.sources.datasets import Datasets, spread
+from slowspot.plans.refresh import refresh
+from slowspot.sources.catalog import INVENTORY, RESULTS, AuditTables
+from slowspot.sources.datasets import AUDIT_TEMPLATE, Datasets, spread
 from slowspot.sources.hosted_model import HOSTED_POLICY, hosted_model
 from slowspot.sources.recorded_model import call_by_call_model, latest_reply_model
 
-# The model whose calls the log records, and the template that it was asked with.
+# The model whose calls the log records.
 LOGGED_MODEL = "reviewer-2"
-AUDIT_TEMPLATE = "audit"
 
 ENDPOINT_SETTING = "spark.slowspot.endpoint"
 MODEL_SETTING = "spark.slowspot.model"
@@ -48,7 +47,7 @@ def call_model_with_retries(spark: SparkSession, data_dir: str, max_attempts: in
     model = call_by_call_model(LOGGED_MODEL, data.replies, max_attempts)
     cores = spark.sparkContext.defaultParallelism
     policy = CallPolicy(max_attempts, backoff_seconds=0, max_tasks=cores)
-    answers = ask.ask_model(tables, data.inventory, model, _template(data), policy)
+    answers = ask.ask_model(tables, data.inventory, model, data.audit_template, policy)
     return answers.saved.select("notebook_id", "notebook_path", "attempts", "reply", "error")
 
 
@@ -56,13 +55,13 @@ def analyze_notebooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ask about every notebook, score the answers and return the stored results."""
     data, tables = Datasets(spark, data_dir), AuditTables.fresh(spark)
     model = latest_reply_model(LOGGED_MODEL, data.replies)
-    return analyze_with_model(tables, data.inventory, model, _template(data)).table
+    return analyze_with_model(tables, data.inventory, model, data.audit_template).table
 
 
 def analyze_with_shared_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`analyze_notebooks` with a single call for each set of identical notebooks."""
     data, tables = Datasets(spark, data_dir), AuditTables.fresh(spark)
-    model, template = latest_reply_model(LOGGED_MODEL, data.replies), _template(data)
+    model, template = latest_reply_model(LOGGED_MODEL, data.replies), data.audit_template
     return analyze_with_model(tables, data.inventory, model, template, share_calls=True).table
 
 
@@ -70,7 +69,8 @@ def analyze_notebooks_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`analyze_notebooks` with the hosted model that two settings of the session name."""
     data, tables = Datasets(spark, data_dir), AuditTables.fresh(spark)
     model = hosted_model(spark.conf.get(MODEL_SETTING), spark.conf.get(ENDPOINT_SETTING))
-    return analyze_with_model(tables, data.inventory, model, _template(data), HOSTED_POLICY).table
+    run = analyze_with_model(tables, data.inventory, model, data.audit_template, HOSTED_POLICY)
+    return run.table
 
 
 def resume_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def resume_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     data, tables = Datasets(spark, data_dir), AuditTables.fresh(spark)
     model = latest_reply_model(LOGGED_MODEL, data.replies)
     halves = CallPolicy(wave_size=math.ceil(data.inventory.count() / 2) or None)
-    analyze = partial(analyze_with_model, tables, data.inventory, model, _template(data))
+    analyze = partial(analyze_with_model, tables, data.inventory, model, data.audit_template)
     analyze(policy=halves, max_waves=1)
     results = analyze().table
     asked = (
@@ -98,10 +98,46 @@ def audit_workspace(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data, tables = Datasets(spark, data_dir), AuditTables.fresh(spark)
     model = latest_reply_model(LOGGED_MODEL, data.replies, key="notebook_path")
-    analyzer = partial(analyze_with_model, model=model, template=_template(data))
+    analyzer = partial(analyze_with_model, model=model, template=data.audit_template)
     return audit(tables, data.workspace, data.roots, analyzer, guidance=data.guidance).priorities
 
 
+def refresh_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring a working copy of the stored audit up to date, paying only for what has changed."""
+    data, tables = Datasets(spark, data_dir), AuditTables.fresh(spark)
+    tables.overwrite(INVENTORY, data.inventory)
+    tables.overwrite(RESULTS, data.results)
+    model = latest_reply_model(LOGGED_MODEL, data.replies, key="notebook_path")
+    settings = {"template": data.audit_template, "guidance": data.guidance}
+    return refresh(tables, data.workspace, data.roots, model, **settings).table
+
+
+def audit_within_budget(spark: SparkSession, data_dir: str, limit: int | None = None) -> DataFrame:
+    """Rules for all notebooks, and the model for the worst, by default at a quarter of the cost."""
+    data, tables = Datasets(spark, data_dir), AuditTables.fresh(spark)
+    return budget.audit_within_budget(
+        tables,
+        spread(data.inventory),
+        latest_reply_model(LOGGED_MODEL, data.replies),
+        budget.total_cost(data.inventory) // 4 if limit is None else limit,
+        data.table_meta,
+        data.custom_rules,
+        data.audit_template,
+    ).table
+
+
+def retry_failed_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An analysis, then a second run that asks again only where the saved call has failed."""
+    data, tables = Datasets(spark, data_dir), AuditTables.fresh(spark)
+    analyze = partial(analyze_with_model, tables, data.inventory, template=data.audit_template)
+    analyze(call_by_call_model(LOGGED_MODEL, data.replies, 1))
+    later = call_by_call_model(LOGGED_MODEL, data.replies, 1, earlier_calls=1)
+    results = analyze(later, retry_failed=True).table
+    return results.select("notebook_id", "notebook_path", *schemas.VERDICT_COLUMNS).join(
+        ask.retry_outcomes(tables), "notebook_id"
+    )
+
+
 def extract_reply_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON object cut out of each reply, and whether it is well formed."""
     calls = replies.distinct_calls(Datasets(spark, data_dir).replies)
@@ -130,10 +166,3 @@ def call_failures_by_source_size(spark: SparkSession, data_dir: str) -> DataFram
 def model_usage_by_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model calls and tokens per folder and day: what an audit costs, and for whom."""
     return call_reports.usage_by_folder(Datasets(spark, data_dir).replies)
-
-
-def _template(data: Datasets) -> prompts.PromptTemplate:
-    template = prompts.find_template(data.templates, AUDIT_TEMPLATE)
-    if template is None:
-        log.warning("There is no template named %s; the built-in one is used.", AUDIT_TEMPLATE)
-    return template or prompts.DEFAULT_TEMPLATE

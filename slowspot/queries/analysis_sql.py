@@ -3,7 +3,18 @@
 Columns that differ from run to run, such as the time of an analysis, are left out.
 """
 
-from slowspot.queries.shared_sql import FETCHED, ISSUES, PAYLOADS, member, patterns, verdicts
+from slowspot.queries.extraction_sql import UPSERT_INVENTORY
+from slowspot.queries.rules_sql import AUDIT_WITH_RULES
+from slowspot.queries.shared_sql import (
+    CURRENT_RESULTS,
+    FAILED,
+    FETCHED,
+    ISSUES,
+    PAYLOADS,
+    member,
+    patterns,
+    verdicts,
+)
 
 RENDER_PROMPTS = """
 SELECT notebook_id, notebook_path,
@@ -127,3 +138,56 @@ SELECT regexp_extract(notebook_path, '(?s)^(.*)/', 1) AS folder,
            AS unmetered_calls
 FROM (SELECT DISTINCT * FROM model_replies) GROUP BY 1, 2
 """
+
+_VERDICT = "severity_score, estimated_impact, issue_categories, reasoning, optimized_code"
+
+REFRESH_AUDIT = f"""
+WITH merged AS ({UPSERT_INVENTORY}), {CURRENT_RESULTS}, {verdicts("merged", "notebook_path")},
+earlier AS (SELECT * FROM current_results WHERE NOT {FAILED}),
+decided AS (
+    SELECT *,
+           CASE WHEN has_result AND action IN ('kept', 'unchanged') THEN 'reused'
+                WHEN NOT {FAILED} THEN 'analyzed'
+                WHEN has_result THEN 'stale' ELSE 'failed' END AS status
+    FROM verdicts
+    LEFT JOIN (SELECT notebook_path, true AS has_result FROM earlier) USING (notebook_path))
+SELECT notebook_path, {_VERDICT}, 'reviewer-2' AS model_used, status
+FROM decided WHERE status IN ('analyzed', 'failed')
+UNION ALL
+SELECT notebook_path, {_VERDICT}, model_used, status
+FROM earlier JOIN (SELECT notebook_path, status FROM decided) USING (notebook_path)
+WHERE status IN ('reused', 'stale')
+"""
+
+AUDIT_WITHIN_BUDGET = f"""
+WITH by_rules AS ({AUDIT_WITH_RULES}), {verdicts("notebooks_inventory")},
+queue AS (
+    SELECT notebook_id, severity_score AS rule_score,
+           sum(greatest(size_bytes, 0)) OVER (
+               ORDER BY severity_score DESC, greatest(size_bytes, 0), notebook_id)::BIGINT
+               AS running_cost,
+           running_cost <= sum(greatest(size_bytes, 0)) OVER () // 4 AS asked
+    FROM by_rules JOIN notebooks_inventory USING (notebook_id)),
+by_model AS (
+    SELECT notebook_id, notebook_path, severity_score, estimated_impact, issue_categories,
+           'reviewer-2' AS model_used
+    FROM verdicts JOIN queue USING (notebook_id) WHERE asked AND NOT {FAILED})
+SELECT *
+FROM (FROM by_model UNION ALL FROM by_rules ANTI JOIN by_model USING (notebook_id))
+JOIN queue USING (notebook_id)
+"""
+
+RETRY_FAILED_CALLS = f"""
+WITH numbered AS (
+    SELECT *, row_number() OVER in_order AS call_no, first(error) OVER in_order AS first_error
+    FROM (SELECT DISTINCT * FROM model_replies)
+    WINDOW in_order AS (PARTITION BY notebook_id ORDER BY replied_at, call_id)),
+last_made AS (SELECT * FROM numbered WHERE call_no = if(first_error IS NULL, 1, 2)),
+{verdicts("notebooks_inventory", calls="last_made")}
+SELECT v.notebook_id, v.notebook_path, {_VERDICT}, coalesce(call_no, 2)::INT AS calls,
+       if(call_no IS NULL, 'no reply', last_made.error) AS error,
+       CASE WHEN call_no = 1 THEN 'kept'
+            WHEN call_no = 2 AND last_made.error IS NULL THEN 'recovered'
+            ELSE 'still_failing' END AS outcome
+FROM verdicts v LEFT JOIN last_made USING (call_id)
+"""

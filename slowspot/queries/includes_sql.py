@@ -1,27 +1,9 @@
 """The results of the include queries, stated in DuckDB's SQL."""
 
-from slowspot.queries.shared_sql import CURRENT_NOTEBOOKS, CURRENT_RESULTS
+from slowspot.queries.shared_sql import CURRENT_NOTEBOOKS, CURRENT_RESULTS, includes
 
-_LINKS = rf"""
-{CURRENT_NOTEBOOKS},
-lines AS (
-    SELECT notebook_path, unnest(regexp_split_to_array(code_content, '\r?\n')) AS line
-    FROM current_notebooks),
-targets AS (
-    SELECT notebook_path,
-           regexp_extract(line, '^(?:#|--|//) MAGIC %run +(?:"([^"]*)"|([^ ]*))',
-                          ['quoted', 'bare']) AS written,
-           written['quoted'] || written['bare'] AS target,
-           if(target LIKE '/%', '', regexp_extract(notebook_path, '(?s)^.*/')) AS base
-    FROM lines),
-resolved AS (
-    SELECT DISTINCT notebook_path, coalesce(nullif(list_reduce(
-        string_split(base || target, '/'),
-        lambda path, segment: CASE WHEN segment IN ('', '.') THEN path
-                                   WHEN segment = '..' THEN regexp_replace(path, '/[^/]*$', '')
-                                   ELSE path || '/' || segment END,
-        ''), ''), '/') AS target_path
-    FROM targets WHERE target <> ''),
+_LINKS = f"""
+{CURRENT_NOTEBOOKS}, {includes("current_notebooks")},
 links AS (
     SELECT *, target_path IN (SELECT notebook_path FROM notebooks_inventory) AS found FROM resolved)
 """

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from slowspot.operators import rewrites
+from slowspot.plans import release
 from slowspot.plans.analyze import all_rules
+from slowspot.sources.catalog import AuditTables
 from slowspot.sources.datasets import Datasets, spread
 
 
@@ -38,3 +40,19 @@ def rewrite_line_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each rewrite changes, to spot those that dropped most of their notebook."""
     data = Datasets(spark, data_dir)
     return rewrites.line_diff(data.results, data.inventory)
+
+
+def rewrite_dependency_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rewrites that no longer read, write or run the same things as their original."""
+    data = Datasets(spark, data_dir)
+    return rewrites.dependency_changes(data.results, data.inventory)
+
+
+def release_rewrites(
+    spark: SparkSession, data_dir: str, header_line: str = release.HEADER_LINE
+) -> DataFrame:
+    """Each rewrite as a notebook that is ready for import, or the reason for holding it back."""
+    data, tables = Datasets(spark, data_dir), AuditTables.fresh(spark)
+    return release.release_rewrites(
+        tables, data.results, data.inventory, data.table_meta, data.custom_rules, header_line
+    ).table

@@ -1,6 +1,12 @@
 """The results of the rewrite queries, stated in DuckDB's SQL, which cannot parse Python."""
 
-from slowspot.queries.shared_sql import CURRENT_NOTEBOOKS, CURRENT_RESULTS, findings
+from slowspot.queries.shared_sql import (
+    CURRENT_NOTEBOOKS,
+    CURRENT_RESULTS,
+    findings,
+    includes,
+    live_lines,
+)
 
 COMPARE_CODE = f"""
 WITH {CURRENT_NOTEBOOKS}, {CURRENT_RESULTS}
@@ -44,3 +50,47 @@ SELECT *, CASE WHEN findings_after = 0 THEN 'fixed'
                WHEN findings_after = findings_before THEN 'same' ELSE 'worse' END AS outcome
 FROM compared
 """
+
+
+def _dependencies(text: str) -> str:
+    return rf"""
+WITH texts AS (
+    SELECT notebook_path, notebook_path AS notebook_id, {text} AS code_content FROM pairs),
+{live_lines("texts")}, {includes("texts")},
+tables(notebook_path, kind, name) AS (
+    SELECT notebook_id, 'read', unnest(
+        regexp_extract_all(code, '(?i)\.table\(["'']([\w.]+)', 1)
+        || [name FOR name IN regexp_extract_all(
+                code, '(?i)\b(?:from|join)[\s\v]+(\w+\.[\w.]+(?: +import\b)?)', 1)
+            IF ' ' NOT IN name])
+    FROM live_code
+    UNION ALL
+    SELECT notebook_id, 'write', unnest(
+        regexp_extract_all(code, '(?i)\.(?:saveAsTable|insertInto)\(["'']([\w.]+)', 1)
+        || regexp_extract_all(
+               code, '(?i)\binsert[\s\v]+(?:into|overwrite)[\s\v]+(?:table[\s\v]+)?([\w.]+)', 1))
+    FROM live_code)
+SELECT notebook_path, kind, lower(name) AS name FROM tables
+UNION
+SELECT notebook_id, 'file', unnest(regexp_extract_all(
+           code, '(?i)\.(?:parquet|csv|json|orc|load|save)\(["'']([^"''\n]+)', 1))
+FROM live_code
+UNION
+SELECT notebook_path, 'include', target_path FROM resolved
+"""
+
+
+_PAIRS = f"""
+{CURRENT_NOTEBOOKS}, {CURRENT_RESULTS},
+pairs AS (
+    SELECT r.notebook_id, notebook_path, code_content, optimized_code
+    FROM current_results r JOIN current_notebooks USING (notebook_path) WHERE optimized_code <> '')
+"""
+
+REWRITE_DEPENDENCY_CHANGES = f"""
+WITH {_PAIRS},
+original AS ({_dependencies("code_content")}), rewritten AS ({_dependencies("optimized_code")})
+SELECT *, 'dropped' AS change FROM (FROM original EXCEPT FROM rewritten)
+UNION ALL
+SELECT *, 'added' FROM (FROM rewritten EXCEPT FROM original)
+"""

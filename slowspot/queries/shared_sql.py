@@ -120,12 +120,12 @@ usable_calls AS (
 """
 
 
-def verdicts(notebooks: str, key: str = "notebook_id") -> str:
+def verdicts(notebooks: str, key: str = "notebook_id", calls: str = "model_replies") -> str:
     """SQL for ``verdicts``: the rows of ``notebooks``, each judged by its latest call."""
     return f"""
 {ISSUES},
 latest_calls AS (
-    SELECT {key}, call_id, replied_at FROM model_replies
+    SELECT {key}, call_id, replied_at FROM {calls}
     QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY replied_at DESC, call_id DESC) = 1),
 scores AS (
     SELECT call_id, max(severity) AS highest, list(category ORDER BY issue_no) AS categories
@@ -269,3 +269,27 @@ patterns AS (
                                    WHERE pattern_name = 'OTHER')) AS fix_guidance
     FROM totals LEFT JOIN pattern_guidance USING (pattern_name))
 """
+
+
+def includes(sources: str) -> str:
+    """SQL for ``resolved``: each ``notebook_path`` of a table with the paths that it includes."""
+    return rf"""
+lines AS (
+    SELECT notebook_path, unnest(regexp_split_to_array(code_content, '\r?\n')) AS line
+    FROM {sources}),
+targets AS (
+    SELECT notebook_path,
+           regexp_extract(line, '^(?:#|--|//) MAGIC %run +(?:"([^"]*)"|([^ ]*))',
+                          ['quoted', 'bare']) AS written,
+           written['quoted'] || written['bare'] AS target,
+           if(target LIKE '/%', '', regexp_extract(notebook_path, '(?s)^.*/')) AS base
+    FROM lines),
+resolved AS (
+    SELECT DISTINCT notebook_path, coalesce(nullif(list_reduce(
+        string_split(base || target, '/'),
+        lambda path, segment: CASE WHEN segment IN ('', '.') THEN path
+                                   WHEN segment = '..' THEN regexp_replace(path, '/[^/]*$', '')
+                                   ELSE path || '/' || segment END,
+        ''), ''), '/') AS target_path
+    FROM targets WHERE target <> '')
+"""

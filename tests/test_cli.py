@@ -56,3 +56,20 @@ def test_tables_in_the_warehouse_outlive_the_catalog(spark, tmp_path):
 def test_a_model_needs_a_source_of_answers():
     with pytest.raises(SystemExit):
         main(["analyze", "--model", "m"])
+
+
+def test_refresh_budget_and_release(run, tables, tmp_path, capsys):
+    # The reply is made up for the test.
+    inputs = {
+        "workspace_objects": [workspace_object("/n")],
+        "notebook_exports": [export(1, "/n")],
+        "model_replies": [call(1, "/n", reply_with(("SKEW", 5), optimized_code="x = 2"))],
+    }
+    model = ["--quiet", "--model", "m", "--replay", tmp_path / "model_replies.parquet"]
+    run("refresh", "--snapshot", write_tables(tmp_path, inputs), *model)
+    run("release", "--quiet")
+    assert rows_of(tables.read("released_notebooks"), "notebook_path") == [("/n",)]
+    run("analyze", "--budget", 0, *model)
+    assert rows_of(tables.read(RESULTS), "model_used") == [("rules",)]
+    run("superseded")
+    assert capsys.readouterr().out == ""
