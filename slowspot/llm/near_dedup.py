@@ -136,27 +136,27 @@ def _link(signed: DataFrame, threshold: float, sizes: WorkSizes) -> DataFrame:
         )
 
     classes = connected_components(verified(_pivot_tiles(members)))
-    done, reach = 0, sizes.first_wave
+    reach = sizes.first_wave
     while True:
         unsettled, found = materialize_measured(
             _unsettled(members, classes), "unsettled", most=F.max("outsiders")
         )
         if found["most"]:
-            links = verified(_outsider_tiles(unsettled, done, reach, sizes.tile_shingles))
+            links = verified(_outsider_tiles(unsettled, reach, sizes.tile_shingles))
             classes = connected_components(links.union(classes))
         finished = unsettled.where(F.col("turn") >= reach).where("is_outsider").isEmpty()
         release(unsettled)
         if finished:
             release(members)
             return classes
-        done, reach = reach, reach * 16
+        reach *= 16
 
 
 def _bucket_members(signed: DataFrame, threshold: float, tile_shingles: int) -> DataFrame:
     """The texts of each bucket, other than its pivot, that could be close to any text in it.
 
     The pivot is the text with the least private weight. A large bucket is cut into slices. A
-    member's ``turn``, between 0 and the size of the bucket, says in which wave it is compared.
+    member's ``turn``, between 0 and the size of the bucket, says from which wave it takes part.
     """
     rows = signed.select("node", "total", "private", "n_keys", F.explode("buckets").alias("bucket"))
     buckets = (
@@ -221,9 +221,12 @@ def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
     )
 
 
-def _outsider_tiles(unsettled: DataFrame, done: int, reach: int, tile_shingles: int) -> DataFrame:
-    """Tiles in which the outsiders whose turn has come meet each slice of their bucket."""
-    due = unsettled.where(F.col("is_outsider") & F.col("turn").between(done, reach - 1))
+def _outsider_tiles(unsettled: DataFrame, reach: int, tile_shingles: int) -> DataFrame:
+    """Tiles in which the outsiders whose turn has come meet each slice of their bucket.
+
+    Earlier turns are included, since a text may have sat out its own while its class was largest.
+    """
+    due = unsettled.where(F.col("is_outsider") & (F.col("turn") < reach))
     waves = due.groupBy("bucket").agg(F.ceil(F.sum("n_keys") / tile_shingles).alias("parts"))
 
     def every(count: str) -> Column:
