@@ -2,7 +2,7 @@
 
 Judging a model's reply takes distinctions that no single Spark parser keeps. ``from_json`` reads
 ``"7.5"`` and ``7.5`` alike and ignores text after the first value; ``parse_json`` rejects repeated
-keys and reorders the others. So every string is tagged with a leading quote before ``from_json``
+keys and reorders the others. So every string is tagged with an apostrophe before ``from_json``
 reads the object as a map, and members come back as *tokens*:
 
 =====================  =============================================
@@ -10,7 +10,7 @@ member                 token
 =====================  =============================================
 missing                SQL null
 ``null``               ``null``
-a string               a double quote, then the unescaped text
+a string               an apostrophe, then the unescaped text
 anything else          compact JSON, with the strings in it tagged
 =====================  =============================================
 """
@@ -20,14 +20,16 @@ from pyspark.sql import functions as F
 
 from slowspot.functions.columns import bind
 
-EMPTY_STRING = '"'
+EMPTY_STRING = "'"
 EMPTY_OBJECT = "{}"
 
-_TAG = '"'
+_TAG = "'"
 _NULL = "null"
 # What follows an opening quote. The closing quote is optional so that a cut-off string is
 # consumed once instead of being retried from every quote inside it.
 _STRING_REST = r'((?:[^"\\]+|\\.)*+"?)'
+# The parser writes a number beyond the range of a double as an untagged string.
+_TAGGED_OR_INFINITE = f'(?s)("){_TAG}{_STRING_REST}|"(-?Infinity)"'
 _OBJECTS = "array<map<string,string>>"
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -44,7 +46,7 @@ def object_span(text: Column) -> Column:
 
 def parse_object(span: Column) -> Column:
     """The members of ``span``, or null unless it is exactly one strict JSON object."""
-    tagged = F.regexp_replace(span, f'(?s)"{_STRING_REST}', r'"\\"$1')
+    tagged = F.regexp_replace(span, f'(?s)"{_STRING_REST}', f'"{_TAG}$1')
     # The parser reaches the end marker as second element only if nothing follows the object. Its
     # key is untagged, so the span cannot forge it.
     parsed = F.from_json(F.concat(F.lit("["), tagged, F.lit(',{"end":1}]')), _OBJECTS, _STRICT)
@@ -89,5 +91,5 @@ def as_text(token: Column, if_missing: str | None) -> Column:
         token,
         lambda value: F.when(value.isNull(), F.lit(if_missing))
         .when(value.startswith(_TAG), F.substr(value, F.lit(2)))
-        .when(value != _NULL, F.regexp_replace(value, rf'(?s)"\\"{_STRING_REST}', '"$1')),
+        .when(value != _NULL, F.regexp_replace(value, _TAGGED_OR_INFINITE, "$1$2$3")),
     )

@@ -6,6 +6,7 @@ import pytest
 
 from slowspot import schemas
 from slowspot.operators import replies
+from slowspot.plans.aggregate import default_guidance
 from slowspot.vocabulary import CATEGORIES
 from tests import awkward, brute_force
 from tests.brute_force import FAILED
@@ -82,6 +83,13 @@ def test_huge_replies_are_read_whole(spark):
     assert verdicts_of(spark, texts) == [(0, "medium", [], "", code), FAILED, FAILED]
 
 
+def test_numbers_beyond_a_double_are_not_taken_for_strings(spark):
+    values = ["1e400", '[-1e400,"Infinity"]', r'"Infinity\""']
+    verdicts = replies.with_verdicts(calls_of(spark, [f'{{"reasoning": {v}}}' for v in values]))
+    reasons = {reasoning for (reasoning,) in rows_of(verdicts, "reasoning")}
+    assert reasons == {"Infinity", '[-Infinity,"Infinity"]', 'Infinity"'}
+
+
 def test_only_strict_json_is_extracted(spark):
     extracted = replies.extract_json(calls_of(spark, REPLIES))
     for reply, status, payload in rows_of(extracted, "reply", "status", "payload"):
@@ -92,7 +100,7 @@ def test_only_strict_json_is_extracted(spark):
 
 
 def test_violations_match_brute_force(spark):
-    checked = replies.with_violations(calls_of(spark, REPLIES), list(CATEGORIES))
+    checked = replies.with_violations(calls_of(spark, REPLIES), default_guidance(spark))
     for reply, violations in rows_of(checked, "reply", "violations"):
         found = {entry["violation"]: entry["occurrences"] for entry in violations}
         assert found == brute_force.violations(reply, list(CATEGORIES)), reply
