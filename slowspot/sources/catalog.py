@@ -181,7 +181,7 @@ class AuditTables:
         try:
             yield version
         finally:
-            is_published = version.name in self._versions(name)
+            is_published = version.is_marked(_PUBLISHED_MARKER)
             for obsolete in earlier[:-1] if is_published else [version.name]:
                 hadoop_fs.remove_if_own(obsolete)
 

@@ -34,6 +34,10 @@ class OwnFolder:
         """Put an empty file into the folder."""
         self._file_system.create(_locate(self._spark, f"{self.uri}/{marker}")[1]).close()
 
+    def is_marked(self, marker: str) -> bool:
+        """Whether :meth:`mark` has put that file there."""
+        return self._file_system.exists(_locate(self._spark, f"{self.uri}/{marker}")[1])
+
 
 def remove_if_own(name: str) -> None:
     """Remove the folder of that name if this application has made it. Any other is left alone."""

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 import slowspot.queries
-from slowspot.sources.datasets import SCHEMAS
 
 
 def stated_queries() -> dict[str, tuple[Callable, str]]:
@@ -33,10 +32,9 @@ def stated_queries() -> dict[str, tuple[Callable, str]]:
 def run_sql(folder: Path, sql: str) -> pa.Table:
     """Run SQL in an in-process DuckDB that sees the folder's tables as views."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            table = folder / f"{name}.parquet"
+        for table in folder.glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
-            connection.read_parquet(str(files)).create_view(name)
+            connection.read_parquet(str(files)).create_view(table.stem)
         return pa.table(connection.sql(sql).arrow())
 
 

@@ -80,12 +80,13 @@ def test_a_search_doubles_its_stride_and_writes_each_pair_once(spark, chain, wri
     assert len(passes) == 10 and sum(passes) == 1000
 
 
-@pytest.mark.parametrize(("two_way", "most_passes"), [(False, 13), (True, 30)])
+@pytest.mark.parametrize(("two_way", "most_passes"), [(False, 12), (True, 28)])
 def test_passes_grow_with_the_logarithm_of_a_chain(spark, chain, written, two_way, most_passes):
     edges = chain.union(chain.select("target", "source")) if two_way else chain
     labels = spark.range(1001).selectExpr("id AS node", "id % 1000 - id div 1000 AS label")
     assert graph.least_reachable(edges, labels).where("label = -1").count() == 1001
-    assert len(written) <= most_passes
+    prepared_tables = 2
+    assert len(written) - prepared_tables <= most_passes
 
 
 def test_components_match_brute_force(spark):

@@ -1,6 +1,7 @@
 """What the batch jobs do to stored tables."""
 
 from datetime import UTC, datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -141,6 +142,30 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
         spark.read.parquet(*files)
 
 
+def test_a_step_keeps_only_its_result_until_that_is_released(spark):
+    files = []
+
+    def step():
+        on_the_way = scratch.materialize(spark.range(3), "test")
+        files.extend(on_the_way.inputFiles())
+        return on_the_way
+
+    table = scratch.materialize_step("test", step)
+    assert table.count() == 3
+    files += table.inputFiles()
+    scratch.release(table)
+    assert files and not any(Path.from_uri(file).exists() for file in files)
+
+
+def test_a_callers_session_splits_hot_keys_unless_it_has_chosen_not_to():
+    class Settings(dict):
+        set = dict.__setitem__
+
+    name = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    for chosen, used in (({}, "true"), ({name: "false"}, "false")):
+        assert Datasets(SimpleNamespace(conf=Settings(chosen)), "/").spark.conf[name] == used
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -5,14 +5,15 @@ import re
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from slowspot import schemas
-from slowspot.functions.code_checks import lcs_length
+from slowspot.functions.code_checks import is_python, lcs_length
 from slowspot.operators import rewrites
 from slowspot.queries.rewrites import compare_code, rewrite_line_diff
 from slowspot.vocabulary import NO_REWRITE
 from tests import brute_force
-from tests.builders import frame, notebook, result, rows_of
+from tests.builders import evaluate, frame, notebook, result, rows_of
 
 LINES = st.lists(st.sampled_from("abcd"), max_size=40)
 
@@ -37,6 +38,11 @@ def test_line_diff_matches_brute_force(spark, data_root, awkward_folder, inputs)
     assert expected and rows_of(rewrite_line_diff(spark, folder)) == sorted(expected, key=repr)
 
 
+def test_a_very_long_expression_is_valid_python(spark):
+    long_sum = "x = " + " + ".join(["1"] * 12_000)
+    assert evaluate(spark, is_python(F.col("text")), [long_sum, f"{long_sum} +"]) == [True, False]
+
+
 def test_rewrites_are_parsed_and_never_run(spark, tmp_path):
     # The broken texts are made up for the test.
     verdicts = {
