@@ -29,8 +29,9 @@ _MOST_BLOCKS = 2**22
 # low 48 bits are confused with another's about once in a hundred million keys.
 _KEY_BYTES = 6
 
-# Totals are exact up to 16 million, and good to seven digits beyond.
-_COUNT = np.float32
+# Most counts travel as one byte. This value says that the count is in a list of large ones.
+_LARGE = 255
+_COUNTS = "small_counts binary, large_counts binary"
 
 Tally = Callable[..., tuple[np.ndarray, np.ndarray]]
 
@@ -59,10 +60,10 @@ class Blocks:
         def ask(block: pa.Table, *known: np.ndarray) -> pa.Table:
             return _questions(block["block"][0], ranges, *tally(block, *known))
 
-        questions = self.map(ask, "range int, block int, keys binary, counts binary", *earlier)
+        questions = self.map(ask, f"range int, block int, keys binary, {_COUNTS}", *earlier)
         return questions.groupBy("range").applyInArrow(
             lambda asked: _answers(asked, at_least),
-            "range int, block int, totals binary, keys_in_range long",
+            f"range int, block int, keys_in_range long, {_COUNTS}",
         )
 
     def map(self, function: Callable[..., pa.Table], schema: str, *totals: DataFrame) -> DataFrame:
@@ -75,7 +76,7 @@ class Blocks:
             return blocks.applyInArrow(lambda block: function(block), schema)
         tallies = range(len(totals))
         numbered = (
-            answers.select("block", "range", "totals", F.lit(number).alias("tally"))
+            answers.drop("keys_in_range").withColumn("tally", F.lit(number))
             for number, answers in enumerate(totals)
         )
 
@@ -107,7 +108,7 @@ def _questions(block: pa.Scalar, ranges: int, keys: np.ndarray, counts: np.ndarr
             "range": owner[bounds[:-1]],
             "block": pa.repeat(block, len(bounds) - 1),
             "keys": to_binary(low_bytes, bounds),
-            "counts": to_binary(counts.astype(_COUNT), bounds),
+            **_packed(counts, bounds),
         }
     )
 
@@ -115,20 +116,35 @@ def _questions(block: pa.Scalar, ranges: int, keys: np.ndarray, counts: np.ndarr
 def _answers(asked: pa.Table, at_least: int) -> pa.Table:
     low_bytes, byte_bounds = from_binary(asked["keys"])
     keys = np.pad(low_bytes.reshape(-1, _KEY_BYTES), [(0, 0), (0, 8 - _KEY_BYTES)]).view("<u8")
-    counts = from_binary(asked["counts"])[0].view(_COUNT).reshape(len(keys), -1)
+    counts = _unpacked(asked).reshape(len(keys), -1)
     _, place = np.unique(keys.ravel(), return_inverse=True)
-    totals = np.stack([np.bincount(place, column) for column in counts.T], axis=1).astype(_COUNT)
+    totals = np.stack([np.bincount(place, column) for column in counts.T], axis=1).astype(np.int64)
     totals[totals < at_least] = 0
     return pa.table(
         {
             "range": asked["range"],
             "block": asked["block"],
-            "totals": to_binary(totals.take(place, axis=0), byte_bounds // _KEY_BYTES),
             "keys_in_range": np.full(len(asked), totals.any(axis=1).sum()),
+            **_packed(totals.take(place, axis=0), byte_bounds // _KEY_BYTES),
         }
     )
 
 
 def _share(answers: pa.Table, tally: int) -> np.ndarray:
     own = answers.filter(answers["tally"].to_numpy() == tally).sort_by("range")
-    return from_binary(own["totals"])[0].view(_COUNT) if len(own) else np.zeros(0, _COUNT)
+    return _unpacked(own) if len(own) else np.zeros(0, np.int64)
+
+
+def _packed(counts: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:
+    flat, flat_bounds = counts.ravel(), bounds * math.prod(counts.shape[1:])
+    large = np.flatnonzero(flat >= _LARGE)
+    return {
+        "small_counts": to_binary(np.minimum(flat, _LARGE).astype(np.uint8), flat_bounds),
+        "large_counts": to_binary(flat[large].astype("<i8"), np.searchsorted(large, flat_bounds)),
+    }
+
+
+def _unpacked(rows: pa.Table) -> np.ndarray:
+    counts = from_binary(rows["small_counts"])[0].astype(np.int64)
+    counts[counts == _LARGE] = from_binary(rows["large_counts"])[0].view("<i8")
+    return counts

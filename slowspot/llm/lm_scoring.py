@@ -137,7 +137,7 @@ def _losses(
             history_seen = np.roll(shorter, 1)
             # As many texts have begun as have ended.
             history_seen[firsts] = seen[0][lasts]
-            chance = (longer + prior_tokens * chance) / (history_seen + np.float64(prior_tokens))
+            chance = (longer + prior_tokens * chance) / (history_seen + prior_tokens)
         return np.bincount(rows, -np.log2(chance), len(ids)) / lengths
 
     target, background = totals.reshape(-1, 2).T
@@ -155,4 +155,4 @@ def _losses(
 def _repeats(values: np.ndarray) -> np.ndarray:
     """For each value, how often it occurs."""
     _, places, counts = np.unique(values, return_inverse=True, return_counts=True)
-    return counts.astype(np.float32)[places]
+    return counts.astype(np.int32)[places]

@@ -34,7 +34,7 @@ from slowspot.scratch import materialize, materialize_measured, release
 
 _VECTORS = (
     "doc_id long, digest binary, unique_count double, keys array<long>, counts array<int>,"
-    " frequencies array<float>"
+    " frequencies array<long>"
 )
 _SIGNED = (
     "node long, total double, private double, keys array<long>, weights array<double>,"
@@ -68,7 +68,7 @@ class Similarity:
 
     def idf(self, frequencies: np.ndarray, documents: int) -> np.ndarray:
         """The weight of one occurrence of shingles that are in so many of the documents."""
-        return np.log1p(1 / (frequencies.astype(np.float64) / documents + self.idf_smoothing))
+        return np.log1p(1 / (frequencies / documents + self.idf_smoothing))
 
 
 @dataclass(frozen=True)
@@ -305,7 +305,7 @@ def _sign(
         counts, frequencies = from_lists(batch["counts"])[0], from_lists(batch["frequencies"])[0]
         rows, copies = rows_of(bounds), batch["copies"].to_numpy()
         weights = counts * similarity.idf(frequencies, documents)
-        is_shared = frequencies > copies.astype(np.float32)[rows]
+        is_shared = frequencies > copies[rows]
         unique = batch["unique_count"].to_numpy() * similarity.idf(np.ones(1), documents)
         total = unique + np.bincount(rows, weights, len(batch))
         private = unique + np.bincount(rows, weights * ~is_shared, len(batch))
