@@ -5,6 +5,9 @@ n-gram would shuffle many times the text. Instead, documents are dealt into bloc
 megabytes. A block counts its own n-grams and sends them, packed, to the owners of their key
 ranges. An owner adds them up and answers each block with the totals alone, in the order asked.
 However frequent an n-gram is, it travels once per block.
+
+In a corpus of very many blocks, a block would have next to nothing to send to each owner. Its
+questions then go through relays, which merge those of many blocks for one wide range of keys.
 """
 
 import math
@@ -13,25 +16,28 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slowspot.llm.arrays import from_binary, to_binary
+from slowspot.llm.arrays import bounds_of, from_binary, to_binary
 
 BLOCK_BYTES = 6 * 2**20
 _SMALLEST_BLOCK_BYTES = 2**18
 _BYTES_PER_ROW = 64
 
-# Beyond this many, blocks grow instead, since an owner may hear from every one of them.
-_MOST_BLOCKS = 2**22
+# Up to this many blocks ask the owners directly, with some fifty keys or more in each row.
+MOST_DIRECT_BLOCKS = 2**14
 
-# A range holds about as many keys as a block, whatever the size of the corpus, so that a key's
-# low 48 bits are confused with another's about once in a hundred million keys.
+# The range stands for a key's high bits, so only the low 48 travel. In a corpus of ten trillion
+# distinct n-grams, about one in a hundred thousand is then confused with another.
 _KEY_BYTES = 6
 
 # Most counts travel as one byte. This value says that the count is in a list of large ones.
 _LARGE = 255
 _COUNTS = "small_counts binary, large_counts binary"
+_QUESTIONS = f"range long, block long, keys binary, {_COUNTS}"
+_ANSWERS = f"range long, block long, counted_keys long, {_COUNTS}"
 
 Tally = Callable[..., tuple[np.ndarray, np.ndarray]]
 
@@ -45,9 +51,8 @@ class Blocks:
         size = size or 1
         cores = docs.sparkSession.sparkContext.defaultParallelism
         wanted = max(size / block_bytes, min(cores, size / _SMALLEST_BLOCK_BYTES))
-        self._count = min(math.ceil(wanted), _MOST_BLOCKS)
-        block = F.pmod(F.xxhash64("doc_id"), F.lit(self._count)).cast("int")
-        self._docs = docs.withColumn("block", block)
+        self._count = math.ceil(wanted)
+        self._docs = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(self._count)))
 
     def totals(self, tally: Tally, *earlier: DataFrame, at_least: int = 0) -> DataFrame:
         """Add up what ``tally`` counts in each block, for use in :meth:`map` or in a later tally.
@@ -55,16 +60,24 @@ class Blocks:
         ``tally`` is called like the function of :meth:`map`. It returns ascending, well-mixed
         64-bit keys and a row of counts for each. Totals below ``at_least`` are reported as 0.
         """
-        ranges = self._count
+        is_direct = self._count <= MOST_DIRECT_BLOCKS
+        ranges = self._count if is_direct else math.ceil(math.sqrt(self._count))
 
         def ask(block: pa.Table, *known: np.ndarray) -> pa.Table:
-            return _questions(block["block"][0], ranges, *tally(block, *known))
+            keys, counts = tally(block, *known)
+            return _questions(block["block"][0], _range_of(keys, ranges), keys, counts)
 
-        questions = self.map(ask, f"range int, block int, keys binary, {_COUNTS}", *earlier)
-        return questions.groupBy("range").applyInArrow(
-            lambda asked: _answers(asked, at_least),
-            f"range int, block int, keys_in_range long, {_COUNTS}",
-        )
+        def answered(questions: DataFrame) -> DataFrame:
+            owners = questions.groupBy("range")
+            return owners.applyInArrow(lambda asked: _add_up(asked, at_least), _ANSWERS)
+
+        questions = self.map(ask, _QUESTIONS, *earlier)
+        if is_direct:
+            return answered(questions)
+        relay = F.col("block") - F.col("block") % ranges + F.col("range")
+        relays = questions.withColumn("relay", relay).groupBy("relay")
+        merged = relays.applyInArrow(lambda asked: _pass_on(asked, ranges), _QUESTIONS)
+        return relays.cogroup(answered(merged).groupBy("block")).applyInArrow(_pass_back, _ANSWERS)
 
     def map(self, function: Callable[..., pa.Table], schema: str, *totals: DataFrame) -> DataFrame:
         """Call ``function`` with each block and, for each of ``totals``, the block's share of it.
@@ -76,12 +89,13 @@ class Blocks:
             return blocks.applyInArrow(lambda block: function(block), schema)
         tallies = range(len(totals))
         numbered = (
-            answers.drop("keys_in_range").withColumn("tally", F.lit(number))
+            answers.drop("counted_keys").withColumn("tally", F.lit(number))
             for number, answers in enumerate(totals)
         )
 
         def with_shares(block: pa.Table, answers: pa.Table) -> pa.Table:
-            return function(block, *(_share(answers, number) for number in tallies))
+            own = (answers.filter(answers["tally"].to_numpy() == number) for number in tallies)
+            return function(block, *map(_in_order_asked, own))
 
         answered = reduce(DataFrame.unionByName, numbered).groupBy("block")
         return blocks.cogroup(answered).applyInArrow(with_shares, schema)
@@ -89,8 +103,7 @@ class Blocks:
 
 def count_keys(totals: DataFrame) -> int:
     """How many distinct keys have a total above 0."""
-    per_range = totals.select("range", "keys_in_range").distinct()
-    return per_range.agg(F.sum("keys_in_range")).first()[0] or 0
+    return totals.agg(F.sum("counted_keys")).first()[0] or 0
 
 
 def one_text_per_id(block: pa.Table) -> pa.Table:
@@ -99,40 +112,67 @@ def one_text_per_id(block: pa.Table) -> pa.Table:
     return ordered.take(np.unique(ordered["doc_id"].to_numpy(), return_index=True)[1])
 
 
-def _questions(block: pa.Scalar, ranges: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
-    owner = ((keys >> 32) * np.uint64(ranges) >> 32).astype(np.int32)
-    bounds = np.append(np.flatnonzero(np.diff(owner, prepend=-1)), len(keys))
+def _range_of(keys: np.ndarray, ranges: int) -> np.ndarray:
+    return ((keys >> 32) * np.uint64(ranges) >> 32).astype(np.int64)
+
+
+def _questions(
+    sender: pa.Scalar, owners: np.ndarray, keys: np.ndarray, counts: np.ndarray
+) -> pa.Table:
+    bounds = np.append(np.flatnonzero(np.diff(owners, prepend=-1)), len(keys))
     low_bytes = keys.astype("<u8", copy=False).view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES]
     return pa.table(
         {
-            "range": owner[bounds[:-1]],
-            "block": pa.repeat(block, len(bounds) - 1),
+            "range": owners[bounds[:-1]],
+            "block": pa.repeat(sender, len(bounds) - 1),
             "keys": to_binary(low_bytes, bounds),
             **_packed(counts, bounds),
         }
     )
 
 
-def _answers(asked: pa.Table, at_least: int) -> pa.Table:
-    low_bytes, byte_bounds = from_binary(asked["keys"])
-    keys = np.pad(low_bytes.reshape(-1, _KEY_BYTES), [(0, 0), (0, 8 - _KEY_BYTES)]).view("<u8")
-    counts = _unpacked(asked).reshape(len(keys), -1)
-    _, place = np.unique(keys.ravel(), return_inverse=True)
-    totals = np.stack([np.bincount(place, column) for column in counts.T], axis=1).astype(np.int64)
-    totals[totals < at_least] = 0
+def _merged(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys of some questions, their summed counts, and which of them each key is."""
+    low_bytes = from_binary(asked["keys"])[0].reshape(-1, _KEY_BYTES)
+    keys = np.pad(low_bytes, [(0, 0), (0, 8 - _KEY_BYTES)]).view("<u8").ravel()
+    distinct, places = np.unique(keys, return_inverse=True)
+    sums = [np.bincount(places, counts) for counts in _unpacked(asked).reshape(len(keys), -1).T]
+    return distinct, np.stack(sums, axis=1).astype(np.int64), places
+
+
+def _answers(asked: pa.Table, totals: np.ndarray, counted_keys: int) -> pa.Table:
+    """A row for each question. The first one also carries ``counted_keys``, to be summed."""
+    bounds = bounds_of(pc.binary_length(asked["keys"]).to_numpy() // _KEY_BYTES)
     return pa.table(
         {
             "range": asked["range"],
             "block": asked["block"],
-            "keys_in_range": np.full(len(asked), totals.any(axis=1).sum()),
-            **_packed(totals.take(place, axis=0), byte_bounds // _KEY_BYTES),
+            "counted_keys": np.pad([counted_keys], (0, len(asked) - 1)),
+            **_packed(totals, bounds),
         }
     )
 
 
-def _share(answers: pa.Table, tally: int) -> np.ndarray:
-    own = answers.filter(answers["tally"].to_numpy() == tally).sort_by("range")
-    return _unpacked(own) if len(own) else np.zeros(0, np.int64)
+def _add_up(asked: pa.Table, at_least: int) -> pa.Table:
+    _, totals, places = _merged(asked)
+    totals[totals < at_least] = 0
+    return _answers(asked, totals.take(places, axis=0), totals.any(axis=1).sum())
+
+
+def _pass_on(asked: pa.Table, ranges: int) -> pa.Table:
+    keys, sums, _ = _merged(asked)
+    owners = asked["range"][0].as_py() * ranges + _range_of(keys << 64 - 8 * _KEY_BYTES, ranges)
+    return _questions(asked["relay"][0], owners, keys, sums)
+
+
+def _pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+    _, sums, places = _merged(asked)
+    totals = _in_order_asked(answers).reshape(sums.shape)
+    return _answers(asked, totals.take(places, axis=0), answers["counted_keys"].to_numpy().sum())
+
+
+def _in_order_asked(answers: pa.Table) -> np.ndarray:
+    return _unpacked(answers.sort_by("range")) if len(answers) else np.zeros(0, np.int64)
 
 
 def _packed(counts: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:

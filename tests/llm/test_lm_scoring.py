@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from slowspot.llm import counting
 from slowspot.llm.lm_scoring import cross_entropy_difference
 from tests.llm import support
 from tests.llm.support import documents, prose, words_of
@@ -47,8 +48,13 @@ def ids(spark, doc_ids):
     return documents(spark, ((doc_id, None) for doc_id in doc_ids))
 
 
-@pytest.mark.parametrize(("order", "targets"), [(1, [5, 6]), (2, []), (3, range(100, 120))])
-def test_losses_match_a_plain_version(spark, order, targets):
+@pytest.mark.parametrize(
+    ("order", "targets", "relayed"),
+    [(1, [5, 6], False), (2, [], False), (3, range(100, 120), False), (2, range(10, 120), True)],
+)
+def test_losses_match_a_plain_version(spark, monkeypatch, order, targets, relayed):
+    if relayed:
+        monkeypatch.setattr(counting, "MOST_DIRECT_BLOCKS", 1)
     rng = random.Random(order)
     rows = [(100 + n, " ".join(prose(rng, rng.randrange(60), "abc", 2))) for n in range(40)]
     docs = support.with_clashing_columns(documents(spark, support.ODD_ROWS + rows))
