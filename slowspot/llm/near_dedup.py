@@ -5,12 +5,7 @@
    into one private weight, which changes no similarity. A text whose private weight alone keeps it
    below the threshold is finished.
 3. The others are sampled, and texts that agree in a band of samples share a bucket.
-4. Each text of a bucket is compared with the bucket's most central text. That settles a group of
-   near copies, however large, with one comparison per member.
-5. Texts that are still outside their bucket's largest class are compared with the rest of the
-   bucket, in growing waves, until none is left. So no link within a bucket is lost.
-
-Comparisons run in tiles of bounded size, which return links and never pairs of candidates.
+4. Buckets are verified and joined into classes by :mod:`slowspot.llm.bucket_links`.
 """
 
 from collections.abc import Iterator
@@ -20,17 +15,17 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slowspot.llm.arrays import bounds_of, distinct_per_row, from_lists, rows_of, spans, to_lists
+from slowspot.llm.bucket_links import link_buckets, with_class
 from slowspot.llm.corpus import identified, texts
 from slowspot.llm.counting import BLOCK_BYTES, Blocks, one_text_per_id
 from slowspot.llm.weighted_sampling import weighted_samples
 from slowspot.llm.words import hash_words, padded, run_keys
-from slowspot.operators.graph import connected_components
 from slowspot.operators.grouping import salted_lookup
-from slowspot.scratch import materialize, materialize_measured, release
+from slowspot.scratch import materialize, release
 
 _VECTORS = (
     "doc_id long, digest binary, unique_count double, keys array<long>, counts array<int>,"
@@ -73,7 +68,7 @@ class Similarity:
 
 @dataclass(frozen=True)
 class WorkSizes:
-    """How the work is cut up, which has no effect on the result."""
+    """How the work is cut up. No link within a bucket is lost, whatever the sizes."""
 
     block_bytes: int = BLOCK_BYTES
     tile_shingles: int = 250_000
@@ -105,12 +100,13 @@ def near_duplicate_classes(
     )
     sign = partial(_sign, similarity, blocks.documents)
     signed = materialize(distinct.mapInArrow(sign, _SIGNED), "signed")
-    classes = _link(signed, similarity.threshold, sizes)
+    threshold = similarity.threshold - _TOLERANCE
+    classes = link_buckets(signed, threshold, sizes.tile_shingles, sizes.first_wave)
     release(signed)
 
     digests = vectors.select("doc_id", "digest")
     nodes = salted_lookup(digests, digests.groupBy("digest").agg(node), "digest", "doc_id")
-    return _with_class(nodes, classes).select(
+    return with_class(nodes, classes).select(
         "doc_id", "class_id", (F.col("class_id") == F.col("doc_id")).alias("kept")
     )
 
@@ -125,137 +121,6 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return kept.where("place = 1").select("row.*")
 
 
-def _link(signed: DataFrame, threshold: float, sizes: WorkSizes) -> DataFrame:
-    """``(node, component)`` of the graph of all verified pairs that share a bucket."""
-    members = materialize(_bucket_members(signed, threshold, sizes.tile_shingles), "members")
-
-    def verified(tiles: DataFrame) -> DataFrame:
-        loaded = tiles.join(signed.select("node", "total", "keys", "weights"), "node")
-        return loaded.groupBy("group", "slice", "wave_part").applyInArrow(
-            lambda tile: _compare(threshold, tile), "source long, target long"
-        )
-
-    classes = connected_components(verified(_pivot_tiles(members)))
-    reach = sizes.first_wave
-    while True:
-        unsettled, found = materialize_measured(
-            _unsettled(members, classes), "unsettled", most=F.max("outsiders")
-        )
-        if found["most"]:
-            links = verified(_outsider_tiles(unsettled, reach, sizes.tile_shingles))
-            classes = connected_components(links.union(classes))
-        finished = unsettled.where(F.col("turn") >= reach).where("is_outsider").isEmpty()
-        release(unsettled)
-        if finished:
-            release(members)
-            return classes
-        reach *= 16
-
-
-def _bucket_members(signed: DataFrame, threshold: float, tile_shingles: int) -> DataFrame:
-    """The texts of each bucket, other than its pivot, that could be close to any text in it.
-
-    The pivot is the text with the least private weight. A large bucket is cut into slices. A
-    member's ``turn``, between 0 and the size of the bucket, says from which wave it takes part.
-    """
-    rows = signed.select("node", "total", "private", "n_keys", F.explode("buckets").alias("bucket"))
-    buckets = (
-        rows.groupBy("bucket")
-        .agg(
-            F.count("*").alias("size"),
-            F.min_by("node", F.struct(F.col("private") / F.col("total"), "node")).alias("pivot"),
-            F.min("total").alias("least_total"),
-            F.min("private").alias("least_private"),
-            F.sum("n_keys").alias("all_keys"),
-        )
-        .where("size > 1")
-    )
-    shared = F.col("total") - F.col("private")
-    least_union = F.col("total") + F.greatest("least_private", F.col("least_total") - shared)
-    # With powers of two, a text falls into the same slice in most bands and is compared only once.
-    slices = F.pow(2, F.ceil(F.log2(F.ceil(F.col("all_keys") / tile_shingles)))).cast("long")
-    return (
-        salted_lookup(rows, buckets, "bucket", "node", "inner")
-        .where((F.col("node") != F.col("pivot")) & (shared / least_union >= threshold - _TOLERANCE))
-        .select(
-            "bucket",
-            "node",
-            "pivot",
-            "n_keys",
-            slices.alias("slices"),
-            _dealt("slice", slices),
-            _dealt("turn", F.col("size")),
-        )
-    )
-
-
-def _pivot_tiles(members: DataFrame) -> DataFrame:
-    """Tiles in which a pivot meets a slice of the members of all its buckets."""
-    ends = F.posexplode(F.array("node", "pivot")).alias("is_probe", "node")
-    return (
-        members.select(F.col("pivot").alias("group"), "slice", ends)
-        .distinct()
-        .withColumns(
-            {"wave_part": F.lit(0), "class_id": F.col("node"), "is_probe": F.col("is_probe") == 1}
-        )
-    )
-
-
-def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """The members of the buckets that still hold more than one class."""
-    labelled = _with_class(members, classes)
-    by_size = F.struct("texts", "class_id")
-    buckets = (
-        labelled.groupBy("bucket", "class_id")
-        .agg(F.count("*").alias("texts"), F.sum("n_keys").alias("keys"))
-        .groupBy("bucket")
-        .agg(
-            F.max_by("class_id", by_size).alias("largest"),
-            (F.sum("texts") - F.max("texts")).alias("outsiders"),
-            (F.sum("keys") - F.max_by("keys", by_size)).alias("outsider_keys"),
-        )
-        .where("outsiders > 0")
-    )
-    return salted_lookup(labelled, buckets, "bucket", "node", "inner").withColumn(
-        "is_outsider", F.col("class_id") != F.col("largest")
-    )
-
-
-def _outsider_tiles(unsettled: DataFrame, reach: int, tile_shingles: int) -> DataFrame:
-    """Tiles in which the outsiders whose turn has come meet each slice of their bucket.
-
-    Earlier turns are included, since a text may have sat out its own while its class was largest.
-    """
-    due = unsettled.where(F.col("is_outsider") & (F.col("turn") < reach))
-    waves = due.groupBy("bucket").agg(F.ceil(F.sum("n_keys") / tile_shingles).alias("parts"))
-
-    def every(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-
-    def side(rows: DataFrame, is_probe: bool, *tile: Column) -> DataFrame:
-        return salted_lookup(rows, waves, "bucket", "node", "inner").select(
-            F.col("bucket").alias("group"),
-            "node",
-            "class_id",
-            F.lit(is_probe).alias("is_probe"),
-            *tile,
-        )
-
-    probes = side(due, True, every("slices").alias("slice"), _dealt("wave_part", F.col("parts")))
-    others = side(unsettled, False, F.col("slice"), every("parts").alias("wave_part"))
-    return probes.unionByName(others)
-
-
-def _dealt(name: str, count: Column) -> Column:
-    """A column that deals the nodes evenly to the numbers below ``count``."""
-    return F.pmod(F.xxhash64("node", F.lit(name)), count).alias(name)
-
-
-def _with_class(nodes: DataFrame, classes: DataFrame) -> DataFrame:
-    joined = nodes.join(classes, "node", "left")
-    return joined.withColumn("class_id", F.coalesce("component", "node")).drop("component")
-
-
 def _shingles(width: int, column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each text's distinct shingles, how often it has each, and their bounds."""
     words = hash_words(column)
@@ -340,25 +205,3 @@ def _buckets(similarity: Similarity, keys: np.ndarray, weights: np.ndarray) -> n
     samples = weighted_samples(keys[weights > 0], weights[weights > 0], count)
     numbered = samples + np.arange(count, dtype=np.uint64)
     return run_keys(numbered, similarity.rows)[:: similarity.rows]
-
-
-def _compare(threshold: float, tile: pa.Table) -> pa.Table:
-    """Link the classes of a tile wherever a probe is close enough to one of the other texts."""
-    keys, bounds = from_lists(tile["keys"])
-    weights, totals = from_lists(tile["weights"])[0], tile["total"].to_numpy()
-    _, places = np.unique(keys, return_inverse=True)
-    is_probe, classes = tile["is_probe"].to_numpy(), tile["class_id"].to_numpy()
-    merged, probe_weights = classes.copy(), np.zeros(len(keys))
-    for probe in np.flatnonzero(is_probe):
-        apart = ~is_probe & (merged != merged[probe])
-        if not apart.any():
-            continue
-        own = slice(bounds[probe], bounds[probe + 1])
-        probe_weights[places[own]] = weights[own]
-        overlap = np.add.reduceat(np.minimum(probe_weights[places], weights), bounds[:-1])
-        probe_weights[places[own]] = 0
-        close = overlap / (totals + totals[probe] - overlap) >= threshold - _TOLERANCE
-        joined = np.append(merged[apart & close], merged[probe])
-        merged[np.isin(merged, joined)] = joined.min()
-    moved = merged != classes
-    return pa.table({"source": classes[moved], "target": merged[moved]})

@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from slowspot.llm import near_dedup
+from slowspot.llm import bucket_links
 from slowspot.llm.arrays import mix
 from slowspot.llm.near_dedup import WorkSizes, drop_near_duplicates, near_duplicate_classes
 from slowspot.llm.weighted_sampling import weighted_samples
@@ -49,7 +49,7 @@ def mixed_corpus():
 
 @pytest.mark.parametrize(
     "sizes",
-    [WorkSizes(), WorkSizes(block_bytes=20_000, tile_shingles=700, first_wave=8)],
+    [WorkSizes(), WorkSizes(block_bytes=20_000, tile_shingles=700, first_wave=2)],
     ids=["whole", "in small parts"],
 )
 def test_classes_match_a_comparison_of_all_pairs(spark, sizes):
@@ -61,18 +61,36 @@ def test_classes_match_a_comparison_of_all_pairs(spark, sizes):
 
 
 def test_a_large_group_takes_work_in_proportion_to_its_size(spark, monkeypatch):
-    rng, tiles, build = random.Random(1), [], near_dedup._pivot_tiles
+    rng, tiles, build = random.Random(1), [], bucket_links._pivot_tiles
     centre = prose(rng, 400)
     texts = [centre] * 300 + [centre + prose(rng, 1, size=9) for _ in range(600)]
     monkeypatch.setattr(
-        near_dedup, "_pivot_tiles", lambda rows: tiles.append(build(rows).count()) or build(rows)
+        bucket_links, "_pivot_tiles", lambda rows: tiles.append(build(rows).count()) or build(rows)
     )
-    monkeypatch.delattr(near_dedup, "_outsider_tiles")
+    monkeypatch.delattr(bucket_links, "_outsider_tiles")
     found = near_duplicate_classes(documents(spark, enumerate(map(" ".join, texts))))
     assert Counter(rows_of(found, "class_id")) == {(0,): 900}
     assert sum(tiles) <= 2 * 600
 
 
+def test_a_crowd_of_similar_but_distant_texts_is_not_compared_pairwise(spark, monkeypatch):
+    rng = random.Random(2)
+    frame, pages = prose(rng, 400), [prose(rng, 25) for _ in range(150)]
+    twins = [frame + page + prose(rng, 1) for page in pages for _ in range(2)]
+    unrelated = [prose(rng, 5) for _ in range(300)]
+    probes, build = [], bucket_links._outsider_tiles
+
+    def counted(unsettled, *sizes):
+        probes.append(unsettled.agg({"outsiders": "max"}).first()[0])
+        return build(unsettled, *sizes)
+
+    monkeypatch.setattr(bucket_links, "_outsider_tiles", counted)
+    docs = documents(spark, enumerate(map(" ".join, twins + unrelated)))
+    found = near_duplicate_classes(docs, sizes=WorkSizes(first_wave=4)).where("NOT kept")
+    assert rows_of(found, "doc_id", "class_id") == ordered((n, n - 1) for n in range(1, 300, 2))
+    assert max(probes, default=0) <= 4
+
+
 def test_one_row_of_each_class_stays(spark):
     rows = [(100, "ONE, two; three four five!"), (101, "?  !"), (102, "!?"), (102, "a second text")]
     docs = support.with_clashing_columns(documents(spark, support.ODD_ROWS + rows))
