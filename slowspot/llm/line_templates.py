@@ -48,14 +48,17 @@ class TemplateTree:
             raise ValueError(f"Out of range: {self}")
 
 
-def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
+def recurring_lines(
+    docs: DataFrame, tree: TemplateTree = TemplateTree(), protected: DataFrame | None = None
+) -> DataFrame:
     """``(doc_id, text_key, line_no, template, documents, is_first)`` of each boilerplate line.
 
     Lines end at line feeds and are numbered from 0. ``is_first`` marks a template's earliest line
     in the document with the least id. A line without a letter outside its variable fields, such
-    as a blank one or a row of numbers, is never boilerplate. Repeated rows are listed once.
+    as a blank one or a row of numbers, is never boilerplate. Nor is one that shares its leaf with
+    a line of a ``text`` in ``protected``. Repeated rows are listed once.
     """
-    lines = _lines_in_busy_leaves(docs, tree)
+    lines = _lines_in_busy_leaves(docs, tree, protected)
     shapes = materialize(
         lines.groupBy("leaf", "shape").agg(F.count_distinct("text_key").alias("texts")), "shapes"
     )
@@ -85,6 +88,7 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Dat
 def strip_recurring_lines(
     docs: DataFrame,
     tree: TemplateTree = TemplateTree(),
+    protected: DataFrame | None = None,
     keep_first: bool = False,
     count_as: str | None = None,
 ) -> DataFrame:
@@ -93,7 +97,7 @@ def strip_recurring_lines(
     With ``keep_first``, each template stays once in the corpus. A text that loses no line is
     unchanged, also if it is null, and one that loses all its lines is empty.
     """
-    found = recurring_lines(docs, tree)
+    found = recurring_lines(docs, tree, protected)
     dropped = (
         (found.where(~F.col("is_first")) if keep_first else found)
         .groupBy(*ROW_KEY)
@@ -114,7 +118,9 @@ def strip_recurring_lines(
     return rows.select(row.alias("row")).select("row.*")
 
 
-def _lines_in_busy_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
+def _lines_in_busy_leaves(
+    docs: DataFrame, tree: TemplateTree, protected: DataFrame | None
+) -> DataFrame:
     """``(doc_id, text_key, line_no, leaf, share, shape)`` where a template could recur.
 
     ``shape`` is the masked line, and ``share`` its part of the text. Most lines are alone in their
@@ -123,19 +129,23 @@ def _lines_in_busy_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     line = F.col("line")
     spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" ")))
     leaf = F.xxhash64(spaces, _masked(F.substring_index(line, " ", tree.depth)))
-    leaves = materialize(
-        texts(docs)
-        .select(*ROW_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where(line.rlike(r"\p{L}"))
-        .withColumn("line", _tidy(line))
-        .select(*ROW_KEY, "line_no", leaf.alias("leaf")),
-        "leaves",
-    )
+
+    def leaves_of(rows: DataFrame, *kept: str) -> DataFrame:
+        return (
+            rows.select(*kept, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+            .where(line.rlike(r"\p{L}"))
+            .withColumn("line", _tidy(line))
+            .select(*kept, "line_no", leaf.alias("leaf"))
+        )
+
+    leaves = materialize(leaves_of(texts(docs), *ROW_KEY), "leaves")
     busy = (
         leaves.groupBy("leaf")
         .agg(F.count_distinct("text_key").alias("texts"))
         .where(F.col("texts") >= tree.min_documents)
     )
+    if protected is not None:
+        busy = busy.join(leaves_of(protected), "leaf", "left_anti")
     wanted = materialize(
         salted_lookup(leaves, busy, "leaf", "doc_id", "inner")
         .groupBy(*ROW_KEY)
