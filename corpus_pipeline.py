@@ -23,11 +23,13 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def remove_template_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop recurring lines from every row, and count its ``n_chars`` again.
 
-    The bodies of near copies are spared. Cutting them here would leave fragments that the next
-    stage could no longer recognise as copies. Each template also stays once, so no content is lost.
+    The bodies of near copies and the lines of benchmark items are spared. Cutting them here would
+    leave fragments that the next two stages could no longer recognise. Each template also stays
+    once, so no content is lost.
     """
     tree = line_templates.TemplateTree(spare_copies=True)
-    stripped = line_templates.strip_recurring_lines(docs, tree, keep_first=True)
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    stripped = line_templates.strip_recurring_lines(docs, tree, benchmark, keep_first=True)
     return stripped.withColumn("n_chars", F.length("text").cast("long"))
 
 
