@@ -16,9 +16,10 @@ from tests.llm.support import edited, prose
 RNG = random.Random(0)
 CLEAN = {100 + n: " ".join(prose(RNG, 150)) for n in range(30)}
 TOXIC = {200 + n: " ".join(prose(RNG, 50) + ["smite", "wreck"]) for n in range(12)}
-ITEM = prose(RNG, 30)
+ITEM = "\n".join(" ".join(prose(RNG, 10)) for _ in range(3))
 COPIES = {300: CLEAN[100].upper(), 301: " ".join(edited(RNG, CLEAN[101].split(), 1))}
-LEAKS = {400: " ".join(prose(RNG, 50) + edited(RNG, ITEM, 1))}
+# The item leaks so often that its inner line recurs like boilerplate.
+LEAKS = {400 + n: " ".join([*prose(RNG, 50), ITEM + "s" * n]) for n in range(12)}
 FOOTED = {doc_id: f"{text}\nPage {doc_id} of the archive" for doc_id, text in CLEAN.items()}
 ROWS = [*support.ODD_ROWS, *(FOOTED | TOXIC | COPIES | LEAKS).items()]
 
@@ -34,9 +35,8 @@ def write_tables(spark, folder, **tables):
 def folder(spark, tmp_path):
     labels = [(n, None, 0) for n in CLEAN] + [(n, 1, 1) for n in list(TOXIC)[:10]] + [(5, 1, None)]
     documents = [(*row, None, None, None) for row in ROWS]
-    return write_tables(
-        spark, tmp_path, documents=documents, labels=labels, benchmark=[(1, " ".join(ITEM))]
-    )
+    benchmark = [(1, ITEM), (2, None)]
+    return write_tables(spark, tmp_path, documents=documents, labels=labels, benchmark=benchmark)
 
 
 def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, folder):
