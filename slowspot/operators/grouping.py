@@ -34,18 +34,18 @@ def join_in_place(rows: DataFrame, texts: DataFrame, key: str, how: str = "left"
     return rows.join(texts.hint("merge"), key, how)
 
 
-def probably_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def probably_among(rows: DataFrame, wanted: DataFrame, key: str | Column) -> DataFrame:
     """The rows whose ``key`` is in ``wanted``, and a few others, without a shuffle of ``rows``.
 
     The keys are hashed into a bitmap of fixed size, which is broadcast. The fuller it gets, the
     more other rows pass: about one in a hundred with a million keys.
     """
-    hashed = F.xxhash64(key)
-    word = F.pmod(F.shiftright(hashed, 6), F.lit(_BITMAP_WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, F.lit(64)).cast("int"))
-    bitmap = wanted.groupBy(word.alias("bitmap_word")).agg(F.bit_or(bit).alias("bitmap_bits"))
-    is_set = (F.col("bitmap_word") == word) & (F.col("bitmap_bits").bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    return _bitmap_join(rows, wanted, key, "left_semi")
+
+
+def surely_not_among(rows: DataFrame, wanted: DataFrame, key: str | Column) -> DataFrame:
+    """The rows that :func:`probably_among` leaves out."""
+    return _bitmap_join(rows, wanted, key, "left_anti")
 
 
 def current_notebooks(inventory: DataFrame, *columns: str | Column) -> DataFrame:
@@ -136,6 +136,15 @@ def with_running_total(
     return summed.drop("range_no")
 
 
+def _bitmap_join(rows: DataFrame, wanted: DataFrame, key: str | Column, how: str) -> DataFrame:
+    hashed = F.xxhash64(key)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, F.lit(64)).cast("int"))
+    bitmap = wanted.groupBy(word.alias("bitmap_word")).agg(F.bit_or(bit).alias("bitmap_bits"))
+    is_set = (bitmap["bitmap_word"] == word) & (bitmap["bitmap_bits"].bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, how)
+
+
 def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
     """Add a salt that is a function of the row, so that a retried task computes the same one."""
     salts = max(_MIN_SALTS, rows.sparkSession.sparkContext.defaultParallelism)
