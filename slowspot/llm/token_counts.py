@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slowspot.llm.corpus import ROW_KEY, single_spaced, texts
-from slowspot.llm.tokenizing import TokenizerFile, library_encoder
+from slowspot.llm.tokenizing import TokenizerFile, library_encoder, once_per_worker
 from slowspot.operators.grouping import salted_lookup
 from slowspot.scratch import materialize, release
 from slowspot.sources.datasets import spread
@@ -57,7 +57,7 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache_folder: str) -
 
 
 def _encode_distinct(contents: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
-    open_encoder = library_encoder(tokenizer)
+    open_encoder = once_per_worker(contents.sparkSession, library_encoder(tokenizer))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = open_encoder()

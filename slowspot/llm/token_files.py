@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from slowspot.llm.arrays import from_lists, to_binary, to_lists
 from slowspot.llm.corpus import ROW_KEY, texts
 from slowspot.llm.planes import PLANE_COUNTS, PlaneReader, PlaneWriter
-from slowspot.llm.tokenizing import TokenizerFile, library_encoder
+from slowspot.llm.tokenizing import TokenizerFile, library_encoder, once_per_worker
 from slowspot.sources.hadoop_fs import as_uri
 
 _MANIFEST = "shard int, file string, documents long, tokens long"
@@ -40,7 +40,8 @@ def write_token_files(
     """
     if planes not in PLANE_COUNTS or chunk_ids < 1 or not 0 <= end_id < 2**31:
         raise ValueError(f"Out of range: {planes=}, {chunk_ids=}, {end_id=}")
-    location, open_encoder = as_uri(docs.sparkSession, folder), library_encoder(tokenizer)
+    location = as_uri(docs.sparkSession, folder)
+    open_encoder = once_per_worker(docs.sparkSession, library_encoder(tokenizer))
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:

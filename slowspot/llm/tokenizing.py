@@ -1,4 +1,4 @@
-"""Tokenizer files, and encoding that handles each distinct word of a task only once."""
+"""Tokenizer files, and encoding that handles each distinct word only once in a worker."""
 
 import hashlib
 import json
@@ -6,12 +6,15 @@ import os
 from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
+from pyspark.sql import SparkSession
 
-from slowspot.llm.arrays import bounds_of, from_binary, to_lists
+from slowspot.llm.arrays import bounds_of, from_binary, to_lists, whole
 
 # A common split pattern that keeps contractions, words, digits and signs, and no white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -36,7 +39,7 @@ _WORDWISE_NORMALIZERS = [
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xC2]
 
 _WORDS_AT_ONCE = 2_000
-_MEMO_BYTES = 24 * 2**20
+_MEMO_BYTES = 64 * 2**20
 
 EncodeWords = Callable[[list[str]], pa.ListArray]
 
@@ -97,7 +100,7 @@ class TextEncoder:
 
     def __init__(self, encode_words: EncodeWords, wordwise: bool):
         self._encode_words, self._wordwise = encode_words, wordwise
-        self._forget()
+        self._memo = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())}).empty_table()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
@@ -108,22 +111,39 @@ class TextEncoder:
         words = pa.StringArray.from_buffers(
             len(cuts) - 1, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)
         )
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = coded.dictionary
-        new_ids = (
-            self._encode_words(self._words[start : start + _WORDS_AT_ONCE].to_pylist())
-            for start in range(known, len(self._words), _WORDS_AT_ONCE)
-        )
-        self._ids = pa.concat_arrays([self._ids, *new_ids])
-        by_word = self._ids.take(coded.indices[known:])
-        if self._words.nbytes + self._ids.nbytes > _MEMO_BYTES:
-            self._forget()
+        coded = words.dictionary_encode()
+        by_word = self._ids_of(coded.dictionary).take(coded.indices)
         offsets = by_word.offsets.take(np.searchsorted(cuts, text_bounds))
         return pa.ListArray.from_arrays(offsets, by_word.values)
 
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
+        places = pc.index_in(self._memo["word"], distinct)
+        known, recalled = places.drop_null().to_numpy(), self._memo["ids"].filter(places.is_valid())
+        new = np.setdiff1d(np.arange(len(distinct)), known, assume_unique=True)
+        portions = (new[at : at + _WORDS_AT_ONCE] for at in range(0, len(new), _WORDS_AT_ONCE))
+        encoded = [self._encode_words(distinct.take(portion).to_pylist()) for portion in portions]
+        ids = whole(pa.chunked_array([*recalled.chunks, *encoded], recalled.type))
+        current = pa.table({"word": distinct, "ids": ids.take(np.argsort(np.append(known, new)))})
+        if self._memo.nbytes > _MEMO_BYTES:
+            self._memo = current
+        elif len(new):
+            self._memo = pa.concat_tables([self._memo, current.take(new)])
+        return whole(current["ids"])
+
+
+def once_per_worker(spark: SparkSession, build: Callable[[], Any]) -> Callable[[], Any]:
+    """For tasks: gives what ``build`` returned the first time that their Python worker asked.
+
+    A worker keeps a broadcast value from one task to the next, so an empty one serves as the slot.
+    """
+    slot = spark.sparkContext.broadcast([])
+
+    def get() -> Any:
+        if not slot.value:
+            slot.value.append(build())
+        return slot.value[0]
+
+    return get
 
 
 def library_encoder(file: TokenizerFile) -> Callable[[], TextEncoder]:
