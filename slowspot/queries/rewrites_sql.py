@@ -80,15 +80,14 @@ SELECT notebook_path, 'include', target_path FROM resolved
 """
 
 
-_PAIRS = f"""
-{CURRENT_NOTEBOOKS}, {CURRENT_RESULTS},
-pairs AS (
-    SELECT r.notebook_id, notebook_path, code_content, optimized_code
-    FROM current_results r JOIN current_notebooks USING (notebook_path) WHERE optimized_code <> '')
+CURRENT_REWRITES = f"""
+WITH {CURRENT_NOTEBOOKS}, {CURRENT_RESULTS}
+SELECT r.notebook_id, notebook_path, code_content, optimized_code
+FROM current_results r JOIN current_notebooks USING (notebook_path) WHERE optimized_code <> ''
 """
 
 REWRITE_DEPENDENCY_CHANGES = f"""
-WITH {_PAIRS},
+WITH pairs AS ({CURRENT_REWRITES}),
 original AS ({_dependencies("code_content")}), rewritten AS ({_dependencies("optimized_code")})
 SELECT *, 'dropped' AS change FROM (FROM original EXCEPT FROM rewritten)
 UNION ALL

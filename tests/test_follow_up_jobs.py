@@ -10,11 +10,13 @@ from slowspot.plans import refresh as refreshing
 from slowspot.plans.ask import ANSWERS
 from slowspot.plans.budget import audit_within_budget
 from slowspot.plans.release import REJECTED_REWRITES, release_rewrites
+from slowspot.queries import rewrites, rewrites_sql
 from slowspot.sources.catalog import INVENTORY, PATTERNS, RESULTS
 from slowspot.sources.recorded_model import latest_reply_model
 from slowspot.sources.workspace import SnapshotWorkspace, roots_table
 from tests import builders
 from tests.builders import call, export, frame, notebook, reply_with, result, rows_of
+from tests.sql_support import run_sql
 
 
 def test_a_refresh_pays_once_for_what_changed_and_again_for_what_failed(spark, tables, monkeypatch):
@@ -66,23 +68,50 @@ def test_a_budget_goes_to_the_worst_and_cheapest_first(spark, tables):
 
 def test_a_rewrite_is_released_only_if_it_passes_every_check(spark, tables):
     original, good = "rows = spark.table('t').collect()", "rows = spark.table('T')\r\n" + "é" * 80
-    rewrites = {
+    texts = {
         "unchanged": original,
         "invalid": "# Faster now\nrows = 1",
         "dependencies_changed": "rows = spark.table('other').crossJoin(b)",
         "worse": "rows = spark.table('t').toPandas()",
         "released": f"\ufeff# Team NOTEBOOK source\r\n{good}",
     }
-    results = (result(f"/{name}", optimized_code=code) for name, code in rewrites.items())
+    results = (result(f"/{name}", optimized_code=code) for name, code in texts.items())
     run = release_rewrites(
         tables,
         frame(spark, schemas.RESULTS, [*results, result("/none")]),
-        frame(spark, schemas.INVENTORY, (notebook(f"/{n}", original) for n in [*rewrites, "none"])),
+        frame(spark, schemas.INVENTORY, (notebook(f"/{n}", original) for n in [*texts, "none"])),
         frame(spark, schemas.TABLE_META),
         header_line="# Ours",
     )
     content = {"released": base64.b64encode(f"# Ours\n{good}".encode()).decode()}
-    assert rows_of(run.table) == sorted((f"/{name}", name, content.get(name)) for name in rewrites)
+    assert rows_of(run.table) == sorted((f"/{name}", name, content.get(name)) for name in texts)
     rejected = dict(rows_of(tables.read(REJECTED_REWRITES), "decision", "optimized_code"))
-    assert rejected | {"released": rewrites["released"]} == rewrites
-    assert run.counts == dict.fromkeys(rewrites, 1)
+    assert rejected | {"released": texts["released"]} == texts
+    assert run.counts == dict.fromkeys(texts, 1)
+
+
+def test_generated_rewrites_get_the_decision_that_the_single_checks_imply(spark, data_root):
+    folder = data_root / "sf0.01"
+
+    def stated(sql):
+        return run_sql(folder, sql).to_pylist()
+
+    changed = {row["notebook_path"] for row in stated(rewrites_sql.REWRITE_DEPENDENCY_CHANGES)}
+    residue = stated(rewrites_sql.REWRITE_RESIDUAL_FINDINGS)
+    worse = {row["notebook_path"] for row in residue if row["outcome"] == "worse"}
+    checked = rewrites.validate_rewrites(spark, str(folder))
+    flawless = checked.where("valid_python AND NOT has_fence AND added_comments = 0")
+    valid = {notebook_id for (notebook_id,) in rows_of(flawless, "notebook_id")}
+    expected = {}
+    for pair in stated(rewrites_sql.CURRENT_REWRITES):
+        path = pair["notebook_path"]
+        applies = {
+            "unchanged": pair["code_content"] == pair["optimized_code"],
+            "invalid": pair["notebook_id"] not in valid,
+            "dependencies_changed": path in changed,
+            "worse": path in worse,
+        }
+        expected[path] = next(filter(applies.get, applies), "released")
+    decided = rewrites.release_rewrites(spark, str(folder))
+    assert dict(rows_of(decided, "notebook_path", "decision")) == expected
+    assert len(set(expected.values())) >= 4
