@@ -3,6 +3,8 @@
 Rows of varying length are held flat: ``values[bounds[i]:bounds[i + 1]]`` belongs to row ``i``.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -88,6 +90,23 @@ def whole(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
 
 
+def return_memory() -> None:
+    """Give freed memory back to the system.
+
+    A worker outlives its tasks, and the allocators of Arrow and NumPy would each keep their peak.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def returning_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches of a task, with :func:`return_memory` before each and after the last."""
+    for batch in batches:
+        return_memory()
+        yield batch
+    return_memory()
+
+
 class KeyTable:
     """Finds well-mixed 64-bit keys in a fixed list, fast when most of them are not in it."""
 

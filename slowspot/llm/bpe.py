@@ -4,8 +4,9 @@ The merges and the decoding are done here. Normalising a text and splitting it i
 to the steps that the tokenizer file names, because their Unicode tables decide the result.
 """
 
+import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
@@ -15,12 +16,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slowspot.llm.arrays import bounds_of, from_lists
+from slowspot.llm.arrays import bounds_of, from_lists, returning_memory
 from slowspot.llm.corpus import identified, texts
-from slowspot.llm.tokenizing import TextEncoder, TokenizerFile
+from slowspot.llm.tokenizing import TextEncoder, TokenizerFile, once_per_worker
 from slowspot.sources.datasets import spread
 
-_REMEMBERED_PIECES = 200_000
+_REMEMBERED_PIECES = 80_000
+_DECODED_AT_ONCE = 256
 _REMOVED = -1
 
 _UNSUPPORTED_OPTIONS = (
@@ -45,14 +47,18 @@ def encode_documents(docs: DataFrame, tokenizer: TokenizerFile, decode: bool = F
     _check_supported(tokenizer.settings())
     wordwise = tokenizer.is_wordwise()
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def build_coders() -> tuple[TextEncoder, Decoder | None]:
         settings = tokenizer.settings()
-        encoder = TextEncoder(WordEncoder(tokenizer, settings).encode_words, wordwise)
-        decoder = Decoder(settings) if decode else None
-        for batch in batches:
-            ids = encoder.encode(batch["text"])
-            encoded = batch.select(["doc_id"]).append_column("ids", ids)
-            yield encoded.append_column("decoded", decoder.decode(ids)) if decoder else encoded
+        encoder = TextEncoder(WordEncoder(settings).encode_words, wordwise)
+        return encoder, Decoder(settings) if decode else None
+
+    open_coders = once_per_worker(docs.sparkSession, build_coders)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, decoder = open_coders()
+        for batch in returning_memory(batches):
+            encoded = batch.select(["doc_id"]).append_column("ids", encoder.encode(batch["text"]))
+            yield from decoder.with_texts(encoded) if decoder else [encoded]
 
     schema = "doc_id long, ids array<int>" + (", decoded string" if decode else "")
     return texts(spread(docs)).drop("text_key").mapInArrow(encode, schema)
@@ -67,8 +73,8 @@ def decode_documents(encoded: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = Decoder(tokenizer.settings())
-        for batch in batches:
-            yield batch.select(["doc_id"]).append_column("decoded", decoder.decode(batch["ids"]))
+        for batch in returning_memory(batches):
+            yield from (part.drop_columns("ids") for part in decoder.with_texts(batch))
 
     ids = F.coalesce(F.array_compact("ids"), F.array()).alias("ids")
     rows = identified(encoded).select(F.col("doc_id").cast("long"), ids)
@@ -114,15 +120,15 @@ class Merges:
 class WordEncoder:
     """Takes words through special tokens, normalisation, splitting and merges."""
 
-    def __init__(self, tokenizer: TokenizerFile, settings: dict):
-        model, steps = settings["model"], tokenizer.load()
+    def __init__(self, settings: dict):
+        model = settings["model"]
+        without_merges = settings | {"model": model | {"vocab": {}, "merges": []}}
+        steps = TokenizerFile(json.dumps(without_merges | {"added_tokens": []})).load()
         self._normalizer, self._splitter = steps.normalizer, steps.pre_tokenizer
-        self._vocabulary, self._suffix = model["vocab"], model.get("end_of_word_suffix") or ""
-        self._merges = Merges(model["vocab"], model["merges"])
         self._special = _added_tokens(settings)
         spellings = "|".join(map(re.escape, sorted(self._special, key=len, reverse=True)))
         self._around_special = re.compile(f"({spellings or '(?!)'})").split
-        self._piece_ids = lru_cache(_REMEMBERED_PIECES)(self._encode_piece)
+        self._piece_ids = _piece_encoder(model)
 
     def encode_words(self, words: list[str]) -> pa.ListArray:
         """The ids of each word."""
@@ -139,10 +145,6 @@ class WordEncoder:
                 ids += self._piece_ids(piece)
         return ids
 
-    def _encode_piece(self, piece: str) -> tuple[int, ...]:
-        symbols = map(self._vocabulary.get, [*piece[:-1], piece[-1] + self._suffix])
-        return tuple(self._merges.apply([symbol for symbol in symbols if symbol is not None]))
-
 
 class Decoder:
     """Joins vocabulary strings: as bytes if the file has a byte-level decoder, else with spaces."""
@@ -159,6 +161,12 @@ class Decoder:
             spellings[number] = bytes(map(byte_of.get, token)) if as_bytes else token.encode()
         self._spellings = pa.array(spellings, pa.binary())
 
+    def with_texts(self, encoded: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """Add ``decoded`` to rows with ``ids``, in portions, since it takes far more room."""
+        for start in range(0, len(encoded), _DECODED_AT_ONCE):
+            rows = encoded.slice(start, _DECODED_AT_ONCE)
+            yield rows.append_column("decoded", self.decode(rows["ids"]))
+
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids. Bytes that are not UTF-8 become U+FFFD."""
         values, bounds = from_lists(ids)
@@ -174,6 +182,18 @@ class Decoder:
         return pa.array([data.decode(errors="replace") for data in joined], pa.string())
 
 
+def _piece_encoder(model: dict) -> Callable[[str], tuple[int, ...]]:
+    vocabulary, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
+    merges = Merges(vocabulary, model["merges"])
+
+    @lru_cache(_REMEMBERED_PIECES)
+    def encode(piece: str) -> tuple[int, ...]:
+        symbols = map(vocabulary.get, [*piece[:-1], piece[-1] + suffix])
+        return tuple(merges.apply([symbol for symbol in symbols if symbol is not None]))
+
+    return encode
+
+
 def _added_tokens(settings: dict) -> dict[str, int]:
     return {token["content"]: token["id"] for token in settings.get("added_tokens", [])}
 

@@ -13,6 +13,7 @@ questions then go through relays, which merge those of many blocks for one wide
 import math
 from collections.abc import Callable
 from functools import reduce
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slowspot.llm.arrays import bounds_of, from_binary, to_binary
+from slowspot.llm.arrays import bounds_of, from_binary, return_memory, to_binary
 
 BLOCK_BYTES = 6 * 2**20
 _SMALLEST_BLOCK_BYTES = 2**18
@@ -69,7 +70,7 @@ class Blocks:
 
         def answered(questions: DataFrame) -> DataFrame:
             owners = questions.groupBy("range")
-            return owners.applyInArrow(lambda asked: _add_up(asked, at_least), _ANSWERS)
+            return owners.applyInArrow(lambda asked: _tidily(_add_up, asked, at_least), _ANSWERS)
 
         questions = self.map(ask, _QUESTIONS, *earlier)
         if is_direct:
@@ -86,7 +87,7 @@ class Blocks:
         """
         blocks = self._docs.groupBy("block")
         if not totals:
-            return blocks.applyInArrow(lambda block: function(block), schema)
+            return blocks.applyInArrow(lambda block: _tidily(function, block), schema)
         tallies = range(len(totals))
         numbered = (
             answers.drop("counted_keys").withColumn("tally", F.lit(number))
@@ -95,7 +96,7 @@ class Blocks:
 
         def with_shares(block: pa.Table, answers: pa.Table) -> pa.Table:
             own = (answers.filter(answers["tally"].to_numpy() == number) for number in tallies)
-            return function(block, *map(_in_order_asked, own))
+            return _tidily(function, block, *map(_in_order_asked, own))
 
         answered = reduce(DataFrame.unionByName, numbered).groupBy("block")
         return blocks.cogroup(answered).applyInArrow(with_shares, schema)
@@ -112,6 +113,13 @@ def one_text_per_id(block: pa.Table) -> pa.Table:
     return ordered.take(np.unique(ordered["doc_id"].to_numpy(), return_index=True)[1])
 
 
+def _tidily(function: Callable[..., pa.Table], *arguments: Any) -> pa.Table:
+    return_memory()
+    result = function(*arguments)
+    return_memory()
+    return result
+
+
 def _range_of(keys: np.ndarray, ranges: int) -> np.ndarray:
     return ((keys >> 32) * np.uint64(ranges) >> 32).astype(np.int64)
 

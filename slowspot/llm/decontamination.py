@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slowspot.llm.arrays import KeyTable, spans
+from slowspot.llm.arrays import KeyTable, returning_memory, spans
 from slowspot.llm.corpus import ROW_KEY, texts, without
 from slowspot.llm.edit_distance import cgk_signatures, closest_passage, walks_for_recall
 from slowspot.llm.words import WORD, Words, hash_words, padded, run_keys
@@ -76,7 +76,9 @@ def find_leaks(
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard)
         index = ItemIndex(own.distinct().toArrow(), matching)
         schema = ", ".join(f"{name} long" for name in _LEAK_COLUMNS)
-        found = texts(spread(docs)).mapInArrow(lambda batches: map(index.leaks, batches), schema)
+        found = texts(spread(docs)).mapInArrow(
+            lambda batches: map(index.leaks, returning_memory(batches)), schema
+        )
         return materialize(found, "leaks")
 
     return reduce(DataFrame.union, map(search, range(shards)))

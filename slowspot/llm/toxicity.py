@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slowspot.llm.arrays import KeyTable, distinct_per_row, mix, rows_of, to_lists
+from slowspot.llm.arrays import KeyTable, distinct_per_row, mix, returning_memory, rows_of, to_lists
 from slowspot.llm.corpus import ROW_KEY, texts, without
 from slowspot.llm.minimizing import minimize
 from slowspot.llm.words import Words, hash_words
@@ -111,7 +111,7 @@ def score_severity(
         reject_from = model.grades[:2].mean() if len(model.grades) > 1 else np.inf
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in returning_memory(batches):
             chances = model.probabilities(batch["text"])
             bounds = np.arange(len(batch) + 1) * len(model.grades)
             yield (
@@ -147,7 +147,7 @@ def _feature_values(counts: np.ndarray, all_counts: np.ndarray) -> np.ndarray:
 
 
 def _with_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in returning_memory(batches):
         words = _words_and_stems(batch["text"])
         keys, counts, bounds = distinct_per_row(*words)
         values = _feature_values(counts, np.diff(words.bounds)[rows_of(bounds)])

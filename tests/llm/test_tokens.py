@@ -58,7 +58,7 @@ def vocabulary(request):
 
 @pytest.fixture(scope="module")
 def encoders(vocabulary):
-    own = bpe.WordEncoder(vocabulary.file, vocabulary.file.settings())
+    own = bpe.WordEncoder(vocabulary.file.settings())
     assert vocabulary.file.is_wordwise()
     return TextEncoder(own.encode_words, True), library_encoder(vocabulary.file)()
 
