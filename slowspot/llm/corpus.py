@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slowspot.operators.grouping import probably_among, surely_not_among
 from slowspot.scratch import materialize
 from slowspot.session import prepare
 
@@ -41,11 +42,18 @@ def texts(docs: DataFrame, *others: Column) -> DataFrame:
     )
 
 
+def set_apart(docs: DataFrame, affected: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents whose id may be in ``affected``, and the rest, which a join can then spare."""
+    rows, doc_id = identified(docs), F.col("doc_id").cast("long")
+    return probably_among(rows, affected, doc_id), surely_not_among(rows, affected, doc_id)
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose row key is not in ``rejected``, with all their columns."""
     keys = materialize(rejected.select(*ROW_KEY), "rejected")
-    same_row = (docs["doc_id"] == keys["doc_id"]) & (F.xxhash64(docs["text"]) == keys["text_key"])
-    return identified(docs).join(keys, same_row, "left_anti")
+    suspects, others = set_apart(docs, keys)
+    rows = texts(suspects, F.struct("*").alias("row"))
+    return rows.join(keys, ROW_KEY, "left_anti").select("row.*").union(others)
 
 
 def single_spaced(text: Column) -> Column:

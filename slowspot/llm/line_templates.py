@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slowspot.functions.columns import bind
-from slowspot.llm.corpus import ROW_KEY, single_spaced, texts
-from slowspot.operators.grouping import salted_lookup
+from slowspot.llm.corpus import ROW_KEY, set_apart, single_spaced, texts
+from slowspot.operators.grouping import probably_among, salted_lookup
 from slowspot.scratch import materialize, release
 
 WILDCARD = "<*>"
@@ -98,13 +98,14 @@ def strip_recurring_lines(
     unchanged, also if it is null, and one that loses all its lines is empty.
     """
     found = recurring_lines(docs, tree, protected)
-    dropped = (
+    dropped = materialize(
         (found.where(~F.col("is_first")) if keep_first else found)
         .groupBy(*ROW_KEY)
-        .agg(F.collect_list("line_no").alias("dropped"))
+        .agg(F.collect_list("line_no").alias("dropped")),
+        "dropped-lines",
     )
-    rows = texts(docs, F.struct("*").alias("row")).drop("text")
-    rows = rows.join(materialize(dropped, "dropped-lines"), ROW_KEY, "left")
+    affected, others = set_apart(docs, dropped)
+    rows = texts(affected, F.struct("*").alias("row")).join(dropped, ROW_KEY, "left")
 
     def remaining(lines: Column) -> Column:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("dropped"))
@@ -115,7 +116,8 @@ def strip_recurring_lines(
     row = F.col("row").withField("text", stripped)
     if count_as:
         row = row.withField(count_as, F.coalesce(F.array_size("dropped"), F.lit(0)))
-    return rows.select(row.alias("row")).select("row.*")
+        others = others.withColumn(count_as, F.lit(0))
+    return rows.select(row.alias("row")).select("row.*").union(others)
 
 
 def _lines_in_busy_leaves(
@@ -127,12 +129,13 @@ def _lines_in_busy_leaves(
     leaf, so leaves are counted before any line's text is moved.
     """
     line = F.col("line")
+    numbered_lines = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" ")))
     leaf = F.xxhash64(spaces, _masked(F.substring_index(line, " ", tree.depth)))
 
     def leaves_of(rows: DataFrame, *kept: str) -> DataFrame:
         return (
-            rows.select(*kept, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+            rows.select(*kept, numbered_lines)
             .where(line.rlike(r"\p{L}"))
             .withColumn("line", _tidy(line))
             .select(*kept, "line_no", leaf.alias("leaf"))
@@ -146,21 +149,14 @@ def _lines_in_busy_leaves(
     )
     if protected is not None:
         busy = busy.join(leaves_of(protected), "leaf", "left_anti")
-    wanted = materialize(
-        salted_lookup(leaves, busy, "leaf", "doc_id", "inner")
-        .groupBy(*ROW_KEY)
-        .agg(F.collect_set(F.struct("line_no", "leaf")).alias("wanted")),
-        "wanted-lines",
-    )
-
-    def picked(lines: Column) -> Column:
-        return F.transform("wanted", lambda one: one.withField("line", lines[one["line_no"]]))
+    wanted = materialize(salted_lookup(leaves, busy, "leaf", "doc_id", "inner"), "wanted-lines")
 
+    every_line = texts(docs).select(*ROW_KEY, F.octet_length("text").alias("size"), "text")
+    every_line = every_line.select(*ROW_KEY, "size", numbered_lines)
     share = (F.octet_length(line) / F.col("size")).alias("share")
     fetched = materialize(
-        texts(docs, F.octet_length("text").alias("size"))
-        .join(wanted, ROW_KEY)
-        .select(*ROW_KEY, "size", F.inline_outer(bind(F.split("text", "\n"), picked)))
+        probably_among(every_line, wanted, F.xxhash64("doc_id", "line_no"))
+        .join(wanted, [*ROW_KEY, "line_no"])
         .select(*ROW_KEY, "line_no", "leaf", share, _masked(_tidy(line)).alias("shape"))
         .distinct(),
         "lines",

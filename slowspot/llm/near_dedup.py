@@ -18,9 +18,17 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slowspot.llm.arrays import bounds_of, distinct_per_row, from_lists, rows_of, spans, to_lists
+from slowspot.llm.arrays import (
+    bounds_of,
+    distinct_per_row,
+    from_lists,
+    returning_memory,
+    rows_of,
+    spans,
+    to_lists,
+)
 from slowspot.llm.bucket_links import link_buckets, with_class
-from slowspot.llm.corpus import identified, texts
+from slowspot.llm.corpus import identified, set_apart, texts
 from slowspot.llm.counting import BLOCK_BYTES, Blocks, one_text_per_id
 from slowspot.llm.weighted_sampling import weighted_samples
 from slowspot.llm.words import hash_words, padded, run_keys
@@ -114,11 +122,21 @@ def near_duplicate_classes(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row for each class of :func:`near_duplicate_classes`: that of its kept document."""
     classes = near_duplicate_classes(docs, similarity)
-    dropped = materialize(classes.where(~F.col("kept")).select("doc_id"), "near-copies")
-    rows = identified(docs).select("doc_id", F.struct("*").alias("row"))
+    repeated = identified(docs).groupBy("doc_id").count().where("count > 1")
+    surplus = materialize(
+        classes.where("NOT kept").drop("class_id").union(repeated.select("doc_id", F.lit(True))),
+        "surplus",
+    )
+    affected, others = set_apart(docs, surplus)
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("row.text")))
-    kept = rows.join(dropped, "doc_id", "left_anti").withColumn("place", place)
-    return kept.where("place = 1").select("row.*")
+    return (
+        affected.select("doc_id", F.struct("*").alias("row"))
+        .join(surplus.where("NOT kept"), "doc_id", "left_anti")
+        .withColumn("place", place)
+        .where("place = 1")
+        .select("row.*")
+        .union(others)
+    )
 
 
 def _shingles(width: int, column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -165,7 +183,7 @@ def _sign(
     similarity: Similarity, documents: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Weigh distinct texts, and put those that share enough with other texts into buckets."""
-    for batch in batches:
+    for batch in returning_memory(batches):
         keys, bounds = from_lists(batch["keys"])
         counts, frequencies = from_lists(batch["counts"])[0], from_lists(batch["frequencies"])[0]
         rows, copies = rows_of(bounds), batch["copies"].to_numpy()
