@@ -43,6 +43,9 @@ def encode_documents(docs: DataFrame, tokenizer: TokenizerFile, decode: bool = F
 
     No special token is added, but one that is spelled out in a text gets its id. Null and empty
     texts have no ids. A tokenizer file with options that are not implemented is refused.
+
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows. A
+    repeated row gets its result repeated.
     """
     _check_supported(tokenizer.settings())
     wordwise = tokenizer.is_wordwise()

@@ -66,6 +66,9 @@ def find_leaks(
 
     ``benchmark`` holds ``(item_id, text)``. The passage is ``text[start:end]`` in characters.
     Null and empty texts match nothing on either side. A null ``item_id`` is reported as null.
+
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows. A
+    repeated row gets its result repeated.
     """
     text = F.make_valid_utf8("text").alias("text")
     items = benchmark.where(F.isnotnull("text")).select(F.col("item_id").cast("long"), text)

@@ -18,6 +18,8 @@ def exact_groups(docs: DataFrame, prefix_chars: int = 256) -> DataFrame:
     Texts are equal if they are identical once each run of ASCII white space is one space. Null
     and empty texts are equal. Of equal texts the least ``doc_id`` stays. A repeated row counts
     towards ``group_size`` each time, and all its copies get the same result.
+
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     spaced = texts(docs).withColumn("text", single_spaced(F.col("text")))
     length = F.octet_length("text")

@@ -96,6 +96,9 @@ def strip_recurring_lines(
 
     With ``keep_first``, each template stays once in the corpus. A text that loses no line is
     unchanged, also if it is null, and one that loses all its lines is empty.
+
+    Long texts are read whole, other columns are kept, and an empty table gives no rows. A repeated
+    row gets its result repeated.
     """
     found = recurring_lines(docs, tree, protected)
     dropped = materialize(

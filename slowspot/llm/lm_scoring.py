@@ -56,6 +56,8 @@ def cross_entropy_difference(
     The end of a text is a token, and the only one of a null or empty text. Rows that share an id
     are one document, with the greatest of their texts. Without target documents all words are
     unknown, and the target model is uniform.
+
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     if order < 1 or min_count < 1 or prior_tokens <= 0:
         raise ValueError("order, min_count and prior_tokens must be positive.")

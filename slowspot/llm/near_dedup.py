@@ -93,6 +93,8 @@ def near_duplicate_classes(
     is shorter than a shingle is one shingle. Texts without words, null and empty ones among them,
     are alike only if they are equal apart from white space. Rows that share an id are one
     document, with the greatest of their texts.
+
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     blocks = Blocks(texts(docs).drop("text_key"), sizes.block_bytes)
     width = similarity.shingle_words

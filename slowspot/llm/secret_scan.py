@@ -65,6 +65,8 @@ def find_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
     ``path`` names the column that says where a document comes from; null counts as empty. A text's
     candidates are numbered from 0, and ``start`` counts the characters before one. Null and empty
     texts have none. A repeated row is scanned once.
+
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     origin = F.coalesce(F.col(path).cast("string"), F.lit("")) if path else F.lit("")
     values = F.regexp_extract_all("text", F.lit(CANDIDATE), 0)

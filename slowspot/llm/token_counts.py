@@ -24,6 +24,9 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache_folder: str) -
     tokenizer. Distinct contents that it lacks are encoded and appended. Content is normalised only
     in ways that cannot change its count: null becomes empty, and white space is evened out if the
     tokenizer ignores it. Entries that two runs have both appended do no harm.
+
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows. A
+    repeated row gets its result repeated.
     """
     spark, version = docs.sparkSession, tokenizer.version_digest()
     content = F.trim(single_spaced(F.col("text"))) if tokenizer.ignores_spacing() else F.col("text")

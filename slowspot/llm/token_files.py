@@ -37,6 +37,8 @@ def write_token_files(
 
     ``planes`` is "byte" or "bit". A null or empty text is just the end id. Rows that share an id
     follow each other in a fixed order. A folder that already has a manifest is refused.
+
+    Long texts are read whole, other columns are ignored, and an empty table gives no shard.
     """
     if planes not in PLANE_COUNTS or chunk_ids < 1 or not 0 <= end_id < 2**31:
         raise ValueError(f"Out of range: {planes=}, {chunk_ids=}, {end_id=}")

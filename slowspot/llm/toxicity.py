@@ -106,6 +106,9 @@ def score_severity(
     ``grade`` is the most probable one, or the lower of two that tie. A text is toxic from an
     expected severity of ``reject_from``, by default halfway between the two lowest grades. Null
     and empty texts score like any text without a weighted word.
+
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows. A
+    repeated row gets its result repeated.
     """
     if reject_from is None:
         reject_from = model.grades[:2].mean() if len(model.grades) > 1 else np.inf
