@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slowspot.llm.corpus import ROW_KEY, single_spaced, texts
-from slowspot.operators.grouping import salted_lookup
+from slowspot.operators.grouping import probably_among, salted_lookup
 from slowspot.scratch import materialize, release
 
 
@@ -32,9 +32,10 @@ def exact_groups(docs: DataFrame, prefix_chars: int = 256) -> DataFrame:
         "outlines",
     )
     same_length = materialize(_in_company(outlines, "length"), "same-length")
-    same_prefix = materialize(_in_company(same_length, "prefix").select(*ROW_KEY), "same-prefix")
+    same_prefix = materialize(_in_company(same_length, "prefix").select("doc_id"), "same-prefix")
 
-    survivors = texts(docs).join(same_prefix, ROW_KEY, "left_semi")
+    # No text is shuffled. A row that passes the filter by chance is just a group of its own.
+    survivors = probably_among(texts(docs), same_prefix, "doc_id")
     digest = F.unhex(content_digest(F.col("text"))).alias("digest")
     digests = materialize(survivors.select(*ROW_KEY, digest), "digests")
     release(same_length, same_prefix)
