@@ -56,6 +56,16 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return rows.join(keys, ROW_KEY, "left_anti").select("row.*").union(others)
 
 
+def hash_sample(rows: DataFrame, size: int, *columns: str) -> DataFrame:
+    """The ``size`` rows with the least hash of ``columns``, in which all rows must differ.
+
+    A plain top-k would send ``size`` rows of every partition to one task. Hashes are even, so all
+    but about twice that many are ruled out first.
+    """
+    hashed, share = F.xxhash64(*columns), (2 * size + 100) / max(rows.count(), 1)
+    return rows.where(hashed / 2.0**64 + 0.5 <= share).orderBy(hashed).limit(size)
+
+
 def single_spaced(text: Column) -> Column:
     """Replace each run of ASCII white space by one space."""
     return F.regexp_replace(text, _UNEVEN_SPACE, " ")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slowspot.functions.columns import bind, evaluated_once
-from slowspot.llm.corpus import ROW_KEY, texts
+from slowspot.llm.corpus import ROW_KEY, hash_sample, texts
 from slowspot.scratch import materialize, scope
 
 # A private key block, a long run of key characters with a digit, or an assigned value.
@@ -109,14 +109,13 @@ def fit_forest(
     verdict are ignored. With nothing to learn from, the forest clears no candidate.
     """
     features = _features(dictionary)
-    sample = (
+    usable = (
         findings.select(*_FINDING, F.col("is_secret").cast("double"))
         .dropna(subset=["value", "is_secret"])
         .fillna("")
         .distinct()
-        .orderBy(F.xxhash64(*_FINDING, "is_secret"))
-        .limit(max_findings)
     )
+    sample = hash_sample(usable, max_findings, *usable.columns)
     with scope():
         examples = materialize(sample.withColumns(features).drop(*_FINDING), "findings")
         if examples.isEmpty():

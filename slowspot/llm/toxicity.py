@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slowspot.llm.arrays import KeyTable, distinct_per_row, mix, returning_memory, rows_of, to_lists
-from slowspot.llm.corpus import ROW_KEY, texts, without
+from slowspot.llm.corpus import ROW_KEY, hash_sample, texts, without
 from slowspot.llm.minimizing import minimize
 from slowspot.llm.words import Words, hash_words
 from slowspot.scratch import materialize, scope
@@ -62,15 +62,14 @@ def fit_severity(
     than once counts once, with its highest grade. Without examples every text gets grade 0, and
     with examples of a single grade, that one.
     """
-    sample = (
+    usable = (
         grades.select("doc_id", F.col("grade").cast("double"))
         .dropna()
         .groupBy("doc_id")
         .agg(F.max("grade").alias("grade"))
         .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_examples)
     )
+    sample = hash_sample(usable, max_examples, "doc_id")
     with scope():
         examples = materialize(
             texts(docs)

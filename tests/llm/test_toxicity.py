@@ -5,8 +5,9 @@ import statistics
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from slowspot.llm.corpus import read_table
+from slowspot.llm.corpus import hash_sample, read_table
 from slowspot.llm.toxicity import drop_toxic, fit_severity, score_severity
 from tests.builders import rows_of
 from tests.llm import support
@@ -73,3 +74,8 @@ def test_texts_without_telling_words_get_the_base_rate(spark):
     labels = spark.createDataFrame(list(enumerate([0, 0, 0, 1])), GRADES)
     scored = rows_of(score_severity(docs, fit_severity(docs, labels)), "expected_severity")
     assert [severity for (severity,) in scored] == pytest.approx([0.25] * 4, abs=1e-3)
+
+
+def test_a_training_sample_is_the_rows_with_the_least_hashes(spark):
+    rows = spark.range(50_000)
+    assert hash_sample(rows, 300, "id").collect() == rows.orderBy(F.xxhash64("id")).take(300)
