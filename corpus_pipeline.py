@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from slowspot.llm import bpe, decontamination, line_templates, near_dedup, queries, toxicity
 from slowspot.llm.corpus import read_table
 from slowspot.llm.tokenizing import TokenizerFile
-from slowspot.scratch import materialize_step, release
+from slowspot.scratch import materialize, materialize_step, release
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,14 +23,13 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def remove_template_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop recurring lines from every row, and count its ``n_chars`` again.
 
-    The bodies of near copies and the lines of benchmark items are spared. Cutting them here would
-    leave fragments that the next two stages could no longer recognise. Each template also stays
-    once, so no content is lost.
+    Lines that only verified near copies share, and the lines of benchmark items, are spared.
+    Cutting them here would leave fragments that the next two stages could no longer recognise.
+    Each template also stays once, so no content is lost.
     """
-    tree = line_templates.TemplateTree(spare_copies=True)
+    classes = materialize_step("classes", near_dedup.near_duplicate_classes, docs)
     benchmark = read_table(spark, sf_dir, "benchmark")
-    stripped = line_templates.strip_recurring_lines(docs, tree, benchmark, keep_first=True)
-    return stripped.withColumn("n_chars", F.length("text").cast("long"))
+    return _without_repeats(docs, protected=benchmark, classes=classes)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +38,13 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item. Repeated rows fare alike."""
-    return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold a benchmark item. Repeated rows fare alike.
+
+    From here on no line needs sparing, so those that still recur go too. Near copies can leave
+    such lines behind, if they were alike enough only with their boilerplate.
+    """
+    clean = decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    return _without_repeats(materialize(clean, "clean"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,3 +71,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         if earlier is not source:
             release(earlier)
     return docs
+
+
+def _without_repeats(docs: DataFrame, **sparing: DataFrame) -> DataFrame:
+    stripped = line_templates.strip_recurring_lines(docs, keep_first=True, **sparing)
+    return stripped.withColumn("n_chars", F.length("text").cast("long"))

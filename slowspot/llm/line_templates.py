@@ -32,16 +32,11 @@ class TemplateTree:
     ``depth`` leading tokens choose the leaf. At least the share ``similarity`` of a line's tokens
     must be common to its template. A template recurs if ``min_documents`` different texts have it,
     so copies of one text do not turn that text into boilerplate.
-
-    Near copies are different texts, so their common lines do recur. With ``spare_copies``, a
-    template stays if its documents consist, on average, mostly of lines that fit some template.
-    That leaves such groups whole for a search for near duplicates.
     """
 
     depth: int = 2
     similarity: float = 0.7
     min_documents: int = 10
-    spare_copies: bool = False
 
     def __post_init__(self):
         if self.depth < 1 or not 0 < self.similarity <= 1 or self.min_documents < 2:
@@ -49,7 +44,10 @@ class TemplateTree:
 
 
 def recurring_lines(
-    docs: DataFrame, tree: TemplateTree = TemplateTree(), protected: DataFrame | None = None
+    docs: DataFrame,
+    tree: TemplateTree = TemplateTree(),
+    protected: DataFrame | None = None,
+    classes: DataFrame | None = None,
 ) -> DataFrame:
     """``(doc_id, text_key, line_no, template, documents, is_first)`` of each boilerplate line.
 
@@ -57,31 +55,22 @@ def recurring_lines(
     in the document with the least id. A line without a letter outside its variable fields, such
     as a blank one or a row of numbers, is never boilerplate. Nor is one that shares its leaf with
     a line of a ``text`` in ``protected``. Repeated rows are listed once.
+
+    ``classes`` gives every ``doc_id`` a ``class_id``, the id of the document that stands for its
+    near copies. A class then counts as one text, so what only its members share does not recur,
+    and a line that is first in one member is so in all of them, which keeps them alike.
     """
     lines = _lines_in_busy_leaves(docs, tree, protected)
     shapes = materialize(
         lines.groupBy("leaf", "shape").agg(F.count_distinct("text_key").alias("texts")), "shapes"
     )
-    places = lines.select(*ROW_KEY, "line_no", "share", F.xxhash64("shape").alias("shape_key"))
-    fitting = salted_lookup(places, _templates(shapes, tree), "shape_key", "doc_id", "inner")
-    common_share = F.sum("share").over(Window.partitionBy(*ROW_KEY))
+    places = lines.select(*ROW_KEY, "line_no", F.xxhash64("shape").alias("shape_key"))
     parsed = materialize(
-        fitting.withColumn("share", common_share if tree.spare_copies else F.lit(0.0)), "parsed"
+        salted_lookup(places, _templates(shapes, tree), "shape_key", "doc_id", "inner"), "parsed"
     )
     release(lines, shapes)
-
-    place = F.struct(*ROW_KEY, "line_no")
-    recurring = (
-        parsed.groupBy("template")
-        .agg(
-            F.count_distinct("text_key").alias("documents"),
-            F.min(place).alias("first"),
-            (F.round(F.avg("share"), 9) > 0.5).alias("in_copies"),
-        )
-        .where((F.col("documents") >= tree.min_documents) & ~F.col("in_copies"))
-    )
-    return salted_lookup(parsed, recurring, "template", "doc_id", "inner").select(
-        *ROW_KEY, "line_no", "template", "documents", (place == F.col("first")).alias("is_first")
+    return _recurring(parsed, "template", tree.min_documents, classes).select(
+        *ROW_KEY, "line_no", "template", "documents", "is_first"
     )
 
 
@@ -91,6 +80,7 @@ def strip_recurring_lines(
     protected: DataFrame | None = None,
     keep_first: bool = False,
     count_as: str | None = None,
+    classes: DataFrame | None = None,
 ) -> DataFrame:
     """Every document without its boilerplate lines, and their number in a column ``count_as``.
 
@@ -100,7 +90,7 @@ def strip_recurring_lines(
     Long texts are read whole, other columns are kept, and an empty table gives no rows. A repeated
     row gets its result repeated.
     """
-    found = recurring_lines(docs, tree, protected)
+    found = recurring_lines(docs, tree, protected, classes)
     dropped = materialize(
         (found.where(~F.col("is_first")) if keep_first else found)
         .groupBy(*ROW_KEY)
@@ -123,13 +113,34 @@ def strip_recurring_lines(
     return rows.select(row.alias("row")).select("row.*").union(others)
 
 
+def _recurring(places: DataFrame, key: str, least: int, classes: DataFrame | None) -> DataFrame:
+    """The places whose ``key`` is in ``least`` texts, with ``documents`` and ``is_first``."""
+    if classes is None:
+        text, holder = F.col("text_key"), F.struct(*ROW_KEY)
+        first = F.min(holder)
+    else:
+        places = places.join(classes.select("doc_id", "class_id"), "doc_id")
+        text = holder = F.col("class_id")
+        # A line that stayed only in a surplus copy would be lost with that copy.
+        first = F.coalesce(F.min(F.when(holder == F.col("doc_id"), holder)), F.min(holder))
+    recurring = (
+        places.groupBy(key)
+        .agg(F.count_distinct(text).alias("documents"), first.alias("first"))
+        .where(F.col("documents") >= least)
+    )
+    earliest = F.min("line_no").over(Window.partitionBy(*ROW_KEY, key))
+    return salted_lookup(places, recurring, key, "doc_id", "inner").withColumn(
+        "is_first", (holder == F.col("first")) & (F.col("line_no") == earliest)
+    )
+
+
 def _lines_in_busy_leaves(
     docs: DataFrame, tree: TemplateTree, protected: DataFrame | None
 ) -> DataFrame:
-    """``(doc_id, text_key, line_no, leaf, share, shape)`` where a template could recur.
+    """``(doc_id, text_key, line_no, leaf, shape)`` where a template could recur.
 
-    ``shape`` is the masked line, and ``share`` its part of the text. Most lines are alone in their
-    leaf, so leaves are counted before any line's text is moved.
+    ``shape`` is the masked line. Most lines are alone in their leaf, so leaves are counted before
+    any line's text is moved.
     """
     line = F.col("line")
     numbered_lines = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
@@ -154,13 +165,11 @@ def _lines_in_busy_leaves(
         busy = busy.join(leaves_of(protected), "leaf", "left_anti")
     wanted = materialize(salted_lookup(leaves, busy, "leaf", "doc_id", "inner"), "wanted-lines")
 
-    every_line = texts(docs).select(*ROW_KEY, F.octet_length("text").alias("size"), "text")
-    every_line = every_line.select(*ROW_KEY, "size", numbered_lines)
-    share = (F.octet_length(line) / F.col("size")).alias("share")
+    every_line = texts(docs).select(*ROW_KEY, numbered_lines)
     fetched = materialize(
         probably_among(every_line, wanted, F.xxhash64("doc_id", "line_no"))
         .join(wanted, [*ROW_KEY, "line_no"])
-        .select(*ROW_KEY, "line_no", "leaf", share, _masked(_tidy(line)).alias("shape"))
+        .select(*ROW_KEY, "line_no", "leaf", _masked(_tidy(line)).alias("shape"))
         .distinct(),
         "lines",
     )

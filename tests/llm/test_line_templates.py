@@ -73,7 +73,8 @@ def test_near_copies_can_be_spared(spark):
     copies = [f"{body}\n{word}\nRead more" for word in prose(rng, 12)]
     others = [f"{' '.join(prose(rng, 40))}\nRead more" for _ in range(30)]
     docs = documents(spark, enumerate(copies + others))
-    found = recurring_lines(docs, TemplateTree(spare_copies=True))
+    classes = docs.selectExpr("doc_id", "if(doc_id < 12, 0, doc_id) AS class_id")
+    found = recurring_lines(docs, classes=classes)
     assert Counter(rows_of(found, "template")) == {("Read more",): 42}
 
 

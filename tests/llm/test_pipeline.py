@@ -56,6 +56,32 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, folder):
     assert dict(rows_of(corpus_pipeline.encode(spark, docs, folder), "doc_id", "ids")) == expected
 
 
+def texts_after_each_cleaning_stage(spark, folder, texts):
+    docs = support.documents(spark, texts.items())
+    for _, stage in corpus_pipeline.STAGES[1:4]:
+        docs = materialize(stage(spark, docs, folder), "stage")
+        yield dict(rows_of(docs, "doc_id", "text"))
+
+
+def test_a_passage_that_fills_most_of_different_documents_stays_once(spark, tmp_path):
+    rng = random.Random(1)
+
+    def line(words):
+        return " ".join(prose(rng, words))
+
+    passage, body, banner, note = line(60), line(400), line(400), line(20)
+    own = {n: line(15 + n) for n in range(26)}
+    texts = {n: f"{passage}\n{text}" for n, text in own.items()}
+    texts |= {100 + n: f"{body}\n{line(1)}" for n in range(12)}
+    texts |= {200 + n: f"{banner}\n{line(200)}" for n in range(10)}
+    # These are near copies only as long as they have the banner.
+    texts |= {300 + n: f"{banner}\n{note}\n{line(8)}" for n in range(10)}
+    stripped, _, left = texts_after_each_cleaning_stage(spark, write_tables(spark, tmp_path), texts)
+    assert {n: stripped[n] for n in own} == {n: left[n] for n in own} == own | {0: texts[0]}
+    assert set(texts) - set(left) == set(range(101, 112)) and left[100] == texts[100]
+    assert [sum(part in text for text in left.values()) for part in (banner, note)] == [1, 1]
+
+
 def test_empty_tables_run_through(spark, tmp_path):
     encoded = corpus_pipeline.run(spark, write_tables(spark, tmp_path))
     assert encoded.columns == ["doc_id", "n_tokens", "ids", "decoded"] and encoded.isEmpty()
