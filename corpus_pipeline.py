@@ -23,13 +23,14 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def remove_template_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop recurring lines from every row, and count its ``n_chars`` again.
 
-    Lines that only verified near copies share, and the lines of benchmark items, are spared.
-    Cutting them here would leave fragments that the next two stages could no longer recognise.
-    Each template also stays once, so no content is lost.
+    Lines that only verified near copies share, the lines of benchmark items and the documents that
+    hold an item are spared. Cutting them here would leave fragments that the next two stages could
+    no longer recognise. Each template and passage also stays once, so no content is lost.
     """
     classes = materialize_step("classes", near_dedup.near_duplicate_classes, docs)
     benchmark = read_table(spark, sf_dir, "benchmark")
-    return _without_repeats(docs, protected=benchmark, classes=classes)
+    leaks = decontamination.find_leaks(docs, benchmark)
+    return _without_repeats(docs, protected=benchmark, classes=classes, ignored=leaks)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

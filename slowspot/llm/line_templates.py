@@ -4,11 +4,14 @@ Tokens that are plainly variable, such as numbers and addresses, are masked firs
 descends by its token count and its leading tokens to a leaf. Where the sequential algorithm merges
 the lines of a leaf one by one, this one counts how many of them have each token at each place, so
 the templates do not depend on the order of the lines. Rare tokens become variable fields.
+
+A long passage does not repeat by chance, so it needs no template: two texts that have it verbatim
+are enough.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from slowspot.functions.columns import bind
@@ -21,6 +24,10 @@ WILDCARD = "<*>"
 # What makes a token variable wherever it stands: a digit, or the mark of an address.
 _VARIABLE_MARK = r"[0-9@]|://"
 
+# In scripts that are written without spaces, each character is a word. None is below U+0E00.
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+_MAYBE_UNSPACED = r"[^\x00-\u0DFF]"
+
 # A token is constant if it is at least this frequent, relative to the core of its line.
 _CONSTANT_SHARE = 0.5
 
@@ -32,14 +39,19 @@ class TemplateTree:
     ``depth`` leading tokens choose the leaf. At least the share ``similarity`` of a line's tokens
     must be common to its template. A template recurs if ``min_documents`` different texts have it,
     so copies of one text do not turn that text into boilerplate.
+
+    A passage is a line or a run of lines with more than ``passage_words`` words. It recurs if two
+    different texts have it, whatever its spacing and the blank lines within it.
     """
 
     depth: int = 2
     similarity: float = 0.7
     min_documents: int = 10
+    passage_words: int = 50
 
     def __post_init__(self):
-        if self.depth < 1 or not 0 < self.similarity <= 1 or self.min_documents < 2:
+        least_size = min(self.depth, self.passage_words)
+        if least_size < 1 or not 0 < self.similarity <= 1 or self.min_documents < 2:
             raise ValueError(f"Out of range: {self}")
 
 
@@ -48,19 +60,35 @@ def recurring_lines(
     tree: TemplateTree = TemplateTree(),
     protected: DataFrame | None = None,
     classes: DataFrame | None = None,
+    ignored: DataFrame | None = None,
 ) -> DataFrame:
     """``(doc_id, text_key, line_no, template, documents, is_first)`` of each boilerplate line.
 
-    Lines end at line feeds and are numbered from 0. ``is_first`` marks a template's earliest line
-    in the document with the least id. A line without a letter outside its variable fields, such
-    as a blank one or a row of numbers, is never boilerplate. Nor is one that shares its leaf with
-    a line of a ``text`` in ``protected``. Repeated rows are listed once.
+    Lines end at line feeds and are numbered from 0. ``template`` is null for a line that recurs
+    only as part of a passage. ``is_first`` marks where a template or passage first stands in the
+    document with the least id. A line without a letter outside its variable fields, such as a row
+    of numbers, has no template, and a blank one is never boilerplate. Nor is one that shares its
+    leaf with a line of a ``text`` in ``protected``.
+
+    Repeated rows are listed once. Rows whose key is in ``ignored`` are neither counted nor listed.
 
     ``classes`` gives every ``doc_id`` a ``class_id``, the id of the document that stands for its
     near copies. A class then counts as one text, so what only its members share does not recur,
     and a line that is first in one member is so in all of them, which keeps them alike.
     """
-    lines = _lines_in_busy_leaves(docs, tree, protected)
+    outlines = _outlines(texts(docs), tree, *ROW_KEY)
+    if ignored is not None:
+        outlines = outlines.join(ignored, ROW_KEY, "left_anti")
+    outlines = materialize(outlines, "outlines")
+
+    def unprotected(rows: DataFrame) -> DataFrame:
+        if protected is None:
+            return rows
+        return rows.join(_outlines(protected, tree), "leaf", "left_anti")
+
+    passages = _passages(outlines, tree)
+    lines = _lines_in_busy_leaves(docs, unprotected(outlines), tree)
+    release(outlines)
     shapes = materialize(
         lines.groupBy("leaf", "shape").agg(F.count_distinct("text_key").alias("texts")), "shapes"
     )
@@ -69,8 +97,19 @@ def recurring_lines(
         salted_lookup(places, _templates(shapes, tree), "shape_key", "doc_id", "inner"), "parsed"
     )
     release(lines, shapes)
-    return _recurring(parsed, "template", tree.min_documents, classes).select(
-        *ROW_KEY, "line_no", "template", "documents", "is_first"
+
+    in_passages = _recurring(passages, "passage", 2, classes).select(
+        *ROW_KEY, "documents", "is_first", F.inline("lines")
+    )
+    return (
+        _recurring(parsed, "template", tree.min_documents, classes)
+        .unionByName(unprotected(in_passages), allowMissingColumns=True)
+        .groupBy(*ROW_KEY, "line_no")
+        .agg(
+            F.max("template").alias("template"),
+            F.max("documents").alias("documents"),
+            F.bool_and("is_first").alias("is_first"),
+        )
     )
 
 
@@ -81,16 +120,17 @@ def strip_recurring_lines(
     keep_first: bool = False,
     count_as: str | None = None,
     classes: DataFrame | None = None,
+    ignored: DataFrame | None = None,
 ) -> DataFrame:
     """Every document without its boilerplate lines, and their number in a column ``count_as``.
 
-    With ``keep_first``, each template stays once in the corpus. A text that loses no line is
-    unchanged, also if it is null, and one that loses all its lines is empty.
+    With ``keep_first``, each template and passage stays once in the corpus. A text that loses no
+    line is unchanged, also if it is null, and one that loses all its lines is empty.
 
     Long texts are read whole, other columns are kept, and an empty table gives no rows. A repeated
     row gets its result repeated.
     """
-    found = recurring_lines(docs, tree, protected, classes)
+    found = recurring_lines(docs, tree, protected, classes, ignored)
     dropped = materialize(
         (found.where(~F.col("is_first")) if keep_first else found)
         .groupBy(*ROW_KEY)
@@ -134,35 +174,87 @@ def _recurring(places: DataFrame, key: str, least: int, classes: DataFrame | Non
     )
 
 
-def _lines_in_busy_leaves(
-    docs: DataFrame, tree: TemplateTree, protected: DataFrame | None
-) -> DataFrame:
-    """``(doc_id, text_key, line_no, leaf, shape)`` where a template could recur.
+def _outlines(rows: DataFrame, tree: TemplateTree, *kept: str) -> DataFrame:
+    """``kept`` and ``(line_no, rank, line_key, words, leaf)`` of each line that is not blank.
 
-    ``shape`` is the masked line. Most lines are alone in their leaf, so leaves are counted before
-    any line's text is moved.
+    ``rank`` numbers these lines without gaps. A line without a letter has no leaf.
     """
     line = F.col("line")
-    numbered_lines = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
+    numbered = F.transform(
+        F.split("text", "\n"), lambda text, n: F.struct(n.alias("line_no"), text.alias("text"))
+    )
+    filled = F.filter(numbered, lambda entry: entry["text"].rlike(r"\S"))
     spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" ")))
     leaf = F.xxhash64(spaces, _masked(F.substring_index(line, " ", tree.depth)))
-
-    def leaves_of(rows: DataFrame, *kept: str) -> DataFrame:
-        return (
-            rows.select(*kept, numbered_lines)
-            .where(line.rlike(r"\p{L}"))
-            .withColumn("line", _tidy(line))
-            .select(*kept, "line_no", leaf.alias("leaf"))
+    words = F.regexp_count(line, F.lit(f"[{_UNSPACED}]|[^ {_UNSPACED}]+"))
+    return (
+        rows.select(*kept, F.posexplode(filled).alias("rank", "entry"))
+        .withColumn("line", _tidy(F.col("entry.text")))
+        .select(
+            *kept,
+            "entry.line_no",
+            "rank",
+            F.xxhash64(line).alias("line_key"),
+            F.when(line.rlike(_MAYBE_UNSPACED), words).otherwise(spaces + 1).alias("words"),
+            F.when(line.rlike(r"\p{L}"), leaf).alias("leaf"),
         )
+    )
+
+
+def _passages(outlines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """``(doc_id, text_key, line_no, passage, lines)`` of the passages that could recur.
+
+    These are the shortest passage that starts at a line and the shortest that ends at it. Any
+    longer one is covered by those within it. Only runs of lines that other texts have are searched.
+    """
+    shared = materialize(
+        outlines.groupBy("line_key")
+        .agg((F.min("text_key") < F.max("text_key")).alias("is_shared"))
+        .where("is_shared"),
+        "shared-lines",
+    )
+    in_text = Window.partitionBy(*ROW_KEY).orderBy("rank")
+    in_run = Window.partitionBy(*ROW_KEY, "run")
+    line = F.struct("line_no", "line_key", "leaf")
+
+    def passage(frame: WindowSpec) -> Column:
+        is_long = F.sum("words").over(frame) > tree.passage_words
+        return F.when(is_long, F.sort_array(F.collect_list(line).over(frame)))
+
+    ahead = passage(in_run.orderBy("start").rangeBetween(0, tree.passage_words))
+    behind = passage(in_run.orderBy("end").rangeBetween(-tree.passage_words, 0))
+    both = F.array_distinct(F.array_compact(F.array("ahead", "behind")))
+    passages = materialize(
+        probably_among(outlines, shared, "line_key")
+        .repartition(*ROW_KEY)
+        .distinct()
+        .withColumn("run", F.col("rank") - F.row_number().over(in_text))
+        .withColumn("end", F.sum("words").over(in_text))
+        .withColumn("start", F.col("end") - F.col("words"))
+        .withColumns({"ahead": ahead, "behind": behind})
+        .select(*ROW_KEY, F.explode(both).alias("lines"))
+        .withColumn("line_no", F.col("lines")[0]["line_no"])
+        .withColumn("passage", F.xxhash64("lines.line_key")),
+        "passages",
+    )
+    release(shared)
+    return passages
+
 
-    leaves = materialize(leaves_of(texts(docs), *ROW_KEY), "leaves")
+def _lines_in_busy_leaves(docs: DataFrame, outlines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """``(doc_id, text_key, line_no, leaf, shape)`` where a template could recur.
+
+    ``shape`` is the masked line. Most lines are alone in their leaf, so leaves are counted before
+    any line's text is moved.
+    """
+    line = F.col("line")
+    numbered_lines = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
+    leaves = outlines.where(F.isnotnull("leaf")).select(*ROW_KEY, "line_no", "leaf")
     busy = (
         leaves.groupBy("leaf")
         .agg(F.count_distinct("text_key").alias("texts"))
         .where(F.col("texts") >= tree.min_documents)
     )
-    if protected is not None:
-        busy = busy.join(leaves_of(protected), "leaf", "left_anti")
     wanted = materialize(salted_lookup(leaves, busy, "leaf", "doc_id", "inner"), "wanted-lines")
 
     every_line = texts(docs).select(*ROW_KEY, numbered_lines)
@@ -173,7 +265,7 @@ def _lines_in_busy_leaves(
         .distinct(),
         "lines",
     )
-    release(leaves, wanted)
+    release(wanted)
     return fetched
 
 

@@ -14,6 +14,26 @@ from tests.llm import support
 from tests.llm.support import documents, ordered, prose
 
 
+def passage_lines_by_hand(rows, tree):
+    places = defaultdict(list)
+    for _, text in rows:
+        split = [re.findall(r"\S+", line, re.ASCII) for line in text.split("\n")]
+        lines = [(n, hash(tuple(tokens)), len(tokens)) for n, tokens in enumerate(split) if tokens]
+        for start, (first, _, _) in enumerate(lines):
+            run, words = None, 0
+            for last, line, size in lines[start:]:
+                run, words = hash((run, line)), words + size
+                if words > tree.passage_words:
+                    places[run].append((text, first, last))
+    return {
+        (text, n)
+        for found in places.values()
+        if len({text for text, _, _ in found}) > 1
+        for text, first, last in found
+        for n in range(first, last + 1)
+    }
+
+
 def stripped_by_hand(rows, tree):
     def shape(line):
         tokens = re.findall(r"\S+", line, re.ASCII)
@@ -29,18 +49,21 @@ def stripped_by_hand(rows, tree):
         text = " ".join(token if n >= least else "<*>" for token, n in zip(tokens, counts))
         return text if core >= tree.min_documents and any(map(str.isalpha, text)) else None
 
-    def is_boilerplate(line):
-        return bool(shape(line)) and len(users[template(shape(line))]) >= tree.min_documents
+    def is_boilerplate(text, n, line):
+        return bool(shape(line)) and (
+            (text, n) in in_passages or len(users[template(shape(line))]) >= tree.min_documents
+        )
 
     shapes = {(text, shape(line)) for _, text in rows for line in text.split("\n") if shape(line)}
     seen, users = Counter(f for _, tokens in shapes for f in fields(tokens)), defaultdict(set)
     for text, tokens in shapes:
         users[template(tokens)].add(text)
-    users[None] = set()
+    users[None], in_passages = set(), passage_lines_by_hand(rows, tree)
     return ordered(
         (doc_id, "\n".join(kept), text.count("\n") + 1 - len(kept))
         for doc_id, text in rows
-        for kept in [[line for line in text.split("\n") if not is_boilerplate(line)]]
+        for lines in [enumerate(text.split("\n"))]
+        for kept in [[line for n, line in lines if not is_boilerplate(text, n, line)]]
     )
 
 
@@ -67,6 +90,30 @@ def test_variable_fields_are_generalised(spark):
     }
 
 
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_a_long_passage_recurs_from_two_texts(spark, keep_first):
+    rng, rows, expected = random.Random(0), [], []
+
+    def line(words):
+        return " ".join(prose(rng, words))
+
+    def plant(lines, count, recurs):
+        for n in range(count):
+            head, tail, gap = line(9), line(9), [""] * (n % 2)
+            text = "\n".join([head, lines[0] + " " * n, *gap, *lines[1:], tail])
+            goes = recurs and not (keep_first and n == 0)
+            expected.append((len(rows), "\n".join([head, *gap, tail]) if goes else text))
+            rows.append((len(rows), text))
+
+    for count in (2, 3, 9):
+        for sizes in ([51], [17, 17, 17], [3, 60, 2, 4], [1] * 70, [50], [25, 25]):
+            plant(list(map(line, sizes)), count, sum(sizes) > 50)
+    plant(["漢字" * 26], 2, True)
+    copies = list(enumerate([line(80)] * 3, len(rows)))
+    stripped = strip_recurring_lines(documents(spark, rows + copies), keep_first=keep_first)
+    assert rows_of(stripped) == ordered(expected + copies)
+
+
 def test_near_copies_can_be_spared(spark):
     rng = random.Random(0)
     body = " ".join(prose(rng, 40))

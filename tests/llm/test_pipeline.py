@@ -82,6 +82,15 @@ def test_a_passage_that_fills_most_of_different_documents_stays_once(spark, tmp_
     assert [sum(part in text for text in left.values()) for part in (banner, note)] == [1, 1]
 
 
+def test_a_rare_passage_goes_but_near_copies_and_leaks_stay_whole(spark, folder):
+    rng = random.Random(2)
+    passage, leak = CLEAN[100], f"{CLEAN[101]} {ITEM}"
+    own = [" ".join(prose(rng, 90)) for _ in range(4)]
+    texts = {n: f"{part}\n{own[n]}" for n, part in enumerate([passage, passage, leak, leak])}
+    texts |= {4: f"{CLEAN[102]}\none", 5: f"{CLEAN[102]}\ntwo"}
+    assert next(texts_after_each_cleaning_stage(spark, folder, texts)) == texts | {1: own[1]}
+
+
 def test_empty_tables_run_through(spark, tmp_path):
     encoded = corpus_pipeline.run(spark, write_tables(spark, tmp_path))
     assert encoded.columns == ["doc_id", "n_tokens", "ids", "decoded"] and encoded.isEmpty()
