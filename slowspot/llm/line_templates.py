@@ -67,8 +67,8 @@ def recurring_lines(
     Lines end at line feeds and are numbered from 0. ``template`` is null for a line that recurs
     only as part of a passage. ``is_first`` marks where a template or passage first stands in the
     document with the least id. A line without a letter outside its variable fields, such as a row
-    of numbers, has no template, and a blank one is never boilerplate. Nor is one that shares its
-    leaf with a line of a ``text`` in ``protected``.
+    of numbers, has no template, and a blank one is never boilerplate. Nor is one that equals a
+    line of a ``text`` in ``protected``, apart from spacing.
 
     Repeated rows are listed once. Rows whose key is in ``ignored`` are neither counted nor listed.
 
@@ -84,7 +84,7 @@ def recurring_lines(
     def unprotected(rows: DataFrame) -> DataFrame:
         if protected is None:
             return rows
-        return rows.join(_outlines(protected, tree), "leaf", "left_anti")
+        return rows.join(_outlines(protected, tree), "line_key", "left_anti")
 
     passages = _passages(outlines, tree)
     lines = _lines_in_busy_leaves(docs, unprotected(outlines), tree)
@@ -215,7 +215,7 @@ def _passages(outlines: DataFrame, tree: TemplateTree) -> DataFrame:
     )
     in_text = Window.partitionBy(*ROW_KEY).orderBy("rank")
     in_run = Window.partitionBy(*ROW_KEY, "run")
-    line = F.struct("line_no", "line_key", "leaf")
+    line = F.struct("line_no", "line_key")
 
     def passage(frame: WindowSpec) -> Column:
         is_long = F.sum("words").over(frame) > tree.passage_words

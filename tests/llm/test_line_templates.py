@@ -125,6 +125,13 @@ def test_near_copies_can_be_spared(spark):
     assert Counter(rows_of(found, "template")) == {("Read more",): 42}
 
 
+def test_only_whole_lines_are_protected(spark):
+    question, footer = "Which of these is a prime?", "Which of our plans suits you?"
+    docs = documents(spark, [(n, f"{n}\n{question}\n{footer}") for n in range(12)])
+    found = recurring_lines(docs, protected=documents(spark, [(1, f"Choose.\n {question}\r")]))
+    assert Counter(rows_of(found, "template")) == {(footer,): 12}
+
+
 def test_odd_rows_pass_and_the_first_line_can_stay(spark):
     many_lines = "\n".join(["Read more", ""] * 20_000)
     rows = [(100, "Read more\nb\nRead more"), (101, "Read more"), (102, many_lines)]
