@@ -54,9 +54,12 @@ class Similarity:
 
     A shingle's weight is its count in the text times ``log(1 + 1 / (share + idf_smoothing))``,
     where ``share`` is the part of all documents that have it. The smoothing makes rare shingles
-    weigh alike, so a pair's similarity does not fall as the corpus or its group of copies grows,
-    while boilerplate is still discounted. A pair at similarity ``s`` shares a bucket with
-    probability ``1 - (1 - s ** rows) ** bands``, by default 0.9999 at the threshold.
+    weigh alike, while frequent ones are discounted as boilerplate. That includes the common part of
+    a group of copies: to reach the default threshold, a pair that differs in rare shingles needs a
+    plain Jaccard similarity of 0.82 in a group of 1% of all documents, and 0.93 in one of a third.
+
+    A pair at similarity ``s`` shares a bucket with probability ``1 - (1 - s ** rows) ** bands``, by
+    default 0.9999 at the threshold.
     """
 
     threshold: float = 0.8

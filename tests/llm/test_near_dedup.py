@@ -73,6 +73,18 @@ def test_a_large_group_takes_work_in_proportion_to_its_size(spark, monkeypatch):
     assert sum(tiles) <= 2 * 600
 
 
+def test_copies_that_are_a_third_of_the_corpus_must_be_closer(spark):
+    rng = random.Random(3)
+    centre = prose(rng, 400)
+    # Their plain Jaccard similarities to the centre are about 0.975 and 0.90.
+    close = [edited(rng, centre, 1) for _ in range(20)]
+    far = [centre + prose(rng, 44) for _ in range(19)]
+    texts = list(map(" ".join, [centre, *close, *far, *(prose(rng, 9) for _ in range(80))]))
+    found = rows_of(near_duplicate_classes(documents(spark, enumerate(texts))))
+    assert found == classes_by_hand(texts)
+    assert {doc_id for doc_id, _, kept in found if not kept} == set(range(1, 21))
+
+
 def test_a_crowd_of_similar_but_distant_texts_is_not_compared_pairwise(spark, monkeypatch):
     rng = random.Random(2)
     frame, pages = prose(rng, 400), [prose(rng, 25) for _ in range(150)]
