@@ -3,6 +3,7 @@
 Item-sized windows of each text are embedded by CGK random walks and hashed by sampled bits. A
 window that collides with an item in any walk is checked by exact edit distance. Windows that share
 too few word runs with the benchmark to be close to any item are skipped, which loses no match.
+Long verbatim excerpts of an item are looked up exactly.
 
 The index of the items travels to the texts, so the corpus is scanned and never shuffled. A large
 benchmark is cut into shards of bounded size, with one scan each.
@@ -41,14 +42,19 @@ class Matching:
     Case, punctuation and spacing do not count. Verbatim leaks are always found, and at least
     ``recall`` of those with all the edits allowed. Items of fewer than ``min_words`` words occur
     by chance, and match nothing.
+
+    A part of an item is a leak too: any ``excerpt_words`` consecutive words of it, or a match of
+    one of the even pieces, of up to 64 words, in which a long item is indexed.
     """
 
     edit_rate: float = 0.15
     recall: float = 0.99
     min_words: int = 5
+    excerpt_words: int = 50
 
     def __post_init__(self):
-        if not (0 <= self.edit_rate < 0.5 and 0 < self.recall <= 1 and self.min_words > 0):
+        least_size = min(self.min_words, self.excerpt_words)
+        if not (0 <= self.edit_rate < 0.5 and 0 < self.recall <= 1 and least_size > 0):
             raise ValueError(f"Out of range: {self}")
 
     def edits(self, words: np.ndarray) -> np.ndarray:
@@ -66,6 +72,7 @@ def find_leaks(
 
     ``benchmark`` holds ``(item_id, text)``. The passage is ``text[start:end]`` in characters.
     Null and empty texts match nothing on either side. A null ``item_id`` is reported as null.
+    ``edits`` is the distance to the whole item, so it counts the words that a partial leak lacks.
 
     Long texts are read whole, other columns are ignored, and an empty table gives no rows. A
     repeated row gets its result repeated.
@@ -140,6 +147,14 @@ class ItemIndex:
         self._signed_pieces = _joined([pieces for pieces, _ in signed], np.int64)
         self._signed = KeyTable(_joined([signatures for _, signatures in signed], np.uint64))
 
+        counts = np.where(pieces > 0, np.maximum(sizes - matching.excerpt_words + 1, 0), 0)
+        owners, offsets = np.repeat(np.arange(len(sizes)), counts), spans(0 * counts, counts)
+        excerpts = run_keys(self._items.keys, matching.excerpt_words)
+        excerpts = excerpts[self._items.bounds[owners] + offsets]
+        _, distinct = np.unique(excerpts + owners.astype(np.uint64), return_index=True)
+        self._excerpts = KeyTable(excerpts[distinct])
+        self._excerpt_items, self._excerpt_offsets = owners[distinct], offsets[distinct]
+
     def leaks(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         """The rows of :func:`find_leaks` for a batch of texts."""
         words = padded(hash_words(batch["text"]), 2 * _PIECE_WORDS)
@@ -148,7 +163,7 @@ class ItemIndex:
             pattern = self._items.keys[self._items.bounds[item] : self._items.bounds[item + 1]]
             region = words.keys[words.bounds[row] + first : words.bounds[row] + last]
             edits, start, end = closest_passage(pattern.tolist(), region.tolist())
-            if edits <= self._matching.edits(len(pattern)):
+            if edits <= self._matching.edits(len(pattern)) or self._has_part(item, pattern, region):
                 match, found = (edits, first + start, first + end), closest.setdefault(row, {})
                 found[item] = min(match, found.get(item, match))
 
@@ -162,6 +177,17 @@ class ItemIndex:
         schema = pa.schema(dict.fromkeys(_LEAK_COLUMNS, pa.int64()))
         return pa.RecordBatch.from_pylist(leaks, schema)
 
+    def _has_part(self, item: int, pattern: np.ndarray, region: np.ndarray) -> bool:
+        """Whether ``region`` has an excerpt of the item, or matches one of its pieces."""
+        width = self._matching.excerpt_words
+        if np.isin(run_keys(pattern, width), run_keys(region, width)).any():
+            return True
+        first, end = np.searchsorted(self._piece_items, [item, item + 1])
+        return end - first > 1 and any(
+            closest_passage(piece.tolist(), region.tolist())[0] <= self._matching.edits(len(piece))
+            for piece in np.split(pattern, self._piece_offsets[first + 1 : end])
+        )
+
     def _candidates(self, words: Words) -> list[list[int]]:
         """``[row, item, first word, end]`` of the stretches of text that collide with an item."""
         starts, lengths = self._windows(words.keys)
@@ -171,10 +197,14 @@ class ItemIndex:
             pairs = starts[windows[asked]].tolist(), self._signed_pieces[known].tolist()
             collisions.update(zip(*pairs))
         places, pieces = np.array(list(collisions), np.int64).reshape(-1, 2).T
-        rows, items = np.searchsorted(words.bounds, places, "right") - 1, self._piece_items[pieces]
+        quoted, known = self._excerpts.matches(run_keys(words.keys, self._matching.excerpt_words))
+        places = np.concatenate([places, quoted])
+        items = np.concatenate([self._piece_items[pieces], self._excerpt_items[known]])
+        offsets = np.concatenate([self._piece_offsets[pieces], self._excerpt_offsets[known]])
+        rows = np.searchsorted(words.bounds, places, "right") - 1
         sizes = np.diff(self._items.bounds)[items]
         slack = self._matching.edits(sizes) + _PIECE_WORDS // 2
-        implied = places - words.bounds[rows] - self._piece_offsets[pieces]
+        implied = places - words.bounds[rows] - offsets
         text_ends = np.diff(words.bounds)[rows] - 2 * _PIECE_WORDS
         reach = np.maximum(implied - slack, 0), np.minimum(implied + sizes + slack, text_ends)
 

@@ -56,6 +56,20 @@ def test_recall_reaches_its_target_at_the_most_edits_allowed(edit_rate):
     assert len(leaks) >= 0.98 * len(texts)
 
 
+def test_a_long_part_of_an_item_is_a_leak():
+    rng = random.Random(2)
+    items = short, long = prose(rng, 59), prose(rng, 400)
+    reworded = ["other" if n % 25 == 12 else word for n, word in enumerate(long[:300])]
+    parts = [short[5:55], long[40:340], long[30:80], reworded, short[:20], long[100:120]]
+    texts = [" ".join(prose(rng, 30, "xyz") + part + prose(rng, 30, "xyz")) for part in parts]
+    table = pa.table({"item_id": range(2), "text": list(map(" ".join, items))})
+    batch = pa.record_batch({"doc_id": range(6), "text_key": range(6), "text": texts})
+    leaks = ItemIndex(table, Matching()).leaks(batch).to_pylist()
+    found = [(leak["doc_id"], leak["item_id"], leak["edits"]) for leak in leaks]
+    assert found == [(0, 0, 9), (1, 1, 100), (2, 1, 350), (3, 1, 112)]
+    assert [text[at["start"] : at["end"]].split() for text, at in zip(texts, leaks)] == parts[:4]
+
+
 def test_leaks_match_brute_force_in_every_shard(spark):
     rng = random.Random(1)
     items = [prose(rng, rng.randrange(8, 40), size=2) for _ in range(10)]
