@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from slowspot import schemas
 from slowspot.operators import patterns
-from slowspot.plans.runs import JobRun, logged, reported
+from slowspot.plans.runs import JobRun, logged, report_table, reported
 from slowspot.sources.catalog import PATTERNS, AuditTables
 from slowspot.vocabulary import DEFAULT_GUIDANCE
 
@@ -42,6 +42,23 @@ def aggregate(
     return reported(tables, "aggregate", JobRun(stored, reports=reports))
 
 
+def prioritize(
+    tables: AuditTables, results: DataFrame, guidance: DataFrame | None = None
+) -> JobRun:
+    """Rate the patterns without gathering their paths into one row, so at any number of paths.
+
+    All paths are stored in ``pattern_notebooks``. The patterns table is left as it is.
+    """
+    if guidance is None:
+        guidance = default_guidance(tables.spark)
+    per_notebook = tables.overwrite(PATTERN_NOTEBOOKS, patterns.pattern_notebooks(results))
+    sums = (F.sum(name).alias(name) for name in ("occurrences", "severity_total"))
+    advised = patterns.with_guidance(per_notebook.groupBy("pattern_name").agg(*sums), guidance)
+    stored = tables.overwrite(report_table("priority_matrix"), patterns.priority_matrix(advised))
+    reports = {"priority_matrix": patterns.priority_matrix(stored)}
+    return logged("prioritize", JobRun(stored, reports=reports))
+
+
 def default_guidance(spark: SparkSession) -> DataFrame:
     """The built-in advice as a guidance table."""
     return spark.createDataFrame(list(DEFAULT_GUIDANCE.items()), schemas.GUIDANCE)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from slowspot.operators.discovery import NameFilter
 from slowspot.operators.patterns import priority_matrix
-from slowspot.plans.aggregate import aggregate
+from slowspot.plans.aggregate import aggregate, prioritize
 from slowspot.plans.extract import extract
 from slowspot.plans.runs import JobRun
 from slowspot.sources.catalog import AuditTables
@@ -38,13 +38,16 @@ def audit(
     names: NameFilter = NameFilter(),
     distinct_paths: bool = False,
     guidance: DataFrame | None = None,
+    priorities_only: bool = False,
 ) -> Audit:
     """Audit the notebooks below ``roots``. Each stage reads what the one before it has stored.
 
     ``analyzer`` is ``analyze_with_rules`` or ``analyze_with_model`` with its settings bound, as in
-    ``partial(analyze_with_model, model=model)``.
+    ``partial(analyze_with_model, model=model)``. With ``priorities_only``, the last stage is
+    ``prioritize`` instead of ``aggregate``.
     """
     tables.set_up()
     extraction = extract(tables, workspace, roots, names, distinct_paths)
     analysis = analyzer(tables, extraction.table)
-    return Audit(extraction, analysis, aggregate(tables, analysis.table, guidance))
+    roll_up = prioritize if priorities_only else aggregate
+    return Audit(extraction, analysis, roll_up(tables, analysis.table, guidance))

@@ -99,7 +99,8 @@ def audit_workspace(spark: SparkSession, data_dir: str) -> DataFrame:
     data, tables = Datasets(spark, data_dir), AuditTables.fresh(spark)
     model = latest_reply_model(LOGGED_MODEL, data.replies, key="notebook_path")
     analyzer = partial(analyze_with_model, model=model, template=data.audit_template)
-    return audit(tables, data.workspace, data.roots, analyzer, guidance=data.guidance).priorities
+    settings = {"guidance": data.guidance, "priorities_only": True}
+    return audit(tables, data.workspace, data.roots, analyzer, **settings).priorities
 
 
 def refresh_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,6 +98,7 @@ def audit_workspace_with_rules(
         NameFilter(include, exclude),
         distinct_paths=True,
         guidance=data.guidance,
+        priorities_only=True,
     )
     stored, results = done.aggregation.table, done.analysis.table
     counted = patterns.with_notebook_counts(stored, results, "notebook_count")
