@@ -103,14 +103,20 @@ class CallPolicy:
         return self.wave_size or _WAVE_PER_TASK * (self.max_tasks or cores)
 
 
+def with_context(requests: DataFrame, model: Model) -> DataFrame:
+    """The requests with the ``context`` that the model adds, unless they have it already."""
+    if model.add_context and "context" not in requests.columns:
+        return model.add_context(requests)
+    return requests
+
+
 def call_model(requests: DataFrame, model: Model, policy: CallPolicy) -> DataFrame:
     """Turn each request into ``attempts``, ``reply``, ``error`` and a record of its ``calls``.
 
     A failed call affects its own row only. Every action on the result calls the model again, so
     write it once and read what was written.
     """
-    if model.add_context:
-        requests = model.add_context(requests)
+    requests = with_context(requests, model)
     if policy.max_tasks:
         requests = requests.repartition(policy.max_tasks, "notebook_id")
     kept = [field for field in requests.schema if field.name not in _REQUEST_COLUMNS]

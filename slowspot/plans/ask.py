@@ -7,16 +7,14 @@ answer. A task that is lost before its wave is saved repeats its calls, but save
 
 import hashlib
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slowspot import schemas, scratch
 from slowspot.operators.grouping import latest_per_key
-from slowspot.operators.inference import CallPolicy, Model, call_model
+from slowspot.operators.inference import CallPolicy, Model, call_model, with_context
 from slowspot.operators.prompts import DEFAULT_TEMPLATE, PromptTemplate, render_prompts
 from slowspot.sources.catalog import AuditTables
 
@@ -60,19 +58,27 @@ def ask_model(
         pending = inventory.join(settled, _NOTEBOOK, "left_anti")
 
     cores = tables.spark.sparkContext.defaultParallelism
-    waves = _waves(pending, policy.notebooks_per_wave(cores))
-    for wave in islice(waves, max_waves):
-        requests = render_prompts(
-            wave, template, model.max_tokens, model.temperature, keep=("extracted_at",)
-        )
-        stamp = {"request_setup": F.lit(setup), "run_no": F.lit(last_run + 1)}
-        tables.append(ANSWERS, call_model(requests, model, policy).withColumns(stamp))
+    waves, wave = _waves(pending, policy.notebooks_per_wave(cores))
+    due = waves if max_waves is None else min(waves, max_waves)
+    if due < waves:
+        pending = pending.where(wave <= due)
+    requests = render_prompts(
+        pending, template, model.max_tokens, model.temperature, keep=("extracted_at",)
+    ).withColumn("wave", wave)
+    stamp = {"request_setup": F.lit(setup), "run_no": F.lit(last_run + 1)}
+    with scratch.scope():
+        # A context comes from a table as large as the inventory, which no wave may join again.
+        if due > (1 if model.add_context else _MAX_SCANS):
+            requests = _staged(with_context(requests, model), due, policy.max_tasks or cores)
+        for number in range(1, due + 1):
+            own = requests.where(F.col("wave") == number).drop("wave")
+            tables.append(ANSWERS, call_model(own, model, policy).withColumns(stamp))
 
     answers = _saved(tables, setup)
     if last_run:
         recent = _saved_since_extraction(tables, setup, inventory)
         answers = latest_per_key(recent, _NOTEBOOK, ["run_no"]).join(inventory, _NOTEBOOK, "semi")
-    return Answers(answers, complete=next(waves, None) is None)
+    return Answers(answers, complete=due == waves)
 
 
 def saved_calls(tables: AuditTables) -> DataFrame:
@@ -113,21 +119,25 @@ def _saved_since_extraction(tables: AuditTables, setup: str, inventory: DataFram
     return _saved(tables, setup).where(F.col("extracted_at") >= oldest)
 
 
-def _waves(pending: DataFrame, wave_size: int) -> Iterator[DataFrame]:
-    """Split notebooks into waves of about ``wave_size``, by even ranges of a hash of their id."""
+def _waves(pending: DataFrame, wave_size: int) -> tuple[int, Column]:
+    """How many waves of about ``wave_size`` there are, and each notebook's wave, counted from 1.
+
+    The waves are even ranges of a hash of the id.
+    """
     position = F.xxhash64("notebook_id").cast("double")
     size, lowest, highest = pending.agg(F.count("*"), F.min(position), F.max(position)).first()
-    if size <= wave_size:
-        if size:
-            yield pending
-        return
     count = math.ceil(size / wave_size)
-    wave = F.least(F.width_bucket(position, F.lit(lowest), F.lit(highest), count), F.lit(count))
-    numbered = pending.withColumn("wave", wave)
-    if count > _MAX_SCANS:
-        numbered = scratch.materialize(numbered.hint("rebalance", "wave"), "waves", "wave")
-    for number in range(1, count + 1):
-        yield numbered.where(F.col("wave") == number)
+    if count <= 1:
+        return count, F.lit(1)
+    wave = F.width_bucket(position, F.lit(lowest), F.lit(highest), count)
+    return count, F.least(wave, F.lit(count))
+
+
+def _staged(requests: DataFrame, waves: int, tasks: int) -> DataFrame:
+    """Write requests once, in a folder for each ``wave`` with a file for each calling task."""
+    file = (F.col("wave") - 1) * tasks + F.pmod(F.hash("notebook_id"), F.lit(tasks))
+    dealt = requests.repartitionById(waves * tasks, file.cast("int"))
+    return scratch.materialize(dealt, "waves", "wave")
 
 
 def _fingerprint(model: Model, template: PromptTemplate) -> str:
