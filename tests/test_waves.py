@@ -14,6 +14,7 @@ from tests.reply_log import CALLS, NOTEBOOKS, PATHS, WAVE_SIZE, passes_over_the_
 RUNS = {
     "retry_failed_calls": 2,
     "call_model_with_retries": 1,
+    "analyze_notebooks": 1,
 }
 
 
