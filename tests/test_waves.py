@@ -15,6 +15,7 @@ RUNS = {
     "retry_failed_calls": 2,
     "call_model_with_retries": 1,
     "analyze_notebooks": 1,
+    "analyze_with_shared_calls": 1,
 }
 
 
