@@ -16,6 +16,7 @@ RUNS = {
     "call_model_with_retries": 1,
     "analyze_notebooks": 1,
     "analyze_with_shared_calls": 1,
+    "audit_workspace": 1,
 }
 
 
