@@ -17,6 +17,7 @@ RUNS = {
     "analyze_notebooks": 1,
     "analyze_with_shared_calls": 1,
     "audit_workspace": 1,
+    "resume_analysis": 2,
 }
 
 
