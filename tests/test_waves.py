@@ -18,6 +18,7 @@ RUNS = {
     "analyze_with_shared_calls": 1,
     "audit_workspace": 1,
     "resume_analysis": 2,
+    "refresh_audit": 1,
 }
 
 
