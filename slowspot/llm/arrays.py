@@ -3,6 +3,7 @@
 Rows of varying length are held flat: ``values[bounds[i]:bounds[i + 1]]`` belongs to row ``i``.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,6 +13,9 @@ import pyarrow as pa
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+# The arrays that are made from a text take about ten times its size.
+_PORTION_BYTES = 2**20
+
 
 def mix(keys: np.ndarray) -> np.ndarray:
     """Scramble 64-bit keys one to one, so that similar keys end up unrelated."""
@@ -107,6 +111,12 @@ def returning_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     return_memory()
 
 
+def portions(rows: pa.Table | pa.RecordBatch) -> list[pa.Table | pa.RecordBatch]:
+    """All rows in order, as slices of about a megabyte on average. Nothing is copied or cut."""
+    step = math.ceil(len(rows) * _PORTION_BYTES / max(rows.nbytes, 1))
+    return [rows.slice(start, step) for start in range(0, len(rows), step)] if step else [rows]
+
+
 class KeyTable:
     """Finds well-mixed 64-bit keys in a fixed list, fast when most of them are not in it."""
 

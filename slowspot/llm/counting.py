@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slowspot.llm.arrays import bounds_of, from_binary, return_memory, to_binary
+from slowspot.llm.arrays import bounds_of, from_binary, portions, return_memory, to_binary
 
 BLOCK_BYTES = 6 * 2**20
 _SMALLEST_BLOCK_BYTES = 2**18
@@ -114,10 +114,11 @@ def one_text_per_id(block: pa.Table) -> pa.Table:
 
 
 def _tidily(function: Callable[..., pa.Table], *arguments: Any) -> pa.Table:
+    """The result in small chunks, so that the JVM needs no buffer for the whole of it."""
     return_memory()
     result = function(*arguments)
     return_memory()
-    return result
+    return pa.concat_tables(portions(result))
 
 
 def _range_of(keys: np.ndarray, ranges: int) -> np.ndarray:

@@ -24,6 +24,7 @@ from slowspot.llm.corpus import ROW_KEY, texts, without
 from slowspot.llm.edit_distance import cgk_signatures, closest_passage, walks_for_recall
 from slowspot.llm.words import WORD, Words, hash_words, padded, run_keys
 from slowspot.scratch import materialize
+from slowspot.session import small_batches
 from slowspot.sources.datasets import spread
 
 # Walks rarely recover from many edits, so a longer item is indexed in pieces. If the item is within
@@ -89,7 +90,8 @@ def find_leaks(
         found = texts(spread(docs)).mapInArrow(
             lambda batches: map(index.leaks, returning_memory(batches)), schema
         )
-        return materialize(found, "leaks")
+        with small_batches(docs.sparkSession):
+            return materialize(found, "leaks")
 
     return reduce(DataFrame.union, map(search, range(shards)))
 

@@ -22,6 +22,7 @@ from slowspot.llm.arrays import (
     bounds_of,
     distinct_per_row,
     from_lists,
+    portions,
     returning_memory,
     rows_of,
     spans,
@@ -34,6 +35,7 @@ from slowspot.llm.weighted_sampling import weighted_samples
 from slowspot.llm.words import hash_words, padded, run_keys
 from slowspot.operators.grouping import salted_lookup
 from slowspot.scratch import materialize, release
+from slowspot.session import small_batches
 
 _VECTORS = (
     "doc_id long, digest binary, unique_count double, keys array<long>, counts array<int>,"
@@ -102,7 +104,9 @@ def near_duplicate_classes(
     blocks = Blocks(texts(docs).drop("text_key"), sizes.block_bytes)
     width = similarity.shingle_words
     frequencies = blocks.totals(partial(_count_documents, width))
-    vectors = materialize(blocks.map(partial(_vectors, width), _VECTORS, frequencies), "vectors")
+    vectors = blocks.map(partial(_vectors, width), _VECTORS, frequencies)
+    with small_batches(docs.sparkSession):
+        vectors = materialize(vectors, "vectors")
 
     node = F.min("doc_id").alias("node")
     parts = [F.first(name).alias(name) for name in vectors.columns[2:]]
@@ -112,9 +116,10 @@ def near_duplicate_classes(
         .agg(node, F.count("*").alias("copies"), *parts)
     )
     sign = partial(_sign, similarity, blocks.documents)
-    signed = materialize(distinct.mapInArrow(sign, _SIGNED), "signed")
     threshold = similarity.threshold - _TOLERANCE
-    classes = link_buckets(signed, threshold, sizes.tile_shingles, sizes.first_wave)
+    with small_batches(docs.sparkSession):
+        signed = materialize(distinct.mapInArrow(sign, _SIGNED), "signed")
+        classes = link_buckets(signed, threshold, sizes.tile_shingles, sizes.first_wave)
     release(signed)
 
     digests = vectors.select("doc_id", "digest")
@@ -157,15 +162,31 @@ def _shingles(width: int, column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return distinct_per_row(shingles, bounds)
 
 
+def _distinct_shingles(width: int, docs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of some texts in ascending order, and how many of the texts have each."""
+    keys = np.concatenate([_shingles(width, part["text"])[0] for part in portions(docs)])
+    keys.sort()
+    is_edge = np.ones(len(keys) + 1, bool)
+    is_edge[1:-1] = keys[1:] != keys[:-1]
+    keys = keys[is_edge[:-1]]
+    return keys, np.diff(np.flatnonzero(is_edge))
+
+
 def _count_documents(width: int, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return np.unique(_shingles(width, one_text_per_id(block)["text"])[0], return_counts=True)
+    return _distinct_shingles(width, one_text_per_id(block))
 
 
 def _vectors(width: int, block: pa.Table, totals: np.ndarray) -> pa.Table:
     """Each document's digest and the shingles that another document has too."""
     docs = one_text_per_id(block)
+    asked = _distinct_shingles(width, docs)[0]
+    return pa.concat_tables([_vectors_of(width, part, asked, totals) for part in portions(docs)])
+
+
+def _vectors_of(width: int, docs: pa.Table, asked: np.ndarray, totals: np.ndarray) -> pa.Table:
     keys, counts, bounds = _shingles(width, docs["text"])
-    frequencies = totals[np.unique(keys, return_inverse=True)[1]]
+    distinct, places = np.unique(keys, return_inverse=True)
+    frequencies = totals[np.searchsorted(asked, distinct)][places]
     shared = np.flatnonzero(frequencies > 1)
     shared_bounds = np.searchsorted(shared, bounds)
     digests = [

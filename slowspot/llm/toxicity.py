@@ -19,6 +19,7 @@ from slowspot.llm.corpus import ROW_KEY, hash_sample, texts, without
 from slowspot.llm.minimizing import minimize
 from slowspot.llm.words import Words, hash_words
 from slowspot.scratch import materialize, scope
+from slowspot.session import small_batches
 from slowspot.sources.datasets import spread
 
 _STEM_LETTERS = 5
@@ -70,7 +71,7 @@ def fit_severity(
         .join(docs.select("doc_id"), "doc_id", "left_semi")
     )
     sample = hash_sample(usable, max_examples, "doc_id")
-    with scope():
+    with scope(), small_batches(docs.sparkSession):
         examples = materialize(
             texts(docs)
             .join(F.broadcast(sample), "doc_id")
@@ -135,7 +136,8 @@ def drop_toxic(
     docs: DataFrame, model: SeverityModel, reject_from: float | None = None
 ) -> DataFrame:
     """The documents that :func:`score_severity` does not find toxic."""
-    return without(docs, score_severity(docs, model, reject_from).where("is_toxic"))
+    with small_batches(docs.sparkSession):
+        return without(docs, score_severity(docs, model, reject_from).where("is_toxic"))
 
 
 def _words_and_stems(column: pa.Array) -> Words:
