@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from slowspot.llm import bpe, decontamination, line_templates, near_dedup, queries, toxicity
 from slowspot.llm.corpus import read_table
+from slowspot.llm.leak_join import leaking_rows
+from slowspot.llm.similarity_join import near_copy_classes
 from slowspot.llm.tokenizing import TokenizerFile
+from slowspot.llm.word_columns import word_table
 from slowspot.scratch import materialize, materialize_step, release
 
 
@@ -27,9 +30,11 @@ def remove_template_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     hold an item are spared. Cutting them here would leave fragments that the next two stages could
     no longer recognise. Each template and passage also stays once, so no content is lost.
     """
-    classes = materialize_step("classes", near_dedup.near_duplicate_classes, docs)
+    worded = materialize_step("words", word_table, docs)
+    classes = materialize_step("classes", near_copy_classes, worded)
     benchmark = read_table(spark, sf_dir, "benchmark")
-    leaks = decontamination.find_leaks(docs, benchmark)
+    leaks = materialize_step("leaks", leaking_rows, worded, benchmark)
+    release(worded)
     return _without_repeats(docs, protected=benchmark, classes=classes, ignored=leaks)
 
 

@@ -29,7 +29,7 @@ from slowspot.sources.datasets import spread
 
 # Walks rarely recover from many edits, so a longer item is indexed in pieces. If the item is within
 # the edit rate, one of its pieces is too.
-_PIECE_WORDS = 64
+PIECE_WORDS = 64
 
 _SIGNATURES_AT_ONCE = 2**16
 _LEAK_COLUMNS = ["doc_id", "text_key", "item_id", "edits", "start", "end"]
@@ -131,7 +131,7 @@ class ItemIndex:
         self._matching, self._item_ids = matching, items["item_id"].to_pylist()
         self._items = hash_words(items["text"])
         sizes = np.diff(self._items.bounds)
-        pieces = np.where(sizes >= matching.min_words, -(-sizes // _PIECE_WORDS), 0)
+        pieces = np.where(sizes >= matching.min_words, -(-sizes // PIECE_WORDS), 0)
         self._piece_items = owners = np.repeat(np.arange(len(sizes)), pieces)
         numbers = spans(np.zeros_like(pieces), pieces)
         self._piece_offsets = numbers * sizes[owners] // pieces[owners]
@@ -159,7 +159,7 @@ class ItemIndex:
 
     def leaks(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         """The rows of :func:`find_leaks` for a batch of texts."""
-        words = padded(hash_words(batch["text"]), 2 * _PIECE_WORDS)
+        words = padded(hash_words(batch["text"]), 2 * PIECE_WORDS)
         closest: dict[int, dict[int, tuple[int, int, int]]] = {}
         for row, item, first, last in self._candidates(words):
             pattern = self._items.keys[self._items.bounds[item] : self._items.bounds[item + 1]]
@@ -205,9 +205,9 @@ class ItemIndex:
         offsets = np.concatenate([self._piece_offsets[pieces], self._excerpt_offsets[known]])
         rows = np.searchsorted(words.bounds, places, "right") - 1
         sizes = np.diff(self._items.bounds)[items]
-        slack = self._matching.edits(sizes) + _PIECE_WORDS // 2
+        slack = self._matching.edits(sizes) + PIECE_WORDS // 2
         implied = places - words.bounds[rows] - offsets
-        text_ends = np.diff(words.bounds)[rows] - 2 * _PIECE_WORDS
+        text_ends = np.diff(words.bounds)[rows] - 2 * PIECE_WORDS
         reach = np.maximum(implied - slack, 0), np.minimum(implied + sizes + slack, text_ends)
 
         merged: list[list[int]] = []

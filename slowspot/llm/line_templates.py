@@ -16,21 +16,22 @@ from pyspark.sql import functions as F
 
 from slowspot.functions.columns import bind
 from slowspot.llm.corpus import ROW_KEY, set_apart, single_spaced, texts
+from slowspot.llm.word_columns import MAYBE_UNSPACED, UNSPACED
 from slowspot.operators.grouping import probably_among, salted_lookup
-from slowspot.scratch import materialize, release
+from slowspot.scratch import materialize, materialize_step, release
 
 WILDCARD = "<*>"
 
 # What makes a token variable wherever it stands: a digit, or the mark of an address.
 _VARIABLE_MARK = r"[0-9@]|://"
 
-# In scripts that are written without spaces, each character is a word. None is below U+0E00.
-_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
-_MAYBE_UNSPACED = r"[^\x00-\u0DFF]"
-
 # A token is constant if it is at least this frequent, relative to the core of its line.
 _CONSTANT_SHARE = 0.5
 
+# Up to these sizes, a leaf is counted within one row instead of shuffling a row for each token.
+_SMALL_LEAF_SHAPES = 512
+_SMALL_LEAF_BYTES = 2**20
+
 
 @dataclass(frozen=True)
 class TemplateTree:
@@ -89,9 +90,7 @@ def recurring_lines(
     passages = _passages(outlines, tree)
     lines = _lines_in_busy_leaves(docs, unprotected(outlines), tree)
     release(outlines)
-    shapes = materialize(
-        lines.groupBy("leaf", "shape").agg(F.count_distinct("text_key").alias("texts")), "shapes"
-    )
+    shapes = materialize_step("shapes", _shapes, lines)
     places = lines.select(*ROW_KEY, "line_no", F.xxhash64("shape").alias("shape_key"))
     parsed = materialize(
         salted_lookup(places, _templates(shapes, tree), "shape_key", "doc_id", "inner"), "parsed"
@@ -186,7 +185,7 @@ def _outlines(rows: DataFrame, tree: TemplateTree, *kept: str) -> DataFrame:
     filled = F.filter(numbered, lambda entry: entry["text"].rlike(r"\S"))
     spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" ")))
     leaf = F.xxhash64(spaces, _masked(F.substring_index(line, " ", tree.depth)))
-    words = F.regexp_count(line, F.lit(f"[{_UNSPACED}]|[^ {_UNSPACED}]+"))
+    words = F.regexp_count(line, F.lit(f"[{UNSPACED}]|[^ {UNSPACED}]+"))
     return (
         rows.select(*kept, F.posexplode(filled).alias("rank", "entry"))
         .withColumn("line", _tidy(F.col("entry.text")))
@@ -195,7 +194,7 @@ def _outlines(rows: DataFrame, tree: TemplateTree, *kept: str) -> DataFrame:
             "entry.line_no",
             "rank",
             F.xxhash64(line).alias("line_key"),
-            F.when(line.rlike(_MAYBE_UNSPACED), words).otherwise(spaces + 1).alias("words"),
+            F.when(line.rlike(MAYBE_UNSPACED), words).otherwise(spaces + 1).alias("words"),
             F.when(line.rlike(r"\p{L}"), leaf).alias("leaf"),
         )
     )
@@ -269,24 +268,81 @@ def _lines_in_busy_leaves(docs: DataFrame, outlines: DataFrame, tree: TemplateTr
     return fetched
 
 
-def _templates(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
-    """``(shape_key, template)`` for the masked lines that have enough tokens in common with others.
+def _shapes(lines: DataFrame) -> DataFrame:
+    """``(leaf, shape, texts, is_small)`` of each masked line. ``is_small`` describes its leaf."""
+    shapes = materialize(
+        lines.groupBy("leaf", "shape").agg(F.count_distinct("text_key").alias("texts")), "shapes"
+    )
+    is_short = F.sum(F.octet_length("shape")) <= _SMALL_LEAF_BYTES
+    is_small = (F.count("*") <= _SMALL_LEAF_SHAPES) & is_short
+    leaves = shapes.groupBy("leaf").agg(is_small.alias("is_small"))
+    return salted_lookup(shapes, leaves, "leaf", "shape", "inner")
 
-    The core of a line is the share ``similarity`` of its tokens that its leaf has most often.
-    """
-    keyed = shapes.withColumns({"shape_key": F.xxhash64("shape"), "tokens": F.split("shape", " ")})
+
+def _supported_in_small_leaves(keyed: DataFrame, least: int) -> DataFrame:
+    """``(shape_key, fields)``: ``(support, place)`` of the tokens that ``least`` lines have."""
+    lines = F.col("lines")
+
+    def supports(place: Column) -> Column:
+        def votes(line: Column) -> Column:
+            count = F.least(line["texts"], F.lit(least)).cast("int")
+            return F.array_repeat(line["tokens"][place], count)
+
+        def entry(token: Column) -> Column:
+            having = F.filter(lines, lambda line: line["tokens"][place] == token)
+            support = F.aggregate(having["texts"], F.lit(0).cast("long"), lambda a, b: a + b)
+            return F.struct(token.alias("token"), support.alias("support"))
+
+        def frequent(ordered: Column) -> Column:
+            return F.filter(ordered, lambda token, n: token == F.get(ordered, n + (least - 1)))
+
+        tokens = bind(F.sort_array(F.flatten(F.transform(lines, votes))), frequent)
+        return F.map_from_entries(F.transform(F.array_distinct(tokens), entry))
+
+    def supported(line: Column, by_place: Column) -> Column:
+        def field(token: Column, place: Column) -> Column:
+            support = F.try_element_at(by_place[place], token)
+            return F.struct(support.alias("support"), place.alias("place"))
+
+        fields = F.filter(F.transform(line["tokens"], field), lambda f: f["support"].isNotNull())
+        return F.struct(line["shape_key"].alias("shape_key"), fields.alias("fields"))
+
+    counted = F.transform(lines[0]["tokens"], lambda _, place: supports(place))
+    rows = bind(counted, lambda by_place: F.transform(lines, lambda own: supported(own, by_place)))
+    return (
+        keyed.groupBy("leaf")
+        .agg(F.collect_list(F.struct("shape_key", "texts", "tokens")).alias("lines"))
+        .select(F.inline(rows))
+    )
+
+
+def _supported_in_large_leaves(keyed: DataFrame, least: int) -> DataFrame:
+    """Like :func:`_supported_in_small_leaves`, with a leaf spread over all tasks."""
     fields = keyed.select(
         "shape_key", "leaf", "texts", F.posexplode("tokens").alias("place", "token")
     ).select("shape_key", "texts", "place", F.xxhash64("leaf", "place", "token").alias("field"))
     frequent = (
         fields.groupBy("field")
         .agg(F.sum("texts").alias("support"))
-        .where(F.col("support") >= tree.min_documents)
+        .where(F.col("support") >= least)
     )
-    supported = (
+    return (
         salted_lookup(fields.drop("texts"), frequent, "field", "shape_key", "inner")
         .groupBy("shape_key")
-        .agg(F.sort_array(F.collect_list(F.struct("support", "place")), False).alias("fields"))
+        .agg(F.collect_list(F.struct("support", "place")).alias("fields"))
+    )
+
+
+def _templates(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
+    """``(shape_key, template)`` for the masked lines that have enough tokens in common with others.
+
+    The core of a line is the share ``similarity`` of its tokens that its leaf has most often.
+    """
+    keyed = shapes.withColumns({"shape_key": F.xxhash64("shape"), "tokens": F.split("shape", " ")})
+    supported = (
+        _supported_in_small_leaves(keyed.where("is_small"), tree.min_documents)
+        .union(_supported_in_large_leaves(keyed.where("NOT is_small"), tree.min_documents))
+        .withColumn("fields", F.sort_array("fields", False))
     )
 
     core_size = F.ceil(F.round(F.size("tokens") * tree.similarity, 6)).cast("int")

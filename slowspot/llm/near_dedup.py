@@ -47,7 +47,7 @@ _SIGNED = (
 )
 
 # Rounding must not decide about a pair that is exactly at the threshold.
-_TOLERANCE = 1e-9
+TOLERANCE = 1e-9
 
 
 @dataclass(frozen=True)
@@ -116,7 +116,7 @@ def near_duplicate_classes(
         .agg(node, F.count("*").alias("copies"), *parts)
     )
     sign = partial(_sign, similarity, blocks.documents)
-    threshold = similarity.threshold - _TOLERANCE
+    threshold = similarity.threshold - TOLERANCE
     with small_batches(docs.sparkSession):
         signed = materialize(distinct.mapInArrow(sign, _SIGNED), "signed")
         classes = link_buckets(signed, threshold, sizes.tile_shingles, sizes.first_wave)
@@ -219,7 +219,7 @@ def _sign(
         total = unique + np.bincount(rows, weights, len(batch))
         private = unique + np.bincount(rows, weights * ~is_shared, len(batch))
 
-        is_hopeful = 1 - private / total >= similarity.threshold - _TOLERANCE
+        is_hopeful = 1 - private / total >= similarity.threshold - TOLERANCE
         hopeful, kept = np.flatnonzero(is_hopeful), is_shared & is_hopeful[rows]
         keys, weights = keys[kept].view(np.uint64), weights[kept]
         lengths = np.bincount(rows[kept], minlength=len(batch))[hopeful]

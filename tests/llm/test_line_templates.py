@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from slowspot.llm import queries
+from slowspot.llm import line_templates, queries
 from slowspot.llm.line_templates import TemplateTree, recurring_lines, strip_recurring_lines
 from tests.builders import read_rows, rows_of
 from tests.llm import support
@@ -90,6 +90,28 @@ def test_variable_fields_are_generalised(spark):
     }
 
 
+@pytest.mark.parametrize(("small", "split_lines"), [(512, 0), (12, 30), (1, 52)])
+def test_only_large_leaves_are_split_into_rows_of_tokens(spark, monkeypatch, small, split_lines):
+    rng, by_token, split = random.Random(0), line_templates._supported_in_large_leaves, []
+
+    def watched(keyed, least):
+        split.append(keyed.count())
+        return by_token(keyed, least)
+
+    monkeypatch.setattr(line_templates, "_supported_in_large_leaves", watched)
+    monkeypatch.setattr(line_templates, "_SMALL_LEAF_SHAPES", small)
+    body = prose(rng, 40)
+    texts = [f"Posted by {name} in the forum" for name in prose(rng, 10)]
+    texts += [f"It was {' '.join(prose(rng, 20))}" for _ in range(12)]
+    texts += [" ".join([*body[:9], word, *body[9:]]) for word in prose(rng, 30, size=8)]
+    found = recurring_lines(documents(spark, enumerate(texts)))
+    assert Counter(rows_of(found, "template")) == {
+        ("Posted by <*> in the forum",): 10,
+        (" ".join([*body[:9], "<*>", *body[9:]]),): 30,
+    }
+    assert split == [split_lines]
+
+
 @pytest.mark.parametrize("keep_first", [False, True])
 def test_a_long_passage_recurs_from_two_texts(spark, keep_first):
     rng, rows, expected = random.Random(0), [], []
