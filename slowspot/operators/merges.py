@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from slowspot import schemas
 from slowspot.functions.severity import analysis_failed
 from slowspot.operators.extraction import content_digest
-from slowspot.operators.grouping import current_notebooks, latest_per_key
+from slowspot.operators.grouping import (
+    current_notebooks,
+    latest_per_key,
+    probably_among,
+    surely_not_among,
+)
 from slowspot.operators.replies import logged_scores
 
 INSERTED = "inserted"
@@ -48,15 +53,28 @@ def merge_inventory(stored: DataFrame, fresh: DataFrame, present: DataFrame) ->
 
 
 def merge_results(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """One result per path with its ``action``. A failed analysis never replaces a stored one."""
-    old, new = F.col("old"), F.col("new")
+    """One result per path with its ``action``. A failed analysis never replaces a stored one.
+
+    An update takes the fresh row as it is, so only the texts of the other paths have to be paired
+    by a shuffle. Both sides are read more than once, so pass scans.
+    """
+    path, old, new = "notebook_path", F.col("old"), F.col("new")
     action = (
         F.when(old.isNull(), INSERTED).when(new.isNull() | F.col("failed"), KEPT).otherwise(UPDATED)
     )
     row = F.when(F.col("action") == KEPT, old).otherwise(new)
-    current = latest_per_key(stored, "notebook_path", schemas.RESULTS_ORDER)
     decided = fresh.withColumn("failed", analysis_failed())
-    return _merge(current, decided, schemas.RESULTS.names, action, row)
+    others = (
+        stored.select(path, F.lit(True).alias("old"))
+        .distinct()
+        .join(decided.select(path, F.lit(True).alias("new"), "failed"), path, "full")
+        .where(action != UPDATED)
+    )
+    current = latest_per_key(probably_among(stored, others, path), path, schemas.RESULTS_ORDER)
+    columns = schemas.RESULTS.names
+    paired = _merge(current, probably_among(decided, others, path), columns, action, row)
+    updates = surely_not_among(fresh, others, path).select(*columns, F.lit(UPDATED).alias("action"))
+    return paired.unionByName(updates)
 
 
 def reanalysis_worklist(fresh: DataFrame, stored: DataFrame, replies: DataFrame) -> DataFrame:

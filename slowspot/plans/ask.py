@@ -7,13 +7,14 @@ answer. A task that is lost before its wave is saved repeats its calls, but save
 
 import hashlib
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slowspot import schemas, scratch
-from slowspot.operators.grouping import latest_per_key
+from slowspot import schemas, scratch, session
+from slowspot.operators.grouping import latest_per_key, probably_among, surely_not_among
 from slowspot.operators.inference import CallPolicy, Model, call_model, with_context
 from slowspot.operators.prompts import DEFAULT_TEMPLATE, PromptTemplate, render_prompts
 from slowspot.sources.catalog import AuditTables
@@ -21,7 +22,7 @@ from slowspot.sources.catalog import AuditTables
 ANSWERS = "model_answers"
 
 _NOTEBOOK = ["notebook_id", "extracted_at"]
-# Up to this many waves each scan the inventory. More are staged once, in a partition per wave.
+# Up to this many waves each scan the inventory. More are staged once, and each reads its own files.
 _MAX_SCANS = 4
 
 
@@ -58,26 +59,27 @@ def ask_model(
         pending = inventory.join(settled, _NOTEBOOK, "left_anti")
 
     cores = tables.spark.sparkContext.defaultParallelism
-    waves, wave = _waves(pending, policy.notebooks_per_wave(cores))
+    wave_size = policy.notebooks_per_wave(cores)
+    waves, wave = _waves(pending, wave_size)
     due = waves if max_waves is None else min(waves, max_waves)
     if due < waves:
         pending = pending.where(wave <= due)
     requests = render_prompts(
         pending, template, model.max_tokens, model.temperature, keep=("extracted_at",)
-    ).withColumn("wave", wave)
+    )
     stamp = {"request_setup": F.lit(setup), "run_no": F.lit(last_run + 1)}
     with scratch.scope():
         # A context comes from a table as large as the inventory, which no wave may join again.
         if due > (1 if model.add_context else _MAX_SCANS):
-            requests = _staged(with_context(requests, model), due, policy.max_tasks or cores)
-        for number in range(1, due + 1):
-            own = requests.where(F.col("wave") == number).drop("wave")
+            shares = _staged(with_context(requests, model), wave_size, policy.max_tasks or cores)
+        else:
+            shares = (requests.where(wave == number) for number in range(1, due + 1))
+        for own in shares:
             tables.append(ANSWERS, call_model(own, model, policy).withColumns(stamp))
 
     answers = _saved(tables, setup)
     if last_run:
-        recent = _saved_since_extraction(tables, setup, inventory)
-        answers = latest_per_key(recent, _NOTEBOOK, ["run_no"]).join(inventory, _NOTEBOOK, "semi")
+        answers = _latest_answers(_saved_since_extraction(tables, setup, inventory), inventory)
     return Answers(answers, complete=due == waves)
 
 
@@ -119,6 +121,20 @@ def _saved_since_extraction(tables: AuditTables, setup: str, inventory: DataFram
     return _saved(tables, setup).where(F.col("extracted_at") >= oldest)
 
 
+def _latest_answers(saved: DataFrame, inventory: DataFrame) -> DataFrame:
+    """The latest answer about each notebook of the inventory.
+
+    The keys show where there is nothing to choose or to leave out. Such replies are not shuffled.
+    """
+    listed = inventory.select(*_NOTEBOOK, F.lit(True).alias("listed"))
+    counted = saved.groupBy(*_NOTEBOOK).count().join(listed, _NOTEBOOK, "left")
+    in_doubt = counted.where((F.col("count") > 1) | F.isnull("listed"))
+    latest = latest_per_key(probably_among(saved, in_doubt, "notebook_id"), _NOTEBOOK, ["run_no"])
+    return latest.join(inventory, _NOTEBOOK, "semi").unionByName(
+        surely_not_among(saved, in_doubt, "notebook_id")
+    )
+
+
 def _waves(pending: DataFrame, wave_size: int) -> tuple[int, Column]:
     """How many waves of about ``wave_size`` there are, and each notebook's wave, counted from 1.
 
@@ -133,11 +149,23 @@ def _waves(pending: DataFrame, wave_size: int) -> tuple[int, Column]:
     return count, F.least(wave, F.lit(count))
 
 
-def _staged(requests: DataFrame, waves: int, tasks: int) -> DataFrame:
-    """Write requests once, in a folder for each ``wave`` with a file for each calling task."""
-    file = (F.col("wave") - 1) * tasks + F.pmod(F.hash("notebook_id"), F.lit(tasks))
-    dealt = requests.repartitionById(waves * tasks, file.cast("int"))
-    return scratch.materialize(dealt, "waves", "wave")
+def _staged(requests: DataFrame, wave_size: int, tasks: int) -> Iterator[DataFrame]:
+    """Write requests once, without a shuffle, and read them back in waves of up to ``wave_size``.
+
+    A file holds at most one calling task's share of a wave. Files of like size go together.
+    """
+    codec, share = session.text_codec(requests.sparkSession), max(1, wave_size // tasks)
+    staged = scratch.materialize(requests, "waves", compression=codec, maxRecordsPerFile=share)
+    file = F.col("_metadata.file_name")
+    waves: list[list[str]] = []
+    room = 0
+    for name, size in staged.groupBy(file).count().orderBy(F.desc("count")).collect():
+        if size > room:
+            waves.append([])
+            room = wave_size
+        waves[-1].append(name)
+        room -= size
+    return (staged.where(file.isin(names)) for names in waves)
 
 
 def _fingerprint(model: Model, template: PromptTemplate) -> str:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slowspot import scratch, session
 from slowspot.operators import merges
 from slowspot.plans.runs import JobRun, count_values, reported
 from slowspot.sources.catalog import INVENTORY, RESULTS, AuditTables
@@ -19,8 +20,12 @@ def upsert_inventory(tables: AuditTables, fresh: DataFrame, present: DataFrame)
 
 def upsert_results(tables: AuditTables, fresh: DataFrame) -> JobRun:
     """Insert and update results by path, keeping the stored one where the fresh analysis failed."""
-    merged = merges.merge_results(tables.read(RESULTS), fresh)
-    return _apply(tables, "upsert_results", RESULTS, merged)
+    staged = scratch.materialize(fresh, "results", compression=session.text_codec(tables.spark))
+    try:
+        merged = merges.merge_results(tables.read(RESULTS), staged)
+        return _apply(tables, "upsert_results", RESULTS, merged)
+    finally:
+        scratch.release(staged)
 
 
 def _apply(tables: AuditTables, job: str, name: str, merged: DataFrame) -> JobRun:

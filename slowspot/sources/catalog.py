@@ -136,7 +136,8 @@ class AuditTables:
     ) -> None:
         """Write the files of a table's new version. A subclass may add options of its own."""
         session.prepare(self.spark)
-        rows.write.save(folder, self.table_format, partitionBy=list(partition_by) or None)
+        writer = rows.write.options(**self._file_options())
+        writer.save(folder, self.table_format, partitionBy=list(partition_by) or None)
 
     def superseded(self) -> list[str]:
         """The folders of the tables' old versions, but for each last one, which may have readers.
@@ -207,12 +208,18 @@ class AuditTables:
         self, name: str, columns: StructType, folder: str | None, partition_by: Sequence[str] = ()
     ) -> None:
         definition = f"({columns.toDDL()}) USING {_quoted(self.table_format)}"
+        if options := [f"{key} '{value}'" for key, value in self._file_options().items()]:
+            definition += f" OPTIONS ({', '.join(options)})"
         if partition_by:
             definition += f" PARTITIONED BY ({', '.join(map(_quoted, partition_by))})"
         self._create(f"TABLE IF NOT EXISTS {self.qualified(name)} {definition}", folder)
         if partition_by:
             self.spark.catalog.recoverPartitions(self.qualified(name))
 
+    def _file_options(self) -> dict[str, str]:
+        is_parquet = self.table_format == "parquet"
+        return {"compression": session.text_codec(self.spark)} if is_parquet else {}
+
     def _versions(self, name: str) -> list[str]:
         """The names of a table's published versions, the oldest first."""
         parent = self._versions_folder(name)
